@@ -1,0 +1,210 @@
+"""Data profiles of any table. Each makes one pass over only the columns it describes."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+
+from wagelens.functions.columns import ColumnOrName, quoted
+from wagelens.functions.numbers import percent
+from wagelens.functions.text import each_phrase, is_blank, strip
+from wagelens.operators.ranking import first_rows, first_rows_per_group
+
+_MAY_BE_NAN = (DoubleType, FloatType)
+
+# 2**15 registers give distinct counts a standard error of 0.6%.
+_DISTINCT_SKETCH_BITS = 15
+
+
+def _row_per_column(
+    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], Mapping[str, Column]]
+) -> DataFrame:
+    """Aggregate all ``columns`` in one pass, then give each a row led by its ``column_name``."""
+    figures = {name: aggregates(name) for name in columns}
+    entries = [_record(F.lit(name), *values.values()) for name, values in figures.items()]
+    table = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return table.toDF("column_name", *figures[columns[0]])
+
+
+def _record(*values: Column) -> Column:
+    return F.struct(*[value.alias(f"_{at}") for at, value in enumerate(values)])
+
+
+def overview(rows: DataFrame) -> DataFrame:
+    """One row: ``row_count``, ``column_count`` and the sorted ``column_names``."""
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.lit(", ".join(sorted(rows.columns))).alias("column_names"),
+    )
+
+
+def describe_schema(schema: StructType) -> dict[str, str]:
+    """Each column's type and nullability, by name."""
+    return {
+        field.name: field.dataType.simpleString() + (", nullable" if field.nullable else "")
+        for field in schema
+    }
+
+
+def is_missing(field: StructField) -> Column:
+    """Whether a column's value is null, NaN or blank text. Never null."""
+    name = quoted(field.name)
+    if isinstance(field.dataType, StringType):
+        return F.coalesce(is_blank(name), F.lit(True))
+    return F.isnull(_without_nan(field))
+
+
+def _without_nan(field: StructField) -> ColumnOrName:
+    name = quoted(field.name)
+    return F.nanvl(name, F.lit(None)) if isinstance(field.dataType, _MAY_BE_NAN) else name
+
+
+def missing_values(rows: DataFrame) -> DataFrame:
+    """Per column: its ``position``, ``data_type``, ``missing_count`` and ``missing_percent``."""
+    missing = F.array(*[F.count_if(is_missing(field)) for field in rows.schema])
+    counts = rows.agg(F.count("*").alias("rows"), missing.alias("missing"))
+    types = [data_type for _, data_type in rows.dtypes]
+    return counts.select("rows", F.posexplode("missing").alias("at", "missing_count")).select(
+        F.get(F.lit(rows.columns), "at").alias("column_name"),
+        (F.col("at") + 1).alias("position"),
+        F.get(F.lit(types), "at").alias("data_type"),
+        "missing_count",
+        percent("missing_count", "rows").alias("missing_percent"),
+    )
+
+
+def value_counts(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The ``row_count`` of every value, null included."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
+def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that occur more than once, with their ``row_count`` and ``duplicate_rows``."""
+    repeated = value_counts(rows, key).where(F.col("row_count") > 1)
+    return repeated.withColumn("duplicate_rows", F.col("row_count") - 1)
+
+
+def duplicate_summary(rows: DataFrame, key: str) -> DataFrame:
+    """One row: ``row_count``, ``distinct_keys`` and the ``duplicate_rows`` between the two."""
+    row_count, distinct = F.zeroifnull(F.sum("row_count")), F.count("*")
+    return value_counts(rows, key).agg(
+        row_count.alias("row_count"),
+        distinct.alias("distinct_keys"),
+        (row_count - distinct).alias("duplicate_rows"),
+    )
+
+
+def top_values(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """The ``count`` most frequent values of a column; ties go by value, null first."""
+    return first_rows(value_counts(rows, column), [F.desc("row_count"), column], count)
+
+
+def top_values_per_column(rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """The most frequent values, as text, of several columns; ``counts`` says how many of each."""
+    texts = rows.select(*[F.col(quoted(name)).cast("string") for name in counts])
+    tallies = value_counts(texts.unpivot([], None, "column_name", "value"), "column_name", "value")
+    order = [F.desc("row_count"), "value"]
+    leading = first_rows_per_group(tallies, ["column_name"], order, max(counts.values()))
+    wanted = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    return leading.where(F.col("position") <= wanted[F.col("column_name")]).select(
+        "column_name", "position", "value", "row_count"
+    )
+
+
+def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: count, mean, sample standard deviation, minimum and maximum of its values."""
+    functions = {
+        "value_count": F.count,
+        "mean": F.avg,
+        "stddev": F.stddev_samp,
+        "min_value": F.min,
+        "max_value": F.max,
+    }
+    return _row_per_column(
+        rows, columns, lambda name: {figure: of(quoted(name)) for figure, of in functions.items()}
+    )
+
+
+def count_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """One row with ``row_count`` and, under each rule's name, the rows for which it is true."""
+    violations = [F.count_if(rule).alias(name) for name, rule in rules.items()]
+    return rows.agg(F.count("*").alias("row_count"), *violations)
+
+
+def column_percentiles(
+    rows: DataFrame,
+    columns: Sequence[str],
+    percentiles: Sequence[int] = (50, 90, 99),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """One row per column and percentile: a value that occurs, within ``1 / accuracy`` by rank."""
+    shares = [percentile / 100 for percentile in percentiles]
+    sketches = _row_per_column(
+        rows,
+        columns,
+        lambda name: {
+            "value_count": F.count(quoted(name)),
+            "values": F.percentile_approx(quoted(name), shares, accuracy),
+        },
+    )
+    levels = F.posexplode(F.lit(list(percentiles))).alias("at", "percentile")
+    return sketches.select("*", levels).select(
+        "column_name", "percentile", "value_count", F.get("values", "at").alias("value")
+    )
+
+
+def text_lengths(rows: DataFrame, column: str) -> DataFrame:
+    """One row: the ``non_null`` texts of a column, and their mean and greatest length."""
+    length = F.length(column)
+    return rows.agg(
+        F.count(column).alias("non_null"),
+        F.avg(length).alias("mean_length"),
+        F.max(length).alias("max_length"),
+    )
+
+
+def explode_phrases(rows: DataFrame, column: str, name: str, separator: str = ",") -> DataFrame:
+    """Replace a column of lists by one row per non-blank item, stripped and in lower case."""
+    pieces = rows.where(F.isnotnull(column)).withColumn(column, each_phrase(column, separator))
+    phrases = pieces.withColumn(column, strip(column)).withColumnRenamed(column, name)
+    return phrases.where(F.col(name) != "")
+
+
+def approx_distinct_counts(rows: DataFrame) -> DataFrame:
+    """Per column: the exact ``value_count`` and a ``distinct_estimate``, nulls and NaN aside."""
+
+    def figures(name: str) -> dict[str, Column]:
+        value = _without_nan(rows.schema[name])
+        # The sketch skips empty text and takes no doubles; hashes have neither problem.
+        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+        sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
+        return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+
+    return _row_per_column(rows, rows.columns, figures)
+
+
+def approx_frequent_values(
+    rows: DataFrame, columns: Sequence[str], min_share: float = 0.005, max_error: float = 0.0005
+) -> DataFrame:
+    """Every value that fills at least ``min_share`` of a text column's non-null rows.
+
+    Counts are off by at most ``max_error`` of those rows, so a value up to twice that far below
+    the share may appear too. Fixed-size sketches replace a shuffle of the long tail.
+    """
+    cut = min_share - max_error
+    # No more values than this can have an estimate that reaches the cut.
+    candidates = int(1 / (cut - max_error)) + 1
+    # A frequent-items sketch that tracks m items is off by less than 3.5 / m of its input.
+    tracked = max(candidates, int(3.5 / max_error))
+    cells = rows.unpivot([], [quoted(name) for name in columns], "column_name", "value")
+    sketch = F.call_function("approx_top_k", F.col("value"), F.lit(candidates), F.lit(tracked))
+    return (
+        cells.where(F.isnotnull("value"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("value_total"), sketch.alias("top"))
+        .select("column_name", "value_total", F.inline("top").alias("value", "count_estimate"))
+        .where(F.col("count_estimate") >= F.col("value_total") * cut)
+        .select("column_name", "value", "value_total", "count_estimate")
+    )
