@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.columns import ColumnOrName, as_column
 
-_LENIENT_FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
-_STRICT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",]*+)(?=,|\z)'
+_LENIENT_FIELD = r',([^",]*+(?:"[^"]*+"?+[^",]*+)*+)'
+_STRICT_FIELD = r'\G,((?:"[^"]*+")++|[^",]*+)(?=,|\z)'
 
 
 def _split(text: ColumnOrName, field_pattern: str) -> Column:
@@ -42,9 +42,9 @@ def is_well_quoted(text: ColumnOrName, fields: ColumnOrName) -> Column:
 
 
 def unquote(field: ColumnOrName) -> Column:
-    """The value of a strictly split field: outer quotes off, inner ones undoubled, empty as null."""
+    """A strictly split field's value: outer quotes off, inner ones undoubled, empty as null."""
     field = as_column(field)
-    inner = F.substring(field, 2, F.length(field) - 2)
+    inner = F.substring(field.cast("binary"), 2, F.octet_length(field) - 2).cast("string")
     return (
         F.when(field.isin("", '""'), None)
         .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))

@@ -22,9 +22,10 @@ def parse_double(text: ColumnOrName, padded: bool = True) -> Column:
     """A finite decimal number such as ``-5``, ``.5`` or ``8.4E4``; null for any other text."""
     text = as_column(text)
     padding = _PADDING if padded else ""
-    value = text.try_cast("double")
-    is_decimal = text.rlike(rf"^{padding}{_DECIMAL}{padding}\z")
-    return F.when(is_decimal & (F.abs(value) < math.inf), value)
+    value = F.when(text.rlike(rf"^{padding}{_DECIMAL}{padding}\z"), text).try_cast("double")
+    # Modulo infinity, a finite number is itself and one that overflowed is NaN. Unlike a
+    # comparison, this mentions the value once and so parses it once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_whole(text: ColumnOrName, data_type: DataType | str = "bigint") -> Column:

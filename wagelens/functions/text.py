@@ -5,22 +5,27 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wagelens.functions.columns import ColumnOrName
+from wagelens.functions.columns import ColumnOrName, as_column
 
 UNKNOWN = "Unknown"
 
 # Exports pad values with tabs and line breaks as well as spaces: every character up to U+0020.
-_BLANKS = "".join(map(chr, range(0x21)))
+_FIRST_VISIBLE = "!"
+_BLANKS = "".join(map(chr, range(ord(_FIRST_VISIBLE))))
 
 
 def strip(text: ColumnOrName) -> Column:
     """``text`` without leading and trailing spaces and control characters."""
-    return F.btrim(text, F.lit(_BLANKS))
+    text = as_column(text)
+    # Trimming a set of characters costs ten times as much as seeing that neither end needs it.
+    encoded = text.cast("binary")
+    is_clean = F.least(encoded, F.substring(encoded, -1, 1)) >= F.lit(_FIRST_VISIBLE.encode())
+    return F.when(is_clean, text).otherwise(F.btrim(text, F.lit(_BLANKS)))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether stripping leaves nothing. The first character usually decides, sparing long texts."""
-    return F.when(F.ascii(text) > 0x20, False).otherwise(strip(text) == "")
+    return (as_column(text) < _FIRST_VISIBLE) & (F.btrim(text, F.lit(_BLANKS)) == "")
 
 
 def clean_label(text: ColumnOrName, default: str = UNKNOWN) -> Column:

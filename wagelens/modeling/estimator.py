@@ -55,7 +55,7 @@ class SalaryEstimator:
 
     @classmethod
     def fit(
-        cls, prepared: DataFrame, min_title_jobs: int = 3, penalty: float = DEFAULT_PENALTY
+        cls, prepared: DataFrame, min_title_jobs: int = 5, penalty: float = DEFAULT_PENALTY
     ) -> "SalaryEstimator":
         """Learn from the observed salaries of a prepared table. Rarer titles share one effect."""
         observed = prepared.where(has_observed_salary()).withColumns(_inputs())

@@ -19,7 +19,7 @@ from wagelens.modeling.normal_equations import Fit, NormalEquations
 from wagelens.operators.checkpoints import checkpoint
 
 # A code's effect is shrunk as if it had this many more rows of average pay.
-DEFAULT_PENALTY = 3.0
+DEFAULT_PENALTY = 1.0
 
 # Estimates need far fewer digits than the comparison of two fits does.
 _PREDICTION_TOLERANCE, _ANALYSIS_TOLERANCE = 1e-2, 1e-7

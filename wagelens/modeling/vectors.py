@@ -74,7 +74,8 @@ def spread_for_dense_vectors(rows: DataFrame, key: str, value_count: int) -> Dat
     are the wrong unit of work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, value_count // _DENSE_VALUES_PER_TASK), key)
+    waves = 1 + value_count // (cores * _DENSE_VALUES_PER_TASK)
+    return rows.repartition(cores * waves, key)
 
 
 def nonzero_entries(vector: str) -> Column:

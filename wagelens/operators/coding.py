@@ -23,6 +23,19 @@ def code_column(column: str) -> str:
     return f"{column}_idx_num"
 
 
+def label_code_pairs(coded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every use of a code in a coded table, as ``(column_name, label, code)`` without nulls."""
+    pairs = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("label"),
+            F.col(code_column(name)).alias("code"),
+        )
+        for name in columns
+    ]
+    return coded.select(F.inline(F.array(*pairs))).dropna()
+
+
 def number_labels(
     rows: DataFrame, columns: Sequence[str], min_counts: Mapping[str, int] | None = None
 ) -> DataFrame:

@@ -80,6 +80,16 @@ def value_counts(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
+def most_frequent(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's most frequent non-null value of ``column``; of several, the lowest.
+
+    Unlike ``mode``, this never holds all values of a group in one buffer.
+    """
+    counts = value_counts(rows.where(F.isnotnull(column)), *keys, column)
+    winner = F.min_by(column, F.struct(-F.col("row_count"), column))
+    return counts.groupBy(*keys).agg(winner.alias(column))
+
+
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, with their ``row_count`` and ``duplicate_rows``."""
     repeated = value_counts(rows, key).where(F.col("row_count") > 1)

@@ -1,8 +1,8 @@
 """Top rows, positions, ranks and running totals, without ever giving a whole group to one task.
 
-A window over a group sorts all of it in one task. The running operators here sort the table into
-range slices instead, so that a large group spans many tasks. Each slice is counted on its own and
-shifted by what the same group has in earlier slices.
+A window over a group sorts all of it in one task. The running operators here measure their input
+and, unless it is tiny, sort it into range slices, so that a large group spans many tasks. Each
+slice is counted on its own and shifted by what the same group has in earlier slices.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens import settings
 from wagelens.functions.columns import ColumnOrName
-from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.checkpoints import checkpoint, measure
 from wagelens.operators.joins import join_on
 
 BEFORE, TOTAL = "weight_before", "group_weight"
@@ -22,8 +23,9 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, led by their ``position`` from 1."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
+    top = _as_single_slice(rows.orderBy(*order).limit(count))
+    position = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    return top.select(position.alias("position"), "*").drop(_SLICE)
 
 
 def first_rows_per_group(
@@ -48,8 +50,8 @@ def running_totals(
 
     ``order`` must tell all rows of a group apart, and weights must not be negative.
     """
-    slices = _sort_into_slices(rows, [*keys, *order])
-    return _accumulate(slices, slices, keys, order, weight).drop(_SLICE)
+    slices = _Slices(rows, [*keys, *order])
+    return slices.accumulate(slices.rows, keys, order, weight).drop(_SLICE)
 
 
 def number_rows(
@@ -66,38 +68,47 @@ def rank_descending(rows: DataFrame, value: str, key: str, name: str) -> DataFra
     place among all rows less its place among its ties.
     """
     order = [F.desc(value), F.asc(key)]
-    slices = _sort_into_slices(rows, order)
-    overall = _accumulate(slices, slices, [], order, F.lit(1)).withColumnRenamed(BEFORE, "_place")
-    tied = _accumulate(overall, slices, [value], [key], F.lit(1))
+    slices = _Slices(rows, order)
+    placed = slices.accumulate(slices.rows, [], order, F.lit(1)).withColumnRenamed(BEFORE, "_place")
+    tied = slices.accumulate(placed, [value], [key], F.lit(1))
     rank = F.when(F.isnotnull(value), F.col("_place") - F.col(BEFORE) + 1)
     return tied.select(*rows.columns, rank.alias(name))
 
 
-def _sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint makes every reader see the same slices.
-    return checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _accumulate(
-    rows: DataFrame,
-    slices: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    weight: Column,
-) -> DataFrame:
-    """Running totals for ``rows``, which are ``slices`` with or without further columns."""
-    piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    before = F.sum(weight).over(piece.rowsBetween(start, Window.currentRow)) - weight
-    total = F.sum(weight).over(piece.rowsBetween(start, end))
-    if slices.rdd.getNumPartitions() <= 1:
-        return rows.withColumns({BEFORE: before, TOTAL: total})
-
-    # Only the first and the last group of a slice can reach into another: two rows per slice.
-    carried = F.broadcast(_weight_in_other_slices(slices, keys, weight))
-    shifted = {BEFORE: before + F.zeroifnull("_earlier"), TOTAL: total + F.zeroifnull("_elsewhere")}
-    joined = join_on(rows, carried, [_SLICE, *keys], "left")
-    return joined.withColumns(shifted).drop("_earlier", "_elsewhere")
+def _as_single_slice(few_rows: DataFrame) -> DataFrame:
+    """Rows that are known to be few in one partition, where windows and groups need no shuffle."""
+    return few_rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
+
+
+class _Slices:
+    """A table cut into consecutive ranges of a sort order, each of them fit for one task."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> None:
+        table = measure(rows)
+        self._is_single = table.total_bytes <= settings.SORT_BYTES.of(rows.sparkSession)
+        if self._is_single:
+            self.rows = _as_single_slice(table.rows)
+        else:
+            # Range bounds come from a sample. The checkpoint makes every reader see the same ones.
+            ranges = table.rows.repartitionByRange(*order)
+            self.rows = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+    def accumulate(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column
+    ) -> DataFrame:
+        """Add running totals to ``rows``, which are ``self.rows`` with any further columns."""
+        piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        before = F.sum(weight).over(piece.rowsBetween(start, Window.currentRow)) - weight
+        total = F.sum(weight).over(piece.rowsBetween(start, end))
+        if self._is_single:
+            return rows.withColumns({BEFORE: before, TOTAL: total})
+
+        # Only the first and the last group of a slice can reach into another: two rows per slice.
+        carried = F.broadcast(_weight_in_other_slices(self.rows, keys, weight))
+        before, total = before + F.zeroifnull("_earlier"), total + F.zeroifnull("_elsewhere")
+        joined = join_on(rows, carried, [_SLICE, *keys], "left")
+        return joined.withColumns({BEFORE: before, TOTAL: total}).drop("_earlier", "_elsewhere")
 
 
 def _weight_in_other_slices(slices: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:

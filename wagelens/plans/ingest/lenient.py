@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from wagelens import schemas
+from wagelens.functions.numbers import parse_as
 from wagelens.functions.postings import LEVEL, SALARY, WORK_TYPE, clean_level, is_original
 from wagelens.operators.cleaning import fill_blanks, parse_numbers
 from wagelens.operators.coding import code_column
@@ -45,6 +46,13 @@ def observed_features(lines: DataFrame) -> DataFrame:
     return parse_numbers(observed, numbers).select("line_id", *numbers)
 
 
+def prepared_table(lines: DataFrame) -> DataFrame:
+    """All exports as a prepared table with line ids as ``row_id``; unreadable numbers are null."""
+    columns = schemas.PREPARED_COLUMNS
+    typed = [parse_as(field.name, field.dataType).alias(field.name) for field in columns]
+    return verbatim_columns(lines, columns.names).select(F.col("line_id").alias("row_id"), *typed)
+
+
 def inferred_jobs(lines: DataFrame) -> DataFrame:
     """All exports as one table with inferred column types.
 

@@ -7,7 +7,7 @@ from wagelens.functions.postings import LEVEL, is_remote, plausible_salary
 from wagelens.functions.text import UNKNOWN
 from wagelens.functions.times import from_epoch_millis, month_label, utc_month
 from wagelens.operators.checkpoints import checkpoint
-from wagelens.operators.profiling import explode_phrases
+from wagelens.operators.profiling import explode_phrases, most_frequent
 from wagelens.operators.quantiles import summarize
 from wagelens.plans.prepare.preparation import distinct_jobs
 
@@ -45,10 +45,7 @@ def company_profiles(postings: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("views")).alias("total_views"),
         F.zeroifnull(F.sum("applies")).alias("total_applies"),
     )
-    named = jobs.where(F.isnotnull("company_name"))
-    spellings = named.groupBy("company_id", "company_name").count()
-    usual_name = F.min_by("company_name", F.struct(-F.col("count"), "company_name"))
-    names = spellings.groupBy("company_id").agg(usual_name.alias("company_name"))
+    names = most_frequent(jobs, ["company_id"], "company_name")
     pay = _demand_and_pay(jobs.where(F.isnotnull("salary")), "company_id")
 
     counts = ["job_count", "title_count", "location_count", "remote_count", "salaried_count"]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagelens.modeling.metrics import evaluate
 from wagelens.plans import workflow
 from wagelens.plans.models import diagnostics, scoring, training
 from wagelens.sources.storage import new_run_folder
@@ -24,6 +25,11 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "split", "label", "prediction", "test_rmse", "test_r2")
 
 
+def evaluate_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the regressor's RMSE and R-squared on training and test rows, to show overfitting."""
+    return evaluate(train_salary_model(spark, data_dir), "label", "split")
+
+
 def compare_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a linear and a tree-based model on one split, and keep the one with the lower error."""
     return training.compare(_prepared(spark, data_dir), new_run_folder(spark, "compare"))

@@ -1,6 +1,6 @@
-"""Checks around preparation: where rows go, which pay fields disagree, and how labels drift."""
+"""Checks around preparation: where rows go, which fields disagree, and how labels drift."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.numbers import share
@@ -41,9 +41,36 @@ def pay_contradictions(postings: DataFrame, tolerance: float = 1.0) -> DataFrame
         "annual_missing": stated.isNull() & expected.isNotNull(),
         "annual_unfounded": stated.isNotNull() & expected.isNull(),
     }
-    found = F.explode(F.array(*[F.when(applies, name) for name, applies in problems.items()]))
     checked = postings.withColumn("expected_salary", annual_pay())
-    listed = checked.select("job_id", found.alias("problem"), stated, expected)
+    return _list_problems(checked, problems, stated, expected)
+
+
+def time_contradictions(postings: DataFrame) -> DataFrame:
+    """One row per job and ``problem`` in its times, with the likely listing time in milliseconds.
+
+    From 2001 to 2286, epoch seconds have 10 digits, milliseconds 13 and microseconds 16, so the
+    size of a listing time gives its unit away. The other times are compared with the likely one.
+    """
+    listed, likely = F.col("listed_time"), F.col("likely_listed_time")
+    in_seconds, in_millis, in_micros = (
+        (listed >= 10.0 ** (digits - 1)) & (listed < 10.0**digits) for digits in (10, 13, 16)
+    )
+    millis = F.when(in_seconds, listed * 1e3).when(in_millis, listed).when(in_micros, listed / 1e3)
+    problems = {
+        "listed_in_seconds": in_seconds,
+        "listed_in_microseconds": in_micros,
+        "listed_unusable": listed.isNotNull() & likely.isNull(),
+        "expires_before_listing": F.col("expiry") < likely,
+        "closed_before_listing": F.col("closed_time") < likely,
+        "first_listed_later": F.col("original_listed_time") > likely,
+    }
+    checked = postings.withColumn("likely_listed_time", millis)
+    return _list_problems(checked, problems, listed, likely)
+
+
+def _list_problems(postings: DataFrame, problems: dict[str, Column], *shown: Column) -> DataFrame:
+    found = F.explode(F.array(*[F.when(applies, name) for name, applies in problems.items()]))
+    listed = postings.select("job_id", found.alias("problem"), *shown)
     # Copies are dropped last, when only the few rows with a problem are left to shuffle.
     return listed.where(F.isnotnull("problem")).distinct()
 

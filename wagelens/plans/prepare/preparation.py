@@ -20,7 +20,13 @@ from wagelens.functions.postings import (
 from wagelens.functions.text import UNKNOWN
 from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.cleaning import keep_in_range
-from wagelens.operators.coding import CodeBook, code_column, number_labels, pool_rare
+from wagelens.operators.coding import (
+    CodeBook,
+    code_column,
+    label_code_pairs,
+    number_labels,
+    pool_rare,
+)
 from wagelens.operators.concurrency import run_together
 from wagelens.operators.imputation import fill_with_group_medians, fill_with_median
 from wagelens.plans.export import files
@@ -121,15 +127,7 @@ def encode_like(postings: DataFrame, prepared: DataFrame) -> DataFrame:
     and sets ``has_unseen``. Where damaged rows give a label several codes, the smallest counts.
     """
     title_code, *other_codes = map(code_column, JOB_LABELS)
-    uses = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("label"),
-            F.col(code_column(name)).alias("code"),
-        )
-        for name in JOB_LABELS
-    ]
-    labels = prepared.select(F.inline(F.array(*uses))).dropna().groupBy("column_name", "label")
+    labels = label_code_pairs(prepared, JOB_LABELS).groupBy("column_name", "label")
     # The long tail of titles all has the fallback code, so the book can do without it.
     is_pooled_title = (F.col("column_name") == "title") & (F.col("code") == 0)
     book = CodeBook.of(labels.agg(F.min("code").alias("code")).where(~is_pooled_title))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.postings import JOB_LABELS, SALARY, state_of
-from wagelens.plans.prepare import checks, merging, preparation, regions
+from wagelens.plans.prepare import checks, merging, preparation, regions, repairs
 from wagelens.sources.storage import new_run_folder
 from wagelens.sources.tables import load_table
 
@@ -74,6 +74,21 @@ def salary_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.pay_contradictions(_postings(spark, data_dir))
 
 
+def posting_time_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the jobs whose times are in the wrong unit or order, which distorts monthly counts."""
+    return checks.time_contradictions(_postings(spark, data_dir))
+
+
+def suggest_pay_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the pay period meant by each implausible salary, so that it need not be dropped."""
+    return repairs.suggest_pay_periods(_postings(spark, data_dir))
+
+
+def repair_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put right the prepared rows whose values sit one column too far to the right."""
+    return repairs.unshift_rows(load_table(spark, data_dir, "prepared_jobs"))
+
+
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find plausible salary bounds per work type by removing extremes until none is left."""
     return checks.salary_bounds_by_work_type(_postings(spark, data_dir))

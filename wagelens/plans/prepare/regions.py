@@ -61,22 +61,34 @@ def _learn_names(places: DataFrame) -> Measured:
     return measure(meanings.select("name", "meaning.*"))
 
 
-def _phrases(places: DataFrame, max_words: Column) -> DataFrame:
-    """Every run of words in a location's first two pieces that is short enough to be a name."""
+def _phrases(places: DataFrame, lengths: Column) -> DataFrame:
+    """Every run of words in a location's first two pieces that has one of the given lengths."""
     pieces = F.posexplode(F.array("second", "first")).alias("piece", "text")
-    longest = F.least(max_words, F.size("words") - F.col("start") + 1)
-    phrase = F.concat_ws(" ", F.slice("words", F.col("start"), F.col("length")))
+    start, length = F.col("start"), F.col("length")
     return (
-        places.select("location", "pieces", pieces)
-        .withColumn("words", F.split("text", " "))
-        .where(F.isnotnull("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("longest", longest)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), "longest")))
-        .withColumn("name", phrase)
+        places.select("location", "pieces", "second", pieces)
+        .where(F.isnotnull("text"))
+        .withColumns({"words": F.split("text", " "), "lengths": lengths})
+        .withColumn("length", F.explode("lengths"))
+        .where(length <= F.size("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
+        .withColumn("name", F.concat_ws(" ", F.slice("words", start, length)))
     )
 
 
+def _is_evidence() -> Column:
+    """Whether a known name, where it stands in a location, says which state that is in."""
+    kind = F.col("kind")
+    after_comma = (kind == "region") | ((kind == "code") & (F.col("start") == 1))
+    # "La Crosse" is not in LA, and a town followed by an unknown place is a namesake abroad.
+    before_comma = (
+        F.when(kind == "code", F.col("name") == F.col("text"))
+        .when(kind == "town", F.isnull("second"))
+        .otherwise(kind == "region")
+    )
+    return F.when(F.col("piece") == 0, after_comma).when(F.col("pieces") < 3, before_comma)
+
+
 def map_locations(postings: DataFrame) -> DataFrame:
     """One row per location, with its plain ``state``, its ``merged_state`` and the evidence.
 
@@ -96,17 +108,10 @@ def map_locations(postings: DataFrame) -> DataFrame:
         )
     )
     names = _learn_names(places)
-    max_words = names.rows.agg(F.max(F.size(F.split("name", " ")))).scalar()
-    mentions = lookup(_phrases(places, F.coalesce(max_words, F.lit(1))), names, ["name"])
-
-    # A code is only a code where a piece begins with it after a comma, or is nothing else: "La
-    # Crosse" is not in LA. A town beside a region that is unknown lies abroad.
-    is_evidence = F.expr(
-        "CASE kind WHEN 'code' THEN name = text OR (piece = 0 AND start = 1)"
-        " WHEN 'town' THEN piece = 1 AND pieces < 3 ELSE kind = 'region' END"
-    )
+    lengths = names.rows.agg(F.collect_set(F.size(F.split("name", " ")))).scalar()
+    mentions = lookup(_phrases(places, lengths), names, ["name"]).where(_is_evidence())
     precedence = F.struct("piece", "start", -F.col("length"), "kind", "code")
-    best = mentions.where(is_evidence).groupBy("location").agg(F.min(precedence).alias("best"))
+    best = mentions.groupBy("location").agg(F.min(precedence).alias("best"))
     return places.join(best, "location", "left").select(
         "location",
         state_of().alias("state"),

@@ -70,12 +70,12 @@ def read_inferred(
     are added if any other file has them. ``fixed`` columns are always there and have the given
     type, with null for values that do not fit it.
     """
-    in_first_file = F.col("in_first_file")
+    place = F.struct((~F.col("in_first_file")).alias("is_later"), "at")
     found = (
         _column_widths(lines)
-        .where(in_first_file | F.col("column_name").isin(*known))
         .groupBy("column_name")
-        .agg(F.max("width").alias("width"), F.min(F.struct(~in_first_file, "at")).alias("place"))
+        .agg(F.max("width").alias("width"), F.min(place).alias("place"))
+        .where(~F.col("place.is_later") | F.col("column_name").isin(*known))
         .collect()
     )
     types = {

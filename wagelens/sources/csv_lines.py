@@ -83,7 +83,7 @@ def stripped_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def verbatim_columns(lines: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Like ``stripped_columns``, but blanks stay, empty fields are null and empty lines are skipped.
+    """Like ``stripped_columns``, but blanks stay, empty fields are null and empty lines go.
 
     ``names`` may map each header name to the name that its column is to have.
     """
@@ -119,16 +119,16 @@ def _check(
     which does not fit its type. Each step is a projection of its own, so that it runs once a line.
     """
     split = lines.withColumn("_fields", split_strict("line"))
-    raw = split.withColumns(
+    unquoted = split.withColumns(
         {
             "is_well_quoted": is_well_quoted("line", "_fields"),
             "field_count": F.size("_fields"),
-            **dict(zip(schema.names, fields, strict=True)),
+            "_fields": F.transform("_fields", unquote),
         }
     )
     numbers = [field for field in schema if not isinstance(field.dataType, StringType)]
     text_of = {field.name: f"_text_{field.name}" for field in numbers}
-    texts = raw.withColumns({name: unquote(name) for name in schema.names})
+    texts = unquoted.withColumns(dict(zip(schema.names, fields, strict=True)))
     typed = texts.withColumnsRenamed(text_of).withColumns(
         {field.name: parse_as(text_of[field.name], field.dataType, padded) for field in numbers}
     )

@@ -74,7 +74,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A handful of Python rows as a DataFrame, sent through Arrow so that no worker has to start."""
+    """A handful of Python rows as a DataFrame, sent through Arrow so that no worker starts."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
