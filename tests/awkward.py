@@ -4,6 +4,7 @@ Everything here is made up for the tests, including the deliberately corrupted C
 """
 
 import random
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from wagelens import schemas
@@ -22,7 +23,8 @@ STATES = ["AAA", " AAA", "aaa", "bbb", "Union", "Imputed", 'Say "so", or not', "
 LEVELS = ["Entry level", "Entry level ", "Director", "Unknown", "0.0", " 1.0", "2.0"]
 WORK_TYPES = ["Full-time", "full-time", "Contract", " Contract"]
 SALARIES = [None, 0.0, -5.0, 9999.99, 1e4, 59999.99, 6e4, 85200.4, 1e5, 1e6, 1000000.01, 3e8]
-MILLIS = [None, -0.5, 0.0, 1.7e9, 1738367999999.9, 1738368e6, 253402300799999.0, 2534023008e5, 1e300]
+FEBRUARY, YEAR_10000 = 1_738_368_000_000.0, 253_402_300_800_000.0
+MILLIS = [None, -0.5, 0.0, 1.7e9, FEBRUARY - 0.1, FEBRUARY, YEAR_10000 - 1, YEAR_10000, 1e300]
 SKILLS = ["", " , ,", "SQL, sql ,\tSql", "Crème Care,\ncrème care.", "a; b", "Care\xa0,É"]
 NUMBER_TEXTS = [
     *["5.", ".5", "-5", "+7", "8.4E4", "007", " 61000.5\t", "2147483648", "99999999999999999999"],
@@ -101,13 +103,19 @@ def _csv_line(rng: random.Random, values: list, quote_all: bool) -> str:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     line = ",".join(map(field, values))
-    damaged = [line[: rng.randrange(len(line))], line + ",x", line.replace('""', '"'), " " + line, ""]
+    cut = line[: rng.randrange(len(line))]
+    damaged = [cut, line + ",x", line.replace('""', '"'), " " + line, ""]
     return rng.choice(damaged) if rng.random() < 0.2 else line
 
 
-def _csv_files(rng: random.Random, layouts: list[list[str]], make_row, row_count: int) -> list[tuple]:
+def _csv_files(
+    rng: random.Random, layouts: list[list[str]], make_row: Callable, row_count: int
+) -> list[tuple]:
     """``(id, file name, text)`` for files of the given layouts; the last holds only its header."""
-    headers = [",".join(f'"{n}"' if at % 2 else n for n in names) for at, names in enumerate(layouts)]
+    headers = [
+        ",".join(f'"{name}"' if file % 2 else name for name in names)
+        for file, names in enumerate(layouts)
+    ]
     lines = list(enumerate(headers))
     for number in range(row_count):
         file = _pick(rng, list(range(len(layouts) - 1)), [])
@@ -159,7 +167,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "posting_feed": feed,
         "prepared_jobs": prepared,
         "job_lines": _job_lines(rng),
-        "posting_records": [dict(zip(schemas.POSTING_RECORDS.names, r, strict=True)) for r in records],
+        "posting_records": [
+            dict(zip(schemas.POSTING_RECORDS.names, record, strict=True)) for record in records
+        ],
     }
     for rows in result.values():
         rng.shuffle(rows)

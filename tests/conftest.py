@@ -10,6 +10,8 @@ from tests import awkward
 from tests.support import AS_IF_HUGE, configured, write_tables
 from wagelens.session import build_session
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,7 +20,12 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs: planning and compiling dominate, so both are made cheap.
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.sql.ui.retainedExecutions": "5",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[4]", overrides)
     session.sparkContext.setLogLevel("ERROR")

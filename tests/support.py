@@ -17,6 +17,7 @@ from wagelens import schemas, settings
 # Settings under which even tiny inputs take the routes meant for huge ones.
 AS_IF_HUGE = {
     settings.BROADCAST_BYTES.key: "1500",
+    settings.SORT_BYTES.key: "0",
     settings.REWRITE_BYTES.key: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
