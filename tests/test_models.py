@@ -83,8 +83,16 @@ def test_training_equals_a_dense_ridge_fit_of_the_training_rows(spark, data_dir,
 
 
 def test_the_model_explains_held_out_pay(spark, sample_dir):
+    assert queries.train_salary_model(spark, sample_dir).first().test_r2 > 0.4
+
+
+def test_a_spark_ml_regressor_on_the_feature_vectors(spark, sample_dir):
     scores = {row.split: row for row in queries.evaluate_salary_model(spark, sample_dir).collect()}
-    assert scores["train"].row_count + scores["test"].row_count == len(dense.usable(sample_dir))
+    jobs = dense.usable(sample_dir).join(by_row(train_test_split(spark, sample_dir)).split)
+    training_rows = jobs[jobs.split == "train"]
+    best = dense.rmse(training_rows[SALARY], dense.fitted_values(training_rows, SALARY_DESIGN))
+    assert scores["train"].rmse == pytest.approx(best, rel=1e-4)
+    assert scores["test"].row_count == len(jobs) - len(training_rows)
     assert scores["train"].r2 > scores["test"].r2 > 0.4
 
 
@@ -101,13 +109,13 @@ def test_comparison_saves_the_better_model(spark, prepared, tmp_path):
     assert (tmp_path / "comparison.md").read_text().count("R-squared") == 2
 
 
-def test_test_labels_never_reach_the_compared_models(spark, awkward_dir, tmp_path):
+def test_neither_test_labels_nor_row_order_reach_the_compared_models(spark, awkward_dir, tmp_path):
     prepared = load_table(spark, awkward_dir, "prepared_jobs")
     is_test = split_of("row_id") == "test"
     altered = prepared.withColumn(SALARY, F.col(SALARY) * F.when(is_test, 9).otherwise(1))
     before, after = (
         training.compare(jobs, str(tmp_path)).orderBy("row_id", "model").toPandas().prediction
-        for jobs in (prepared, altered)
+        for jobs in (prepared, altered.repartition(5))
     )
     assert np.isfinite(before).all()
     np.testing.assert_allclose(before, after)

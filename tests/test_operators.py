@@ -39,8 +39,15 @@ def values_by_key(records):
     return groups
 
 
-def test_running_totals(rows, records, any_size):
-    result = ranking.running_totals(rows, ["key"], [F.desc("id")], F.col("id") % 3).collect()
+@pytest.mark.parametrize(
+    ("limit", "strategy"),
+    [("1000000", "Coalesce 1"), ("40000", "hashpartitioning(key"), ("0", "shufflepartitionid")],
+)
+def test_running_totals(spark, rows, records, as_if_huge, limit, strategy):
+    with configured(spark, {settings.SORT_BYTES.key: limit}):
+        totals = ranking.running_totals(rows, ["key"], [F.desc("id")], F.col("id") % 3)
+    assert strategy in plan_of(totals)
+    result = totals.collect()
     assert len(result) == len(records)
     for row in result:
         ids = [n for n, key, _ in records if key == row.key]
@@ -64,7 +71,7 @@ def test_one_huge_group_is_numbered_by_several_tasks(spark, as_if_huge):
         numbered = ranking.number_rows(one_group, ["key"], ["id"], "number")
         tasks = numbered.select("id", "number", F.spark_partition_id().alias("task")).collect()
     assert all(row.id == row.number for row in tasks)
-    assert max(Counter(row.task for row in tasks).values()) < len(tasks) / 3
+    assert max(Counter(row.task for row in tasks).values()) < len(tasks) / 10
 
 
 @pytest.mark.parametrize("threshold", ["1000", "-1"])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import configured, plan_of
 from wagelens.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -51,8 +51,10 @@ def test_filters_reach_the_scan(spark, small_dir, name, pushed):
         "train_salary_model",
     ],
 )
-def test_row_by_row_results_are_not_shuffled_or_sent_to_python(spark, small_dir, name):
-    plan = plan_of(QUERIES[name](spark, small_dir))
+def test_rows_of_a_well_split_input_are_not_shuffled_or_sent_to_python(spark, small_dir, name):
+    many_splits = {"spark.sql.files.maxPartitionBytes": "2000"}
+    with configured(spark, many_splits):
+        plan = plan_of(QUERIES[name](spark, small_dir))
     assert not re.search(r"\bExchange|Python|Cartesian|NestedLoop", plan)
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, duck, tuples
 from wagelens import schemas
@@ -10,6 +11,7 @@ from wagelens.modeling.estimator import SalaryEstimator, describe_postings
 from wagelens.plans.catalog import equivalent_sql
 from wagelens.sources.tables import load_table
 from wagelens.streaming import captures, queries, state_salaries, summaries
+from wagelens.streaming.deduplication import first_deliveries
 from wagelens.streaming.runner import read_stream
 
 
@@ -87,6 +89,19 @@ def test_each_capture_is_scored_once_by_the_first_model(spark, awkward_dir, tmp_
     assert_same_table(result.toArrow(), expected.toArrow())
 
 
+def test_copies_of_a_row_collapse_before_the_shuffle(spark, tmp_path):
+    copies = spark.range(30_000).select(F.greatest("id", F.lit(29_000)).alias("id"))
+    copies.write.parquet(str(tmp_path / "inbox"))
+    stream = first_deliveries(read_stream(spark, tmp_path / "inbox", copies.schema), "id")
+    writer = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "state"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1_000
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_streamed_estimates_beat_the_mean(spark, sample_dir):
     result = queries.stream_score_postings(spark, sample_dir).toPandas()
     stated = result.stated_salary[result.stated_salary.between(10_000, 1_000_000)]

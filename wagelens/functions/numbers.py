@@ -48,7 +48,7 @@ def money_mean(amount: ColumnOrName, weight: ColumnOrName | None = None) -> Colu
 
     Means get ranked and rounded to cents, where the last bit matters: with a plain ``avg``, two
     groups that hold nothing but one fill value can differ. Whole cents add up exactly in any
-    order, so they are summed apart from whatever lies below a cent.
+    order (up to 2**53 of them), so they are summed apart from whatever lies below a cent.
     """
     amount = as_column(amount)
     cents = F.when(F.abs(amount) < _LARGEST_WITH_CENTS, F.rint(amount * 100)).otherwise(0.0)

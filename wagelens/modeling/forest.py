@@ -10,10 +10,12 @@ from wagelens.functions.sampling import SEED
 from wagelens.modeling.cells import WEIGHT
 from wagelens.modeling.linear import LinearModel, effect_column
 from wagelens.modeling.metrics import PREDICTION
+from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.concurrency import run_together
 from wagelens.sources.storage import child
 
 _INPUTS, _ADDITIVE = "_tree_inputs", "_additive_estimate"
+_MIN_PARTITIONS, _CELLS_PER_PARTITION = 4, 100_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,11 @@ class ForestModel:
             minInstancesPerNode=10,
             seed=seed,
         )
-        return cls(encoder, forest.fit(_with_inputs(cells, encoder)))
+        # Bagging draws by position. A layout that follows from the data makes it repeatable.
+        features = [*encoder.categories, *encoder.slopes]
+        partitions = _MIN_PARTITIONS + cells.count() // _CELLS_PER_PARTITION
+        laid_out = _with_inputs(cells, encoder).repartition(partitions, *features)
+        return cls(encoder, forest.fit(checkpoint(laid_out.sortWithinPartitions(*features))))
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the estimate as the column ``name``. The numbers of a row must not be null."""

@@ -6,6 +6,7 @@ solve, and its error follows from the same sums without a further look at the da
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,6 +50,7 @@ class NormalEquations:
         self._spark = cells.sparkSession
         self._design = design
         self._centre = centre
+        self._weights_of = cache(self._solve)
 
         products = _cross_products(cells, design, centre).toArrow()
         fold, term_a, code_a, term_b, code_b, total = (part.to_numpy() for part in products.columns)
@@ -65,7 +67,7 @@ class NormalEquations:
 
     def model(self, fit: Fit) -> LinearModel:
         """The model that ``fit`` describes."""
-        weights = self._solve(fit)
+        weights = self._weights_of(fit)
         design = self._design.without(*fit.without)
         effects = [
             (name, float(self._codes[at]), float(weights[at]))
@@ -82,7 +84,7 @@ class NormalEquations:
     def squared_error(self, fit: Fit) -> float:
         """That model's sum of squared errors on the held-out fold, or else on all rows."""
         scored = self._products if fit.hold_out is None else self._products[[fit.hold_out]]
-        residual = -self._solve(fit)
+        residual = -self._weights_of(fit)
         residual[_LABEL] = 1.0
         return max(float(residual @ scored.sum(axis=0) @ residual), 0.0)
 

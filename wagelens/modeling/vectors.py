@@ -1,6 +1,6 @@
 """``pyspark.ml`` feature vectors: one-hot blocks, assembled with the numbers, then standardized."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,17 +54,34 @@ def fit_standardizer(
     makes the vectors dense. The scaler is the model's last stage.
     """
     encoder = fit_encoder(rows, design, sizes)
-    # Without rows nothing varies, which any single row expresses; the scaler refuses none at all.
-    has_rows = any(sizes.values()) or not rows.isEmpty()
-    basis = rows if has_rows else _row_of_largest_codes(rows, design, sizes)
     scaler = StandardScaler(inputCol=RAW_FEATURES, outputCol=FEATURES, withMean=centre)
+    basis = _at_least_one_row(rows, design, sizes)
     return PipelineModel([*encoder.stages, scaler.fit(encoder.transform(basis))])
 
 
+def fit_regressor(rows: DataFrame, design: Design, regressor: Estimator) -> PipelineModel:
+    """The feature stages and any ``pyspark.ml`` regressor as one model, fitted on ``rows``.
+
+    Features are scaled but not centred. That keeps them sparse, and makes no difference to trees
+    or to a linear model with an intercept.
+    """
+    sizes = block_sizes(rows, design)
+    features = fit_standardizer(rows, design, sizes, centre=False)
+    columns = {regressor.featuresCol: FEATURES, regressor.labelCol: design.label}
+    model = regressor.fit(features.transform(_at_least_one_row(rows, design, sizes)), columns)
+    return PipelineModel([*features.stages, model])
+
+
+def _at_least_one_row(rows: DataFrame, design: Design, sizes: dict[str, int]) -> DataFrame:
+    """Estimators refuse empty input. A single row says the same: that nothing varies."""
+    has_rows = any(sizes.values()) or not rows.isEmpty()
+    return rows if has_rows else _row_of_largest_codes(rows, design, sizes)
+
+
 def _row_of_largest_codes(rows: DataFrame, design: Design, sizes: dict[str, int]) -> DataFrame:
-    row = tuple(float(sizes.get(name, 0)) for name in design.features)
-    schema = ", ".join(f"{name} double" for name in design.features)
-    return small_table(rows.sparkSession, [row], schema)
+    columns = (design.label, *design.features)
+    row = tuple(float(sizes.get(name, 0)) for name in columns)
+    return small_table(rows.sparkSession, [row], ", ".join(f"{name} double" for name in columns))
 
 
 def spread_for_dense_vectors(rows: DataFrame, key: str, value_count: int) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Top rows, positions, ranks and running totals, without ever giving a whole group to one task.
+"""Top rows, positions, ranks and running totals, without ever giving a large group to one task.
 
 A window over a group sorts all of it in one task. The running operators here measure their input
-and, unless it is tiny, sort it into range slices, so that a large group spans many tasks. Each
-slice is counted on its own and shifted by what the same group has in earlier slices.
+first. If a group is too large for that, they sort the table into range slices, so that the group
+spans many tasks. Each slice is then counted on its own and shifted by what the same group has in
+earlier slices.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wagelens import settings
 from wagelens.functions.columns import ColumnOrName
-from wagelens.operators.checkpoints import checkpoint, measure
+from wagelens.operators.checkpoints import Measured, checkpoint, measure
 from wagelens.operators.joins import join_on
 
 BEFORE, TOTAL = "weight_before", "group_weight"
@@ -50,7 +51,7 @@ def running_totals(
 
     ``order`` must tell all rows of a group apart, and weights must not be negative.
     """
-    slices = _Slices(rows, [*keys, *order])
+    slices = _Slices(rows, keys, order)
     return slices.accumulate(slices.rows, keys, order, weight).drop(_SLICE)
 
 
@@ -68,7 +69,7 @@ def rank_descending(rows: DataFrame, value: str, key: str, name: str) -> DataFra
     place among all rows less its place among its ties.
     """
     order = [F.desc(value), F.asc(key)]
-    slices = _Slices(rows, order)
+    slices = _Slices(rows, [], order)
     placed = slices.accumulate(slices.rows, [], order, F.lit(1)).withColumnRenamed(BEFORE, "_place")
     tied = slices.accumulate(placed, [value], [key], F.lit(1))
     rank = F.when(F.isnotnull(value), F.col("_place") - F.col(BEFORE) + 1)
@@ -81,17 +82,22 @@ def _as_single_slice(few_rows: DataFrame) -> DataFrame:
 
 
 class _Slices:
-    """A table cut into consecutive ranges of a sort order, each of them fit for one task."""
+    """A table whose groups are cut, where necessary, into pieces that one task can sort."""
 
-    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
         table = measure(rows)
-        self._is_single = table.total_bytes <= settings.SORT_BYTES.of(rows.sparkSession)
-        if self._is_single:
+        limit = settings.SORT_BYTES.of(rows.sparkSession)
+        self._ranges = None
+        if table.total_bytes <= limit:
             self.rows = _as_single_slice(table.rows)
+        elif keys and _largest_group_bytes(table, keys) <= limit:
+            self.rows = table.rows.withColumn(_SLICE, F.lit(0))
         else:
             # Range bounds come from a sample. The checkpoint makes every reader see the same ones.
-            ranges = table.rows.repartitionByRange(*order)
-            self.rows = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+            ranges = table.rows.repartitionByRange(*keys, *order)
+            self._ranges = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+            # Hashing the slice numbers would give some tasks several slices and others none.
+            self.rows = self._ranges.repartitionById(self._ranges.rdd.getNumPartitions(), _SLICE)
 
     def accumulate(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column
@@ -101,16 +107,22 @@ class _Slices:
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
         before = F.sum(weight).over(piece.rowsBetween(start, Window.currentRow)) - weight
         total = F.sum(weight).over(piece.rowsBetween(start, end))
-        if self._is_single:
+        if self._ranges is None:
             return rows.withColumns({BEFORE: before, TOTAL: total})
 
         # Only the first and the last group of a slice can reach into another: two rows per slice.
-        carried = F.broadcast(_weight_in_other_slices(self.rows, keys, weight))
+        carried = F.broadcast(_weight_in_other_slices(self._ranges, keys, weight))
         before, total = before + F.zeroifnull("_earlier"), total + F.zeroifnull("_elsewhere")
         joined = join_on(rows, carried, [_SLICE, *keys], "left")
         return joined.withColumns({BEFORE: before, TOTAL: total}).drop("_earlier", "_elsewhere")
 
 
+def _largest_group_bytes(table: Measured, keys: Sequence[str]) -> int:
+    # Hashes are cheaper to shuffle than keys, and a collision can only overstate the size.
+    sizes = table.rows.groupBy(F.xxhash64(*keys)).count()
+    return sizes.agg(F.max("count")).first()[0] * table.widest_row_bytes
+
+
 def _weight_in_other_slices(slices: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
     own = F.col("_own")
     group = Window.partitionBy(*keys)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from wagelens import schemas
+from wagelens.functions.csv_fields import drop_quotes
 from wagelens.functions.numbers import parse_as
-from wagelens.functions.postings import LEVEL, SALARY, WORK_TYPE, clean_level, is_original
+from wagelens.functions.postings import LEVEL, ORIGINAL, SALARY, WORK_TYPE, clean_level, is_original
 from wagelens.operators.cleaning import fill_blanks, parse_numbers
 from wagelens.operators.coding import code_column
 from wagelens.sources.csv_inference import read_inferred
@@ -42,7 +43,10 @@ def job_records(lines: DataFrame) -> DataFrame:
 def observed_features(lines: DataFrame) -> DataFrame:
     """Salary, codes and remote flag of the jobs that stated their pay; null where unreadable."""
     numbers = [SALARY, *map(code_column, ["state", WORK_TYPE, "title", LEVEL]), "remote_allowed"]
-    observed = verbatim_columns(lines, ["salary_source", *numbers]).where(is_original())
+    # A plain search rules out most lines before they have to be split.
+    may_be_original = drop_quotes("line").contains(ORIGINAL)
+    texts = verbatim_columns(lines, ["salary_source", *numbers])
+    observed = texts.where(may_be_original & is_original())
     return parse_numbers(observed, numbers).select("line_id", *numbers)
 
 

@@ -40,7 +40,7 @@ def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every header line from the exports, also those in the middle of a file."""
-    return csv_lines.body_lines(load_table(spark, data_dir, "job_lines")).drop("header")
+    return csv_lines.drop_headers(load_table(spark, data_dir, "job_lines"))
 
 
 def clean_job_records(spark: SparkSession, data_dir: str) -> DataFrame:

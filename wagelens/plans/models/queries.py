@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.modeling.metrics import evaluate
 from wagelens.plans import workflow
 from wagelens.plans.models import diagnostics, scoring, training
 from wagelens.sources.storage import new_run_folder
@@ -26,8 +25,8 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the regressor's RMSE and R-squared on training and test rows, to show overfitting."""
-    return evaluate(train_salary_model(spark, data_dir), "label", "split")
+    """Fit encoder, scaler and linear regression as one model; score it on either split."""
+    return training.evaluate_regressor(_prepared(spark, data_dir))
 
 
 def compare_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:

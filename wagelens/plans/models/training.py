@@ -1,7 +1,9 @@
-"""Training, comparing and tuning salary models. Each job writes a report and saves its model."""
+"""Training, comparing and tuning salary models."""
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wagelens.modeling.linear import LinearModel, predict_by_fold
 from wagelens.modeling.metrics import PREDICTION, evaluate
 from wagelens.modeling.normal_equations import Fit
 from wagelens.modeling.regression import DEFAULT_PENALTY, Regression, fit_ridge, for_prediction
+from wagelens.modeling.vectors import fit_regressor
 from wagelens.operators.concurrency import run_together
 from wagelens.plans.features.inputs import SALARY_DESIGN, count_rows, split_rows, usable_rows
 from wagelens.sources.reports import write_report
@@ -69,6 +72,19 @@ def train(
     return _with_figures(labelled, test_rmse=scores.rmse, test_r2=scores.r2)
 
 
+def evaluate_regressor(
+    prepared: DataFrame, regressor: Estimator | None = None, key: str = "row_id"
+) -> DataFrame:
+    """Train a ``pyspark.ml`` regressor on the feature vectors, and score it on both splits.
+
+    The default is linear regression, with a slight penalty as unused slots make it singular.
+    """
+    rows = split_rows(prepared, key)
+    training = rows.where(F.col("split") == TRAIN)
+    model = fit_regressor(training, SALARY_DESIGN, regressor or LinearRegression(regParam=1.0))
+    return evaluate(model.transform(rows), SALARY, "split")
+
+
 def compare(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
     """Train a linear model and a random forest on one split, and save the one that tests better.
 

@@ -21,7 +21,7 @@ class Limit(NamedTuple):
 # Largest lookup table that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.wagelens.maxBroadcastBytes", 64 * _MIB)
 
-# Largest table that one task sorts for ranks, running totals and exact medians.
+# Largest group that one task sorts for ranks, running totals and exact medians.
 SORT_BYTES = Limit("spark.wagelens.maxSingleSortBytes", 8 * _MIB)
 
 # Largest set of normal equations that is solved in memory.

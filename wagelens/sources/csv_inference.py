@@ -10,7 +10,12 @@ from wagelens.functions.csv_fields import drop_quotes, split_lenient
 from wagelens.functions.numbers import parse_as, parse_double, parse_whole
 from wagelens.operators.checkpoints import measure
 from wagelens.operators.joins import lookup
-from wagelens.sources.csv_lines import file_headers, verbatim_columns
+from wagelens.sources.csv_lines import (
+    file_headers,
+    is_data_line,
+    spread_for_parsing,
+    verbatim_columns,
+)
 
 # Each type holds all values of those before it, so a column's type is that of its widest value.
 _TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
@@ -30,7 +35,7 @@ def _width_of(text: str) -> Column:
 def _column_widths(lines: DataFrame) -> DataFrame:
     """Per file and header column: its ``non_null_count`` and the ``width`` of its widest value."""
     headers = measure(file_headers(lines))
-    body = lookup(lines, headers, ["file_name"]).where(F.col("line") != F.col("header"))
+    body = lookup(spread_for_parsing(lines), headers, ["file_name"]).where(is_data_line())
     values = body.select("file_name", F.posexplode(split_lenient("line")).alias("at", "field"))
     widths = (
         values.withColumn("value", drop_quotes("field"))

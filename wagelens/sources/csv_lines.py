@@ -28,14 +28,34 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
 
 
-def with_headers(lines: DataFrame, **layout: Column) -> DataFrame:
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Share the lines among all cores if they come in too few splits, as compressed files do.
+
+    Parsing a line costs several times as much as shuffling it. Large inputs are left alone.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = lines.rdd.getNumPartitions() * 2 < cores
+    return lines.repartition(cores, "line_id") if has_few_splits else lines
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """The lines that differ from their own file's header."""
+    return lookup(lines, file_headers(lines), ["file_name"]).where(is_data_line()).drop("header")
+
+
+def is_data_line() -> Column:
+    """Whether ``line`` is anything but a copy of ``header``."""
+    return F.col("line") != F.col("header")
+
+
+def _with_headers(lines: DataFrame, **layout: Column) -> DataFrame:
     """Add to every line its file's ``header``, and the ``layout`` columns derived from it."""
-    return lookup(lines, file_headers(lines).withColumns(layout), ["file_name"])
+    headers = file_headers(lines).withColumns(layout)
+    return lookup(spread_for_parsing(lines), headers, ["file_name"])
 
 
-def body_lines(lines: DataFrame, **layout: Column) -> DataFrame:
-    """``with_headers`` without the lines that repeat their own file's header."""
-    return with_headers(lines, **layout).where(F.col("line") != F.col("header"))
+def _body_lines(lines: DataFrame, **layout: Column) -> DataFrame:
+    return _with_headers(lines, **layout).where(is_data_line())
 
 
 def stripped_value(field: Column) -> Column:
@@ -66,7 +86,7 @@ def _lenient_columns(
     value_of: Callable[[Column], Column],
 ) -> DataFrame:
     header_names = F.transform(split_lenient("header"), name_of)
-    body = body_lines(lines, _positions=_positions(header_names, list(columns)))
+    body = _body_lines(lines, _positions=_positions(header_names, list(columns)))
     values = [value_of(_field(at)).alias(alias) for at, alias in enumerate(columns.values())]
     return body.withColumn("_fields", split_lenient("line")).select(
         "line_id", "line", "header", F.size("_fields").alias("field_count"), *values
@@ -94,7 +114,7 @@ def verbatim_columns(lines: DataFrame, names: Sequence[str] | Mapping[str, str])
 def checked_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse every line, headers included, as the fields of ``schema`` in order. See ``_check``."""
     fields = [F.get("_fields", number) for number in range(len(schema))]
-    return _check(with_headers(lines), schema, fields, padded=False)
+    return _check(_with_headers(lines), schema, fields, padded=False)
 
 
 def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -103,7 +123,7 @@ def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
     Columns that the header lacks are null, and numbers may be padded with blanks.
     """
     header_names = F.transform(split_lenient("header"), unquote)
-    body = body_lines(
+    body = _body_lines(
         lines, _positions=_positions(header_names, schema.names), header_width=F.size(header_names)
     )
     fields = [_field(number) for number in range(len(schema))]

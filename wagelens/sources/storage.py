@@ -89,10 +89,10 @@ class OwnedFolders:
         file_system, location = _locate(self._spark, folder)
         if not file_system.exists(location):
             file_system.mkdirs(location)
-            self._created.add(file_system.makeQualified(location).toString())
+            self._created.add(folder)
 
     def discard(self, keep: frozenset[str] = frozenset()) -> None:
-        """Remove the created folders, except those whose full URI is in ``keep``."""
+        """Remove the created folders, except those in ``keep``."""
         for folder in self._created - keep:
             file_system, location = _locate(self._spark, folder)
             file_system.delete(location, True)

@@ -59,9 +59,9 @@ class VersionedTable:
     def _versions(self) -> list[_Version]:
         versions = []
         for marker in matching_paths(self._spark, child(self._folder, "[0-9]*-*/_SUCCESS")):
-            path = marker.removesuffix("/_SUCCESS")
-            number, kind = path.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind, path))
+            name = marker.split("/")[-2]
+            number, kind = name.split("-")
+            versions.append(_Version(int(number), kind, child(self._folder, name)))
         return versions
 
     def _live_versions(self, before: int | None) -> list[_Version]:

@@ -12,6 +12,7 @@ from wagelens.plans.prepare.merging import CAPTURED_POSTING, latest_per_job
 from wagelens.sources.storage import child, is_file, matching_paths, write_text
 from wagelens.sources.tables import read_parquet, save_table, small_table
 from wagelens.sources.versioned import KeyedTable
+from wagelens.streaming.deduplication import first_deliveries
 from wagelens.streaming.runner import run_stream
 
 LANDED, QUARANTINED = "landed", "quarantined"
@@ -36,7 +37,7 @@ def land_captures(feed: DataFrame, output: str, every: str | None = None) -> Dat
     """
     spark = feed.sparkSession
     status = F.when(F.isnull("job_id"), QUARANTINED).otherwise(LANDED)
-    captures = feed.dropDuplicates(["capture_id"]).withColumns(
+    captures = first_deliveries(feed, "capture_id").withColumns(
         {"capture_date": utc_date("captured_at"), "status": status}
     )
     writer = captures.writeStream.format("parquet").option("path", child(output, "captures"))
@@ -92,7 +93,7 @@ def score_captures(
         save_table(scored, predictions, f"batch={batch_id}")
 
     described = describe_postings(feed.where(F.isnotnull("job_id")), "capture_id", "job_id")
-    writer = described.dropDuplicates(["capture_id"]).writeStream.foreachBatch(score)
+    writer = first_deliveries(described, "capture_id").writeStream.foreachBatch(score)
     run_stream(spark, writer, output, every)
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _PREDICTION_COLUMNS.items())

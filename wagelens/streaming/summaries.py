@@ -9,6 +9,7 @@ from wagelens.functions.postings import SALARY, is_remote
 from wagelens.functions.times import from_epoch_millis, month_label, utc_date, utc_month
 from wagelens.operators.profiling import is_missing
 from wagelens.plans.salaries.reports import by_level, large_levels
+from wagelens.streaming.deduplication import first_deliveries
 from wagelens.streaming.runner import maintain_summary
 
 
@@ -28,7 +29,7 @@ def track_daily_postings(postings: DataFrame, output: str, every: str | None = N
         is_remote().alias("is_remote"),
         F.isnotnull(SALARY).alias("has_salary"),
     )
-    jobs = facts.dropDuplicates(["job_id"])
+    jobs = first_deliveries(facts, "job_id")
     days = jobs.groupBy("listed_date").agg(
         F.count("*").alias("job_count"),
         F.count_if("is_remote").alias("remote_count"),
@@ -46,7 +47,7 @@ def track_missing_values(feed: DataFrame, output: str, every: str | None = None)
         utc_month("captured_at").alias("month"),
         *[is_missing(field).alias(field.name) for field in schemas.POSTINGS],
     )
-    captures = flags.dropDuplicates(["capture_id"])
+    captures = first_deliveries(flags, "capture_id")
     months = captures.groupBy("month").agg(
         F.count("*").alias("capture_count"), F.array(*map(F.count_if, columns)).alias("missing")
     )
