@@ -102,7 +102,7 @@ def test_every_job_is_either_kept_or_dropped_with_all_its_columns(spark, awkward
     postings = load_table(spark, awkward_dir, "postings")
     preparation.separate_outliers(postings, str(tmp_path))
     kept, dropped = (
-        spark.read.parquet(str(tmp_path / "postings" / f"table={name}"))
+        spark.read.parquet(str(tmp_path / "screened" / f"table={name}"))
         for name in ("kept", "dropped")
     )
     assert tuples(dropped.select("verdict").distinct()) == [("too_high",), ("too_low",)]

@@ -20,8 +20,12 @@ from wagelens.sources.tables import small_table
 DESIGN = Design("pay", categories=("town", "role", "shift"), numbers=("years",))
 FOLDS = 2
 
-# Memory for all weights, for all but those of the roles, and for the shifts alone.
-SOLVER_BYTES = {"in memory": 10**8, "one wide": 8 * FOLDS * 25**2, "two wide": 8 * FOLDS * 8**2}
+# The memory that each solver is given, and the categories that it then cannot hold.
+SOLVERS = {
+    "in memory": (10**8, []),
+    "one wide": (40_000, ["role"]),
+    "two wide": (10_000, ["town", "role"]),
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +57,11 @@ def predictions(model, rows):
 
 
 def regression_with(spark, solver, rows, design=DESIGN):
-    with configured(spark, {settings.SOLVER_BYTES.key: str(SOLVER_BYTES[solver])}):
-        return Regression(rows, design, "fold", FOLDS)
+    memory, wide = SOLVERS[solver]
+    with configured(spark, {settings.SOLVER_BYTES.key: str(memory)}):
+        regression = Regression(rows, design, "fold", FOLDS)
+    assert regression.wide == wide
+    return regression
 
 
 @pytest.mark.parametrize(

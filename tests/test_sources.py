@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import configured, tuples
 from wagelens import schemas
@@ -58,6 +59,12 @@ def test_reading_csv_files_with_inferred_types_and_as_text(spark, tmp_path):
     assert csv_files.read_csv_strings(spark, file).collect() == [("Cook", "7")]
 
 
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "jobs.csv").write_text("number,text\n1,a\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.read_csv(spark, tmp_path, StructType.fromDDL(PAIRS)).collect()
+
+
 def test_line_ids_rise_in_file_order_across_splits(spark, tmp_path):
     sizes = {"a.csv": 3_000, "b.csv": 40, "c.csv": 1_111}
     for name, size in sizes.items():

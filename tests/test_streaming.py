@@ -31,7 +31,7 @@ def run_with_a_crash(spark, data_dir, table, folder, job):
         return job(read_stream(spark, inbox, schemas.TABLES[table], files_per_batch=1), str(output))
 
     deliver(0, 1)
-    commits = output / "checkpoint" / "commits"
+    [commits] = output.glob("checkpoints/*/commits")
     for record in (commits / "1", commits / ".1.crc"):
         record.unlink()
     return deliver(2)
@@ -54,7 +54,8 @@ def assert_matches_sql(result, data_dir, query):
 def test_stateful_streams(spark, awkward_dir, tmp_path, table, job, query):
     result = run_with_a_crash(spark, awkward_dir, table, tmp_path, job)
     assert_matches_sql(result, awkward_dir, query)
-    assert "RocksDB" in (tmp_path / "output" / "checkpoint" / "offsets" / "0").read_text()
+    [first_batch] = tmp_path.glob("output/checkpoints/*/offsets/0")
+    assert "RocksDB" in first_batch.read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

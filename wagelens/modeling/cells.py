@@ -31,6 +31,7 @@ def merge_into_cells(rows: DataFrame, design: Design, keys: Sequence[str] = ())
 class CellSummary:
     """What a solver must know about cells before it starts."""
 
+    cell_count: int
     row_count: int
     mean_label: float
     label_varies: bool
@@ -39,11 +40,12 @@ class CellSummary:
     @classmethod
     def of(cls, cells: DataFrame, design: Design) -> "CellSummary":
         """Summarize the result of ``merge_into_cells``."""
-        row_count, mean, varies, *code_counts = cells.agg(
+        cell_count, row_count, mean, varies, *code_counts = cells.agg(
+            F.count("*"),
             F.sum(WEIGHT),
             F.sum(F.col(WEIGHT) * F.col(design.label)) / F.sum(WEIGHT),
             F.min("_lowest") < F.max("_highest"),
             *[F.count_distinct(name) for name in design.categories],
         ).first()
         counts = dict(zip(design.categories, code_counts, strict=True))
-        return cls(row_count or 0, mean or 0.0, bool(varies), counts)
+        return cls(cell_count, row_count or 0, mean or 0.0, bool(varies), counts)

@@ -1,12 +1,16 @@
-"""Least squares from cross-products, for models with up to a few thousand weights.
+"""Least squares from cross-products, for models whose equations fit in memory.
 
-Spark sums the cross-products once; their size depends on the number of weights alone. Every
-variant of the model (another penalty, a feature left out, a fold held out) is then a small dense
-solve, and its error follows from the same sums without a further look at the data.
+Spark sums the cross-products once; their size is bounded by the number of weights. Every variant
+of the model (another penalty, a feature left out, a fold held out) is then a small dense solve,
+and its error follows from the same sums without a further look at the data.
+
+No row has two codes of one category, so a category's own block of the equations is diagonal. The
+largest such block is never stored: it is eliminated in closed form (a Schur complement).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +27,9 @@ _LABEL, _INTERCEPT, _FIRST_FEATURE = range(3)
 # singular. This relative nudge picks one solution and leaves fitted values good to nine digits.
 _NUDGE = 1e-12
 
+# What one collected cross-product and one weight of a finished model take up.
+_PRODUCT_BYTES, _WEIGHT_BYTES = 32, 1024
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -39,35 +46,49 @@ class Fit:
     centred: bool = False
 
 
+def memory_needed(code_counts: Sequence[int], number_count: int, folds: int, cells: int) -> int:
+    """A bound on the bytes that ``NormalEquations`` takes, from the codes of each category."""
+    sizes = [*code_counts, *[1] * (_FIRST_FEATURE + number_count)]
+    width = sum(sizes)
+    products = folds * width + sum(min(folds * a * b, cells) for a, b in combinations(sizes, 2))
+    stored = folds * width * (width - max(code_counts, default=0))
+    return _PRODUCT_BYTES * products + 8 * stored + _WEIGHT_BYTES * width
+
+
 class NormalEquations:
     """The cross-products of label, intercept and features, per fold.
 
-    The caller has checked that ``folds`` square matrices of that width fit in memory. Labels are
-    taken about ``centre``, a value near their mean, to keep the sums of squares precise.
+    The caller has checked ``memory_needed``. Labels are taken about ``centre``, a value near their
+    mean, to keep the sums of squares precise.
     """
 
     def __init__(self, cells: DataFrame, design: Design, folds: int, centre: float) -> None:
         self._spark = cells.sparkSession
         self._design = design
         self._centre = centre
-        self._weights_of = cache(self._solve)
 
         products = _cross_products(cells, design, centre).toArrow()
         fold, term_a, code_a, term_b, code_b, total = (part.to_numpy() for part in products.columns)
-        # Terms without a code have a place even if there are no rows.
+        # Each (term, code) gets a place. Terms without codes have one even if there are no rows.
         plain = [_LABEL, _INTERCEPT, *map(self._term_of, design.numbers)]
         terms = np.concatenate([term_a, term_b, plain])
         codes, code_at = np.unique(np.r_[code_a, code_b, np.zeros(len(plain))], return_inverse=True)
         places, place_at = np.unique(terms * len(codes) + code_at, return_inverse=True)
         self._terms, self._codes = places // len(codes), codes[places % len(codes)]
 
+        # The matrix has a column for every place, but no rows for those of the largest category.
+        self._has_row = np.ones(len(places), bool)
+        self._has_row[max(map(self._places_of, design.categories), key=len, default=[])] = False
+        row_of = np.cumsum(self._has_row) - 1
+        self._products = np.zeros((folds, self._has_row.sum(), len(places)))
         a, b = place_at[: len(total)], place_at[len(total) : 2 * len(total)]
-        self._products = np.zeros((folds, len(places), len(places)))
-        self._products[fold, a, b] = self._products[fold, b, a] = total
+        for row, column in ((a, b), (b, a)):
+            stored = self._has_row[row]
+            self._products[fold[stored], row_of[row[stored]], column[stored]] = total[stored]
 
     def model(self, fit: Fit) -> LinearModel:
         """The model that ``fit`` describes."""
-        weights = self._weights_of(fit)
+        weights = self._solve(fit)
         design = self._design.without(*fit.without)
         effects = [
             (name, float(self._codes[at]), float(weights[at]))
@@ -84,9 +105,13 @@ class NormalEquations:
     def squared_error(self, fit: Fit) -> float:
         """That model's sum of squared errors on the held-out fold, or else on all rows."""
         scored = self._products if fit.hold_out is None else self._products[[fit.hold_out]]
-        residual = -self._weights_of(fit)
+        products = scored.sum(axis=0)
+        residual = -self._solve(fit)
         residual[_LABEL] = 1.0
-        return max(float(residual @ scored.sum(axis=0) @ residual), 0.0)
+        # The missing rows are the mirror image of their columns, and their diagonal is a count.
+        rowless = np.where(self._has_row, 0.0, residual)
+        total = residual[self._has_row] @ products @ (residual + rowless)
+        return max(float(total + products[_INTERCEPT] @ rowless**2), 0.0)
 
     def _term_of(self, feature: str) -> int:
         return _FIRST_FEATURE + self._design.features.index(feature)
@@ -95,25 +120,40 @@ class NormalEquations:
         return np.flatnonzero(self._terms == self._term_of(feature))
 
     def _solve(self, fit: Fit) -> np.ndarray:
+        """The weight of every place; 0 for the label and for features that are left out."""
         products = sum(part for fold, part in enumerate(self._products) if fold != fit.hold_out)
-        used = np.flatnonzero(~np.isin(self._terms, [_LABEL, *map(self._term_of, fit.without)]))
-        matrix, target = products[np.ix_(used, used)], products[used, _LABEL]
-        penalties = np.where(used == _INTERCEPT, 0.0, fit.penalty)
-        matrix[np.diag_indices_from(matrix)] += penalties + _NUDGE * matrix.diagonal().clip(1.0)
-
-        row_count = products[_INTERCEPT, _INTERCEPT]
-        categories = self._design.without(*fit.without).categories
-        if fit.centred and row_count and categories:
-            # One Lagrange multiplier per category holds its row-weighted mean effect at 0.
-            shares = products[_INTERCEPT, used] / row_count
-            means = np.array([shares * (self._terms[used] == self._term_of(c)) for c in categories])
-            matrix = np.block([[matrix, means.T], [means, np.zeros((len(means), len(means)))]])
-            target = np.r_[target, np.zeros(len(means))]
-
+        counts, targets = products[_INTERCEPT], products[_LABEL]
+        is_used = ~np.isin(self._terms, [_LABEL, *map(self._term_of, fit.without)])
+        dense, diagonal = is_used & self._has_row, is_used & ~self._has_row
+
+        # Constraints enter as further equations, each with a Lagrange multiplier as its unknown.
+        means = self._mean_effects(fit, counts)
+        equations = np.vstack([products[dense[self._has_row]], means])
+        multipliers = np.vstack([means[:, dense].T, np.zeros((len(means), len(means)))])
+        matrix, border = np.hstack([equations[:, dense], multipliers]), equations[:, diagonal]
+        own = np.arange(dense.sum())
+        penalties = np.where(self._terms[dense] == _INTERCEPT, 0.0, fit.penalty)
+        matrix[own, own] = _nudged(matrix[own, own]) + penalties
+        pivots = _nudged(counts[diagonal]) + fit.penalty
+
+        target = np.r_[targets[dense], np.zeros(len(means))] - border @ (targets[diagonal] / pivots)
+        solution = np.linalg.solve(matrix - (border / pivots) @ border.T, target)
         weights = np.zeros(len(self._terms))
-        weights[used] = np.linalg.solve(matrix, target)[: len(used)]
+        weights[dense] = solution[own]
+        weights[diagonal] = (targets[diagonal] - solution @ border) / pivots
         return weights
 
+    def _mean_effects(self, fit: Fit, counts: np.ndarray) -> np.ndarray:
+        """Per category that is to be centred, the row that turns weights into its mean effect."""
+        if not (fit.centred and counts[_INTERCEPT]):
+            return np.zeros((0, len(counts)))
+        terms = np.array([*map(self._term_of, self._design.without(*fit.without).categories)])
+        return (self._terms == terms[:, None]) * counts / counts[_INTERCEPT]
+
+
+def _nudged(diagonal: np.ndarray) -> np.ndarray:
+    return diagonal + _NUDGE * diagonal.clip(1.0)
+
 
 def _cross_products(cells: DataFrame, design: Design, centre: float) -> DataFrame:
     """The upper triangle as ``(fold, term_a, code_a, term_b, code_b, total)``.

@@ -6,6 +6,7 @@ free-text titles need those three things.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from wagelens.modeling.backfitting import Backfitting
 from wagelens.modeling.cells import FOLD, CellSummary, merge_into_cells
 from wagelens.modeling.design import Design
 from wagelens.modeling.linear import LinearModel
-from wagelens.modeling.normal_equations import Fit, NormalEquations
+from wagelens.modeling.normal_equations import Fit, NormalEquations, memory_needed
 from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.concurrency import run_together
 
 # A code's effect is shrunk as if it had this many more rows of average pay.
 DEFAULT_PENALTY = 1.0
@@ -29,7 +31,8 @@ class Regression:
     """Any number of variants of one linear model, fitted from a single pass over ``rows``.
 
     Label and features must not be null. ``fold`` optionally names a column that numbers ``folds``
-    parts of the rows from 0, any of which a fit can hold out.
+    parts of the rows from 0, any of which a fit can hold out. ``wide`` lists the categories that
+    have too many codes to be solved for in memory.
     """
 
     def __init__(
@@ -46,11 +49,10 @@ class Regression:
         self.summary = CellSummary.of(self.cells, design)
 
         centre = self.summary.mean_label
-        max_weights = math.isqrt(settings.SOLVER_BYTES.of(rows.sparkSession) // (8 * folds))
-        wide = _widest_categories(self.summary.code_counts, max_weights - len(design.numbers) - 2)
+        self.wide = self._too_wide_categories(folds, settings.SOLVER_BYTES.of(rows.sparkSession))
         self._solver = (
-            Backfitting(self.cells, design, wide, centre, tolerance)
-            if wide
+            Backfitting(self.cells, design, self.wide, centre, tolerance)
+            if self.wide
             else NormalEquations(self.cells, design, folds, centre)
         )
 
@@ -64,17 +66,20 @@ class Regression:
 
     def rmse(self, *fits: Fit) -> float | None:
         """The root mean squared error of fits that together score every row once."""
-        row_count = self.summary.row_count
-        return math.sqrt(sum(map(self.squared_error, fits)) / row_count) if row_count else None
-
-
-def _widest_categories(code_counts: dict[str, int], room: int) -> list[str]:
-    """The fewest categories without which the codes of the others fit into ``room``."""
-    narrow = sorted(code_counts, key=code_counts.get)
-    wide = []
-    while narrow and sum(code_counts[name] for name in narrow) > room:
-        wide.append(narrow.pop())
-    return wide
+        if not self.summary.row_count:
+            return None
+        tasks = [partial(self.squared_error, fit) for fit in fits]
+        squared_errors = run_together(self.cells.sparkSession, *tasks)
+        return math.sqrt(sum(squared_errors) / self.summary.row_count)
+
+    def _too_wide_categories(self, folds: int, memory: int) -> list[str]:
+        """The fewest categories without which the normal equations fit into ``memory``."""
+        names = sorted(self.design.categories, key=self.summary.code_counts.get)
+        counts = [self.summary.code_counts[name] for name in names]
+        number_count, cell_count = len(self.design.numbers), self.summary.cell_count
+        while counts and memory_needed(counts, number_count, folds, cell_count) > memory:
+            counts.pop()
+        return names[len(counts) :]
 
 
 def for_prediction(rows: DataFrame, design: Design) -> Regression:

@@ -184,15 +184,17 @@ def explode_phrases(rows: DataFrame, column: str, name: str, separator: str = ",
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``value_count`` and a ``distinct_estimate``, nulls and NaN aside."""
+    # The sketch skips empty text and takes no doubles; hashes have neither problem.
+    values = {field.name: _without_nan(field) for field in rows.schema}
+    hashes = rows.withColumns(
+        {name: F.when(F.isnotnull(value), F.xxhash64(value)) for name, value in values.items()}
+    )
 
     def figures(name: str) -> dict[str, Column]:
-        value = _without_nan(rows.schema[name])
-        # The sketch skips empty text and takes no doubles; hashes have neither problem.
-        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-        sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
-        return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(quoted(name), _DISTINCT_SKETCH_BITS))
+        return {"value_count": F.count(quoted(name)), "distinct_estimate": estimate}
 
-    return _row_per_column(rows, rows.columns, figures)
+    return _row_per_column(hashes, rows.columns, figures)
 
 
 def approx_frequent_values(

@@ -11,12 +11,12 @@ from wagelens.sources.tables import read_routed, save_routed
 
 LOADED, QUARANTINE = "loaded", "quarantine"
 
-_POSTINGS, _PREPARED = "postings", "prepared_jobs"
+_POSTINGS, _PREPARED = "posting_load", "prepared_load"
 _RECORDS_AS_LINES = {"record_id": "line_id", "csv_text": "line"}
 
 
 def load_postings(records: DataFrame, output: str) -> DataFrame:
-    """Load raw posting records into ``output/postings``, replacing an earlier load.
+    """Load raw posting records into ``output/posting_load``, replacing an earlier load.
 
     ``table=loaded`` gets the 31 typed columns. ``table=quarantine`` gets the file, text and status
     of the rest: ``header``, ``malformed`` (broken quotes, or not 31 fields) or ``bad_value`` (no
@@ -36,7 +36,7 @@ def load_postings(records: DataFrame, output: str) -> DataFrame:
 
 
 def load_prepared(lines: DataFrame, output: str) -> DataFrame:
-    """Load exports of the prepared table into ``output/prepared_jobs``, replacing an earlier load.
+    """Load exports of the prepared table into ``output/prepared_load``, replacing an earlier load.
 
     ``table=loaded`` gets the 12 typed columns. ``table=quarantine`` gets the file, text and status
     of the lines that would distort salary figures: ``empty``, ``broken_quotes``, ``short``,

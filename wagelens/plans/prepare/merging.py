@@ -31,7 +31,7 @@ def merged_postings(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``merge_feed`` maintains; ``in_postings`` marks jobs of the base table."""
     return KeyedTable(
         spark,
-        child(output, "postings"),
+        child(output, "merged_postings"),
         StructType([*CAPTURED_POSTING]).add("in_postings", "boolean"),
         "job_id",
         lambda rows: latest_per_job(rows, in_postings=F.bool_or("in_postings")),
@@ -40,12 +40,12 @@ def merged_postings(spark: SparkSession, output: str) -> KeyedTable:
 
 def quarantined_captures(spark: SparkSession, output: str) -> KeyedTable:
     """The captures that ``merge_feed`` set aside for lack of a job id."""
-    folder, schema = child(output, "quarantine"), schemas.POSTING_FEED
+    folder, schema = child(output, "merge_quarantine"), schemas.POSTING_FEED
     return KeyedTable(spark, folder, schema, "capture_id", lambda rows: rows.distinct())
 
 
 def merge_feed(feed: DataFrame, output: str, postings: DataFrame | None = None) -> DataFrame:
-    """Upsert captures into the table of current postings in ``output``, and return that table.
+    """Upsert captures into ``output/merged_postings``, and return that table.
 
     Pass ``postings`` with the first merge; later merges need only the feed. The latest capture of
     a job wins whenever it arrives, so batches can come in any order or twice. The earlier table

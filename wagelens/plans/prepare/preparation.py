@@ -96,14 +96,14 @@ def prepare(postings: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> D
 
 
 def separate_outliers(postings: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write every job once to ``output/postings``, as ``table=kept`` or as ``table=dropped``.
+    """Write every job once to ``output/screened``, as ``table=kept`` or as ``table=dropped``.
 
     Jobs that state no salary are kept. Returns the rows of both, with ``verdict`` and ``is_kept``.
     """
     verdict = salary_verdict(SALARY, rules.salary_bounds)
     is_kept = verdict.isin("no_salary", "in_range")
     judged = postings.distinct().withColumns({"verdict": verdict, "is_kept": is_kept})
-    return save_routed(judged, F.when(is_kept, "kept").otherwise("dropped"), output, "postings")
+    return save_routed(judged, F.when(is_kept, "kept").otherwise("dropped"), output, "screened")
 
 
 def pool_rare_titles(postings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -140,8 +140,7 @@ def encode_like(postings: DataFrame, prepared: DataFrame) -> DataFrame:
 
 def impute_overall(postings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each plausible job's ``salary``: the stated one, or one approximate median of all those."""
-    jobs = checkpoint(_plausible_jobs(postings, rules, SALARY))
-    tagged = jobs.select(
+    tagged = _plausible_jobs(postings, rules, SALARY).select(
         "job_id",
         F.col(SALARY).alias("stated_salary"),
         salary_source().alias("salary_source"),
@@ -156,6 +155,6 @@ def impute_by_group(postings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     Similar means the same state and level, failing that the same level, failing that all jobs.
     """
     level, salary = F.col(LEVEL).alias("experience_level"), F.col(SALARY).alias("salary")
-    jobs = checkpoint(_plausible_jobs(postings, rules, "state", level, salary))
+    jobs = _plausible_jobs(postings, rules, "state", level, salary)
     groupings = {"state_level": ["state", "experience_level"], "level": ["experience_level"]}
     return fill_with_group_medians(jobs, "salary", groupings, rules.min_salaries_for_median)

@@ -31,15 +31,16 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV files of one layout. Without a schema, an extra pass infers the types.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
+    A file with another header is an error rather than a table of shifted columns. ``multi_line``
+    allows line breaks inside quoted fields, at the price of one task per file.
     """
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=multi_line)
+    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=multi_line)
     return reader.csv(str(path), schema=schema, inferSchema=schema is None)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files of one layout as stripped text, without repeated header rows."""
-    rows = spark.read.options(**_DIALECT, header=True).csv(str(path))
+    rows = spark.read.options(**_DIALECT, header=True, enforceSchema=False).csv(str(path))
     stripped = [strip(quoted(name)).alias(name) for name in rows.columns]
     return drop_header_copies(rows.select(*stripped))
 

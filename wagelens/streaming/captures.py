@@ -17,6 +17,7 @@ from wagelens.streaming.runner import run_stream
 
 LANDED, QUARANTINED = "landed", "quarantined"
 
+_CAPTURES, _LATEST, _ESTIMATES = "captures", "latest_postings", "capture_estimates"
 _STORED_CAPTURE = (
     StructType([*schemas.POSTING_FEED]).add("capture_date", "date").add("status", "string")
 )
@@ -40,21 +41,21 @@ def land_captures(feed: DataFrame, output: str, every: str | None = None) -> Dat
     captures = first_deliveries(feed, "capture_id").withColumns(
         {"capture_date": utc_date("captured_at"), "status": status}
     )
-    writer = captures.writeStream.format("parquet").option("path", child(output, "captures"))
-    run_stream(spark, writer.partitionBy("status"), output, every)
+    writer = captures.writeStream.format("parquet").option("path", child(output, _CAPTURES))
+    run_stream(spark, writer.partitionBy("status"), output, _CAPTURES, every)
     return stored_captures(spark, output)
 
 
 def stored_captures(spark: SparkSession, output: str) -> DataFrame:
     """What ``land_captures`` has committed. A filter on ``status`` reads only that table."""
-    return read_parquet(spark, child(output, "captures"), _STORED_CAPTURE)
+    return read_parquet(spark, child(output, _CAPTURES), _STORED_CAPTURE)
 
 
 def latest_postings(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``track_latest`` maintains."""
     return KeyedTable(
         spark,
-        child(output, "latest_postings"),
+        child(output, _LATEST),
         StructType([*CAPTURED_POSTING]).add("first_captured_at", "timestamp"),
         "job_id",
         lambda rows: latest_per_job(rows, first_captured_at=F.min("first_captured_at")),
@@ -70,21 +71,21 @@ def track_latest(feed: DataFrame, output: str, every: str | None = None) -> Data
     table = latest_postings(spark, output)
     captures = feed.where(F.isnotnull("job_id")).drop("received_at")
     versions = captures.withColumn("first_captured_at", F.col("captured_at"))
-    run_stream(spark, versions.writeStream.foreachBatch(table.upsert), output, every)
+    run_stream(spark, versions.writeStream.foreachBatch(table.upsert), output, _LATEST, every)
     return table.read()
 
 
 def score_captures(
     feed: DataFrame, prepared: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
-    """Append an estimated salary per capture to ``output/predictions``; return that table.
+    """Append an estimated salary per capture to ``output/capture_estimates``; return that table.
 
     The first run trains the model on ``prepared`` and saves it; later runs load that same model.
     Each batch has a folder of its own, which a replay of the batch fills anew.
     """
     spark = feed.sparkSession
-    estimator = _pinned_estimator(prepared, child(output, "estimator"))
-    predictions = child(output, "predictions")
+    estimator = _pinned_estimator(prepared, child(output, "capture_estimator"))
+    predictions = child(output, _ESTIMATES)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         # A model too large to broadcast reads its input more than once; stream state must not be.
@@ -94,7 +95,7 @@ def score_captures(
 
     described = describe_postings(feed.where(F.isnotnull("job_id")), "capture_id", "job_id")
     writer = first_deliveries(described, "capture_id").writeStream.foreachBatch(score)
-    run_stream(spark, writer, output, every)
+    run_stream(spark, writer, output, _ESTIMATES, every)
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _PREDICTION_COLUMNS.items())
     if not matching_paths(spark, predictions):

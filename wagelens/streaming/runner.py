@@ -38,17 +38,17 @@ def read_stream(
 
 
 def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None
+    spark: SparkSession, writer: DataStreamWriter, output: str, name: str, every: str | None = None
 ) -> None:
-    """Run a stream from where ``output/checkpoint`` says it last stopped.
+    """Run a stream from where ``output/checkpoints/name`` says it last stopped.
 
     It ends when it has caught up, unless ``every`` gives an interval such as ``"1 minute"`` at
     which to keep looking for new files.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", child(output, "checkpoint")).trigger(**trigger)
+    writer = writer.option("checkpointLocation", child(output, f"checkpoints/{name}"))
     with _defaults(spark, _STATE_DEFAULTS):
-        query = writer.start()
+        query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -62,7 +62,7 @@ def maintain_summary(
     spark = summary.sparkSession
     table = VersionedTable(spark, child(output, name), summary.schema)
     writer = summary.writeStream.outputMode("complete").foreachBatch(table.replace)
-    run_stream(spark, writer, output, every)
+    run_stream(spark, writer, output, name, every)
     return table.read()
 
 

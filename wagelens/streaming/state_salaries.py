@@ -17,6 +17,8 @@ from wagelens.sources.storage import child
 from wagelens.sources.versioned import KeyedTable, VersionedTable
 from wagelens.streaming.runner import run_stream
 
+_STATES = "state_salaries"
+
 # Twelve decimals hold every digit that a plausible salary has as a double.
 _MONEY = "decimal(38,12)"
 _JOB_SCHEMA = "job_id bigint, capture_id bigint, captured_at timestamp, state string, salary double"
@@ -37,7 +39,7 @@ def track_state_salaries(
     """
     spark = feed.sparkSession
     jobs = KeyedTable(spark, child(output, "job_salaries"), _JOB_SCHEMA, "job_id", latest_per_job)
-    states = VersionedTable(spark, child(output, "state_salaries"), _STATE_SCHEMA)
+    states = VersionedTable(spark, child(output, _STATES), _STATE_SCHEMA)
 
     if not states.exists():
         no_id, no_time = F.lit(None).cast("bigint"), F.lit(None).cast("timestamp")
@@ -63,7 +65,7 @@ def track_state_salaries(
         )
 
     captures = _versions(feed.where(F.isnotnull("job_id")), "capture_id", "captured_at")
-    run_stream(spark, captures.writeStream.foreachBatch(apply), output, every)
+    run_stream(spark, captures.writeStream.foreachBatch(apply), output, _STATES, every)
     return states.read().drop("salary_total")
 
 
