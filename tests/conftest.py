@@ -27,7 +27,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
-    session = build_session("local[4]", overrides)
+    session = build_session("local[8]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

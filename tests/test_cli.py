@@ -4,6 +4,8 @@ import pytest
 
 from wagelens.cli import main
 from wagelens.plans.catalog import named_queries
+from wagelens.sources.csv_files import write_csv
+from wagelens.sources.tables import load_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,6 +46,15 @@ def test_what_prepare_writes_feeds_the_later_commands(small_dir, tmp_path):
     assert counts[0] == counts[1] != []
 
 
+def test_the_workflow_starts_from_csv_with_line_breaks_in_its_fields(spark, small_dir, tmp_path):
+    postings = load_table(spark, small_dir, "postings")
+    source = write_csv(postings, str(tmp_path), "raw")
+    run("workflow", "--postings", source, "--csv", "--output", tmp_path / "out")
+    profile = (tmp_path / "out" / "profile" / "profile.md").read_text(encoding="utf-8")
+    assert f"| rows | {postings.count()} |" in profile
+    assert (tmp_path / "out" / "training" / "model.md").exists()
+
+
 def test_stream_commands_catch_up_and_stop(small_dir, tmp_path):
     feed, postings = f"{small_dir}/posting_feed.parquet", f"{small_dir}/postings.parquet"
     run("stream-states", "--feed", feed, "--postings", postings, "--output", tmp_path)

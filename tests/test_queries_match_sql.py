@@ -1,51 +1,78 @@
 """Every query that SQL can state gives what DuckDB gives for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_table, configured, duck
+from tests.support import AS_IF_HUGE, assert_same_table, configured, duck
 from wagelens.plans.catalog import equivalent_sql, named_queries
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
-
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    expected = duck(data_dir).sql(equivalent_sql(query)).to_arrow_table()
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+# The fixture with the tables, and the session settings, of each scenario.
+SCENARIOS = {
+    "realistic": ("sample_dir", {}),
+    "awkward": ("awkward_dir", AS_IF_HUGE),
+    "not_ansi": ("awkward_dir", {"spark.sql.ansi.enabled": "false"}),
+    "empty": ("empty_dir", {}),
+}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_realistic_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def folders(request):
+    return {scenario: request.getfixturevalue(name) for scenario, (name, _) in SCENARIOS.items()}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_the_strategies_for_huge_ones(spark, awkward_dir, as_if_huge, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Futures of all selected cases. One tiny query leaves cores idle, so several run at once."""
 
+    def run(name, scenario):
+        session = spark.newSession()
+        with configured(session, SCENARIOS[scenario][1]):
+            return QUERIES[name](session, folders[scenario]).toArrow()
 
-@pytest.mark.parametrize("name", ["ingest_postings_csv", "infer_csv_schema", "epoch_timestamps"])
-def test_without_ansi_mode(spark, awkward_dir, name):
-    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
-        check(spark, name, awkward_dir)
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["scenario"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name == "scan_csv_inferred":
+@pytest.mark.parametrize(
+    ("name", "scenario"),
+    [
+        *[(name, scenario) for scenario in ("realistic", "awkward", "empty") for name in WITH_SQL],
+        ("ingest_postings_csv", "not_ansi"),
+        ("infer_csv_schema", "not_ansi"),
+        ("epoch_timestamps", "not_ansi"),
+    ],
+)
+def test_query_equals_its_sql(results, folders, name, scenario):
+    actual = results[name, scenario].result()
+    expected = duck(folders[scenario]).sql(equivalent_sql(QUERIES[name])).to_arrow_table()
+    if (name, scenario) == ("scan_csv_inferred", "empty"):
         # Without values there are no types to infer.
-        assert QUERIES[name](spark, empty_dir).isEmpty()
-    else:
-        check(spark, name, empty_dir)
+        actual = actual.cast(expected.schema)
+    assert_same_table(actual, expected)
+    assert expected.num_rows or scenario == "empty"
 
 
+@pytest.mark.parametrize("scenario", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_on_empty_tables(spark, empty_dir, name):
+def test_other_queries_on_empty_tables(results, name, scenario):
     fixed_rows = {
         "engagement_percentiles": 6,
         "approx_distinct_counts": 31,
         "feature_group_importance": 6,
     }
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert results[name, scenario].result().num_rows == fixed_rows.get(name, 0)
+
+
+@pytest.mark.parametrize("other", [[1.0, 2.000001], [1.0, None], [1.0], [1, 2]])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"x": [2.0, 1.0]}), pa.table({"x": other}))

@@ -1,5 +1,8 @@
 """Streams reach the batch answer in any batching, across stops and across replayed batches."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +22,7 @@ def run_with_a_crash(spark, data_dir, table, folder, job):
     """Deliver a table as three files, one per batch, with a crash after the second.
 
     The crash strikes at the worst moment: the batch is written but not recorded as done, so the
-    next run repeats it.
+    next run repeats it. Each file is dated a month before the one that came before it.
     """
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     inbox, output = folder / "inbox", folder / "output"
@@ -27,7 +30,10 @@ def run_with_a_crash(spark, data_dir, table, folder, job):
 
     def deliver(*parts):
         for part in parts:
-            pq.write_table(rows.take(np.arange(part, len(rows), 3)), inbox / f"{part}.parquet")
+            file = inbox / f"{part}.parquet"
+            pq.write_table(rows.take(np.arange(part, len(rows), 3)), file)
+            written = time.time() - part * 30 * 86_400
+            os.utime(file, (written, written))
         return job(read_stream(spark, inbox, schemas.TABLES[table], files_per_batch=1), str(output))
 
     deliver(0, 1)

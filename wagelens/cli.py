@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,14 @@ from wagelens.plans.salaries import reports
 from wagelens.session import build_session
 from wagelens.sources.csv_files import read_csv, read_lines
 from wagelens.sources.storage import matching_paths
-from wagelens.sources.tables import load_table, read_parquet, run_sql, save_table, table_path
+from wagelens.sources.tables import (
+    load_table,
+    read_parquet,
+    run_sql,
+    save_table,
+    staged,
+    table_path,
+)
 from wagelens.streaming import captures, state_salaries, summaries
 from wagelens.streaming.runner import read_stream
 
@@ -94,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = command("workflow", "Profile, prepare, report and train, resumably.", _run_workflow)
     whole.add_argument("--postings", required=True, metavar="PATH")
-    whole.add_argument("--output", required=True, metavar="FOLDER")
+    _add_file_arguments(whole)
 
     for name, (job, summary) in _JOBS.items():
         _add_job_arguments(command(name, summary, partial(_run_job, job)), job)
@@ -109,12 +117,16 @@ def _inputs_of(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.name in _INPUTS]
 
 
+def _add_file_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, metavar="FOLDER")
+    parser.add_argument("--csv", action="store_true", help="batch inputs are CSV, not Parquet")
+
+
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     for table in _inputs_of(job):
         is_required = table.default is inspect.Parameter.empty
         parser.add_argument(f"--{table.name}", required=is_required, metavar="PATH")
-    parser.add_argument("--output", required=True, metavar="FOLDER")
-    parser.add_argument("--csv", action="store_true", help="batch inputs are CSV, not Parquet")
+    _add_file_arguments(parser)
     if _is_stream(job):
         parser.add_argument("--every", help='keep running, with a batch every e.g. "1 minute"')
         parser.add_argument("--files-per-batch", type=int, metavar="N")
@@ -141,11 +153,15 @@ def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) ->
         stream = read_stream(spark, paths.pop(source), _INPUTS[source], options.files_per_batch)
         arguments |= {source: stream, "every": options.every}
     tables = {kind: _read(spark, kind, path, options.csv) for kind, path in paths.items() if path}
-    job(**tables, **arguments)
+    with ExitStack() as scratch:
+        if options.csv:
+            # Most jobs read their input several times, which CSV makes expensive.
+            tables = {kind: scratch.enter_context(staged(rows)) for kind, rows in tables.items()}
+        job(**tables, **arguments)
 
 
 def _run_workflow(spark: SparkSession, options: argparse.Namespace) -> None:
-    workflow.run_workflow(spark, options.postings, options.output)
+    workflow.run_workflow(spark, options.postings, options.output, options.csv)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ WITH split AS (
            [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
             FOR f IN regexp_extract_all(',' || csv_text, ',("(?:[^"]|"")*"|[^",]*)', 1)] AS fields
     FROM posting_records
-), judged AS (
+), checked AS (
     SELECT record_id, fields,
            CASE WHEN is_header THEN 'header'
                 WHEN NOT well_quoted OR len(fields) <> 31 THEN 'malformed'
@@ -24,4 +24,4 @@ WITH split AS (
 SELECT record_id, status, CAST(f[1] AS BIGINT) AS job_id, f[2] AS company_name, f[3] AS title,
        f[4] AS description, f[7] AS location, CAST(f[23] AS DOUBLE) AS listed_time,
        CAST(f[25] AS INTEGER) AS sponsored, CAST(f[29] AS DOUBLE) AS normalized_salary
-FROM (SELECT *, CASE WHEN status = 'loaded' THEN fields END AS f FROM judged)
+FROM (SELECT *, CASE WHEN status = 'loaded' THEN fields END AS f FROM checked)

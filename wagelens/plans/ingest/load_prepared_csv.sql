@@ -14,7 +14,7 @@ WITH split AS (
                   AND isfinite(TRY_CAST(f AS DOUBLE)) THEN TRY_CAST(f AS DOUBLE) END FOR f IN fields] AS numbers
     FROM split JOIN headers USING (file_name)
     WHERE line <> header
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN line = '' THEN 'empty'
                 WHEN NOT well_quoted THEN 'broken_quotes'
@@ -33,6 +33,6 @@ WITH split AS (
            fields[list_position(names, 'salary_source')] AS salary_source,
            numbers[list_position(names, 'normalized_salary')] AS normalized_salary,
            numbers[list_position(names, 'remote_allowed')] AS remote_allowed
-    FROM judged WHERE status = 'loaded'
+    FROM checked WHERE status = 'loaded'
 )
-SELECT line_id, status, loaded.* EXCLUDE (line_id) FROM judged LEFT JOIN loaded USING (line_id)
+SELECT line_id, status, loaded.* EXCLUDE (line_id) FROM checked LEFT JOIN loaded USING (line_id)

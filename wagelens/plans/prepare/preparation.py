@@ -102,8 +102,8 @@ def separate_outliers(postings: DataFrame, output: str, rules: Rules = DEFAULT_R
     """
     verdict = salary_verdict(SALARY, rules.salary_bounds)
     is_kept = verdict.isin("no_salary", "in_range")
-    judged = postings.distinct().withColumns({"verdict": verdict, "is_kept": is_kept})
-    return save_routed(judged, F.when(is_kept, "kept").otherwise("dropped"), output, "screened")
+    screened = postings.distinct().withColumns({"verdict": verdict, "is_kept": is_kept})
+    return save_routed(screened, F.when(is_kept, "kept").otherwise("dropped"), output, "screened")
 
 
 def pool_rare_titles(postings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

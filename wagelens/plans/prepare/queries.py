@@ -33,8 +33,8 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate jobs with an implausible salary from the rest, keeping those that state none."""
     output = new_run_folder(spark, "outliers")
-    judged = preparation.separate_outliers(_postings(spark, data_dir), output)
-    return judged.select("job_id", SALARY, "pay_period", "verdict", "is_kept")
+    screened = preparation.separate_outliers(_postings(spark, data_dir), output)
+    return screened.select("job_id", SALARY, "pay_period", "verdict", "is_kept")
 
 
 def bucket_rare_titles(spark: SparkSession, data_dir: str) -> DataFrame:

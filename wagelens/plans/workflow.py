@@ -18,6 +18,7 @@ from wagelens.plans.models import training
 from wagelens.plans.prepare import preparation
 from wagelens.plans.profile.report import write_profile
 from wagelens.plans.salaries import analysis, reports
+from wagelens.sources.csv_files import read_csv
 from wagelens.sources.storage import child, is_file, read_text, write_text
 from wagelens.sources.tables import read_parquet, save_table
 
@@ -32,21 +33,32 @@ _PREDICTIONS = "predictions"
 _DESIGN = Design(SALARY, (*SALARY_DESIGN.categories, FACTORS["level"]), (FACTORS["remote"],))
 
 
-def run_workflow(spark: SparkSession, postings_path: str, output: str) -> DataFrame:
+def run_workflow(
+    spark: SparkSession, postings_path: str, output: str, is_csv: bool = False
+) -> DataFrame:
     """Profile, prepare, report on and model the raw postings; return the model's predictions.
 
     Each stage writes to a subfolder of ``output`` that bears its name and reads only what earlier
     stages wrote. A later call skips the stages that have finished, unless the input has changed.
+    CSV input is first converted to Parquet, so that it is parsed only once.
     """
-    postings = read_parquet(spark, postings_path, schemas.POSTINGS)
+
+    def load(folder: str) -> None:
+        parsed = read_csv(spark, postings_path, schemas.POSTINGS, multi_line=True)
+        save_table(parsed, folder, "postings")
+
+    def postings() -> DataFrame:
+        path = child(output, "loading/postings") if is_csv else postings_path
+        return read_parquet(spark, path, schemas.POSTINGS)
 
     def prepared() -> DataFrame:
         path = child(output, f"preparation/{preparation.PREPARED_TABLE}")
         return read_parquet(spark, path, _PREPARED_SCHEMA)
 
     stages: dict[str, Callable[[str], object]] = {
-        "profile": lambda folder: write_profile(postings, folder),
-        "preparation": lambda folder: preparation.prepare(postings, folder),
+        **({"loading": load} if is_csv else {}),
+        "profile": lambda folder: write_profile(postings(), folder),
+        "preparation": lambda folder: preparation.prepare(postings(), folder),
         "salaries": lambda folder: _report_salaries(prepared(), folder),
         "training": lambda folder: _train_and_score(prepared(), folder),
     }

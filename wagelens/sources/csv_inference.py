@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 
 from wagelens.functions.csv_fields import drop_quotes, split_lenient
 from wagelens.functions.numbers import parse_as, parse_double, parse_whole
-from wagelens.operators.checkpoints import measure
+from wagelens.operators.checkpoints import Measured, measure
 from wagelens.operators.joins import lookup
 from wagelens.sources.csv_lines import (
     file_headers,
@@ -32,9 +32,8 @@ def _width_of(text: str) -> Column:
     )
 
 
-def _column_widths(lines: DataFrame) -> DataFrame:
+def _column_widths(lines: DataFrame, headers: Measured) -> DataFrame:
     """Per file and header column: its ``non_null_count`` and the ``width`` of its widest value."""
-    headers = measure(file_headers(lines))
     body = lookup(spread_for_parsing(lines), headers, ["file_name"]).where(is_data_line())
     values = body.select("file_name", F.posexplode(split_lenient("line")).alias("at", "field"))
     widths = (
@@ -57,7 +56,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     that file. A column without values is a string.
     """
     type_names = F.lit([data_type.simpleString() for data_type in _TYPES])
-    return _column_widths(lines).select(
+    return _column_widths(lines, measure(file_headers(lines))).select(
         "file_name",
         (F.col("at") + 1).alias("position"),
         "column_name",
@@ -75,9 +74,10 @@ def read_inferred(
     are added if any other file has them. ``fixed`` columns are always there and have the given
     type, with null for values that do not fit it.
     """
+    headers = measure(file_headers(lines))
     place = F.struct((~F.col("in_first_file")).alias("is_later"), "at")
     found = (
-        _column_widths(lines)
+        _column_widths(lines, headers)
         .groupBy("column_name")
         .agg(F.max("width").alias("width"), F.min(place).alias("place"))
         .where(~F.col("place.is_later") | F.col("column_name").isin(*known))
@@ -90,4 +90,4 @@ def read_inferred(
     types.update(fixed or {})
     aliases = {name: f"_column_{number}" for number, name in enumerate(types)}
     columns = [parse_as(aliases[name], data_type).alias(name) for name, data_type in types.items()]
-    return verbatim_columns(lines, aliases).select(*columns)
+    return verbatim_columns(lines, aliases, headers.rows).select(*columns)

@@ -48,16 +48,11 @@ def is_data_line() -> Column:
     return F.col("line") != F.col("header")
 
 
-def _with_headers(lines: DataFrame, **layout: Column) -> DataFrame:
-    """Add to every line its file's ``header``, and the ``layout`` columns derived from it."""
-    headers = file_headers(lines).withColumns(layout)
+def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines, ready for parsing, each with its file's row of ``headers``."""
     return lookup(spread_for_parsing(lines), headers, ["file_name"])
 
 
-def _body_lines(lines: DataFrame, **layout: Column) -> DataFrame:
-    return _with_headers(lines, **layout).where(is_data_line())
-
-
 def stripped_value(field: Column) -> Column:
     """A leniently split field without quotes and surrounding blanks."""
     return strip(drop_quotes(field))
@@ -81,12 +76,13 @@ def _field(number: int) -> Column:
 
 def _lenient_columns(
     lines: DataFrame,
+    headers: DataFrame,
     columns: Mapping[str, str],
-    name_of: Callable[[Column], Column],
     value_of: Callable[[Column], Column],
 ) -> DataFrame:
-    header_names = F.transform(split_lenient("header"), name_of)
-    body = _body_lines(lines, _positions=_positions(header_names, list(columns)))
+    header_names = F.transform(split_lenient("header"), value_of)
+    layouts = headers.withColumn("_positions", _positions(header_names, list(columns)))
+    body = _with_headers(lines, layouts).where(is_data_line())
     values = [value_of(_field(at)).alias(alias) for at, alias in enumerate(columns.values())]
     return body.withColumn("_fields", split_lenient("line")).select(
         "line_id", "line", "header", F.size("_fields").alias("field_count"), *values
@@ -99,33 +95,43 @@ def stripped_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     A column is null where the header lacks it or the line ends before it. ``line_id``, ``line``,
     ``header`` and the line's ``field_count`` come first.
     """
-    return _lenient_columns(lines, {name: name for name in names}, stripped_value, stripped_value)
+    columns = {name: name for name in names}
+    return _lenient_columns(lines, file_headers(lines), columns, stripped_value)
 
 
-def verbatim_columns(lines: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+def verbatim_columns(
+    lines: DataFrame, names: Sequence[str] | Mapping[str, str], headers: DataFrame | None = None
+) -> DataFrame:
     """Like ``stripped_columns``, but blanks stay, empty fields are null and empty lines go.
 
-    ``names`` may map each header name to the name that its column is to have.
+    ``names`` may map each header name to the name that its column is to have. A caller that
+    already has the ``file_headers`` saves a pass by handing them over.
     """
     columns = names if isinstance(names, Mapping) else {name: name for name in names}
-    return _lenient_columns(lines, columns, drop_quotes, verbatim_value).where(F.col("line") != "")
+    headers = file_headers(lines) if headers is None else headers
+    return _lenient_columns(lines, headers, columns, verbatim_value).where(F.col("line") != "")
 
 
 def checked_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse every line, headers included, as the fields of ``schema`` in order. See ``_check``."""
+    """Parse every line, headers included, strictly as the fields of ``schema`` in order.
+
+    Adds ``header``, the typed columns, and what it takes to tell whether they can be trusted:
+    ``is_well_quoted``, ``field_count``, and ``has_bad_value`` for text that does not fit its type.
+    """
     fields = [F.get("_fields", number) for number in range(len(schema))]
-    return _check(_with_headers(lines), schema, fields, padded=False)
+    return _check(_with_headers(lines, file_headers(lines)), schema, fields, padded=False)
 
 
 def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse every data line by its own file's header, and add ``header_width``. See ``_check``.
+    """Like ``checked_by_position``, but for data lines only, each read by its own file's header.
 
-    Columns that the header lacks are null, and numbers may be padded with blanks.
+    Columns that the header lacks are null, numbers may be padded, and ``header_width`` is added.
     """
     header_names = F.transform(split_lenient("header"), unquote)
-    body = _body_lines(
-        lines, _positions=_positions(header_names, schema.names), header_width=F.size(header_names)
+    layouts = file_headers(lines).withColumns(
+        {"_positions": _positions(header_names, schema.names), "header_width": F.size(header_names)}
     )
+    body = _with_headers(lines, layouts).where(is_data_line())
     fields = [_field(number) for number in range(len(schema))]
     return _check(body, schema, fields, padded=True).drop("_positions")
 
@@ -133,11 +139,7 @@ def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
 def _check(
     lines: DataFrame, schema: StructType, fields: Sequence[Column], padded: bool
 ) -> DataFrame:
-    """Add the typed columns and what a caller needs to judge them.
-
-    That is ``is_well_quoted``, ``field_count``, and ``has_bad_value`` for a field that holds text
-    which does not fit its type. Each step is a projection of its own, so that it runs once a line.
-    """
+    # Each step is a projection of its own, so that it runs once per line however often it is used.
     split = lines.withColumn("_fields", split_strict("line"))
     unquoted = split.withColumns(
         {

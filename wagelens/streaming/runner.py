@@ -31,7 +31,8 @@ def read_stream(
         # The file source takes a folder or a pattern, so a file is named by a pattern of one.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    # By default a file is ignored if it is dated more than a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
