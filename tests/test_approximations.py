@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wagelens.functions.postings import state_of
-from wagelens.operators import profiling
+from wagelens.operators import frequencies
 from wagelens.plans.prepare.queries import impute_salary
 from wagelens.plans.profile import queries
 from wagelens.sources.tables import load_table
@@ -78,7 +78,7 @@ def test_frequent_values_survive_a_tail_far_longer_than_the_sketch(spark):
     slot = F.col("id") % 1_000
     value = F.when(slot < 5, "just in").when(slot < 8, "out").otherwise(F.col("id").cast("string"))
     rows = spark.range(0, 400_000, numPartitions=6).select(value.alias("value"))
-    [found] = profiling.approx_frequent_values(rows, ["value"]).collect()
+    [found] = frequencies.approx_frequent_values(rows, ["value"]).collect()
     assert found.value == "just in"
     assert found.count_estimate == pytest.approx(2_000, abs=200)
 

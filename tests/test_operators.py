@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, tuples
 from wagelens import settings
-from wagelens.operators import cleaning, coding, joins, outliers, profiling, quantiles, ranking
+from wagelens.operators import cleaning, coding, frequencies, joins, outliers, quantiles, ranking
 from wagelens.operators.checkpoints import measure
 from wagelens.operators.concurrency import run_together
 from wagelens.sources.tables import small_table
@@ -154,7 +154,7 @@ def test_unseen_labels_get_the_pool_code_only_in_pooled_columns(spark):
 def test_most_frequent_ignores_nulls_and_breaks_ties_by_value(spark):
     votes = [(1, None), (1, None), (1, "b"), (1, "a"), (2, "z"), (2, "z"), (2, "a"), (3, None)]
     table = small_table(spark, votes, "key int, name string")
-    assert tuples(profiling.most_frequent(table, ["key"], "name")) == [(1, "a"), (2, "z")]
+    assert tuples(frequencies.most_frequent(table, ["key"], "name")) == [(1, "a"), (2, "z")]
 
 
 def clip(values):

@@ -1,4 +1,4 @@
-"""Naming columns in function signatures."""
+"""Referring to columns and naming them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def record(**fields: ColumnOrName) -> Column:
+    """A struct with the given field names."""
+    return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+
+
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

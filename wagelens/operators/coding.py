@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.functions.columns import record
 from wagelens.operators.checkpoints import Measured, checkpoint, measure
 from wagelens.operators.joins import lookup
 from wagelens.operators.ranking import number_rows
@@ -26,12 +27,7 @@ def code_column(column: str) -> str:
 def label_code_pairs(coded: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every use of a code in a coded table, as ``(column_name, label, code)`` without nulls."""
     pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("label"),
-            F.col(code_column(name)).alias("code"),
-        )
-        for name in columns
+        record(column_name=F.lit(name), label=name, code=code_column(name)) for name in columns
     ]
     return coded.select(F.inline(F.array(*pairs))).dropna()
 

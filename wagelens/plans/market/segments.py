@@ -7,7 +7,7 @@ from wagelens.functions.postings import LEVEL, is_remote, plausible_salary
 from wagelens.functions.text import UNKNOWN
 from wagelens.functions.times import from_epoch_millis, month_label, utc_month
 from wagelens.operators.checkpoints import checkpoint
-from wagelens.operators.profiling import explode_phrases, most_frequent
+from wagelens.operators.frequencies import explode_phrases, most_frequent
 from wagelens.operators.quantiles import summarize
 from wagelens.plans.prepare.preparation import distinct_jobs
 

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.functions.columns import record
 from wagelens.functions.numbers import parse_double
 from wagelens.functions.postings import (
     IMPUTED,
@@ -19,8 +20,8 @@ from wagelens.functions.postings import (
 )
 from wagelens.operators.checkpoints import measure
 from wagelens.operators.coding import code_column, label_code_pairs
+from wagelens.operators.frequencies import most_frequent
 from wagelens.operators.joins import lookup
-from wagelens.operators.profiling import most_frequent
 from wagelens.operators.quantiles import summarize
 from wagelens.plans.prepare.preparation import DEFAULT_RULES, Rules, distinct_jobs
 
@@ -79,9 +80,7 @@ def suggest_pay_periods(postings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     for period, per_year in PERIODS_PER_YEAR.items():
         salary = plausible_salary(F.col("amount") * per_year, rules.salary_bounds)
         distance = F.abs(F.log(F.try_divide(salary, "median")))
-        option = F.struct(
-            distance.alias("distance"), F.lit(period).alias("period"), salary.alias("salary")
-        )
+        option = record(distance=distance, period=F.lit(period), salary=salary)
         options.append(F.when(distance.isNotNull(), option))
     compared = lookup(outliers, usual.select(WORK_TYPE, "median"), [WORK_TYPE])
     return compared.withColumn("best", F.least(*options)).select(

@@ -1,10 +1,13 @@
 """Named queries that profile the raw postings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagelens.functions.postings import SALARY, state_of
-from wagelens.operators import profiling
+from wagelens.functions.postings import SALARY, WORK_TYPE, state_of
+from wagelens.functions.times import month_label
+from wagelens.operators import column_statistics, frequencies
 from wagelens.operators.cleaning import with_timestamps
+from wagelens.operators.column_statistics import tabulate
 from wagelens.operators.quantiles import percentile_bands
 from wagelens.plans.profile import sections
 from wagelens.plans.profile.report import write_profile
@@ -23,7 +26,8 @@ def profile_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns, and list the columns by name."""
-    return profiling.overview(_postings(spark, data_dir))
+    postings = _postings(spark, data_dir)
+    return tabulate(postings, column_statistics.overview(postings.schema))
 
 
 def preview_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,77 +43,84 @@ def epoch_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the type, and the number and share of missing values, of every column."""
-    return sections.missing_values(_postings(spark, data_dir))
+    timed = with_timestamps(_postings(spark, data_dir), sections.TIME_COLUMNS)
+    return tabulate(timed, column_statistics.missing_values(timed.schema))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the job ids that occur more than once."""
-    return profiling.duplicate_keys(_postings(spark, data_dir), "job_id")
+    return frequencies.duplicate_keys(_postings(spark, data_dir), "job_id")
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the most frequent values of the eight category columns."""
-    return profiling.top_values_per_column(_postings(spark, data_dir), sections.CATEGORY_COLUMNS)
+    tallies = frequencies.tally_columns(_postings(spark, data_dir), list(sections.CATEGORY_COLUMNS))
+    return frequencies.top_of_tallies(tallies, sections.CATEGORY_COLUMNS)
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 locations with the most postings."""
-    return profiling.top_values(_postings(spark, data_dir), "location", sections.TOP_VALUES)
+    return frequencies.top_values(_postings(spark, data_dir), "location", sections.TOP_VALUES)
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 employer names with the most postings."""
-    return profiling.top_values(_postings(spark, data_dir), "company_name", sections.TOP_VALUES)
+    return frequencies.top_values(_postings(spark, data_dir), "company_name", sections.TOP_VALUES)
 
 
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 job titles with the most postings."""
-    return profiling.top_values(_postings(spark, data_dir), "title", sections.TOP_VALUES)
+    return frequencies.top_values(_postings(spark, data_dir), "title", sections.TOP_VALUES)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the pay and engagement columns: count, mean, deviation and range."""
-    return profiling.numeric_summary(_postings(spark, data_dir), sections.NUMERIC_COLUMNS)
+    summary = column_statistics.numeric_summary(sections.NUMERIC_COLUMNS)
+    return tabulate(_postings(spark, data_dir), summary)
 
 
 def salary_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the postings whose lowest pay is above their highest."""
-    return sections.salary_range_check(_postings(spark, data_dir))
+    return tabulate(_postings(spark, data_dir), sections.range_check())
 
 
 def pay_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the salaried postings of each pay period."""
-    return sections.pay_period_counts(_postings(spark, data_dir))
+    salaried = _postings(spark, data_dir).where(F.isnotnull(SALARY))
+    return frequencies.value_counts(salaried, "pay_period")
 
 
 def salary_by_work_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare count, mean, median and maximum of raw annual pay across work types."""
-    return sections.salary_by_work_type(_postings(spark, data_dir))
+    statistics = sections.salary_statistics(_postings(spark, data_dir), WORK_TYPE)
+    return sections.salary_by_work_type(statistics)
 
 
 def top_paying_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 best-paying locations among those with at least 200 salaried postings."""
-    return sections.top_paying_locations(_postings(spark, data_dir))
+    statistics = sections.salary_statistics(_postings(spark, data_dir), "location")
+    return sections.top_paying_locations(statistics)
 
 
 def engagement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 50th, 90th and 99th percentiles of views and applies."""
-    return profiling.column_percentiles(_postings(spark, data_dir), sections.ENGAGEMENT_COLUMNS)
+    return sections.engagement_percentiles(_postings(spark, data_dir))
 
 
 def posts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the postings listed in each UTC month."""
-    return sections.posts_by_month(_postings(spark, data_dir))
+    months = frequencies.value_counts(_postings(spark, data_dir), sections.listed_month())
+    return months.withColumn("listed_month", month_label("listed_month"))
 
 
 def remote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the postings with each value of the remote flag, null included."""
-    return profiling.value_counts(_postings(spark, data_dir), "remote_allowed")
+    return frequencies.value_counts(_postings(spark, data_dir), "remote_allowed")
 
 
 def skills_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the postings that have a skills text, and give its mean and greatest length."""
-    return profiling.text_lengths(_postings(spark, data_dir), "skills_desc")
+    return tabulate(_postings(spark, data_dir), column_statistics.text_lengths("skills_desc"))
 
 
 def top_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +130,7 @@ def top_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every column's distinct values, to spot keys, constants and very wide categories."""
-    return profiling.approx_distinct_counts(_postings(spark, data_dir))
+    return column_statistics.approx_distinct_counts(_postings(spark, data_dir))
 
 
 def approx_salary_bands_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +142,4 @@ def approx_salary_bands_by_state(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles, employers and locations that hold at least 0.5% of the postings."""
     columns = ["title", "company_name", "location"]
-    return profiling.approx_frequent_values(_postings(spark, data_dir), columns)
+    return frequencies.approx_frequent_values(_postings(spark, data_dir), columns)

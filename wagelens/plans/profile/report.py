@@ -2,16 +2,21 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wagelens.operators import profiling
+from wagelens.functions.postings import SALARY, WORK_TYPE
+from wagelens.functions.times import month_label
+from wagelens.operators import column_statistics, frequencies
 from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.cleaning import with_timestamps
 from wagelens.operators.concurrency import run_together
+from wagelens.operators.ranking import first_rows
 from wagelens.plans.profile import sections
 from wagelens.sources.reports import write_report
 from wagelens.sources.tables import small_table
 
+_FREE_TEXT_COLUMNS = ("location", "company_name", "title")
 _HEADLINE_SCHEMA = "section string, item string, value double"
 
 
@@ -19,74 +24,111 @@ def write_profile(postings: DataFrame, output: str) -> DataFrame:
     """Write the profile to ``output/profile.md`` and return its headline figures.
 
     The figures are rows of ``(section, item, value)``: an overview, the rows per pay period,
-    remote flag and month, and the lengths of the skills texts. Only the count of missing values
-    reads the whole table; every other section reads its own few columns.
+    remote flag and month, and the lengths of the skills texts. Sections of one kind share a pass,
+    and only the pass for the column statistics reads every column.
     """
     spark = postings.sparkSession
-    duplicates, ranges, skills, periods, remote, months = run_together(
+    columns, tallies, salaries, duplicates, percentiles, sample, tokens = run_together(
         spark,
-        lambda: profiling.duplicate_summary(postings, "job_id").first(),
-        lambda: sections.salary_range_check(postings).first(),
-        lambda: profiling.text_lengths(postings, "skills_desc").first().asDict(),
-        lambda: checkpoint(sections.pay_period_counts(postings)),
-        lambda: checkpoint(profiling.value_counts(postings, "remote_allowed")),
-        lambda: checkpoint(sections.posts_by_month(postings)),
+        lambda: _column_statistics(postings),
+        lambda: _tallies(postings),
+        lambda: sections.salary_statistics(postings, WORK_TYPE, "location"),
+        lambda: frequencies.duplicate_summary(postings, "job_id").first(),
+        lambda: sections.engagement_percentiles(postings).collect(),
+        lambda: checkpoint(sections.preview(postings)),
+        lambda: checkpoint(sections.top_skill_tokens(postings)),
     )
     size = {"rows": duplicates.row_count, "columns": len(postings.columns)}
     repeats = {
         "distinct_job_ids": duplicates.distinct_keys,
         "duplicate_rows": duplicates.duplicate_rows,
     }
-    reversed_ranges = {"min_above_max": ranges.min_above_max}
-
-    def top(column: str) -> partial:
-        return partial(profiling.top_values, postings, column, sections.TOP_VALUES)
-
-    def categories() -> DataFrame:
-        values = profiling.top_values_per_column(postings, sections.CATEGORY_COLUMNS)
-        return values.orderBy("column_name", "position")
+    reversed_ranges = {"min_above_max": columns.ranges[0].min_above_max}
+    skills = columns.skills[0].asDict()
+    periods, remote, months = _distributions(tallies)
 
     report = {
         "Overview": {**size, "column_names": ", ".join(sorted(postings.columns))},
-        "Schema": profiling.describe_schema(postings.schema),
-        "Sample rows": partial(sections.preview, postings),
-        "Missing values": partial(sections.missing_values, postings),
+        "Schema": column_statistics.describe_schema(postings.schema),
+        "Sample rows": sample,
+        "Missing values": columns.missing,
         "Duplicates": repeats,
-        "Category values": categories,
-        "Top locations": top("location"),
-        "Top companies": top("company_name"),
-        "Top titles": top("title"),
-        "Numeric summary": partial(profiling.numeric_summary, postings, sections.NUMERIC_COLUMNS),
+        "Category values": partial(_top_categories, tallies),
+        "Top locations": partial(_top_values, tallies, "location"),
+        "Top companies": partial(_top_values, tallies, "company_name"),
+        "Top titles": partial(_top_values, tallies, "title"),
+        "Numeric summary": columns.numbers,
         "Salary range check": reversed_ranges,
-        "Pay periods of salaried postings": periods.orderBy(F.desc("row_count"), "pay_period"),
-        "Salary by work type": lambda: sections.salary_by_work_type(postings).orderBy("position"),
-        "Top-paying locations": partial(sections.top_paying_locations, postings),
-        "Percentiles of views and applies": partial(
-            profiling.column_percentiles, postings, sections.ENGAGEMENT_COLUMNS
-        ),
-        "Posts by month": months.orderBy("listed_month"),
-        "Remote distribution": remote.orderBy(F.desc("row_count"), "remote_allowed"),
+        "Pay periods of salaried postings": periods.orderBy(F.desc("row_count"), "item"),
+        "Salary by work type": lambda: sections.salary_by_work_type(salaries).orderBy("position"),
+        "Top-paying locations": partial(sections.top_paying_locations, salaries),
+        "Percentiles of views and applies": percentiles,
+        "Posts by month": months.orderBy("item"),
+        "Remote distribution": remote.orderBy(F.desc("row_count"), "item"),
         "Skills text": skills,
-        "Top skill tokens": partial(sections.top_skill_tokens, postings),
+        "Top skill tokens": tokens,
     }
     write_report(spark, output, "profile", "Profile of the raw postings", report)
 
     facts = {"overview": size | repeats | reversed_ranges, "skills": skills}
-    fact_rows = [
-        (section, item, None if value is None else float(value))
-        for section, items in facts.items()
-        for item, value in items.items()
-    ]
-    remote_label = F.when(F.isnotnull("remote_allowed"), F.format_string("%.1f", "remote_allowed"))
-    headlines = [
-        small_table(spark, fact_rows, _HEADLINE_SCHEMA),
-        _as_headline(periods, "pay_period", F.col("pay_period")),
-        _as_headline(remote, "remote", remote_label),
-        _as_headline(months, "month", F.col("listed_month")),
+    return _headlines(facts, {"pay_period": periods, "remote": remote, "month": months})
+
+
+def _column_statistics(postings: DataFrame) -> Row:
+    # Percentiles have a pass of their own: a sketch would cost this one its generated code.
+    timed = with_timestamps(postings, sections.TIME_COLUMNS)
+    return timed.agg(
+        column_statistics.missing_values(timed.schema).alias("missing"),
+        column_statistics.numeric_summary(sections.NUMERIC_COLUMNS).alias("numbers"),
+        column_statistics.text_lengths("skills_desc").alias("skills"),
+        sections.range_check().alias("ranges"),
+    ).first()
+
+
+def _tallies(postings: DataFrame) -> DataFrame:
+    columns = [*sections.CATEGORY_COLUMNS, *_FREE_TEXT_COLUMNS, "remote_allowed", "listed_month"]
+    dated = postings.select("*", sections.listed_month())
+    return checkpoint(frequencies.tally_columns(dated, columns, salaried=F.isnotnull(SALARY)))
+
+
+def _top_categories(tallies: DataFrame) -> DataFrame:
+    categories = tallies.where(F.col("column_name").isin(*sections.CATEGORY_COLUMNS))
+    top = frequencies.top_of_tallies(categories, sections.CATEGORY_COLUMNS)
+    return top.orderBy("column_name", "position")
+
+
+def _top_values(tallies: DataFrame, column: str) -> DataFrame:
+    counts = tallies.where(F.col("column_name") == column).select("value", "row_count")
+    top = first_rows(counts, [F.desc("row_count"), "value"], sections.TOP_VALUES)
+    return top.withColumnRenamed("value", column)
+
+
+def _distributions(tallies: DataFrame) -> list[DataFrame]:
+    """``(item, row_count)`` of the pay periods of salaried rows, the remote flag and the month."""
+
+    def distribution(column: str, item: Column, count: str = "row_count") -> DataFrame:
+        present = tallies.where((F.col("column_name") == column) & (F.col(count) > 0))
+        return present.groupBy(item.alias("item")).agg(F.sum(count).alias("row_count"))
+
+    value = F.col("value")
+    flag = F.when(value.isNotNull(), F.format_string("%.1f", value.try_cast("double")))
+    return [
+        distribution("pay_period", value, "salaried"),
+        distribution("remote_allowed", flag),
+        distribution("listed_month", month_label(value)),
     ]
-    return reduce(DataFrame.unionByName, headlines)
 
 
-def _as_headline(counts: DataFrame, section: str, item: Column) -> DataFrame:
-    grouped = counts.groupBy(F.lit(section).alias("section"), item.alias("item"))
-    return grouped.agg(F.sum("row_count").cast("double").alias("value"))
+def _headlines(facts: dict[str, dict], distributions: dict[str, DataFrame]) -> DataFrame:
+    value = F.col("row_count").cast("double").alias("value")
+    tables = [
+        counts.select(F.lit(section).alias("section"), "item", value)
+        for section, counts in distributions.items()
+    ]
+    fact_rows = [
+        (section, item, None if figure is None else float(figure))
+        for section, items in facts.items()
+        for item, figure in items.items()
+    ]
+    known = small_table(tables[0].sparkSession, fact_rows, _HEADLINE_SCHEMA)
+    return reduce(DataFrame.unionByName, tables, known)

@@ -1,12 +1,12 @@
 """The parts of the profile. They describe the table as stored: repeats and outliers count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.postings import LEVEL, SALARY, WORK_TYPE, has_reversed_range
-from wagelens.functions.times import from_epoch_millis, month_label, utc_month
-from wagelens.operators import profiling
-from wagelens.operators.cleaning import with_timestamps
+from wagelens.functions.times import from_epoch_millis, utc_month
+from wagelens.operators import frequencies
+from wagelens.operators.column_statistics import percentiles, tabulate, violations
 from wagelens.operators.quantiles import summarize
 from wagelens.operators.ranking import first_rows, number_rows
 
@@ -48,31 +48,31 @@ def preview(postings: DataFrame, count: int = 10) -> DataFrame:
     return first_rows(postings.select(*PREVIEW_COLUMNS), ["job_id"], count)
 
 
-def missing_values(postings: DataFrame) -> DataFrame:
-    """Missing values of every column, and of the timestamps derived from the time columns."""
-    return profiling.missing_values(with_timestamps(postings, TIME_COLUMNS))
+def range_check() -> Column:
+    """A column statistic: all rows, and those whose lowest pay is above their highest."""
+    return violations(min_above_max=has_reversed_range())
 
 
-def salary_range_check(postings: DataFrame) -> DataFrame:
-    """One row: all rows, and those whose lowest pay is above their highest."""
-    return profiling.count_violations(postings, {"min_above_max": has_reversed_range()})
+def listed_month() -> Column:
+    """The first day of the UTC month of listing; null where the time is unusable."""
+    return utc_month(from_epoch_millis("listed_time")).alias("listed_month")
 
 
-def pay_period_counts(postings: DataFrame) -> DataFrame:
-    """Rows per pay period, among the rows that have an annual salary."""
-    return profiling.value_counts(postings.where(F.isnotnull(SALARY)), "pay_period")
+def engagement_percentiles(postings: DataFrame) -> DataFrame:
+    """Six rows: the 50th, 90th and 99th percentile of views and of applies."""
+    return tabulate(postings, percentiles(ENGAGEMENT_COLUMNS))
 
 
-def posts_by_month(postings: DataFrame) -> DataFrame:
-    """Rows per UTC month of listing; the month is null where the time is unusable."""
-    month = utc_month(from_epoch_millis("listed_time")).alias("listed_month")
-    counts = profiling.value_counts(postings, month)
-    return counts.withColumn("listed_month", month_label("listed_month"))
+def salary_statistics(postings: DataFrame, *columns: str) -> DataFrame:
+    """Count, mean, exact median and maximum of annual pay, per value of each of ``columns``."""
+    salaried = postings.where(F.isnotnull(SALARY))
+    cells = salaried.unpivot(SALARY, list(columns), "column_name", "value")
+    return summarize(cells, ["column_name", "value"], SALARY)
 
 
-def _salaries_by(postings: DataFrame, key: str) -> DataFrame:
-    return summarize(postings.where(F.isnotnull(SALARY)), [key], SALARY).select(
-        key,
+def _statistics_of(statistics: DataFrame, column: str) -> DataFrame:
+    return statistics.where(F.col("column_name") == column).select(
+        F.col("value").alias(column),
         "row_count",
         F.col("mean").alias("avg_salary"),
         F.col("median").alias("median_salary"),
@@ -80,25 +80,25 @@ def _salaries_by(postings: DataFrame, key: str) -> DataFrame:
     )
 
 
-def salary_by_work_type(postings: DataFrame) -> DataFrame:
-    """Count, mean, exact median and maximum of annual pay per work type, placed by size."""
+def salary_by_work_type(statistics: DataFrame) -> DataFrame:
+    """The work types of ``salary_statistics``, placed by their number of salaried rows."""
     order = [F.desc("row_count"), WORK_TYPE]
-    numbered = number_rows(_salaries_by(postings, WORK_TYPE), [], order, "number")
+    numbered = number_rows(_statistics_of(statistics, WORK_TYPE), [], order, "number")
     position = (F.col("number") + 1).cast("int").alias("position")
     figures = ["row_count", "avg_salary", "median_salary", "max_salary"]
     return numbered.select(WORK_TYPE, position, *figures)
 
 
 def top_paying_locations(
-    postings: DataFrame, min_rows: int = 200, count: int = TOP_VALUES
+    statistics: DataFrame, min_rows: int = 200, count: int = TOP_VALUES
 ) -> DataFrame:
-    """The locations with the highest mean pay, among those with ``min_rows`` salaried rows."""
-    large = _salaries_by(postings, "location").where(F.col("row_count") >= min_rows)
+    """The best-paying locations of ``salary_statistics`` that have ``min_rows`` salaried rows."""
+    large = _statistics_of(statistics, "location").where(F.col("row_count") >= min_rows)
     return first_rows(large.drop("max_salary"), [F.desc("avg_salary"), "location"], count)
 
 
 def top_skill_tokens(postings: DataFrame, count: int = 30) -> DataFrame:
     """The most frequent items of the comma-separated skills text."""
-    tokens = profiling.explode_phrases(postings, "skills_desc", "skill_token")
-    top = profiling.top_values(tokens, "skill_token", count)
+    tokens = frequencies.explode_phrases(postings, "skills_desc", "skill_token")
+    top = frequencies.top_values(tokens, "skill_token", count)
     return top.withColumnRenamed("row_count", "token_count")

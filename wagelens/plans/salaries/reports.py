@@ -9,8 +9,8 @@ from wagelens.functions.csv_fields import split_lenient
 from wagelens.functions.numbers import money_mean
 from wagelens.functions.postings import LEVEL, SALARY
 from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.column_statistics import describe_schema
 from wagelens.operators.concurrency import run_together
-from wagelens.operators.profiling import describe_schema
 from wagelens.plans.export.files import write_state_means
 from wagelens.plans.ingest import lenient
 from wagelens.plans.salaries import analysis

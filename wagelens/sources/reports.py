@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wagelens.operators.concurrency import run_together
 from wagelens.sources.csv_files import write_csv
@@ -12,8 +12,8 @@ from wagelens.sources.storage import child, write_text
 # Longer tables are written by Spark as CSV beside the report, which then points to them.
 MAX_INLINE_ROWS = 1_000
 
-# Named facts, a table, or a function that builds a table and may run Spark jobs to do so.
-Section = Mapping[str, object] | DataFrame | Callable[[], DataFrame]
+# Named facts, some rows, a table, or a function that builds a table and may run jobs to do so.
+Section = Mapping[str, object] | list[Row] | DataFrame | Callable[[], DataFrame]
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r", "\t": "\\t"})
 
@@ -39,6 +39,8 @@ def write_report(
 def _render(section: Section, folder: str, attachment: str) -> str:
     if isinstance(section, Mapping):
         return _table(("item", "value"), section.items())
+    if isinstance(section, list):
+        return _table(list(section[0].asDict()), section)
     rows = section if isinstance(section, DataFrame) else section()
     head = rows.take(MAX_INLINE_ROWS + 1)
     if len(head) <= MAX_INLINE_ROWS:

@@ -21,6 +21,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_MIN_CLUSTER_PARTITIONS = 200
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -48,7 +50,8 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", child(output, f"checkpoints/{name}"))
-    with _defaults(spark, _STATE_DEFAULTS):
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with _defaults(spark, _STATE_DEFAULTS | partitions):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -67,6 +70,13 @@ def maintain_summary(
     return table.read()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, but a cluster may still be growing and state keeps its number for good."""
+    context = spark.sparkContext
+    floor = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    return max(context.defaultParallelism, floor)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Set what the session has not set itself, for a moment. A stream copies settings at start."""

@@ -7,7 +7,7 @@ from wagelens import schemas
 from wagelens.functions.numbers import percent
 from wagelens.functions.postings import SALARY, is_remote
 from wagelens.functions.times import from_epoch_millis, month_label, utc_date, utc_month
-from wagelens.operators.profiling import is_missing
+from wagelens.operators.column_statistics import is_missing
 from wagelens.plans.salaries.reports import by_level, large_levels
 from wagelens.streaming.deduplication import first_deliveries
 from wagelens.streaming.runner import maintain_summary
