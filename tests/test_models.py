@@ -47,7 +47,8 @@ def test_split_is_complete_and_even_in_every_part(spark, data_dir):
 
 def test_feature_vectors_are_standardized_by_the_training_rows(spark, data_dir, tmp_path):
     prepared = load_table(spark, data_dir, "prepared_jobs")
-    written = building.write_training_features(prepared, str(tmp_path))
+    described = by_row(building.write_training_features(prepared, str(tmp_path)))
+    written = building.read_features(spark, str(tmp_path))
     result = by_row(written.withColumn("features", vector_to_array("features")))
     jobs, is_training = dense.usable(data_dir), result.split == "train"
 
@@ -60,11 +61,10 @@ def test_feature_vectors_are_standardized_by_the_training_rows(spark, data_dir,
     expected = (raw - raw[is_training].mean(axis=0)) / np.where(deviation, deviation, np.inf)
 
     np.testing.assert_allclose(np.stack(result.features), expected, atol=1e-9)
-    np.testing.assert_allclose(result.feature_norm, np.linalg.norm(expected, axis=1))
-    np.testing.assert_allclose(result[["level_scaled", "remote_scaled"]], expected[:, -2:])
-    report = (tmp_path / "features.md").read_text()
-    assert f"| rows_loaded | {prepared.count()} |" in report
-    assert f"| training_rows | {is_training.sum()} |" in report
+    np.testing.assert_allclose(described.feature_norm, np.linalg.norm(expected, axis=1))
+    np.testing.assert_allclose(described[["level_scaled", "remote_scaled"]], expected[:, -2:])
+    counts = f"| {prepared.count()} | {len(jobs)} | {is_training.sum()} | {(~is_training).sum()} |"
+    assert counts in (tmp_path / "features.md").read_text()
 
 
 def test_training_equals_a_dense_ridge_fit_of_the_training_rows(spark, data_dir, tmp_path):

@@ -84,15 +84,15 @@ def _row_of_largest_codes(rows: DataFrame, design: Design, sizes: dict[str, int]
     return small_table(rows.sparkSession, [row], ", ".join(f"{name} double" for name in columns))
 
 
-def spread_for_dense_vectors(rows: DataFrame, key: str, value_count: int) -> DataFrame:
-    """Repartition narrow ``rows`` for the ``value_count`` doubles that they are about to become.
+def spread_for_dense_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Repartition distinct, narrow ``rows`` for the ``width`` doubles that each is to become.
 
-    A centred vector is over a hundred times larger than the codes it is made from, so input splits
-    are the wrong unit of work.
+    A centred vector is over a hundred times larger than the codes it is made from, so the size of
+    the input is the wrong measure of the work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = 1 + value_count // (cores * _DENSE_VALUES_PER_TASK)
-    return rows.repartition(cores * waves, key)
+    waves = 1 + rows.count() * width // (cores * _DENSE_VALUES_PER_TASK)
+    return rows.repartition(cores * waves, *rows.columns)
 
 
 def nonzero_entries(vector: str) -> Column:

@@ -1,14 +1,22 @@
-"""Building, delivering and describing the feature vectors, stage by stage."""
+"""Building, delivering and describing the feature vectors, stage by stage.
+
+A centred vector is dense: hundreds of doubles for a job that five numbers describe. Jobs with the
+same five have the same vector, so each vector is stored once, in ``feature_vectors``, and the jobs
+in ``feature_jobs`` refer to it by those five columns. ``read_features`` joins the two.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.postings import SALARY
 from wagelens.functions.sampling import TRAIN
 from wagelens.modeling import vectors
+from wagelens.modeling.vectors import FEATURES, RAW_FEATURES
+from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.concurrency import run_together
+from wagelens.operators.joins import lookup
 from wagelens.plans.features.inputs import (
     FACTORS,
     SALARY_DESIGN,
@@ -17,9 +25,11 @@ from wagelens.plans.features.inputs import (
     usable_rows,
 )
 from wagelens.sources.reports import write_report
+from wagelens.sources.storage import child
 from wagelens.sources.tables import save_table, small_table
 
 _BLOCKS = {name: column for name, column in FACTORS.items() if column in SALARY_DESIGN.categories}
+_JOBS, _VECTORS, _SCALING = "feature_jobs", "feature_vectors", "feature_scaling"
 _SCALING_SCHEMA = "position int, block string, code int, mean double, stddev double"
 
 
@@ -54,17 +64,17 @@ def write_one_hot(prepared: DataFrame, output: str, key: str = "row_id") -> Data
 def assemble(prepared: DataFrame, key: str = "row_id") -> DataFrame:
     """Each usable job's ``label`` and unscaled ``raw_features``, also spelled out as two lists."""
     encoded, sizes = _encoded(prepared)
-    return encoded.withColumn("entries", vectors.nonzero_entries(vectors.RAW_FEATURES)).select(
+    return encoded.withColumn("entries", vectors.nonzero_entries(RAW_FEATURES)).select(
         key,
         F.col(SALARY).alias("label"),
         F.lit(_width(sizes)).alias("feature_count"),
         F.col("entries.position").alias("positions"),
         F.col("entries.value").alias("feature_values"),
-        vectors.RAW_FEATURES,
+        RAW_FEATURES,
     )
 
 
-def _scaling_table(rows: DataFrame, model: PipelineModel, sizes: dict[str, int]) -> DataFrame:
+def _scaling_table(spark: SparkSession, model: PipelineModel, sizes: dict[str, int]) -> DataFrame:
     slots = [
         (block, code)
         for block, column in FACTORS.items()
@@ -73,64 +83,78 @@ def _scaling_table(rows: DataFrame, model: PipelineModel, sizes: dict[str, int])
     scaler = model.stages[-1]
     figures = zip(slots, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist(), strict=True)
     entries = [(at, *slot, mean, stddev) for at, (slot, mean, stddev) in enumerate(figures)]
-    return small_table(rows.sparkSession, entries, _SCALING_SCHEMA)
+    return small_table(spark, entries, _SCALING_SCHEMA)
 
 
 def scaling_statistics(prepared: DataFrame) -> DataFrame:
     """The mean and sample standard deviation of every feature over all usable jobs."""
-    usable = usable_rows(prepared)
+    spark, usable = prepared.sparkSession, usable_rows(prepared)
     if usable.isEmpty():
-        return small_table(prepared.sparkSession, [], _SCALING_SCHEMA)
+        return small_table(spark, [], _SCALING_SCHEMA)
     sizes = vectors.block_sizes(usable, SALARY_DESIGN)
-    return _scaling_table(usable, vectors.fit_standardizer(usable, SALARY_DESIGN, sizes), sizes)
-
-
-def _write_scaled(
-    rows: DataFrame, basis: DataFrame, row_count: int, output: str, keys: list[str]
-) -> DataFrame:
-    """Standardize ``rows`` as ``basis`` dictates; write ``features`` and ``feature_scaling``."""
-    sizes = vectors.block_sizes(basis, SALARY_DESIGN)
-    model = vectors.fit_standardizer(basis, SALARY_DESIGN, sizes)
-    spread = vectors.spread_for_dense_vectors(rows, keys[0], row_count * _width(sizes))
-    scaled = model.transform(spread).withColumn("values", vector_to_array(vectors.FEATURES))
-    described = scaled.select(
-        *keys,
-        F.col(SALARY).alias("label"),
-        vectors.FEATURES,
-        F.size("values").alias("feature_count"),
-        F.element_at("values", 1).alias("first_scaled"),
-        F.element_at("values", -2).alias("level_scaled"),
-        F.element_at("values", -1).alias("remote_scaled"),
-        F.array_max("values").alias("max_scaled"),
-        vectors.euclidean_norm("values").alias("feature_norm"),
-    )
-    features, _ = run_together(
-        rows.sparkSession,
-        lambda: save_table(described, output, "features"),
-        lambda: save_table(_scaling_table(rows, model, sizes), output, "feature_scaling"),
-    )
-    return features
+    return _scaling_table(spark, vectors.fit_standardizer(usable, SALARY_DESIGN, sizes), sizes)
 
 
 def write_scaled(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
-    """Replace ``output/features`` by vectors standardized over all usable jobs, and return them.
+    """Write every usable job's vector to ``output``, standardized over all usable jobs.
 
-    A few figures beside each vector allow checks that need not read the vectors themselves.
+    Returns the jobs with a few figures of their vectors; ``read_features`` gives them in full.
     """
     usable = usable_rows(prepared)
-    return _write_scaled(usable, usable, usable.count(), output, [key])
+    return _write_scaled(usable, usable, output, [key])
 
 
 def write_training_features(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
-    """Split the usable jobs 80/20 and standardize both parts as the training part dictates.
+    """Like ``write_scaled``, but split 80/20 first and standardize as the training part dictates.
 
-    ``output`` receives the table ``features``, which is returned, the means and deviations used
-    (``feature_scaling``) and the row counts (``features.md``). A rerun replaces all three.
+    ``output`` also receives the row counts, in ``features.md``. A rerun replaces everything.
     """
-    counts = count_rows(prepared, key).first()
+    spark = prepared.sparkSession
     rows = split_rows(prepared, key)
-    training = rows.where(F.col("split") == TRAIN)
-    features = _write_scaled(rows, training, counts.rows_after_filter, output, [key, "split"])
-    sections = {"Rows": counts.asDict()}
-    write_report(prepared.sparkSession, output, "features", "Salary features", sections)
-    return features
+    sections = {"Rows": count_rows(prepared, key)}
+    jobs, _ = run_together(
+        spark,
+        lambda: _write_scaled(rows, rows.where(F.col("split") == TRAIN), output, [key, "split"]),
+        lambda: write_report(spark, output, "features", "Salary features", sections),
+    )
+    return jobs
+
+
+def read_features(spark: SparkSession, output: str) -> DataFrame:
+    """Every job that was written to ``output``, with its ``label`` and full ``features`` vector."""
+    jobs, stored = (spark.read.parquet(child(output, name)) for name in (_JOBS, _VECTORS))
+    return lookup(jobs, stored, SALARY_DESIGN.features)
+
+
+def _write_scaled(rows: DataFrame, basis: DataFrame, output: str, keys: list[str]) -> DataFrame:
+    """Standardize ``rows`` by the means and deviations of ``basis``, which are written as well."""
+    spark, factors = rows.sparkSession, SALARY_DESIGN.features
+    sizes = vectors.block_sizes(basis, SALARY_DESIGN)
+    labelled = rows.select(*keys, F.col(SALARY).alias("label"), *factors)
+    model, combinations, jobs = run_together(
+        spark,
+        lambda: vectors.fit_standardizer(basis, SALARY_DESIGN, sizes),
+        lambda: checkpoint(rows.select(*factors).distinct()),
+        lambda: save_table(labelled, output, _JOBS),
+    )
+    scaled = model.transform(vectors.spread_for_dense_vectors(combinations, _width(sizes)))
+    stored, _ = run_together(
+        spark,
+        lambda: save_table(_with_figures(scaled.select(*factors, FEATURES)), output, _VECTORS),
+        lambda: save_table(_scaling_table(spark, model, sizes), output, _SCALING),
+    )
+    return lookup(jobs, stored.drop(FEATURES), factors).drop(*factors)
+
+
+def _with_figures(scaled: DataFrame) -> DataFrame:
+    """Add figures by which a vector can be checked without reading it."""
+    figures = {
+        "feature_count": F.size("values"),
+        "first_scaled": F.element_at("values", 1),
+        "level_scaled": F.element_at("values", -2),
+        "remote_scaled": F.element_at("values", -1),
+        "max_scaled": F.array_max("values"),
+        "feature_norm": vectors.euclidean_norm("values"),
+    }
+    spelled_out = scaled.withColumn("values", vector_to_array(FEATURES))
+    return spelled_out.withColumns(figures).drop("values")
