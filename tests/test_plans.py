@@ -65,6 +65,7 @@ def test_profiles_of_many_columns_scan_once(spark, small_dir, name):
     assert plan_of(QUERIES[name](spark, small_dir)).count("FileScan") == 1
 
 
-def test_a_line_is_split_once_for_all_its_columns(spark, small_dir):
-    plan = plan_of(QUERIES["scan_csv_strings"](spark, small_dir))
+@pytest.mark.parametrize("name", ["scan_csv_strings", "observed_feature_rows"])
+def test_a_line_is_split_once_for_all_its_columns_and_filters(spark, small_dir, name):
+    plan = plan_of(QUERIES[name](spark, small_dir).where("normalized_salary IS NOT NULL"))
     assert plan.count("regexp_extract_all") == 1

@@ -1,4 +1,4 @@
-"""Size limits at which jobs switch strategy. Each is a Spark setting; none changes a result."""
+"""Size limits at which jobs switch strategy. Each is a Spark setting, in bytes."""
 
 from typing import NamedTuple
 

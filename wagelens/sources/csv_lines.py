@@ -63,11 +63,17 @@ def verbatim_value(field: Column) -> Column:
     return F.nullif(drop_quotes(field), F.lit(""))
 
 
-def _positions(header_names: Column, names: Sequence[str]) -> Column:
-    """Where each of ``names`` stands in a header, from 0; -1 where the header lacks it."""
-    return F.transform(
-        F.lit(list(names)), lambda name: (F.array_position(header_names, name) - 1).cast("int")
-    )
+def _layouts(
+    headers: DataFrame, names: Sequence[str], value_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``header_width``, and where each of ``names`` stands: from 0, or -1 if it is absent."""
+    split = headers.withColumn("_names", F.transform(split_lenient("header"), value_of))
+    places = F.array(*[F.array_position("_names", name) for name in names])
+    layout = {
+        "header_width": F.size("_names"),
+        "_positions": F.transform(places, lambda place: (place - 1).cast("int")),
+    }
+    return split.withColumns(layout).drop("_names")
 
 
 def _field(number: int) -> Column:
@@ -80,13 +86,13 @@ def _lenient_columns(
     columns: Mapping[str, str],
     value_of: Callable[[Column], Column],
 ) -> DataFrame:
-    header_names = F.transform(split_lenient("header"), value_of)
-    layouts = headers.withColumn("_positions", _positions(header_names, list(columns)))
-    body = _with_headers(lines, layouts).where(is_data_line())
+    body = _with_headers(lines, _layouts(headers, list(columns), value_of)).where(is_data_line())
     values = [value_of(_field(at)).alias(alias) for at, alias in enumerate(columns.values())]
-    return body.withColumn("_fields", split_lenient("line")).select(
-        "line_id", "line", "header", F.size("_fields").alias("field_count"), *values
-    )
+    # A later filter would be pushed below a plain projection, with a copy of the split for every
+    # mention of a field. It cannot pass a generator.
+    split = body.withColumn("_fields", F.explode(F.array(split_lenient("line"))))
+    field_count = F.size("_fields").alias("field_count")
+    return split.select("line_id", "line", "header", field_count, *values)
 
 
 def stripped_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -127,10 +133,7 @@ def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Columns that the header lacks are null, numbers may be padded, and ``header_width`` is added.
     """
-    header_names = F.transform(split_lenient("header"), unquote)
-    layouts = file_headers(lines).withColumns(
-        {"_positions": _positions(header_names, schema.names), "header_width": F.size(header_names)}
-    )
+    layouts = _layouts(file_headers(lines), schema.names, unquote)
     body = _with_headers(lines, layouts).where(is_data_line())
     fields = [_field(number) for number in range(len(schema))]
     return _check(body, schema, fields, padded=True).drop("_positions")
