@@ -110,6 +110,12 @@ def test_identical_features_and_constant_labels_are_solvable(jobs, rows):
     assert Regression(rows.withColumn("pay", F.lit(85200.4)), DESIGN).rmse(Fit()) == 0
 
 
+def test_backfitting_stops_at_a_feature_that_is_not_a_number(spark, rows):
+    spoiled = rows.withColumn("years", F.lit(float("nan")))
+    with pytest.raises(ValueError, match="finite"):
+        regression_with(spark, "one wide", spoiled).model(Fit())
+
+
 def test_saved_models_predict_the_same_also_for_unseen_codes(spark, rows, tmp_path, any_size):
     odd = [(-1, 999.0, None, 0.0, 3.0)]
     schema = "id bigint, town double, role double, shift double, years double"

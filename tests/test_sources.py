@@ -79,6 +79,14 @@ def test_line_ids_rise_in_file_order_across_splits(spark, tmp_path):
         assert [int(row.line) for row in lines if row.file_name.endswith(name)] == list(range(size))
 
 
+def test_records_keep_their_text_even_across_lines(spark, tmp_path):
+    long_field = '"' + 'say ""a, b""\r\n' * 20_000 + '"'
+    records = ["id,text", '1,"two\nlines"', " 2 ,back\\", "alone", f"3,{long_field},é", "#4,,"]
+    (tmp_path / "raw.csv").write_bytes("".join(f"{record}\n" for record in records).encode())
+    read = sorted(csv_files.read_records(spark, tmp_path).collect())
+    assert [row.csv_text for row in read] == records
+
+
 def test_inferred_table_takes_the_widest_type_of_all_files(spark):
     texts = [("a", "id,pay.eur,note"), ("a", "1,2,x"), ("b", "state,pay.eur,y"), ("b", "S,2.5,j")]
     lines = small_table(spark, [(at, *text) for at, text in enumerate(texts)], schemas.JOB_LINES)

@@ -19,7 +19,7 @@ from wagelens.plans.prepare import merging, preparation
 from wagelens.plans.profile.report import write_profile
 from wagelens.plans.salaries import reports
 from wagelens.session import build_session
-from wagelens.sources.csv_files import read_csv, read_lines
+from wagelens.sources.csv_files import read_csv, read_lines, read_records
 from wagelens.sources.storage import matching_paths
 from wagelens.sources.tables import (
     load_table,
@@ -135,6 +135,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
 def _read(spark: SparkSession, kind: str, path: str, is_csv: bool) -> DataFrame:
     if is_csv and kind == "lines":
         return read_lines(spark, path)
+    if is_csv and kind == "records":
+        return read_records(spark, path)
     if is_csv and kind == "prepared":
         return lenient.prepared_table(read_lines(spark, path))
     if is_csv:

@@ -5,6 +5,7 @@ shrunken means of what the rest of the model leaves over, computed and kept as a
 turns in this way (block coordinate descent) converges on the same solution as one large solve.
 """
 
+import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import replace
@@ -113,8 +114,11 @@ class Backfitting:
         weight, move, label = F.col(WEIGHT), F.col(_MOVE), F.col(self._design.label)
         spread = weight * (label - self._centre) ** 2 + F.col(SCATTER)
         # The last term allows for floating-point noise where the label hardly varies.
-        allowed = F.sum(spread * self._tolerance**2 + weight * (label * 1e-12) ** 2)
-        return not state.agg(F.sum(weight * move * move) > allowed).first()[0]
+        limit = F.sum(spread * self._tolerance**2 + weight * (label * 1e-12) ** 2)
+        moved, allowed = state.agg(F.sum(weight * move * move), limit).first()
+        if moved is not None and not math.isfinite(moved):
+            raise ValueError("The label and the features must be finite.")
+        return moved is None or moved <= allowed
 
 
 def _shrunken_means(state: DataFrame, category: str, fit: Fit) -> tuple[Measured, float]:

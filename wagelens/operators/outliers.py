@@ -1,13 +1,17 @@
 """Finding plausible bounds for a positive, right-skewed quantity by repeated sigma clipping."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.checkpoints import checkpoint, measure
 from wagelens.operators.joins import lookup
 
+_CARRIED = ("value_count", "rounds", "_centre")
+_RESULT = ("value_count", "kept_count", "rounds", "min_kept", "max_kept", "avg_kept")
+
 
 def clip_until_stable(
     rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0
@@ -24,40 +28,47 @@ def clip_until_stable(
     """
     if sigmas < 1:
         raise ValueError("With sigmas below 1, clipping can empty a group.")
-    counts = rows.where(F.col(value) > 0).groupBy(*keys, F.col(value).alias("_value"))
-    histogram = checkpoint(counts.agg(F.count("*").alias("_n")).withColumn("_log", F.log("_value")))
-    n, log = F.col("_n"), F.col("_log")
-
-    groups = measure(
-        histogram.groupBy(*keys).agg(
-            F.sum(n).alias("value_count"),
-            F.lit(0).alias("rounds"),
-            (F.sum(n * log) / F.sum(n)).alias("_centre"),
-            F.min(log).alias("_low"),
-            F.max(log).alias("_high"),
-            F.lit(True).alias("_unsettled"),
-        )
-    )
-    clip = _clipping_step(keys, sigmas)
-    unsettled = groups.rows
+    histogram = _log_histogram(rows, keys, value)
+    groups = measure(histogram.groupBy(*keys).agg(*_whole_range()))
+    is_kept = F.col("_log").between(F.col("_low"), F.col("_high"))
+    kept_figures, next_interval = _kept_figures(), _next_interval(sigmas)
     while True:
-        intervals = unsettled.select(*keys, "value_count", "rounds", "_centre", "_low", "_high")
-        clipped = clip(lookup(histogram, groups.part(intervals), keys))
+        intervals = groups.rows.where("_unsettled").select(*keys, *_CARRIED, "_low", "_high")
+        kept = lookup(histogram, groups.part(intervals), keys).where(is_kept)
+        clipped = kept.groupBy(*keys).agg(*kept_figures).withColumns(next_interval)
         settled = groups.rows.where("NOT _unsettled")
         groups = measure(clipped.unionByName(settled, allowMissingColumns=True))
-        unsettled = groups.rows.where("_unsettled")
-        if unsettled.isEmpty():
-            figures = ["value_count", "kept_count", "rounds", "min_kept", "max_kept", "avg_kept"]
-            return groups.rows.select(*keys, *figures)
+        if groups.rows.where("_unsettled").isEmpty():
+            return groups.rows.select(*keys, *_RESULT)
+
+
+def _log_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    amount = F.col(value)
+    positive = rows.where((amount > 0) & (amount < math.inf))
+    counts = positive.groupBy(*keys, amount.alias("_value")).agg(F.count("*").alias("_n"))
+    return checkpoint(counts.withColumn("_log", F.log("_value")))
+
+
+def _whole_range() -> list[Column]:
+    """Aggregates for the state of a group that has lost nothing yet."""
+    n, log = F.col("_n"), F.col("_log")
+    return [
+        F.sum(n).alias("value_count"),
+        F.lit(0).alias("rounds"),
+        (F.sum(n * log) / F.sum(n)).alias("_centre"),
+        F.min(log).alias("_low"),
+        F.max(log).alias("_high"),
+        F.lit(True).alias("_unsettled"),
+    ]
 
 
-def _clipping_step(keys: Sequence[str], sigmas: float):
-    """A function from histogram rows, each with its group's interval, to the groups' next state."""
-    n, log, kept = F.col("_n"), F.col("_log"), F.col("kept_count")
+def _kept_figures() -> list[Column]:
+    """Aggregates over what a group still holds."""
+    n, log = F.col("_n"), F.col("_log")
     # Moments are taken about the previous mean, so that the variance does not cancel away.
     offset = log - F.col("_centre")
-    sums = [
-        *[F.first(name).alias(name) for name in ("value_count", "rounds", "_centre")],
+    return [
+        *[F.first(name).alias(name) for name in _CARRIED],
         F.sum(n).alias("kept_count"),
         F.min("_value").alias("min_kept"),
         F.max("_value").alias("max_kept"),
@@ -67,22 +78,20 @@ def _clipping_step(keys: Sequence[str], sigmas: float):
         F.min(log).alias("_low"),
         F.max(log).alias("_high"),
     ]
-    low, high, shift = F.col("_low"), F.col("_high"), F.col("_sum") / kept
+
+
+def _next_interval(sigmas: float) -> dict[str, Column]:
+    """The state that follows from ``_kept_figures``. A group with one distinct value is settled."""
+    low, high, kept = F.col("_low"), F.col("_high"), F.col("kept_count")
+    shift = F.col("_sum") / kept
     mean = F.col("_centre") + shift
     variance = F.try_divide(F.col("_squares") - shift * F.col("_sum"), kept - 1)
     reach = F.when((low < high) & (variance > 0), F.sqrt(variance) * sigmas)
     loses_values = F.coalesce((low < mean - reach) | (high > mean + reach), F.lit(False))
-    next_state = {
+    return {
         "rounds": F.col("rounds") + loses_values.cast("int"),
         "_centre": mean,
         "_low": F.greatest(low, mean - reach),
         "_high": F.least(high, mean + reach),
         "_unsettled": loses_values,
     }
-    is_kept = log.between(low, high)
-
-    def step(histogram: DataFrame) -> DataFrame:
-        totals = histogram.where(is_kept).groupBy(*keys).agg(*sums)
-        return totals.withColumns(next_state).drop("_sum", "_squares")
-
-    return step

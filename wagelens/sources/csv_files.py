@@ -57,6 +57,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files as ``(record_id, file_name, csv_text)``; a record may span lines.
+
+    Spark's parser finds where records end, with one task per file. It is told to expect a single
+    field, and so hands back the untouched text of every record that has more. A record that was
+    cut off inside a quote swallows the start of the next one, after which the parser recovers.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="text")
+    return reader.csv(str(path), schema="only_field string, text string").select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.coalesce("text", "only_field", F.lit("")).alias("csv_text"),
+    )
+
+
 def _write(rows: DataFrame, path: str, **options: object) -> str:
     # Without a comment character of its own, the writer quotes values that begin with "#".
     writer = rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", comment="\0")
