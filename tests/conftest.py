@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.support import AS_IF_HUGE, configured, write_tables
+from wagelens import schemas
 from wagelens.session import build_session
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -57,6 +58,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def constant_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A few jobs that differ only in their ids, so that nothing varies and every code is 0."""
+    numbers = [field.name for field in schemas.PREPARED_COLUMNS if field.name.endswith("_idx_num")]
+    pay = {"normalized_salary": 85200.4, "salary_source": "Original", "remote_allowed": 1.0}
+    jobs = [{"row_id": n, "job_id": n, **dict.fromkeys(numbers, 0.0), **pay} for n in range(12)]
+    return write_tables(tmp_path_factory.mktemp("constant"), prepared_jobs=jobs, postings=jobs)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Force the strategies for tables that are too large to broadcast, sort or rewrite at once."""

@@ -1,11 +1,12 @@
-"""Every query that SQL can state gives what DuckDB gives for that SQL."""
+"""Every query that SQL can state gives what DuckDB gives; all cope with degenerate tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_same_table, configured, duck
+from tests.support import AS_IF_HUGE, assert_same_table, configured, duck, plan_of
 from wagelens.plans.catalog import equivalent_sql, named_queries
 
 QUERIES = named_queries()
@@ -18,6 +19,7 @@ SCENARIOS = {
     "awkward": ("awkward_dir", AS_IF_HUGE),
     "not_ansi": ("awkward_dir", {"spark.sql.ansi.enabled": "false"}),
     "empty": ("empty_dir", {}),
+    "constant": ("constant_dir", {}),
 }
 
 
@@ -33,7 +35,9 @@ def results(request, spark, folders):
     def run(name, scenario):
         session = spark.newSession()
         with configured(session, SCENARIOS[scenario][1]):
-            return QUERIES[name](session, folders[scenario]).toArrow()
+            result = QUERIES[name](session, folders[scenario])
+            assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
+            return result.toArrow()
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["scenario"]) for item in selected]
@@ -49,6 +53,10 @@ def results(request, spark, folders):
         ("ingest_postings_csv", "not_ansi"),
         ("infer_csv_schema", "not_ansi"),
         ("epoch_timestamps", "not_ansi"),
+        ("one_hot_encode", "constant"),
+        ("scale_features", "constant"),
+        ("evaluate_mean_baselines", "constant"),
+        ("trim_outliers_until_stable", "constant"),
     ],
 )
 def test_query_equals_its_sql(results, folders, name, scenario):
@@ -72,6 +80,16 @@ def test_other_queries_on_empty_tables(results, name, scenario):
     assert results[name, scenario].result().num_rows == fixed_rows.get(name, 0)
 
 
+@pytest.mark.parametrize("scenario", ["constant"])
+@pytest.mark.parametrize(
+    "name",
+    ["train_salary_model", "compare_salary_models", "tune_salary_model", "score_new_postings"],
+)
+def test_models_of_one_constant_salary_predict_it(results, name, scenario):
+    predictions = results[name, scenario].result()["prediction"].to_pylist()
+    assert {round(prediction, 2) for prediction in predictions} == {85200.4}
+
+
 @pytest.mark.parametrize("other", [[1.0, 2.000001], [1.0, None], [1.0], [1, 2]])
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

@@ -162,6 +162,7 @@ def test_a_table_prunes_only_the_versions_that_it_wrote(spark, tmp_path):
         table.replace(spark.range(size))
     assert version_names(tmp_path) == ["1-snapshot", "4-snapshot", "5-snapshot"]
     assert table.read(before=5).count() == 4
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 5
 
 
 def test_a_large_table_takes_upserts_as_changes_until_they_add_up(spark, tmp_path, as_if_huge):
@@ -177,6 +178,8 @@ def test_a_large_table_takes_upserts_as_changes_until_they_add_up(spark, tmp_pat
     table.upsert(scores(49_997, 49_999, 1))
     assert version_names(tmp_path) == ["1-snapshot", "2-changes", "3-changes"]
     assert tuples(table.read().groupBy("score").count()) == [(5, 49_998), (7, 4)]
+    with pytest.raises(ValueError, match="pending changes"):
+        VersionedTable(spark, str(tmp_path)).read()
     wanted = measure(scores(49_997, 49_999, 0))
     assert tuples(table.rows_for(wanted)) == [(49_997, 5), (49_998, 7)]
     assert tuples(table.rows_for(wanted, before=2)) == [(49_997, 5), (49_998, 5)]

@@ -48,9 +48,12 @@ class ForestModel:
             numTrees=tree_count,
             maxDepth=max_depth,
             minInstancesPerNode=10,
+            # Resampling cells would drop all jobs of a cell at once, however many they are. The
+            # trees differ by their random features instead.
+            bootstrap=False,
             seed=seed,
         )
-        # Bagging draws by position. A layout that follows from the data makes it repeatable.
+        # Split points are sampled by position. A layout that follows from the data fixes them.
         features = [*encoder.categories, *encoder.slopes]
         partitions = _MIN_PARTITIONS + cells.count() // _CELLS_PER_PARTITION
         laid_out = _with_inputs(cells, encoder).repartition(partitions, *features)

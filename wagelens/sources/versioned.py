@@ -35,10 +35,13 @@ class VersionedTable:
     """A table whose every write replaces it as a whole.
 
     Writers that may be replayed, such as stream batches, pass their own rising ``version`` and
-    read the table as it was ``before`` that version, which makes the replay repeat the write.
+    read the table as it was ``before`` that version, which makes the replay repeat the write. A
+    reader of a table that exists can do without the ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str | None = None
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
@@ -50,7 +53,10 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows; none if nothing has been written."""
-        return self._scan(self._live_versions(before))
+        versions = self._live_versions(before)
+        if len(versions) > 1:
+            raise ValueError(f"{self._folder} has pending changes; read it as a KeyedTable.")
+        return self._scan(versions)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -71,9 +77,12 @@ class VersionedTable:
         return versions[start:]
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[v.path for v in versions])
+        if versions:
+            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+            return reader.parquet(*[v.path for v in versions])
+        if not self._schema:
+            raise FileNotFoundError(f"{self._folder} holds no complete version.")
+        return small_table(self._spark, [], self._schema)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         previous = self._live_versions(version)
