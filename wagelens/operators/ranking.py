@@ -97,7 +97,8 @@ class _Slices:
             ranges = table.rows.repartitionByRange(*keys, *order)
             self._ranges = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
             # Hashing the slice numbers would give some tasks several slices and others none.
-            self.rows = self._ranges.repartitionById(self._ranges.rdd.getNumPartitions(), _SLICE)
+            last_slice = self._ranges.agg(F.max(_SLICE)).first()[0]
+            self.rows = self._ranges.repartitionById(last_slice + 1, _SLICE)
 
     def accumulate(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column
