@@ -1,4 +1,8 @@
-"""A character trigram model of words, counted over a whole corpus."""
+"""A character 5-gram model of words, counted over a whole corpus into a hashed table.
+
+An n-gram is one number with twelve bits per character, the latest lowest. Whatever is not a letter
+is a word break and has the symbol 0, so the context at the start of a word is 0 too.
+"""
 
 import sys
 from collections.abc import Iterator
@@ -10,17 +14,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.llm.expressions import constant_array, text_bytes
+from wagelens.llm.expressions import text_bytes
 from wagelens.llm.ragged import Ragged, offsets_of
 from wagelens.llm.tasks import map_batches, spread
-from wagelens.operators.checkpoints import checkpoint
 
-# The model's symbols: a word break, the most frequent letters, and one for all other letters.
-SYMBOLS = 96
-BREAK, RARE_LETTER = 0, SYMBOLS - 1
+BREAK = 0
+
+_ORDER, _SYMBOL_BITS = 5, 12
+CONTEXT_BITS = (_ORDER - 1) * _SYMBOL_BITS
 
-_CODE_BITS = sys.maxunicode.bit_length()
-_DENSE_LETTERS = 160
+_TABLE_BITS = 22
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# How many observations the estimate of the next shorter context is worth.
+_BACKOFF_WEIGHT = 4
 
 
 def lower_characters(texts: pa.Array) -> Ragged:
@@ -31,71 +38,69 @@ def lower_characters(texts: pa.Array) -> Ragged:
     return Ragged(codes, offsets_of(pc.utf8_length(lowered).to_numpy()))
 
 
-def letter_table(highest: int) -> np.ndarray:
-    """Whether each code point up to ``highest`` is a letter."""
-    return np.strings.isalpha(np.arange(highest + 1, dtype="<u4").view("<U1"))
+def symbol_table() -> np.ndarray:
+    """The symbol of every code point. Letters of scripts beyond the first 2,048 share theirs."""
+    codes, half = np.arange(sys.maxunicode + 1, dtype="<u4"), 1 << _SYMBOL_BITS - 1
+    symbols = np.where(codes < half, codes, half + codes % half)
+    return (symbols * np.strings.isalpha(codes.view("<U1"))).astype(np.uint16)
 
 
 @dataclass(frozen=True)
 class CharLm:
-    """``letters`` are the code points of the symbols from 1. ``costs[a * SYMBOLS + b, c]`` is the
-    negative logarithm of the probability of ``c`` after ``a`` and ``b``."""
+    """The counts of all n-grams and contexts, by their hash."""
+
+    counts: np.ndarray
 
-    letters: np.ndarray
-    costs: np.ndarray
+    def costs(self, contexts: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
+        """The negative logarithm of the probability of each symbol after its context."""
+        grams, inverse = np.unique(contexts << _SYMBOL_BITS | symbols, return_inverse=True)
+        probabilities = 1 / (1 << _SYMBOL_BITS)
+        for gram_slots, context_slots in _slots(grams):
+            chances = self.counts[context_slots]
+            seen = np.minimum(self.counts[gram_slots], chances)
+            probabilities = (seen + _BACKOFF_WEIGHT * probabilities) / (chances + _BACKOFF_WEIGHT)
+        return -np.log(probabilities)[inverse]
 
-    def symbol_table(self) -> np.ndarray:
-        """The symbol of every code point."""
-        table = np.where(letter_table(sys.maxunicode), RARE_LETTER, BREAK).astype(np.uint8)
-        table[self.letters] = np.arange(1, len(self.letters) + 1)
-        return table
+
+def next_contexts(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The context after each symbol has been written."""
+    moved = (contexts << _SYMBOL_BITS | symbols) & (1 << CONTEXT_BITS) - 1
+    return moved * (symbols != BREAK)
 
 
 def fit_char_lm(docs: DataFrame, text: str = "text") -> CharLm:
-    """Count the trigrams of all words in all texts. Anything but a letter breaks a word."""
-    tallies = map_batches(spread(docs.select(text_bytes(text))), "gram long, n long", _tally)
-    summed = tallies.groupBy("gram").agg(F.sum("n").alias("n"))
-    codes = [F.shiftright("gram", _CODE_BITS * place) % (1 << _CODE_BITS) for place in (2, 1, 0)]
-    grams = checkpoint(summed.select(*codes, "n").toDF("a", "b", "c", "n"))
-
-    frequent = grams.where(F.col("c") != BREAK).groupBy("c").agg(F.sum("n").alias("n"))
-    letters = [code for code, _ in frequent.orderBy(F.desc("n"), "c").take(SYMBOLS - 2)]
-    known = constant_array([BREAK, *letters])
-    symbols = [F.pmod(F.array_position(known, F.col(name)) - 1, F.lit(SYMBOLS)) for name in "abc"]
-    cells = grams.select(*symbols, "n").toDF(*"abcn").groupBy(*"abc").sum("n").toArrow()
-    *places, amounts = (column.to_numpy() for column in cells.columns)
-    counts = np.zeros((SYMBOLS,) * 3)
-    counts[tuple(places)] = amounts
-    return CharLm(np.array(letters, np.int64), _costs(counts))
-
-
-def _tally(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
-    """Each batch's trigrams, as three code points in one number, and how often they occur."""
+    """Count the n-grams of all words in all texts. The table has a fixed size of 32 MiB."""
+    tallies = map_batches(spread(docs.select(text_bytes(text))), "slot int, n double", tally_grams)
+    summed = tallies.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _TABLE_BITS)
+    counts[summed["slot"].to_numpy()] = summed["n"].to_numpy()
+    return CharLm(counts)
+
+
+def tally_grams(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
+    """The slots that the texts of all batches add to, and how much."""
+    table, counts = symbol_table(), np.zeros(1 << _TABLE_BITS)
     for (texts,) in batches:
-        codes = lower_characters(texts).ended_with(BREAK).values
-        seen = np.bincount(codes) > 0
-        alphabet = np.append(BREAK, np.flatnonzero(seen & letter_table(len(seen) - 1)))
-        numbers, size = np.zeros(len(seen), np.int64), len(alphabet)
-        numbers[alphabet] = np.arange(size)
-        third = numbers[codes]
-        second = np.roll(third, 1)
-        # A word starts afresh: what stands before a break is no context.
-        grams = (np.roll(third, 2) * (second != BREAK) * size + second) * size + third
-        if size <= _DENSE_LETTERS:
-            counts = np.bincount(grams)
-            grams, counts = np.flatnonzero(counts), counts[counts > 0]
-        else:
-            grams, counts = np.unique(grams, return_counts=True)
-        a, b, c = alphabet[np.array(np.unravel_index(grams, (size,) * 3))]
-        yield [(a << _CODE_BITS | b) << _CODE_BITS | c, counts]
-
-
-def _costs(counts: np.ndarray) -> np.ndarray:
-    """Witten-Bell interpolation of the uniform, unigram, bigram and trigram estimates."""
-    counts[BREAK, BREAK, BREAK] = 0
-    probabilities = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-        probabilities = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    probabilities[:, BREAK, BREAK] = 1
-    return -np.log(probabilities).reshape(-1, SYMBOLS).astype(np.float32)
+        symbols = table.take(lower_characters(texts).ended_with(BREAK).values)
+        ends = np.flatnonzero(symbols == BREAK) + 1
+        words, numbers = Ragged(symbols, np.append(0, ends)).distinct()
+        contexts = np.zeros(len(words.values), np.int64)
+        for _ in range(_ORDER - 1):
+            contexts = np.roll(next_contexts(contexts, words.values), 1)
+        uses = np.repeat(np.bincount(numbers) * (words.lengths > 1), words.lengths).astype(float)
+        for gram_slots, context_slots in _slots(contexts << _SYMBOL_BITS | words.values):
+            np.add.at(counts, gram_slots, uses)
+            np.add.at(counts, context_slots, uses)
+    slots = np.flatnonzero(counts)
+    yield [slots, counts[slots]]
+
+
+def _slots(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 1 up, the slots of the n-grams' last symbols and of their contexts."""
+    for order in range(1, _ORDER + 1):
+        tail = (grams & (1 << order * _SYMBOL_BITS) - 1).view(np.uint64)
+        yield _slot(tail * 16 + order), _slot((tail >> _SYMBOL_BITS) * 16 + 8 + order)
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys * _MULTIPLIER >> 64 - _TABLE_BITS).view(np.int64)

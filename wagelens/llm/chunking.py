@@ -7,13 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from wagelens.llm.ragged import Ragged, offsets_of, span_indices
+from wagelens.llm.rolling_hash import HASH_WINDOW, rolling_hashes
 from wagelens.llm.subwords import SubwordEncoder
 
-# The hash of a place depends on this many bytes, since older ones are shifted out of its 32 bits.
-_HASH_WINDOW = 32
-
-_GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(4 * 256), "<u4")
-
 
 @dataclass(frozen=True)
 class Chunks:
@@ -31,7 +27,7 @@ class Chunks:
         another, or on the edge of its text, is left out.
         """
         places = np.flatnonzero(rolling_hashes(texts.values) < (1 << 32) // mean_bytes)
-        rows, gap = texts.row_at(places), max(_HASH_WINDOW, mean_bytes // 8)
+        rows, gap = texts.row_at(places), max(HASH_WINDOW, mean_bytes // 8)
         inside = (places - texts.offsets[rows] >= gap) & (texts.offsets[rows + 1] - places >= gap)
         places = places[inside & (texts.values[places] & 0xC0 != 0x80)]
         cuts = np.union1d(places[np.diff(places, prepend=-gap) >= gap], texts.offsets)
@@ -45,15 +41,6 @@ class Chunks:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def rolling_hashes(data: np.ndarray) -> np.ndarray:
-    """The Gear hash ``h = (h << 1) + gear[byte]`` at every byte, built by doubling its window."""
-    hashes, covered = _GEAR.take(data), 1
-    while covered < _HASH_WINDOW:
-        hashes[covered:] += hashes[:-covered] << covered
-        covered *= 2
-    return hashes
-
-
 class ChunkCodec:
     """Encodes texts chunk by chunk with a byte-level tokenizer, given as the text of its file."""
 

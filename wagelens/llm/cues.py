@@ -9,62 +9,76 @@ import numpy as np
 
 from wagelens.llm.ragged import Ragged
 
-# Fragments count the edges of a word as characters, so a whole short word is one too.
-_SHORTEST, _LONGEST = 4, 6
+# A fragment is the start or the end of a word. The far edge counts as a character, so that a whole
+# word is a fragment too.
+_SHORTEST, _LONGEST = 4, 12
+
+# A word that is harmless once may not be when a text keeps using it. So a fragment is a second cue
+# where it recurs, at least once within this many characters.
+_FREQUENT_WITHIN = 2000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
 
-# Clean texts that every cue is taken to occur in besides those seen. Cues that explain nothing of
-# their own fade away under this prior.
-_PRIOR_TEXTS = 0.5
-_ITERATIONS = 300
-_MIN_STRENGTH = 0.05
+# Log-likelihood ratios that a fragment needs to become a cue: by explaining texts that no other
+# cue explains, or by standing out among some hundred thousand fragments on its own.
+_EXPLAINING_EVIDENCE, _OUTSTANDING_EVIDENCE = 8, 12
+
+_ITERATIONS = 200
 _MAX_LEAK = 0.25
 
 
-def fragments(words: Ragged) -> list[np.ndarray]:
-    """For each width, the hash of the fragment that starts at each place; 0 across a word's edge.
+def fragments(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every fragment.
 
     ``words`` has the code points of letters, and 0 for all else and at both ends of each text.
     """
-    codes = words.values.astype(np.uint64)
-    hashes, whole, found = (codes + 1) * _MULTIPLIER, np.ones(len(codes), bool), []
-    for width in range(2, _LONGEST + 1):
-        hashes = (hashes[:-1] + codes[width - 1 :] + 1) * _MULTIPLIER
-        whole = whole[:-1] & (codes[width - 2 : -1] != 0) if width > 2 else whole[:-1]
-        if width >= _SHORTEST:
-            found.append((hashes * whole).view(np.int64))
-    return found
-
-
-def distinct_fragments(words: Ragged) -> np.ndarray:
-    """The fragments of all texts, each once for every text that holds it."""
-    found = []
-    for hashes in fragments(words):
-        for text in np.split(hashes, words.offsets[1:-1]):
-            ordered = np.sort(text[text != 0])
-            found.append(ordered[np.diff(ordered, prepend=0) != 0])
-    return np.concatenate(found)
+    is_letter, owners, found = words.values != 0, [], []
+    for direction in (1, -1):
+        places = np.flatnonzero(is_letter & ~np.roll(is_letter, direction))
+        texts, hashes = words.row_at(places), np.full(len(places), _MULTIPLIER >> 2 + direction)
+        for width in range(1, _LONGEST + 1):
+            codes = words.values[places]
+            hashes = (hashes + codes) * _MULTIPLIER
+            if width >= _SHORTEST:
+                owners.append(texts)
+                found.append(hashes)
+            going = np.flatnonzero(codes)
+            places, texts, hashes = places[going] + direction, texts[going], hashes[going]
+    return np.concatenate(owners), np.concatenate(found).view(np.int64)
+
+
+def count_holders(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The different possible cues, and the number of texts that hold each."""
+    return np.unique(_possible_cues(*fragments(words), words.lengths)[1], return_counts=True)
+
+
+def _possible_cues(
+    texts: np.ndarray, hashes: np.ndarray, text_lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's fragments once, and again with the lowest bit flipped if they are frequent."""
+    _, firsts, counts = np.unique(hashes + texts, return_index=True, return_counts=True)
+    frequent = firsts[(counts > 1) & (counts * _FREQUENT_WITHIN >= text_lengths[texts[firsts]])]
+    return texts[np.append(firsts, frequent)], np.append(hashes[firsts], hashes[frequent] ^ 1)
 
 
 class CueFinder:
-    """Finds which of the ascending ``cues`` each text holds."""
+    """Finds which of the different ``cues`` each text holds."""
 
     def __init__(self, cues: np.ndarray) -> None:
-        self._cues = cues
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[cues >> (64 - _SIEVE_BITS)] = True
+        self._numbers, self._sorted = np.argsort(cues), np.sort(cues)
 
     def find(self, words: Ragged) -> Ragged:
-        """The numbers of the different cues in each text."""
-        pairs = []
-        for hashes in fragments(words):
-            places = np.flatnonzero(self._sieve.take(hashes >> (64 - _SIEVE_BITS)))
-            numbers = np.searchsorted(self._cues[:-1], hashes[places])
-            is_cue = self._cues[numbers] == hashes[places]
-            pairs.append(words.row_at(places[is_cue]) * len(self._cues) + numbers[is_cue])
-        texts, numbers = np.divmod(np.unique(np.concatenate(pairs)), max(len(self._cues), 1))
+        """The numbers of the different cues in each text, ascending."""
+        sieve, count = np.zeros(1 << _SIEVE_BITS, bool), len(self._sorted)
+        sieve[self._sorted >> 64 - _SIEVE_BITS] = True
+        owners, hashes = fragments(words)
+        likely = np.flatnonzero(sieve.take(hashes >> 64 - _SIEVE_BITS))
+        owners, hashes = _possible_cues(owners[likely], hashes[likely], words.lengths)
+        nearest = np.searchsorted(self._sorted[:-1], hashes)
+        is_cue = self._sorted[nearest] == hashes
+        pairs = owners[is_cue] * count + self._numbers[nearest[is_cue]]
+        texts, numbers = np.divmod(np.unique(pairs), max(count, 1))
         return Ragged(numbers, np.searchsorted(texts, np.arange(len(words) + 1)))
 
 
@@ -77,24 +91,47 @@ class NoisyOr:
     leak: float
 
     @classmethod
-    def fit(cls, cues: np.ndarray, holders: np.ndarray, positives: Ragged, texts: int) -> "NoisyOr":
-        """Expectation maximisation, which shares each positive text out among the cues in it.
+    def fit(
+        cls, candidates: np.ndarray, positives: Ragged, negative_holders: np.ndarray, negatives: int
+    ) -> "NoisyOr":
+        """Choose cues among ``candidates``, then share each positive text out among its cues.
 
-        ``positives`` lists the cues of each positive text. Of the other texts it is enough to know
-        how many of all ``texts`` are ``holders`` of each cue.
+        ``positives`` lists the candidates in each positive text. Of the ``negatives`` it is enough
+        to know how many hold each candidate. The sharing is expectation maximisation.
         """
-        seen = np.bincount(positives.values, minlength=len(cues))
-        model = cls(cues, 0.1 * seen / (holders + _PRIOR_TEXTS), 0.01)
+        seen = np.bincount(positives.values, minlength=len(candidates))
+        holders = np.maximum(seen + negative_holders, 1)
+        ceiling = seen / (holders + 1) * _chosen(positives, negative_holders, negatives)
+        model = cls(candidates, ceiling, 0.01)
         for _ in range(_ITERATIONS):
             surprise = 1 / model.probabilities(positives)
-            credit = np.bincount(positives.values, np.repeat(surprise, positives.lengths), len(cues))
-            leak = (model.leak * surprise.sum() + 0.01) / (texts + 1)
-            model = cls(cues, model.strengths * credit / (holders + _PRIOR_TEXTS), min(leak, _MAX_LEAK))
-        strong = model.strengths >= _MIN_STRENGTH
-        return cls(cues[strong], model.strengths[strong], model.leak)
+            credit = np.bincount(positives.values, surprise.repeat(positives.lengths), len(seen))
+            strengths = np.minimum(model.strengths * credit / holders, ceiling)
+            leak = (model.leak * surprise.sum() + 0.01) / (len(positives) + negatives + 1)
+            model = cls(candidates, strengths, min(leak, _MAX_LEAK))
+        return cls(candidates[ceiling > 0], model.strengths[ceiling > 0], model.leak)
 
     def probabilities(self, found: Ragged) -> np.ndarray:
         """The probability that each text is positive, given the cues that were ``found`` in it."""
         owners = np.repeat(np.arange(len(found)), found.lengths)
         spared = np.bincount(owners, np.log1p(-self.strengths)[found.values], len(found))
         return 1 - (1 - self.leak) * np.exp(spared)
+
+
+def _chosen(positives: Ragged, negative_holders: np.ndarray, negatives: int) -> np.ndarray:
+    """Cover the positive texts greedily, and add the outstanding candidates that none refutes."""
+    owners = np.repeat(np.arange(len(positives)), positives.lengths)
+    unexplained = np.ones(len(positives), bool)
+
+    def evidence() -> np.ndarray:
+        hits = np.bincount(positives.values[unexplained[owners]], minlength=len(negative_holders))
+        chance = (unexplained.sum() + 1) / (unexplained.sum() + negatives + 2)
+        share = (hits + chance / 10) / (hits + negative_holders + 0.1)
+        against = negative_holders * np.log((1 - chance) / (1 - share))
+        return (hits * np.log(share / chance) - against) * ((hits > 1) & (share > chance))
+
+    chosen = (evidence() >= _OUTSTANDING_EVIDENCE) & (negative_holders == 0)
+    while (gains := evidence()).max(initial=0) >= _EXPLAINING_EVIDENCE:
+        chosen[gains.argmax()] = True
+        unexplained[owners[positives.values == gains.argmax()]] = False
+    return chosen

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wagelens.llm.char_lm import BREAK, SYMBOLS, CharLm
+from wagelens.llm.char_lm import BREAK, CONTEXT_BITS, CharLm, next_contexts, symbol_table
 from wagelens.llm.ragged import Ragged, enumerate_repeats, offsets_of, span_indices
 
 # The letters that each sign is commonly written for. An asterisk blanks out a vowel.
@@ -50,12 +50,15 @@ _STRAY_SIGN_COST, _SPLIT_COST = 7.0, 2.0
 # Longer stretches without a space are decoded in parts, which bounds the steps per batch.
 _MAX_SPAN = 64
 
+# A state holds the number of its span in the bits that the context leaves free.
+_SPANS_AT_ONCE = 1 << 63 - CONTEXT_BITS
+
 _DROPPED = -1
 _SPACE = ord(" ")
 
 
 class _Arcs(NamedTuple):
-    """The readings of all characters; those of character ``i`` are ``offsets[i]:offsets[i + 1]``."""
+    """The readings of all characters; character ``i`` has ``offsets[i]:offsets[i + 1]``."""
 
     offsets: np.ndarray
     outputs: np.ndarray
@@ -66,7 +69,7 @@ class Deobfuscator:
     """Decodes lower-case texts, given as code points, under ``model``."""
 
     def __init__(self, model: CharLm) -> None:
-        self._costs, self._symbols = model.costs, model.symbol_table()
+        self._model, self._symbols = model, symbol_table()
         self._leet = np.zeros(len(self._symbols), np.uint8)
         self._leet[list(map(ord, _LEETSPEAK))] = np.arange(1, len(_LEETSPEAK) + 1)
         self._readings = Ragged.from_bytes([b"", *map(str.encode, _LEETSPEAK.values())])
@@ -82,16 +85,18 @@ class Deobfuscator:
         places = span_indices(starts, lengths)
         spans, numbers = Ragged(ended.values[places], offsets_of(lengths)).distinct()
         restored = ended.values.astype(np.int32)
-        restored[places] = self.decode(spans).take(numbers).values
+        groups = np.array_split(np.arange(len(spans)), len(spans) // _SPANS_AT_ONCE + 1)
+        written = np.concatenate([self._viterbi(spans.take(group)) for group in groups])
+        restored[places] = Ragged(written, spans.offsets).take(numbers).values
         restored[ended.offsets[1:] - 1] = _DROPPED
         dropped = np.flatnonzero(restored == _DROPPED)
         offsets = ended.offsets - np.searchsorted(dropped, ended.offsets)
         return Ragged(np.delete(restored, dropped).view(np.uint32), offsets)
 
-    def decode(self, spans: Ragged) -> Ragged:
+    def _viterbi(self, spans: Ragged) -> np.ndarray:
         """For each character of each span what its best path writes: a code point, or -1.
 
-        A state of the search is a span and the last two symbols written for it.
+        A state of the search is a span and the language model's context in it.
         """
         arcs, lengths = self._lattice(spans), spans.lengths
         span, context = np.arange(len(spans)), np.zeros(len(spans), np.int64)
@@ -103,13 +108,13 @@ class Deobfuscator:
             parent, arc = np.repeat(going, choices), span_indices(arcs.offsets[character], choices)
             context, charge = self._advance(context[parent], arcs.outputs[arc])
             span, cost = span[parent], cost[parent] + arcs.costs[arc] + charge
-            best = _cheapest(span * SYMBOLS**2 + context, cost)
+            best = _cheapest(span << CONTEXT_BITS | context, cost)
             span, context, cost = span[best], context[best], cost[best]
             history.append((parent[best], arcs.outputs[arc[best]]))
 
             ending = np.flatnonzero(lengths[span] == step + 1)
-            closed = cost[ending] + self._costs[context[ending], BREAK]
-            winners = ending[_cheapest(span[ending], closed)]
+            _, closing = self._advance(context[ending], np.full(len(ending), _SPACE))
+            winners = ending[_cheapest(span[ending], cost[ending] + closing)]
             last[span[winners]] = winners
 
         written = np.empty(len(spans.values), np.int32)
@@ -117,13 +122,13 @@ class Deobfuscator:
             active = np.flatnonzero(lengths > step)
             written[spans.offsets[active] + step] = outputs[last[active]]
             last[active] = parents[last[active]]
-        return Ragged(written, spans.offsets)
+        return written
 
     def _advance(self, context: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The context after writing each output, and what the language model charges for it."""
         symbol, writes = self._symbols[outputs], outputs != _DROPPED
-        moved = np.where(symbol == BREAK, 0, context % SYMBOLS * SYMBOLS + symbol)
-        return np.where(writes, moved, context), self._costs[context, symbol] * writes
+        charge = self._model.costs(context, symbol) * (writes & ((context | symbol) != BREAK))
+        return np.where(writes, next_contexts(context, symbol), context), charge
 
     def _doubtful_spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and lengths of the words with a letter and more than one reading.
@@ -153,13 +158,12 @@ class Deobfuscator:
         first = np.zeros(len(codes), bool)
         first[spans.offsets[:-1]] = True
         again = (codes == np.roll(codes, 1)) & ~first
-        letters_before = offsets_of(is_letter)
-        before_letter = letters_before[1:] < np.repeat(letters_before[spans.offsets[1:]], spans.lengths)
-        separates = (self._is_separator[codes] | (codes == _SPACE)) & ~first & ~np.roll(first, -1)
+        is_joint = self._is_separator[codes] | (codes == _SPACE)
+        separates = is_joint & ~first & _comes_later(spans, is_letter | (leet > 0) & ~is_joint)
 
         # Punctuation after a word is ordinary; a digit in it, or a sign before its letters, is not.
         is_digit = (codes >= ord("0")) & (codes <= ord("9"))
-        stray = (leet > 0) & (is_digit | before_letter & ~first) & ~again
+        stray = (leet > 0) & (is_digit | _comes_later(spans, is_letter) & ~first) & ~again
         keep = np.select([stray, separates], [_STRAY_SIGN_COST, _SPLIT_COST], 0)
         in_long_run = again & (np.roll(again, 1) | np.roll(again, -1))
         drop = np.select(
@@ -176,6 +180,12 @@ class Deobfuscator:
         return _Arcs(offsets_of(np.bincount(owners)), outputs[order], costs[order])
 
 
+def _comes_later(spans: Ragged, marked: np.ndarray) -> np.ndarray:
+    """Whether a marked character follows each character within its span."""
+    seen = offsets_of(marked)
+    return seen[1:] < np.repeat(seen[spans.offsets[1:]], spans.lengths)
+
+
 def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """For each key, in ascending order, the index of its lowest cost; the first of equals."""
     order = np.argsort(keys, kind="stable")

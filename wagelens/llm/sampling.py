@@ -1,8 +1,13 @@
 """Bounded samples to fit models on, drawn by content so that every run draws the same."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.llm.rolling_hash import HASH_WINDOW, rolling_hashes
+from wagelens.llm.tasks import annotate
+from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.joins import lookup
 
 _DRAWS = 1 << 53
@@ -10,6 +15,9 @@ _DRAWS = 1 << 53
 # The first cut lets more rows through than are wanted, since copies among them count once.
 _SURPLUS = 1.5
 
+# Odd numbers, each of which puts the hashes of a text's passages into another order.
+_ORDERS = np.array([1, 0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
+
 
 def sample_per_label(examples: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` different texts of each label, from the columns ``text`` and ``label``.
@@ -28,6 +36,29 @@ def sample_per_label(examples: DataFrame, per_label: int) -> DataFrame:
     return numbered.where(F.col("position") <= per_label).select("text", "label", "position")
 
 
+def one_per_family(sample: DataFrame) -> DataFrame:
+    """Thin out ``sample_per_label``, so that a text with many near copies does not sway a model.
+
+    A few passages are picked from each text by their hash. A text stays if it is the first of its
+    label to have each of them. The rows come back spread over all cores.
+    """
+
+    def pick(texts: pa.Array) -> list:
+        return [[_picked_passages(text) for text in texts.to_pylist()]]
+
+    cores, keys = sample.sparkSession.sparkContext.defaultParallelism, ["label", "position"]
+    marked = checkpoint(annotate(sample, [F.col("text")], "picks array<long>", pick))
+    picks = marked.select(*keys, F.posexplode("picks").alias("order", "passage"))
+    firsts = picks.groupBy("label", "order", "passage").agg(F.min("position").alias("position"))
+    leaders = firsts.groupBy(*keys).count().where(F.col("count") == len(_ORDERS))
+    return marked.drop("picks").repartition(cores, *keys).join(leaders, keys, "left_semi")
+
+
+def _picked_passages(text: bytes) -> list[int]:
+    hashes = rolling_hashes(np.frombuffer(text, np.uint8))[min(HASH_WINDOW, len(text) - 1) :]
+    return [int((hashes * order).min()) for order in _ORDERS]
+
+
 def excerpt(text: Column, length: int) -> Column:
     """At most ``length`` units of a text, from a place that its hash picks."""
     places = F.greatest(F.length(text) - length + 1, F.lit(1))

@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.llm.char_lm import fit_char_lm, lower_characters
-from wagelens.llm.cues import CueFinder, NoisyOr, distinct_fragments
+from wagelens.llm.cues import CueFinder, NoisyOr, count_holders
 from wagelens.llm.deobfuscation import Deobfuscator
 from wagelens.llm.expressions import text_bytes, unpack
-from wagelens.llm.ragged import Ragged, offsets_of
-from wagelens.llm.sampling import sample_per_label
+from wagelens.llm.ragged import Ragged, offsets_of, span_indices
+from wagelens.llm.sampling import one_per_family, sample_per_label
 from wagelens.llm.tasks import PerWorker, annotate, list_rows, map_batches, spread
 from wagelens.operators.checkpoints import checkpoint
 
 THRESHOLD = 0.5
 
+# Of each toxic example, the fit looks at this many of its most telling fragments.
+_CANDIDATES_PER_TEXT = 128
+
 
 @dataclass(frozen=True)
 class ToxicityScorer:
@@ -40,28 +43,21 @@ class ToxicityScorer:
         text: str = "text",
         label: str = "toxic",
         per_label: int = 10_000,
-        max_cues: int = 2000,
+        max_candidates: int = 20_000,
     ) -> "ToxicityScorer":
         """Count the character model over all of ``corpus``, and fit the cues on ``examples``.
 
-        The classifier sees at most ``per_label`` different whole texts with the label 1, and as
-        many with another label; null labels take no part. It weighs the ``max_cues`` fragments
-        that tell the two apart best. Without toxic examples no text is found toxic.
+        The classifier sees at most ``per_label`` whole texts with the label 1, and as many with
+        another label; null labels take no part, and near copies count once. It chooses among the
+        ``max_candidates`` fragments that tell the two kinds apart best. Without toxic examples no
+        text is found toxic.
         """
-        deobfuscator = PerWorker(corpus.sparkSession, partial(Deobfuscator, fit_char_lm(corpus, text)))
+        language = fit_char_lm(corpus, text)
+        deobfuscator = PerWorker(corpus.sparkSession, partial(Deobfuscator, language))
         is_toxic = (F.col(label).cast("int") == 1).alias("label")
-        drawn = sample_per_label(examples.select(text_bytes(text).alias("text"), is_toxic), per_label)
-        cores = corpus.sparkSession.sparkContext.defaultParallelism
-        sample = checkpoint(drawn.select("text", "label").repartition(cores))
-        sizes = dict(sample.groupBy("label").count().collect())
-
-        candidates = _candidates(sample, deobfuscator, sizes).limit(max_cues).toArrow().sort_by("cue")
-        cues = candidates["cue"].to_numpy()
-        find = partial(_find_cues, deobfuscator, CueFinder(cues))
-        found = annotate(sample.where("label"), [F.col("text")], "cues array<int>", find)
-        positives = list_rows(found.select("cues").orderBy("cues").toArrow()["cues"].combine_chunks())
-        holders = candidates["holders"].to_numpy()
-        return cls(deobfuscator, NoisyOr.fit(cues, holders, positives, sum(sizes.values())))
+        labelled = examples.select(text_bytes(text).alias("text"), is_toxic)
+        sample = checkpoint(one_per_family(sample_per_label(labelled, per_label)))
+        return cls(deobfuscator, _fit_classifier(sample, deobfuscator, max_candidates))
 
     def restore(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``restored``: the text in lower case with its disguises undone; empty for null."""
@@ -104,8 +100,31 @@ def _restored_words(deobfuscator: PerWorker[Deobfuscator], texts: pa.Array) -> R
     return Ragged(np.insert(letters, edges, 0), offsets_of(restored.lengths + 2))
 
 
-def _find_cues(deobfuscator: PerWorker[Deobfuscator], finder: CueFinder, texts: pa.Array) -> list:
-    return [finder.find(_restored_words(deobfuscator, texts)).to_lists()]
+def _fit_classifier(
+    sample: DataFrame, deobfuscator: PerWorker[Deobfuscator], max_candidates: int
+) -> NoisyOr:
+    toxic_texts, texts = sample.agg(F.count_if("label"), F.count("*")).first()
+    ranked = _candidates(sample, deobfuscator, chance=(toxic_texts + 1) / (texts + 2))
+    cues, clean_holders = (part.to_numpy() for part in ranked.limit(max_candidates).toArrow())
+    find = partial(_leading_candidates, deobfuscator, CueFinder(cues))
+    found = annotate(sample.where("label"), [F.col("text")], "cues array<int>", find)
+    lists = found.select("position", "cues").toArrow().sort_by("position")["cues"]
+    return NoisyOr.fit(cues, list_rows(lists.combine_chunks()), clean_holders, texts - toxic_texts)
+
+
+def _candidates(
+    sample: DataFrame, deobfuscator: PerWorker[Deobfuscator], chance: float
+) -> DataFrame:
+    """Fragments that lean to toxic texts, by falling log-likelihood ratio against ``chance``."""
+    count = partial(_count_fragments, deobfuscator)
+    counted = map_batches(sample.select("text", "label"), "cue long, toxic long, clean long", count)
+    totals = counted.groupBy("cue").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = toxic / (toxic + clean)
+    against = F.zeroifnull(clean * F.log((1 - share) / (1 - chance)))
+    evidence = toxic * F.log(share / chance) + against
+    leaning = totals.where((toxic > 1) & (share > chance))
+    return leaning.orderBy(F.desc(evidence), "cue").select("cue", "clean")
 
 
 def _count_fragments(
@@ -115,19 +134,14 @@ def _count_fragments(
         is_toxic = labels.to_numpy(zero_copy_only=False)
         for toxic in np.unique(is_toxic):
             words = _restored_words(deobfuscator, texts.filter(is_toxic == toxic))
-            cues, holders = np.unique(distinct_fragments(words), return_counts=True)
-            yield [cues, holders, holders * toxic]
+            cues, holders = count_holders(words)
+            yield [cues, holders * toxic, holders * ~toxic]
 
 
-def _candidates(
-    sample: DataFrame, deobfuscator: PerWorker[Deobfuscator], sizes: dict[bool, int]
-) -> DataFrame:
-    """Fragments that lean to toxic texts, by falling log-likelihood ratio against chance."""
-    schema = "cue long, holders long, toxic long"
-    counted = map_batches(sample, schema, partial(_count_fragments, deobfuscator))
-    totals = counted.groupBy("cue").agg(*[F.sum(name).alias(name) for name in ("holders", "toxic")])
-    chance = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
-    toxic, clean = F.col("toxic"), F.col("holders") - F.col("toxic")
-    share = toxic / F.col("holders")
-    evidence = toxic * F.log(share / chance) + F.zeroifnull(clean * F.log((1 - share) / (1 - chance)))
-    return totals.where(share > chance).orderBy(F.desc(evidence), "cue").select("cue", "holders")
+def _leading_candidates(
+    deobfuscator: PerWorker[Deobfuscator], finder: CueFinder, texts: pa.Array
+) -> list:
+    found = finder.find(_restored_words(deobfuscator, texts))
+    kept = np.minimum(found.lengths, _CANDIDATES_PER_TEXT)
+    leading = found.values[span_indices(found.offsets[:-1], kept)]
+    return [Ragged(leading, offsets_of(kept)).to_lists()]
