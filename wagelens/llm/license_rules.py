@@ -24,6 +24,7 @@ MAX_PRIORITY = WORDING
 
 _LIC = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
+_JOINED_V = rf"(?: {_V}|v?)"
 _GPL = rf"(?:gnu )?(?:general public {_LIC}(?: gpl)?|gpl)"
 _LGPL = rf"(?:gnu )?(?:(?:lesser|library) (?:general public {_LIC}|gpl)(?: lgpl)?|lgpl)"
 _AGPL = rf"(?:gnu )?(?:affero (?:general public {_LIC}|gpl)(?: agpl)?|agpl)"
@@ -71,7 +72,7 @@ _PERMISSIVE = (
     Rule("apache-1.0", VERSION, "apache", rf"apache (?:(?:software )?{_LIC} )?{_V}1 0"),
     Rule("apache-1.1", VERSION, "apache", rf"apache (?:(?:software )?{_LIC} )?{_V}1 1"),
     Rule("apache-2", VERSION, "apache", rf"apache (?:software )?{_LIC} {_V}2(?: 0)?"),
-    Rule("apache-2", VERSION, "apache apache2", rf"apache ?{_V}2(?: 0)? {_LIC}d?"),
+    Rule("apache-2", VERSION, "apache apache2 apachev2", rf"apache{_JOINED_V}2(?: 0)? {_LIC}d?"),
     Rule("apache-2", VERSION, "apache", rf"(?:{_SPDX}|{_LIC}|licencia|under(?: the)?) apache 2 0"),
     Rule("apache-2", ADDRESS, "apache", "apache org licenses license 2 0"),
     Rule("apache-2", WORDING, "asf", "licensed to the apache software foundation asf under one"),
@@ -131,28 +132,28 @@ _GNU = (
     Rule("gpl", FAMILY, "gnu", rf"gnu (?:general )?public {_LIC}|gnu gpl"),
     Rule("gpl", FAMILY, "gpl", rf"gpl {_LIC}d?|under (?:the )?(?:terms of the )?gpl"),
     Rule("gpl", FAMILY, "gnu", "licence publique générale gnu|licencia pública general (?:de )?gnu"),
-    Rule("gpl-1", VERSION, "general gpl gplv1", rf"{_GPL}{_FSF} ?{_V}1(?: 0)?"),
-    Rule("gpl-2", VERSION, "general gpl gpl2 gplv2", rf"{_GPL}{_FSF} ?{_V}2(?: 0)?"),
-    Rule("gpl-2-or-later", VERSION, "later newer", rf"{_GPL}{_FSF} ?{_V}2(?: 0)?{_LATER}"),
+    Rule("gpl-1", VERSION, "general gpl gpl1 gplv1", rf"{_GPL}{_FSF}{_JOINED_V}1(?: 0)?"),
+    Rule("gpl-2", VERSION, "general gpl gpl2 gplv2", rf"{_GPL}{_FSF}{_JOINED_V}2(?: 0)?"),
+    Rule("gpl-2-or-later", VERSION, "later newer", rf"{_GPL}{_FSF}{_JOINED_V}2(?: 0)?{_LATER}"),
     Rule("gpl-2", VERSION, "gnu", rf"version 2 of the gnu general public {_LIC}"),
     Rule("gpl-2", ADDRESS, "gnu", "gnu org licenses (?:old licenses )?gpl 2 0"),
-    Rule("gpl-3", VERSION, "general gpl gpl3 gplv3", rf"{_GPL}{_FSF} ?{_V}3(?: 0)?"),
-    Rule("gpl-3-or-later", VERSION, "later newer", rf"{_GPL}{_FSF} ?{_V}3(?: 0)?{_LATER}"),
+    Rule("gpl-3", VERSION, "general gpl gpl3 gplv3", rf"{_GPL}{_FSF}{_JOINED_V}3(?: 0)?"),
+    Rule("gpl-3-or-later", VERSION, "later newer", rf"{_GPL}{_FSF}{_JOINED_V}3(?: 0)?{_LATER}"),
     Rule("gpl-3", VERSION, "gnu", rf"version 3 of the gnu general public {_LIC}"),
     Rule("gpl-3", ADDRESS, "gnu", "gnu org licenses gpl 3 0"),
     Rule("lgpl", FAMILY, "lesser library lgpl", _LGPL),
-    Rule("lgpl-2", VERSION, "lesser library lgpl lgpl2 lgplv2", rf"{_LGPL}{_FSF} ?{_V}2(?: 0)?"),
-    Rule("lgpl-2-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF} ?{_V}2(?: 0)?{_LATER}"),
-    Rule("lgpl-2.1", VERSION, "lesser library lgpl lgpl2 lgplv2", rf"{_LGPL}{_FSF} ?{_V}2 1"),
-    Rule("lgpl-2.1-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF} ?{_V}2 1{_LATER}"),
+    Rule("lgpl-2", VERSION, "lesser library lgpl lgpl2 lgplv2", rf"{_LGPL}{_FSF}{_JOINED_V}2(?: 0)?"),
+    Rule("lgpl-2-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF}{_JOINED_V}2(?: 0)?{_LATER}"),
+    Rule("lgpl-2.1", VERSION, "lesser library lgpl lgpl2 lgplv2", rf"{_LGPL}{_FSF}{_JOINED_V}2 1"),
+    Rule("lgpl-2.1-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF}{_JOINED_V}2 1{_LATER}"),
     Rule("lgpl-2.1", ADDRESS, "lgpl", "gnu org licenses (?:old licenses )?lgpl 2 1"),
-    Rule("lgpl-3", VERSION, "lesser library lgpl lgpl3 lgplv3", rf"{_LGPL}{_FSF} ?{_V}3(?: 0)?"),
-    Rule("lgpl-3-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF} ?{_V}3(?: 0)?{_LATER}"),
+    Rule("lgpl-3", VERSION, "lesser library lgpl lgpl3 lgplv3", rf"{_LGPL}{_FSF}{_JOINED_V}3(?: 0)?"),
+    Rule("lgpl-3-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF}{_JOINED_V}3(?: 0)?{_LATER}"),
     Rule("lgpl-3", ADDRESS, "lgpl", "gnu org licenses lgpl 3 0"),
     Rule("agpl", FAMILY, "affero agpl", _AGPL),
-    Rule("agpl-1", VERSION, "affero agpl agplv1", rf"{_AGPL} ?{_V}1(?: 0)?"),
-    Rule("agpl-3", VERSION, "affero agpl agpl3 agplv3", rf"{_AGPL}{_FSF} ?{_V}3(?: 0)?"),
-    Rule("agpl-3-or-later", VERSION, "later newer", rf"{_AGPL}{_FSF} ?{_V}3(?: 0)?{_LATER}"),
+    Rule("agpl-1", VERSION, "affero agpl agpl1 agplv1", rf"{_AGPL}{_JOINED_V}1(?: 0)?"),
+    Rule("agpl-3", VERSION, "affero agpl agpl3 agplv3", rf"{_AGPL}{_FSF}{_JOINED_V}3(?: 0)?"),
+    Rule("agpl-3-or-later", VERSION, "later newer", rf"{_AGPL}{_FSF}{_JOINED_V}3(?: 0)?{_LATER}"),
     Rule("agpl-3", ADDRESS, "agpl", "gnu org licenses agpl 3 0"),
     Rule("gfdl", FAMILY, "documentation gfdl", rf"(?:gnu )?free documentation {_LIC}|gfdl"),
     Rule("gfdl", NAME, "invariant", "with no invariant sections (?:with )?no front cover texts"),
