@@ -43,10 +43,19 @@ _PERMISSIVE = (
     Rule("mit", NAME, "mit", rf"(?:{_SPDX}|licencia|licença|licenza|sous licence) mit"),
     Rule("mit", NAME, "mit", "unter der mit lizenz"),
     Rule("mit", ADDRESS, "mit", rf"{_OSI} mit(?! 0)|mit license org"),
-    Rule("mit", WORDING, "hereby", "permission is hereby granted free of charge to any person"
-         " obtaining a copy of this software"),
-    Rule("mit", WORDING, "substantial", "included in all copies or substantial portions of the"
-         " software"),
+    Rule(
+        "mit",
+        WORDING,
+        "hereby",
+        "permission is hereby granted free of charge to any person"
+        " obtaining a copy of this software",
+    ),
+    Rule(
+        "mit",
+        WORDING,
+        "substantial",
+        "included in all copies or substantial portions of the software",
+    ),
     Rule("mit-0", VERSION, "mit", rf"mit no attribution|mit 0 {_LIC}|{_SPDX} mit 0"),
     Rule("x11", NAME, "x11", rf"(?:mit )?x11 {_LIC}|{_SPDX} x11"),
     Rule("x11", WORDING, "consortium", "name of the x consortium shall not be used in advertising"),
@@ -62,8 +71,13 @@ _PERMISSIVE = (
     Rule("bsd-2-clause-patent", VERSION, "bsd", "bsd 2 clause (?:plus )?patent"),
     Rule("bsd-3-clause", VERSION, "bsd", "bsd (?:3|three) clause|(?:3|three) clause bsd"),
     Rule("bsd-3-clause", VERSION, "bsd", rf"(?:new|modified|revised) bsd {_LIC}"),
-    Rule("bsd-3-clause", WORDING, "endorse", r"neither the name of (?:\S+ ){1,12}?nor the names of"
-         " (?:its|their) contributors may be used to endorse"),
+    Rule(
+        "bsd-3-clause",
+        WORDING,
+        "endorse",
+        r"neither the name of (?:\S+ ){1,12}?nor the names of"
+        " (?:its|their) contributors may be used to endorse",
+    ),
     Rule("bsd-3-clause-clear", VERSION, "bsd", rf"bsd 3 clause clear|clear bsd {_LIC}"),
     Rule("bsd-4-clause", VERSION, "bsd", "bsd (?:4|four) clause|(?:4|four) clause bsd"),
     Rule("bsd-4-clause", VERSION, "bsd", rf"(?:original|old) bsd {_LIC}"),
@@ -131,7 +145,12 @@ _PERMISSIVE = (
 _GNU = (
     Rule("gpl", FAMILY, "gnu", rf"gnu (?:general )?public {_LIC}|gnu gpl"),
     Rule("gpl", FAMILY, "gpl", rf"gpl {_LIC}d?|under (?:the )?(?:terms of the )?gpl"),
-    Rule("gpl", FAMILY, "gnu", "licence publique générale gnu|licencia pública general (?:de )?gnu"),
+    Rule(
+        "gpl",
+        FAMILY,
+        "gnu",
+        "licence publique générale gnu|licencia pública general (?:de )?gnu",
+    ),
     Rule("gpl-1", VERSION, "general gpl gpl1 gplv1", rf"{_GPL}{_FSF}{_JOINED_V}1(?: 0)?"),
     Rule("gpl-2", VERSION, "general gpl gpl2 gplv2", rf"{_GPL}{_FSF}{_JOINED_V}2(?: 0)?"),
     Rule("gpl-2-or-later", VERSION, "later newer", rf"{_GPL}{_FSF}{_JOINED_V}2(?: 0)?{_LATER}"),
@@ -142,12 +161,22 @@ _GNU = (
     Rule("gpl-3", VERSION, "gnu", rf"version 3 of the gnu general public {_LIC}"),
     Rule("gpl-3", ADDRESS, "gnu", "gnu org licenses gpl 3 0"),
     Rule("lgpl", FAMILY, "lesser library lgpl", _LGPL),
-    Rule("lgpl-2", VERSION, "lesser library lgpl lgpl2 lgplv2", rf"{_LGPL}{_FSF}{_JOINED_V}2(?: 0)?"),
+    Rule(
+        "lgpl-2",
+        VERSION,
+        "lesser library lgpl lgpl2 lgplv2",
+        rf"{_LGPL}{_FSF}{_JOINED_V}2(?: 0)?",
+    ),
     Rule("lgpl-2-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF}{_JOINED_V}2(?: 0)?{_LATER}"),
     Rule("lgpl-2.1", VERSION, "lesser library lgpl lgpl2 lgplv2", rf"{_LGPL}{_FSF}{_JOINED_V}2 1"),
     Rule("lgpl-2.1-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF}{_JOINED_V}2 1{_LATER}"),
     Rule("lgpl-2.1", ADDRESS, "lgpl", "gnu org licenses (?:old licenses )?lgpl 2 1"),
-    Rule("lgpl-3", VERSION, "lesser library lgpl lgpl3 lgplv3", rf"{_LGPL}{_FSF}{_JOINED_V}3(?: 0)?"),
+    Rule(
+        "lgpl-3",
+        VERSION,
+        "lesser library lgpl lgpl3 lgplv3",
+        rf"{_LGPL}{_FSF}{_JOINED_V}3(?: 0)?",
+    ),
     Rule("lgpl-3-or-later", VERSION, "later newer", rf"{_LGPL}{_FSF}{_JOINED_V}3(?: 0)?{_LATER}"),
     Rule("lgpl-3", ADDRESS, "lgpl", "gnu org licenses lgpl 3 0"),
     Rule("agpl", FAMILY, "affero agpl", _AGPL),
@@ -222,15 +251,30 @@ _RECIPROCAL = (
 _CREATIVE_COMMONS = (
     Rule("cc", FAMILY, "commons", rf"creative commons (?:{_LIC}d?|lizenz)"),
     Rule("cc", FAMILY, "commons", "(?:licence|licencia|licença|licenza) (?:de )?creative commons"),
-    Rule("cc-by", NAME, "cc", rf"cc by (?:[1-4] [05]|{_LIC})|under (?:an? |the )?cc by(?! (?:nc|nd|sa))"),
+    Rule(
+        "cc-by",
+        NAME,
+        "cc",
+        rf"cc by (?:[1-4] [05]|{_LIC})|under (?:an? |the )?cc by(?! (?:nc|nd|sa))",
+    ),
     Rule("cc-by", NAME, "commons", _CC),
     Rule("cc-by", NAME, "commons", "creative commons (?:namensnennung|reconocimiento|atribución)"),
     Rule("cc-by", ADDRESS, "creativecommons", rf"{_CC_SITE} by"),
     Rule("cc-by-sa", NAME, "cc", "cc by sa"),
     Rule("cc-by-sa", NAME, "commons", rf"{_CC} {_SA}"),
-    Rule("cc-by-sa", VERSION, "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
+    Rule(
+        "cc-by-sa",
+        VERSION,
+        "namensnennung",
+        "namensnennung weitergabe unter gleichen bedingungen",
+    ),
     Rule("cc-by-sa", VERSION, "partage", "attribution partage dans les mêmes conditions"),
-    Rule("cc-by-sa", VERSION, "compartir compartirigual", "(?:atribución|reconocimiento) compartir ?igual"),
+    Rule(
+        "cc-by-sa",
+        VERSION,
+        "compartir compartirigual",
+        "(?:atribución|reconocimiento) compartir ?igual",
+    ),
     Rule("cc-by-sa", ADDRESS, "creativecommons", rf"{_CC_SITE} by sa"),
     Rule("cc-by-nd", NAME, "cc", "cc by nd"),
     Rule("cc-by-nd", NAME, "commons", rf"{_CC} {_ND}"),
@@ -240,7 +284,12 @@ _CREATIVE_COMMONS = (
     Rule("cc-by-nc", NAME, "commons", rf"{_CC} {_NC}"),
     Rule("cc-by-nc", VERSION, "namensnennung", "namensnennung nicht ?kommerziell"),
     Rule("cc-by-nc", VERSION, "commerciale", "attribution pas d utilisation commerciale"),
-    Rule("cc-by-nc", VERSION, "comercial nocomercial", "(?:atribución|reconocimiento) no ?comercial"),
+    Rule(
+        "cc-by-nc",
+        VERSION,
+        "comercial nocomercial",
+        "(?:atribución|reconocimiento) no ?comercial",
+    ),
     Rule("cc-by-nc", ADDRESS, "creativecommons", rf"{_CC_SITE} by nc"),
     Rule("cc-by-nc-sa", NAME, "cc", "cc by nc sa"),
     Rule("cc-by-nc-sa", NAME, "commons", rf"{_CC} {_NC} {_SA}"),
@@ -258,7 +307,12 @@ _DATA_FONTS_AND_ART = (
     Rule("odbl", NAME, "database odbl", rf"open database {_LIC}|odbl"),
     Rule("odc-by", NAME, "commons odc", rf"open data commons attribution {_LIC}|odc by"),
     Rule("odc-by", ADDRESS, "opendatacommons", "opendatacommons org licenses by"),
-    Rule("pddl", NAME, "dedication pddl", rf"public domain dedication and {_LIC}|odc pddl|pddl 1 0"),
+    Rule(
+        "pddl",
+        NAME,
+        "dedication pddl",
+        rf"public domain dedication and {_LIC}|odc pddl|pddl 1 0",
+    ),
     Rule("cdla-permissive", NAME, "permissive", rf"(?:data {_LIC} agreement|cdla) permissive"),
     Rule("cdla-sharing", NAME, "sharing", rf"(?:data {_LIC} agreement|cdla) sharing"),
     Rule("c-uda", NAME, "computational", "computational use of data agreement"),
@@ -284,14 +338,29 @@ _DATA_FONTS_AND_ART = (
 _PUBLIC_DOMAIN = (
     Rule("unlicense", NAME, "unlicense", rf"(?:the|{_SPDX}) unlicense"),
     Rule("unlicense", ADDRESS, "unlicense", "unlicense org"),
-    Rule("unlicense", WORDING, "unencumbered", "unencumbered software released into the public domain"),
+    Rule(
+        "unlicense",
+        WORDING,
+        "unencumbered",
+        "unencumbered software released into the public domain",
+    ),
     Rule("wtfpl", NAME, "wtfpl", "wtfpl"),
     Rule("wtfpl", WORDING, "public", rf"do what the \S+ you want to public {_LIC}"),
     Rule("blessing", WORDING, "blessing", "in place of a legal notice here is a blessing"),
-    Rule("public-domain", NAME, "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    Rule(
+        "public-domain",
+        NAME,
+        "domain",
+        "(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    ),
     Rule("public-domain", FAMILY, "domain", r"this \w+ is in the public domain"),
     Rule("public-domain", FAMILY, "copyright", "no known copyright restrictions"),
-    Rule("us-government-work", NAME, "government", "work of the (?:united states|u s) (?:federal )?government"),
+    Rule(
+        "us-government-work",
+        NAME,
+        "government",
+        "work of the (?:united states|u s) (?:federal )?government",
+    ),
 )
 
 _RESTRICTED = (
@@ -312,15 +381,55 @@ _RESTRICTED = (
     Rule("aladdin", NAME, "aladdin", rf"aladdin free public {_LIC}"),
     Rule("openrail", NAME, "openrail rail", rf"openrail(?: m)?|open rail (?:m|{_LIC})"),
     Rule("eula", FAMILY, "agreement eula", rf"end user {_LIC} agreement|eula"),
-    Rule("non-commercial", HINT, "only", rf"for (?:personal (?:and |or )?)?{_NC} (?:use|purposes) only"),
-    Rule("non-commercial", HINT, "commercial", "commercial use is (?:strictly )?(?:prohibited|forbidden)"),
-    Rule("research-only", HINT, "research academic", "for (?:academic|research) (?:use|purposes) only"),
-    Rule("no-redistribution", FAMILY, "permission", r"may not be (?:\w+ ){1,8}?without (?:\w+ ){0,4}?permission"),
+    Rule(
+        "non-commercial",
+        HINT,
+        "only",
+        rf"for (?:personal (?:and |or )?)?{_NC} (?:use|purposes) only",
+    ),
+    Rule(
+        "non-commercial",
+        HINT,
+        "commercial",
+        "commercial use is (?:strictly )?(?:prohibited|forbidden)",
+    ),
+    Rule(
+        "research-only",
+        HINT,
+        "research academic",
+        "for (?:academic|research) (?:use|purposes) only",
+    ),
+    Rule(
+        "no-redistribution",
+        FAMILY,
+        "permission",
+        r"may not be (?:\w+ ){1,8}?without (?:\w+ ){0,4}?permission",
+    ),
     Rule("no-redistribution", FAMILY, "reproduced", r"no part of this \w+ may be reproduced"),
-    Rule("no-text-mining", FAMILY, "mining", r"text and data mining (?:\w+ ){0,6}?(?:prohibited|reserved)"),
-    Rule("no-text-mining", FAMILY, "mining", "rights (?:are )?reserved including (?:those )?for text and data mining"),
-    Rule("proprietary", FAMILY, "proprietary", "proprietary and confidential|confidential and proprietary"),
-    Rule("proprietary", FAMILY, "copying", r"unauthori[sz]ed copying (?:\w+ ){0,8}?strictly prohibited"),
+    Rule(
+        "no-text-mining",
+        FAMILY,
+        "mining",
+        r"text and data mining (?:\w+ ){0,6}?(?:prohibited|reserved)",
+    ),
+    Rule(
+        "no-text-mining",
+        FAMILY,
+        "mining",
+        "rights (?:are )?reserved including (?:those )?for text and data mining",
+    ),
+    Rule(
+        "proprietary",
+        FAMILY,
+        "proprietary",
+        "proprietary and confidential|confidential and proprietary",
+    ),
+    Rule(
+        "proprietary",
+        FAMILY,
+        "copying",
+        r"unauthori[sz]ed copying (?:\w+ ){0,8}?strictly prohibited",
+    ),
     Rule("all-rights-reserved", HINT, "reserved", "all rights (?:are )?reserved"),
     Rule("all-rights-reserved", HINT, "vorbehalten", "alle rechte vorbehalten"),
     Rule("all-rights-reserved", HINT, "droits", "tous (?:les )?droits (?:réservés|reserves)"),
