@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.joins import lookup
 from wagelens.sources.tables import table_path
 
@@ -17,8 +18,16 @@ def in_fold(fold: int, folds: int, key: str = "doc_id") -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``text`` and ``label`` of the documents that have one; of several, the highest counts."""
-    known = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max(label).alias(label))
-    joined = lookup(docs.select("doc_id", "text"), known, ["doc_id"])
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, per_label: int = 20_000
+) -> DataFrame:
+    """``text`` and ``label`` of about ``per_label`` documents of each label, or all there are.
+
+    The ids are drawn before any text is read. Of several labels of a document, the highest counts.
+    """
+    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi").where(F.isnotnull(label))
+    known = checkpoint(present.groupBy("doc_id").agg(F.max(label).alias(label)))
+    counted = lookup(known, known.groupBy(label).count(), [label])
+    drawn = counted.where(F.pmod(F.xxhash64("doc_id"), "count") < per_label).drop("count")
+    joined = lookup(docs.select("doc_id", "text"), drawn, ["doc_id"])
     return joined.where(F.isnotnull(label)).select("text", label)
