@@ -1,6 +1,8 @@
 """Fixing an intermediate result in shared storage, and learning its size on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from wagelens import settings
 from wagelens.functions.columns import quoted
-from wagelens.sources.storage import shared_folder
+from wagelens.sources.storage import OwnedFolders, shared_folder
 from wagelens.sources.tables import small_table
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
@@ -17,13 +19,34 @@ _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 # What a join's hash table spends on each row and each field, apart from text.
 _ROW_BYTES, _FIELD_BYTES = 48, 16
 
+_to_release: ContextVar[OwnedFolders | None] = ContextVar("checkpoints", default=None)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where losing an executor cannot lose them."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    if folders := _to_release.get():
+        folders.claim(fixed._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return fixed
+
+
+@contextmanager
+def releasing_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that the block makes when it ends, whatever the session's settings.
+
+    For work that leaves its results in files. Frames that were built on a checkpoint within the
+    block cannot be read afterwards.
+    """
+    folders = OwnedFolders(spark)
+    outer = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        folders.discard()
 
 
 @dataclass(frozen=True)

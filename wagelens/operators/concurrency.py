@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,5 +19,5 @@ def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
-        futures = [pool.submit(inherit(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
     return [future.result() for future in futures]

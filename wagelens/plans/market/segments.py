@@ -10,6 +10,7 @@ from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.frequencies import explode_phrases, most_frequent
 from wagelens.operators.quantiles import summarize
 from wagelens.plans.prepare.preparation import distinct_jobs
+from wagelens.sources.tables import staged
 
 
 def _demand_and_pay(jobs: DataFrame, *keys: str) -> DataFrame:
@@ -33,8 +34,12 @@ def company_profiles(postings: DataFrame) -> DataFrame:
     """Per employer id: its usual name, the number and variety of its jobs, pay and attention."""
     stored = ["company_id", "company_name", "title", "location", "views", "applies"]
     derived = [is_remote().alias("is_remote"), plausible_salary().alias("salary")]
-    jobs = checkpoint(distinct_jobs(postings.where(F.isnotnull("company_id")), *stored, *derived))
+    employed = postings.where(F.isnotnull("company_id"))
+    with staged(distinct_jobs(employed, *stored, *derived)) as jobs:
+        return checkpoint(_profiles_of(jobs))
 
+
+def _profiles_of(jobs: DataFrame) -> DataFrame:
     # Distinct counts shuffle by employer and value first, which spreads a dominant employer.
     activity = jobs.groupBy("company_id").agg(
         F.count("*").alias("job_count"),

@@ -1,6 +1,7 @@
 """The steps that turn raw postings into prepared jobs."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from wagelens.functions.postings import (
     state_of,
 )
 from wagelens.functions.text import UNKNOWN
-from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.checkpoints import releasing_checkpoints
 from wagelens.operators.cleaning import keep_in_range
 from wagelens.operators.coding import (
     CodeBook,
@@ -29,11 +30,16 @@ from wagelens.operators.coding import (
 )
 from wagelens.operators.concurrency import run_together
 from wagelens.operators.imputation import fill_with_group_medians, fill_with_median
+from wagelens.operators.quantiles import overall_median
+from wagelens.operators.repeats import reduce_repeats
 from wagelens.plans.export import files
 from wagelens.sources.tables import save_routed, save_table, staged
 
 PREPARED_TABLE = "prepared"
 
+# The labels that the prepared table has codes for.
+CODED_LABELS = (*JOB_LABELS, "salary_source")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -67,6 +73,34 @@ def _plausible_jobs(postings: DataFrame, rules: Rules, *columns: ColumnOrName) -
     return distinct_jobs(with_job_labels(plausible), *columns)
 
 
+class Preparation(NamedTuple):
+    """A prepared table, and what was learned from the postings in order to make it."""
+
+    jobs: DataFrame
+    book: CodeBook
+    fill_salary: float | None
+
+
+def write_prepared_table(postings: DataFrame, output: str, rules: Rules) -> Preparation:
+    """The part of ``prepare`` that replaces ``output/prepared``."""
+    plausible = _plausible_jobs(postings, rules, *JOB_LABELS, "remote_allowed", SALARY)
+    with staged(plausible.withColumn("salary_source", salary_source())) as jobs:
+        fill, book = run_together(
+            postings.sparkSession,
+            lambda: overall_median(jobs, SALARY),
+            lambda: CodeBook.of(number_labels(jobs, CODED_LABELS, {"title": rules.min_title_jobs})),
+        )
+        prepared = save_table(fill_and_encode(jobs, book, fill), output, PREPARED_TABLE)
+    return Preparation(prepared, book, fill)
+
+
+def fill_and_encode(jobs: DataFrame, book: CodeBook, fill_salary: float | None) -> DataFrame:
+    """Jobs that have their labels and ``salary_source``, as rows of the prepared table."""
+    filled = jobs.withColumn(SALARY, F.coalesce(SALARY, F.lit(fill_salary)))
+    encoded = book.encode(filled, CODED_LABELS, pooled=["title"])
+    return encoded.select("job_id", *schemas.PREPARED_COLUMNS.names)
+
+
 def prepare(postings: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Build the prepared table, one row per job, and return it.
 
@@ -76,17 +110,8 @@ def prepare(postings: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> D
     replaces all three.
     """
     spark = postings.sparkSession
-    coded = [*JOB_LABELS, "salary_source"]
-    plausible = _plausible_jobs(postings, rules, *JOB_LABELS, "remote_allowed", SALARY)
-    with staged(plausible.withColumn("salary_source", salary_source())) as jobs:
-        filled, book = run_together(
-            spark,
-            lambda: fill_with_median(jobs, SALARY),
-            lambda: CodeBook.of(number_labels(jobs, coded, {"title": rules.min_title_jobs})),
-        )
-        encoded = book.encode(filled, coded, pooled=["title"])
-        columns = ["job_id", *schemas.PREPARED_COLUMNS.names]
-        prepared = save_table(encoded.select(*columns), output, PREPARED_TABLE)
+    with releasing_checkpoints(spark):
+        prepared = write_prepared_table(postings, output, rules).jobs
     run_together(
         spark,
         lambda: files.write_prepared(prepared, output),
@@ -102,13 +127,16 @@ def separate_outliers(postings: DataFrame, output: str, rules: Rules = DEFAULT_R
     """
     verdict = salary_verdict(SALARY, rules.salary_bounds)
     is_kept = verdict.isin("no_salary", "in_range")
-    screened = postings.distinct().withColumns({"verdict": verdict, "is_kept": is_kept})
-    return save_routed(screened, F.when(is_kept, "kept").otherwise("dropped"), output, "screened")
+    route = F.when(is_kept, "kept").otherwise("dropped")
+    with releasing_checkpoints(postings.sparkSession):
+        jobs = reduce_repeats(postings, "job_id")
+        screened = jobs.withColumns({"verdict": verdict, "is_kept": is_kept})
+        return save_routed(screened, route, output, "screened")
 
 
 def pool_rare_titles(postings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each job's title and the group it is coded as, with the number of jobs in either."""
-    jobs = checkpoint(distinct_jobs(with_job_labels(postings), "title"))
+    jobs = distinct_jobs(with_job_labels(postings), "title")
     names = {"label_rows": "title_jobs", "label_group": "title_group", "group_rows": "group_jobs"}
     return pool_rare(jobs, "title", rules.min_title_jobs).withColumnsRenamed(names)
 
