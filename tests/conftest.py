@@ -69,7 +69,7 @@ def constant_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Force the strategies for tables that are too large to broadcast, sort or rewrite at once."""
+    """Force the strategies for tables that are too large to broadcast, sort or solve at once."""
     with configured(spark, AS_IF_HUGE):
         yield
 

@@ -18,7 +18,8 @@ from wagelens import schemas, settings
 AS_IF_HUGE = {
     settings.BROADCAST_BYTES.key: "1500",
     settings.SORT_BYTES.key: "0",
-    settings.REWRITE_BYTES.key: "0",
+    settings.SOLVER_BYTES.key: "0",
+    settings.BUCKET_ROWS.key: "100",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

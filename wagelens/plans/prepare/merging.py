@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from wagelens import schemas
 from wagelens.operators.concurrency import run_together
+from wagelens.sources.keyed import KeyedTable
 from wagelens.sources.storage import child
-from wagelens.sources.versioned import KeyedTable
 
 # A posting, with the capture that it was taken from.
 CAPTURED_POSTING = [field for field in schemas.POSTING_FEED if field.name != "received_at"]

@@ -1,4 +1,4 @@
-"""Size limits at which jobs switch strategy. Each is a Spark setting, in bytes."""
+"""Size limits at which jobs switch strategy. Each is a Spark setting."""
 
 from typing import NamedTuple
 
@@ -24,8 +24,11 @@ BROADCAST_BYTES = Limit("spark.wagelens.maxBroadcastBytes", 64 * _MIB)
 # Largest group that one task sorts for ranks, running totals and exact medians.
 SORT_BYTES = Limit("spark.wagelens.maxSingleSortBytes", 8 * _MIB)
 
-# Largest set of normal equations that is solved in memory.
+# Largest set of normal equations that is held in memory together with its largest category.
 SOLVER_BYTES = Limit("spark.wagelens.maxSolverBytes", 128 * _MIB)
 
-# Largest keyed table that an upsert simply rewrites.
-REWRITE_BYTES = Limit("spark.wagelens.maxRewriteBytes", 256 * _MIB)
+# The same for what is left of the equations once that category has been eliminated in Spark.
+DENSE_SOLVER_BYTES = Limit("spark.wagelens.maxDenseSolverBytes", 512 * _MIB)
+
+# Rows per hash bucket of a keyed table. An upsert rewrites the buckets that its keys fall into.
+BUCKET_ROWS = Limit("spark.wagelens.bucketRows", 250_000)

@@ -51,12 +51,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -91,6 +85,16 @@ class OwnedFolders:
             file_system.mkdirs(location)
             self._created.add(folder)
 
+    def claim(self, folder: str) -> None:
+        """Take charge of a folder that Spark has just created for this run, under a new name."""
+        self._created.add(folder)
+
+    def discard_part(self, folder: str, name: str) -> None:
+        """Remove ``name`` from ``folder``, if that is one of the created folders."""
+        if folder in self._created:
+            file_system, location = _locate(self._spark, child(folder, name))
+            file_system.delete(location, True)
+
     def discard(self, keep: frozenset[str] = frozenset()) -> None:
         """Remove the created folders, except those in ``keep``."""
         for folder in self._created - keep:

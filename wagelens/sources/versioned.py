@@ -1,34 +1,30 @@
-"""Parquet tables that stay readable while they are being replaced or updated.
+"""Parquet tables that stay readable while they are being replaced.
 
 Overwriting a folder leaves no table if the job stops halfway. Each write here goes to a new
-numbered subfolder, which counts only once Spark has put its ``_SUCCESS`` marker there. A table has
-one writer at a time. It removes the versions that it wrote itself once they are superseded twice;
-versions of earlier runs are left to the owner of the folder.
+numbered subfolder, which counts only once it has a ``_SUCCESS`` marker. A table has one writer at
+a time. It removes the versions that it wrote itself once they are superseded twice; versions of
+earlier runs are left to the owner of the folder.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens import settings
-from wagelens.operators.checkpoints import Measured
-from wagelens.sources.storage import OwnedFolders, child, matching_paths, size_in_bytes
+from wagelens.sources.storage import OwnedFolders, child, matching_paths
 from wagelens.sources.tables import small_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+COMPLETE = "_SUCCESS"
+
 
-# Changes are folded into a new snapshot when they reach this share of its size, or this number.
-_MAX_CHANGE_SHARE = 0.25
-_MAX_CHANGE_SETS = 64
+def version_folder(folder: str, number: int) -> str:
+    """Where a version of the table in ``folder`` lies."""
+    return child(folder, f"{number:012d}-snapshot")
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    path: str
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The number of the last complete version, or of the last one below ``before``."""
+    markers = matching_paths(spark, child(folder, f"[0-9]*-snapshot/{COMPLETE}"))
+    numbers = [int(marker.split("/")[-2].partition("-")[0]) for marker in markers]
+    return max((number for number in numbers if before is None or number < before), default=None)
 
 
 class VersionedTable:
@@ -49,107 +45,26 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._versions())
+        return latest_version(self._spark, self._folder) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows; none if nothing has been written."""
-        versions = self._live_versions(before)
-        if len(versions) > 1:
-            raise ValueError(f"{self._folder} has pending changes; read it as a KeyedTable.")
-        return self._scan(versions)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT, version)
-
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in matching_paths(self._spark, child(self._folder, "[0-9]*-*/_SUCCESS")):
-            name = marker.split("/")[-2]
-            number, kind = name.split("-")
-            versions.append(_Version(int(number), kind, child(self._folder, name)))
-        return versions
-
-    def _live_versions(self, before: int | None) -> list[_Version]:
-        """The latest snapshot and the changes after it."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        start = max((at for at, v in enumerate(versions) if v.kind == _SNAPSHOT), default=0)
-        return versions[start:]
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        if versions:
+        number = latest_version(self._spark, self._folder, before)
+        if number is not None:
             reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(*[v.path for v in versions])
+            return reader.parquet(version_folder(self._folder, number))
         if not self._schema:
             raise FileNotFoundError(f"{self._folder} holds no complete version.")
         return small_table(self._spark, [], self._schema)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        previous = self._live_versions(version)
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        previous = latest_version(self._spark, self._folder, version)
         if version is None:
-            version = previous[-1].number + 1 if previous else 0
-        self._written.discard(keep=frozenset(v.path for v in previous))
-        path = child(self._folder, f"{version:012d}-{kind}")
+            version = 0 if previous is None else previous + 1
+        if previous is not None:
+            self._written.discard(keep=frozenset({version_folder(self._folder, previous)}))
+        path = version_folder(self._folder, version)
         self._written.create(path)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(path)
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key that takes upserts.
-
-    ``combine`` reduces any rows to one per key, and must not depend on their order, on repeats or
-    on being applied in steps. A small table is rewritten by each upsert. For a large one that
-    would cost far more than the batch is worth, so only the changes are written, reading combines
-    them with the rows they touch, and now and then they are folded into a new snapshot.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        key: str,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        super().__init__(spark, folder, schema)
-        self._key = key
-        self._combine = combine
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key."""
-        versions = self._live_versions(before)
-        snapshot = self._scan(versions[:1])
-        if len(versions) <= 1:
-            return snapshot
-        changes = self._scan(versions[1:])
-        changed_keys = changes.select(self._key)
-        touched = snapshot.join(changed_keys, self._key, "left_semi")
-        untouched = snapshot.join(changed_keys, self._key, "left_anti")
-        current = untouched.unionByName(self._combine(touched.unionByName(changes)))
-        return current.select(*snapshot.columns)
-
-    def rows_for(self, wanted: Measured, before: int | None = None) -> DataFrame:
-        """The current rows of the keys in ``wanted``. Few keys cost a scan but no shuffle of it."""
-        keys = wanted.part(wanted.rows.select(self._key))
-        probe = F.broadcast(keys.rows) if keys.fits_broadcast else keys.rows
-        stored = self._scan(self._live_versions(before))
-        return self._combine(stored.join(probe, self._key, "left_semi"))
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Combine ``rows`` with the stored rows of their keys, adding the keys that are new."""
-        versions = self._live_versions(version)
-        if self._is_rewrite_due(versions):
-            self._write(self._combine(self._scan(versions).unionByName(rows)), _SNAPSHOT, version)
-        else:
-            self._write(self._combine(rows), _CHANGES, version)
-
-    def _is_rewrite_due(self, versions: list[_Version]) -> bool:
-        if not versions:
-            return True
-        snapshot_bytes, *change_bytes = (size_in_bytes(self._spark, v.path) for v in versions)
-        return (
-            snapshot_bytes <= settings.REWRITE_BYTES.of(self._spark)
-            or sum(change_bytes) >= snapshot_bytes * _MAX_CHANGE_SHARE
-            or len(change_bytes) >= _MAX_CHANGE_SETS
-        )

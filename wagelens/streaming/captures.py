@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 from wagelens import schemas
 from wagelens.functions.times import utc_date
 from wagelens.modeling.estimator import SalaryEstimator, describe_postings
-from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.checkpoints import checkpoint, releasing_checkpoints
 from wagelens.plans.prepare.merging import CAPTURED_POSTING, latest_per_job
+from wagelens.sources.keyed import KeyedTable
 from wagelens.sources.storage import child, is_file, matching_paths, write_text
 from wagelens.sources.tables import read_parquet, save_table, small_table
-from wagelens.sources.versioned import KeyedTable
 from wagelens.streaming.deduplication import first_deliveries
 from wagelens.streaming.runner import run_stream
 
@@ -71,7 +71,9 @@ def track_latest(feed: DataFrame, output: str, every: str | None = None) -> Data
     table = latest_postings(spark, output)
     captures = feed.where(F.isnotnull("job_id")).drop("received_at")
     versions = captures.withColumn("first_captured_at", F.col("captured_at"))
-    run_stream(spark, versions.writeStream.foreachBatch(table.upsert), output, _LATEST, every)
+    # Upserting a batch twice changes nothing, so a replay needs no care.
+    writer = versions.writeStream.foreachBatch(lambda batch, _: table.upsert(batch))
+    run_stream(spark, writer, output, _LATEST, every)
     return table.read()
 
 
@@ -89,9 +91,10 @@ def score_captures(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         # A model too large to broadcast reads its input more than once; stream state must not be.
-        captures = batch if estimator.fits_broadcast else checkpoint(batch)
-        scored = estimator.predict(captures).select(*_PREDICTION_COLUMNS)
-        save_table(scored, predictions, f"batch={batch_id}")
+        with releasing_checkpoints(spark):
+            captures = batch if estimator.fits_broadcast else checkpoint(batch)
+            scored = estimator.predict(captures).select(*_PREDICTION_COLUMNS)
+            save_table(scored, predictions, f"batch={batch_id}")
 
     described = describe_postings(feed.where(F.isnotnull("job_id")), "capture_id", "job_id")
     writer = first_deliveries(described, "capture_id").writeStream.foreachBatch(score)

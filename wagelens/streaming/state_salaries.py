@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.columns import ColumnOrName
 from wagelens.functions.postings import plausible_salary, state_of
-from wagelens.operators.checkpoints import checkpoint, measure
+from wagelens.operators.checkpoints import checkpoint, measure, releasing_checkpoints
 from wagelens.operators.concurrency import run_together
 from wagelens.plans.prepare.merging import latest_per_job
+from wagelens.sources.keyed import KeyedTable
 from wagelens.sources.storage import child
-from wagelens.sources.versioned import KeyedTable, VersionedTable
+from wagelens.sources.versioned import VersionedTable
 from wagelens.streaming.runner import run_stream
 
 _STATES = "state_salaries"
@@ -44,9 +45,10 @@ def track_state_salaries(
     if not states.exists():
         no_id, no_time = F.lit(None).cast("bigint"), F.lit(None).cast("timestamp")
         start = _versions(postings, no_id.alias("capture_id"), no_time.alias("captured_at"))
-        jobs.replace(start.distinct(), 0)
+        jobs.upsert(start, 0)
         states.replace(_add_up(_contributions(jobs.read(), 1)), 0)
 
+    @releasing_checkpoints(spark)
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         arrived = measure(latest_per_job(batch))
