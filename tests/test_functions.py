@@ -79,6 +79,13 @@ def test_money_mean_is_the_correctly_rounded_mean_in_any_order(spark, partitions
     assert mean == float(Fraction(sum(cents), 100 * len(cents)))
 
 
+def test_groups_of_one_amount_tie_even_with_a_trillion_rows(spark):
+    sizes = [(1, 1), (2, 1_300_000_007), (2, 5), (3, 9_999_999_937), (4, 10**12 + 39)]
+    rows = small_table(spark, sizes, "k int, n long").withColumn("x", F.lit(85200.41))
+    means = rows.groupBy("k").agg(numbers.money_mean("x", weight="n")).collect()
+    assert [mean for _, mean in means] == [85200.41] * 4
+
+
 def test_money_mean_keeps_fractions_of_a_cent_and_huge_amounts(spark):
     rows = small_table(spark, [(1, 0.001), (1, 0.002), (2, 1e307), (3, None)], "k int, x double")
     means = dict(rows.groupBy("k").agg(numbers.money_mean("x")).collect())

@@ -1,6 +1,7 @@
 """Reading numbers from text, and averaging money reproducibly."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,19 +11,20 @@ from wagelens.functions.columns import ColumnOrName, as_column
 
 # Spark's own cast also accepts "NaN", "Infinity", "1d" and hexadecimal floats, none of which is a
 # salary. The quantifiers are possessive so that a long run of digits is matched in linear time.
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_WHOLE = r"[+-]?+[0-9]++"
+DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+WHOLE = r"[+-]?+[0-9]++"
 _PADDING = r"[\x00-\x20]*+"
 
 # Above this amount a double has no digits left for cents.
 _LARGEST_WITH_CENTS = 1e13
+_DIGIT_SPLIT = 1_000_000
 
 
 def parse_double(text: ColumnOrName, padded: bool = True) -> Column:
     """A finite decimal number such as ``-5``, ``.5`` or ``8.4E4``; null for any other text."""
     text = as_column(text)
     padding = _PADDING if padded else ""
-    value = F.when(text.rlike(rf"^{padding}{_DECIMAL}{padding}\z"), text).try_cast("double")
+    value = F.when(text.rlike(rf"^{padding}{DECIMAL}{padding}\z"), text).try_cast("double")
     # Modulo infinity, a finite number is itself and one that overflowed is NaN. Unlike a
     # comparison, this mentions the value once and so parses it once.
     return F.nanvl(value % math.inf, F.lit(None))
@@ -31,7 +33,7 @@ def parse_double(text: ColumnOrName, padded: bool = True) -> Column:
 def parse_whole(text: ColumnOrName, data_type: DataType | str = "bigint") -> Column:
     """Optionally signed digits within the range of ``data_type``; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(rf"^{_WHOLE}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"^{WHOLE}\z"), text.try_cast(data_type))
 
 
 def parse_as(text: ColumnOrName, data_type: DataType, padded: bool = True) -> Column:
@@ -48,17 +50,24 @@ def money_mean(amount: ColumnOrName, weight: ColumnOrName | None = None) -> Colu
 
     Means get ranked and rounded to cents, where the last bit matters: with a plain ``avg``, two
     groups that hold nothing but one fill value can differ. Whole cents add up exactly in any
-    order (up to 2**53 of them), so they are summed apart from whatever lies below a cent.
+    order, so they are summed apart from whatever lies below a cent. Two 64-bit sums, of the high
+    and of the low digits, hold trillions of salaries and cost much less than one decimal sum.
     """
-    amount = as_column(amount)
-    cents = F.when(F.abs(amount) < _LARGEST_WITH_CENTS, F.rint(amount * 100)).otherwise(0.0)
-    rest = amount - cents / 100
-    count = F.count(amount)
-    if weight is not None:
-        weight = as_column(weight)
-        cents, rest = cents * weight, rest * weight
-        count = F.sum(F.when(amount.isNotNull(), weight))
-    return F.try_divide(F.sum(cents), count * 100) + F.try_divide(F.sum(rest), count)
+    amount, weight = as_column(amount), F.lit(1) if weight is None else as_column(weight)
+    has_cents = F.abs(amount) < _LARGEST_WITH_CENTS
+    cents = F.when(has_cents, F.rint(amount * 100)).otherwise(0).cast("bigint")
+    high, low = (F.sum(part * weight) for part in (_div(cents, _DIGIT_SPLIT), cents % _DIGIT_SPLIT))
+    total = high.cast("decimal(20,0)") * _DIGIT_SPLIT + low
+    count = F.sum(F.when(amount.isNotNull(), weight))
+
+    fraction = ((total % count).cast("double") / count).cast("decimal(19,18)")
+    mean_cents = _div(total, count).cast("decimal(16,0)") + fraction
+    rest = F.sum((amount - cents / 100) * weight)
+    return (mean_cents * Decimal("0.01")).cast("double") + rest / count
+
+
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
