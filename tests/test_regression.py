@@ -1,4 +1,4 @@
-"""Both least-squares solvers against dense linear algebra and against pyspark.ml."""
+"""All least-squares solvers against dense linear algebra and against pyspark.ml."""
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,8 @@ from tests.support import configured
 from wagelens import settings
 from wagelens.modeling import vectors
 from wagelens.modeling.design import Design
+from wagelens.modeling.fits import Fit
 from wagelens.modeling.forest import ForestModel
-from wagelens.modeling.normal_equations import Fit
 from wagelens.modeling.regression import Regression, fit_ridge
 from wagelens.sources.tables import small_table
 
@@ -58,7 +58,8 @@ def predictions(model, rows):
 
 def regression_with(spark, solver, rows, design=DESIGN):
     memory, wide = SOLVERS[solver]
-    with configured(spark, {settings.SOLVER_BYTES.key: str(memory)}):
+    limits = (settings.SOLVER_BYTES, settings.DENSE_SOLVER_BYTES)
+    with configured(spark, {limit.key: str(memory) for limit in limits}):
         regression = Regression(rows, design, "fold", FOLDS)
     assert regression.wide == wide
     return regression
@@ -71,6 +72,7 @@ def regression_with(spark, solver, rows, design=DESIGN):
         ("in memory", Fit(10.0, hold_out=1)),
         ("in memory", Fit(without=("role", "years"))),
         ("one wide", Fit()),
+        ("one wide", Fit(10.0, ("town",), hold_out=1)),
         ("one wide", Fit(without=("role",))),
         ("two wide", Fit(10.0, hold_out=1)),
     ],
@@ -83,7 +85,7 @@ def test_fits_equal_dense_least_squares(spark, jobs, rows, solver, fit):
 
     errors = (jobs.pay - expected) ** 2
     scored = errors if fit.hold_out is None else errors[jobs.fold == fit.hold_out]
-    assert regression.squared_error(fit) == pytest.approx(scored.sum(), rel=1e-6)
+    assert regression.squared_errors([fit]) == pytest.approx([scored.sum()], rel=1e-6)
 
 
 @pytest.mark.parametrize("solver", ["in memory", "one wide"])
@@ -100,20 +102,34 @@ def test_error_equals_that_of_spark_ml_on_the_feature_vectors(rows):
     encoder = vectors.fit_encoder(complete, DESIGN, vectors.block_sizes(complete, DESIGN))
     spark_ml = LinearRegression(featuresCol=vectors.RAW_FEATURES, labelCol="pay")
     expected = spark_ml.fit(encoder.transform(complete)).summary.rootMeanSquaredError
-    assert Regression(rows, DESIGN).rmse(Fit()) == pytest.approx(expected, rel=1e-8)
+    errors = Regression(rows, DESIGN).rmse({"all": [Fit()]})
+    assert errors["all"] == pytest.approx(expected, rel=1e-8)
 
 
 def test_identical_features_and_constant_labels_are_solvable(jobs, rows):
     twins = rows.withColumns({"role": F.col("town"), "years": F.lit(0.0)})
     expected = dense.fitted_values(jobs, DESIGN.without("role", "years"))
     assert predictions(Regression(twins, DESIGN).model(Fit()), twins) == pytest.approx(expected)
-    assert Regression(rows.withColumn("pay", F.lit(85200.4)), DESIGN).rmse(Fit()) == 0
+    assert Regression(rows.withColumn("pay", F.lit(85200.4)), DESIGN).squared_errors([Fit()]) == [0]
 
 
-def test_backfitting_stops_at_a_feature_that_is_not_a_number(spark, rows):
+def test_folds_and_penalties_share_their_passes_over_a_wide_category(spark, rows):
+    def jobs_for(penalties):
+        regression, group = regression_with(spark, "one wide", rows), f"{len(penalties)} penalties"
+        spark.sparkContext.setJobGroup(group, group)
+        regression.rmse({p: [Fit(p, hold_out=fold) for fold in range(FOLDS)] for p in penalties})
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_for([1.0]) == jobs_for([0.1, 1.0, 10.0, 100.0])
+
+
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_a_feature_that_is_not_a_number_is_refused(spark, rows, solver):
     spoiled = rows.withColumn("years", F.lit(float("nan")))
     with pytest.raises(ValueError, match="finite"):
-        regression_with(spark, "one wide", spoiled).model(Fit())
+        regression_with(spark, solver, spoiled).model(Fit())
 
 
 def test_saved_models_predict_the_same_also_for_unseen_codes(spark, rows, tmp_path, any_size):

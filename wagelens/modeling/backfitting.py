@@ -1,11 +1,10 @@
-"""Least squares for categories with more codes than normal equations can hold.
+"""Least squares for models in which more than one category has too many codes for memory.
 
 The narrow features are solved together in memory. Each wide category's effects are then the
 shrunken means of what the rest of the model leaves over, computed and kept as a table. Taking
 turns in this way (block coordinate descent) converges on the same solution as one large solve.
 """
 
-import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import replace
@@ -13,49 +12,53 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.modeling.cells import FOLD, SCATTER, WEIGHT
+from wagelens.modeling.cells import FOLD, SCATTER, WEIGHT, CellSummary
 from wagelens.modeling.design import Design
+from wagelens.modeling.fits import Fit
 from wagelens.modeling.linear import LinearModel, effect_column, stack_effects
 from wagelens.modeling.metrics import PREDICTION
-from wagelens.modeling.normal_equations import Fit, NormalEquations
+from wagelens.modeling.normal_equations import NormalEquations
 from wagelens.operators.checkpoints import Measured, checkpoint, measure
 from wagelens.operators.joins import lookup
 from wagelens.sources.tables import staged
 
 _NARROW_PART, _FITTED, _MOVE = "_narrow_part", "_fitted", "_move"
 
+# Sweeps end when one moves the fitted values by less than this share of the label's deviation.
+_TOLERANCE = 1e-9
 
-class Backfitting:
-    """Fits ``design`` to ``cells`` without bringing the ``wide`` categories into memory.
 
-    It stops when a sweep moves the fitted values by less than ``tolerance`` times the label's
-    standard deviation.
-    """
+class Backfitting:
+    """Fits ``design`` to ``cells`` without bringing the ``wide`` categories into memory."""
 
     def __init__(
-        self, cells: DataFrame, design: Design, wide: Sequence[str], centre: float, tolerance: float
+        self, cells: DataFrame, design: Design, wide: Sequence[str], summary: CellSummary
     ) -> None:
         self._cells = cells
         self._design = design
         self._wide = wide
-        self._centre = centre
-        self._tolerance = tolerance
+        self._summary = summary
+        self._centre = summary.mean_label
         self._models: dict[Fit, LinearModel] = {}
 
-    def model(self, fit: Fit) -> LinearModel:
-        """The model that ``fit`` describes."""
-        if fit not in self._models:
-            self._models[fit] = self._converge(fit)
-        return self._models[fit]
+    def models(self, fits: Sequence[Fit]) -> list[LinearModel]:
+        """The model that each fit describes."""
+        for fit in fits:
+            if fit not in self._models:
+                self._models[fit] = self._converge(fit)
+        return [self._models[fit] for fit in fits]
+
+    def squared_errors(self, fits: Sequence[Fit]) -> list[float]:
+        """Each model's sum of squared errors on its held-out fold, or else on all rows."""
+        return [self._squared_error(fit) for fit in fits]
 
-    def squared_error(self, fit: Fit) -> float:
-        """That model's sum of squared errors on the held-out fold, or else on all rows."""
+    def _squared_error(self, fit: Fit) -> float:
         cells = self._cells
         if fit.hold_out is not None:
             cells = cells.where(F.col(FOLD) == fit.hold_out)
         error = F.col(self._design.label) - F.col(PREDICTION)
         total = F.sum(F.col(WEIGHT) * error * error + F.col(SCATTER))
-        return self.model(fit).predict(cells).agg(total).first()[0] or 0.0
+        return self.models([fit])[0].predict(cells).agg(total).first()[0] or 0.0
 
     def _converge(self, fit: Fit) -> LinearModel:
         wide = [name for name in self._wide if name not in fit.without]
@@ -107,17 +110,15 @@ class Backfitting:
             (F.sum(F.col(WEIGHT) * leftover) / F.sum(WEIGHT)).alias(design.label),
             F.lit(0.0).alias(SCATTER),
         )
-        equations = NormalEquations(cells, design, 1, self._centre)
-        return equations.model(Fit(fit.penalty, centred=fit.centred))
+        equations = NormalEquations(cells, design, 1, self._centre, self._summary.largest(design))
+        return equations.models([Fit(fit.penalty, centred=fit.centred)])[0]
 
     def _has_settled(self, state: DataFrame) -> bool:
         weight, move, label = F.col(WEIGHT), F.col(_MOVE), F.col(self._design.label)
         spread = weight * (label - self._centre) ** 2 + F.col(SCATTER)
         # The last term allows for floating-point noise where the label hardly varies.
-        limit = F.sum(spread * self._tolerance**2 + weight * (label * 1e-12) ** 2)
+        limit = F.sum(spread * _TOLERANCE**2 + weight * (label * 1e-12) ** 2)
         moved, allowed = state.agg(F.sum(weight * move * move), limit).first()
-        if moved is not None and not math.isfinite(moved):
-            raise ValueError("The label and the features must be finite.")
         return moved is None or moved <= allowed
 
 

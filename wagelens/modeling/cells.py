@@ -49,3 +49,7 @@ class CellSummary:
         ).first()
         counts = dict(zip(design.categories, code_counts, strict=True))
         return cls(cell_count, row_count or 0, mean or 0.0, bool(varies), counts)
+
+    def largest(self, design: Design) -> str | None:
+        """The category of ``design`` that has the most codes, if it has any category."""
+        return max(design.categories, key=self.code_counts.get, default=None)

@@ -1,15 +1,12 @@
-"""Least squares from cross-products, for models whose equations fit in memory.
+"""Exact least squares from cross-products.
 
-Spark sums the cross-products once; their size is bounded by the number of weights. Every variant
-of the model (another penalty, a feature left out, a fold held out) is then a small dense solve,
-and its error follows from the same sums without a further look at the data.
-
-No row has two codes of one category, so a category's own block of the equations is diagonal. The
-largest such block is never stored: it is eliminated in closed form (a Schur complement).
+Spark sums the cross-products once. Every variant of the model (another penalty, a feature left
+out, a fold held out) is then a small dense solve, and its error follows from the same sums without
+a further look at the data. The largest category is eliminated before that solve, so it may have
+any number of codes; see ``diagonal_blocks``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -18,152 +15,163 @@ from pyspark.sql import functions as F
 
 from wagelens.modeling.cells import FOLD, SCATTER, WEIGHT
 from wagelens.modeling.design import Design
-from wagelens.modeling.linear import EFFECTS_SCHEMA, LinearModel
-from wagelens.operators.checkpoints import measure_rows
-
-_LABEL, _INTERCEPT, _FIRST_FEATURE = range(3)
-
-# The indicators of a category add up to the intercept, so without a penalty the equations are
-# singular. This relative nudge picks one solution and leaves fitted values good to nine digits.
-_NUDGE = 1e-12
+from wagelens.modeling.diagonal_blocks import BlockInMemory, BlockInSpark
+from wagelens.modeling.fits import FIRST_FEATURE, INTERCEPT, LABEL, NUDGE, Fit, Solution
+from wagelens.modeling.linear import EFFECTS_SCHEMA, LinearModel, stack_effects
+from wagelens.operators.checkpoints import checkpoint, measure_rows
+from wagelens.operators.joins import lookup
 
 # What one collected cross-product and one weight of a finished model take up.
 _PRODUCT_BYTES, _WEIGHT_BYTES = 32, 1024
 
 
-@dataclass(frozen=True)
-class Fit:
-    """One variant of a linear model.
-
-    It minimizes the squared errors plus ``penalty`` times the squared weights other than the
-    intercept, ignoring the features in ``without`` and the rows of fold ``hold_out``. If
-    ``centred``, each category's effects are made to average 0 over the rows.
-    """
-
-    penalty: float = 0.0
-    without: tuple[str, ...] = ()
-    hold_out: int | None = None
-    centred: bool = False
-
-
 def memory_needed(code_counts: Sequence[int], number_count: int, folds: int, cells: int) -> int:
-    """A bound on the bytes that ``NormalEquations`` takes, from the codes of each category."""
-    sizes = [*code_counts, *[1] * (_FIRST_FEATURE + number_count)]
+    """A bound on the bytes that the equations take in memory, from the codes of each category."""
+    sizes = [*code_counts, *[1] * (FIRST_FEATURE + number_count)]
     width = sum(sizes)
     products = folds * width + sum(min(folds * a * b, cells) for a, b in combinations(sizes, 2))
     stored = folds * width * (width - max(code_counts, default=0))
     return _PRODUCT_BYTES * products + 8 * stored + _WEIGHT_BYTES * width
 
 
+def dense_memory_needed(code_counts: Sequence[int], number_count: int, folds: int) -> int:
+    """The same if the largest category stays in Spark."""
+    width = sum(code_counts) - max(code_counts, default=0) + FIRST_FEATURE + number_count
+    return folds * width * width * (_PRODUCT_BYTES // 2 + 8) + _WEIGHT_BYTES * width
+
+
 class NormalEquations:
     """The cross-products of label, intercept and features, per fold.
 
-    The caller has checked ``memory_needed``. Labels are taken about ``centre``, a value near their
-    mean, to keep the sums of squares precise.
+    The category ``largest`` is eliminated, within Spark if ``in_spark``. The caller has checked the
+    memory needed. Labels are taken about ``centre``, a value near their mean, to keep the sums of
+    squares precise.
     """
 
-    def __init__(self, cells: DataFrame, design: Design, folds: int, centre: float) -> None:
-        self._spark = cells.sparkSession
-        self._design = design
-        self._centre = centre
+    def __init__(
+        self,
+        cells: DataFrame,
+        design: Design,
+        folds: int,
+        centre: float,
+        largest: str | None,
+        in_spark: bool = False,
+    ) -> None:
+        self._spark, self._design = cells.sparkSession, design
+        self._centre, self._largest = centre, largest
+        self._solutions: dict[Fit, Solution] = {}
+        # The largest category is the last term, and so the second of every product it is in.
+        self._features = sorted(design.features, key=lambda name: name == largest)
+        last = FIRST_FEATURE + len(design.without(largest).features)
+
+        table = _cross_products(cells, design, self._features, centre)
+        table = checkpoint(table) if in_spark else table
+        collected = table.where(F.col("term_b" if in_spark else "term_a") < last).toArrow()
+        fold, term_a, code_a, term_b, code_b, total = (part.to_numpy() for part in collected)
+        if not np.isfinite(total).all():
+            raise ValueError("The label and the features must be finite.")
 
-        products = _cross_products(cells, design, centre).toArrow()
-        fold, term_a, code_a, term_b, code_b, total = (part.to_numpy() for part in products.columns)
         # Each (term, code) gets a place. Terms without codes have one even if there are no rows.
-        plain = [_LABEL, _INTERCEPT, *map(self._term_of, design.numbers)]
-        terms = np.concatenate([term_a, term_b, plain])
-        codes, code_at = np.unique(np.r_[code_a, code_b, np.zeros(len(plain))], return_inverse=True)
+        dense, plain = term_b < last, [LABEL, INTERCEPT, *map(self._term_of, design.numbers)]
+        terms = np.concatenate([term_a, term_b[dense], plain])
+        codes = np.concatenate([code_a, code_b[dense], np.zeros(len(plain))])
+        codes, code_at = np.unique(codes, return_inverse=True)
         places, place_at = np.unique(terms * len(codes) + code_at, return_inverse=True)
         self._terms, self._codes = places // len(codes), codes[places % len(codes)]
-
-        # The matrix has a column for every place, but no rows for those of the largest category.
-        self._has_row = np.ones(len(places), bool)
-        self._has_row[max(map(self._places_of, design.categories), key=len, default=[])] = False
-        row_of = np.cumsum(self._has_row) - 1
-        self._products = np.zeros((folds, self._has_row.sum(), len(places)))
-        a, b = place_at[: len(total)], place_at[len(total) : 2 * len(total)]
-        for row, column in ((a, b), (b, a)):
-            stored = self._has_row[row]
-            self._products[fold[stored], row_of[row[stored]], column[stored]] = total[stored]
-
-    def model(self, fit: Fit) -> LinearModel:
-        """The model that ``fit`` describes."""
-        weights = self._solve(fit)
-        design = self._design.without(*fit.without)
-        effects = [
-            (name, float(self._codes[at]), float(weights[at]))
-            for name in design.categories
-            for at in self._places_of(name)
-        ]
-        return LinearModel(
-            intercept=float(weights[_INTERCEPT] + self._centre),
-            slopes={name: weights[self._places_of(name)].item() for name in design.numbers},
-            categories=design.categories,
-            effects=measure_rows(self._spark, effects, EFFECTS_SCHEMA),
-        )
-
-    def squared_error(self, fit: Fit) -> float:
-        """That model's sum of squared errors on the held-out fold, or else on all rows."""
-        scored = self._products if fit.hold_out is None else self._products[[fit.hold_out]]
-        products = scored.sum(axis=0)
-        residual = -self._solve(fit)
-        residual[_LABEL] = 1.0
-        # The missing rows are the mirror image of their columns, and their diagonal is a count.
-        rowless = np.where(self._has_row, 0.0, residual)
-        total = residual[self._has_row] @ products @ (residual + rowless)
-        return max(float(total + products[_INTERCEPT] @ rowless**2), 0.0)
+        a, b = place_at[: len(total)], place_at[len(total) : -len(plain)]
+        self._products = np.zeros((folds, len(places), len(places)))
+        for row, column in ((a[dense], b), (b, a[dense])):
+            self._products[fold[dense], row, column] = total[dense]
+
+        if in_spark:
+            border = table.where((F.col("term_a") < last) & (F.col("term_b") == last))
+            self._block = BlockInSpark(largest, self._with_places(border), folds, len(places))
+        else:
+            own_codes, own_at = np.unique(code_b[~dense], return_inverse=True)
+            border = np.zeros((folds, len(places), len(own_codes)))
+            border[fold[~dense], a[~dense], own_at] = total[~dense]
+            self._block = BlockInMemory(self._spark, largest, own_codes, border)
+
+    def models(self, fits: Sequence[Fit]) -> list[LinearModel]:
+        """The model that each fit describes."""
+        solutions, models = self._solve_all(fits), []
+        for (fit, weights, _), wide in zip(solutions, self._block.effects(solutions), strict=True):
+            design = self._design.without(*fit.without)
+            narrow = [
+                (name, float(self._codes[at]), float(weights[at]))
+                for name in design.categories
+                for at in self._places_of(name)
+            ]
+            effects = [measure_rows(self._spark, narrow, EFFECTS_SCHEMA)]
+            effects += [wide] if self._largest in design.categories else []
+            intercept = float(weights[INTERCEPT] + self._centre)
+            slopes = {name: weights[self._places_of(name)].item() for name in design.numbers}
+            models.append(LinearModel(intercept, slopes, design.categories, stack_effects(effects)))
+        return models
+
+    def squared_errors(self, fits: Sequence[Fit]) -> list[float]:
+        """Each model's sum of squared errors on its held-out fold, or else on all rows."""
+        solutions, errors = self._solve_all(fits), []
+        for solution, change in zip(solutions, self._block.error_changes(solutions), strict=True):
+            scored = self._products[solution.fit.scored_folds(len(self._products))].sum(axis=0)
+            errors.append(max(float(solution.residual @ scored @ solution.residual + change), 0.0))
+        return errors
 
     def _term_of(self, feature: str) -> int:
-        return _FIRST_FEATURE + self._design.features.index(feature)
+        return FIRST_FEATURE + self._features.index(feature)
 
     def _places_of(self, feature: str) -> np.ndarray:
         return np.flatnonzero(self._terms == self._term_of(feature))
 
-    def _solve(self, fit: Fit) -> np.ndarray:
-        """The weight of every place; 0 for the label and for features that are left out."""
-        products = sum(part for fold, part in enumerate(self._products) if fold != fit.hold_out)
-        counts, targets = products[_INTERCEPT], products[_LABEL]
-        is_used = ~np.isin(self._terms, [_LABEL, *map(self._term_of, fit.without)])
-        dense, diagonal = is_used & self._has_row, is_used & ~self._has_row
-
-        # Constraints enter as further equations, each with a Lagrange multiplier as its unknown.
-        means = self._mean_effects(fit, counts)
-        equations = np.vstack([products[dense[self._has_row]], means])
-        multipliers = np.vstack([means[:, dense].T, np.zeros((len(means), len(means)))])
-        matrix, border = np.hstack([equations[:, dense], multipliers]), equations[:, diagonal]
-        own = np.arange(dense.sum())
-        penalties = np.where(self._terms[dense] == _INTERCEPT, 0.0, fit.penalty)
-        matrix[own, own] = _nudged(matrix[own, own]) + penalties
-        pivots = _nudged(counts[diagonal]) + fit.penalty
-
-        target = np.r_[targets[dense], np.zeros(len(means))] - border @ (targets[diagonal] / pivots)
-        solution = np.linalg.solve(matrix - (border / pivots) @ border.T, target)
-        weights = np.zeros(len(self._terms))
-        weights[dense] = solution[own]
-        weights[diagonal] = (targets[diagonal] - solution @ border) / pivots
-        return weights
-
-    def _mean_effects(self, fit: Fit, counts: np.ndarray) -> np.ndarray:
-        """Per category that is to be centred, the row that turns weights into its mean effect."""
-        if not (fit.centred and counts[_INTERCEPT]):
-            return np.zeros((0, len(counts)))
-        terms = np.array([*map(self._term_of, self._design.without(*fit.without).categories)])
-        return (self._terms == terms[:, None]) * counts / counts[_INTERCEPT]
-
-
-def _nudged(diagonal: np.ndarray) -> np.ndarray:
-    return diagonal + _NUDGE * diagonal.clip(1.0)
-
-
-def _cross_products(cells: DataFrame, design: Design, centre: float) -> DataFrame:
+    def _with_places(self, border: DataFrame) -> DataFrame:
+        keys = zip(self._terms.tolist(), self._codes.tolist(), strict=True)
+        rows = [(*key, place) for place, key in enumerate(keys)]
+        places = measure_rows(self._spark, rows, "term_a int, code_a double, place int")
+        return lookup(border, places, ["term_a", "code_a"]).withColumnRenamed("code_b", "code")
+
+    def _solve_all(self, fits: Sequence[Fit]) -> list[Solution]:
+        unsolved = [fit for fit in dict.fromkeys(fits) if fit not in self._solutions]
+        for fit, complement in zip(unsolved, self._block.complements(unsolved), strict=True):
+            self._solutions[fit] = self._solve(fit, complement)
+        return [self._solutions[fit] for fit in fits]
+
+    def _solve(self, fit: Fit, complement: np.ndarray) -> Solution:
+        products = self._products[fit.trained_folds(len(self._products))].sum(axis=0)
+        counts, unit = products[INTERCEPT], np.eye(len(self._terms))
+        used = np.flatnonzero(~np.isin(self._terms, [LABEL, *map(self._term_of, fit.without)]))
+        categories = self._design.without(*fit.without).categories
+
+        # Centring enters as one more equation per category, with a Lagrange multiplier as unknown.
+        centred = categories if fit.centred and counts[INTERCEPT] else ()
+        means = np.zeros((len(centred), len(used)))
+        # Row by row, the combination of places that gives an equation's entries for the largest.
+        border = np.vstack([unit[used], np.zeros((len(centred), len(unit)))])
+        for row, name in enumerate(centred):
+            means[row] = ((self._terms == self._term_of(name)) * counts / counts[INTERCEPT])[used]
+            border[len(used) + row, INTERCEPT] = (name == self._largest) / counts[INTERCEPT]
+        border *= self._largest in categories
+
+        own = products[np.ix_(used, used)]
+        own += np.diag(NUDGE * own.diagonal().clip(1.0) + fit.penalty * (used != INTERCEPT))
+        matrix = np.block([[own, means.T], [means, np.zeros((len(centred),) * 2)]])
+        target = np.r_[products[LABEL, used], np.zeros(len(centred))]
+        eliminated = border @ complement
+        solved = np.linalg.solve(matrix - eliminated @ border.T, target - eliminated[:, LABEL])
+        pull = unit[LABEL] * (self._largest in categories) - solved @ border
+        return Solution(fit, solved[: len(used)] @ unit[used], pull)
+
+
+def _cross_products(
+    cells: DataFrame, design: Design, features: Sequence[str], centre: float
+) -> DataFrame:
     """The upper triangle as ``(fold, term_a, code_a, term_b, code_b, total)``.
 
     However many codes there are, a cell has one non-zero entry per term and so a fixed number of
     products.
     """
     none, one = F.lit(0.0), F.lit(1.0)
-    codes = [none, none, *design.categories, *[none] * len(design.numbers)]
-    values = [F.col(design.label) - centre, one, *[one] * len(design.categories), *design.numbers]
+    terms = [(name, one) if name in design.categories else (none, name) for name in features]
+    codes, values = zip((none, F.col(design.label) - centre), (none, one), *terms, strict=True)
     entries = F.arrays_zip(F.array(*codes).alias("code"), F.array(*values).alias("value"))
     pairs = (
         cells.select(FOLD, WEIGHT, SCATTER, entries.alias("entries"))
@@ -171,7 +179,7 @@ def _cross_products(cells: DataFrame, design: Design, centre: float) -> DataFram
         .select("*", F.posexplode("entries").alias("term_b", "b"))
         .where("term_a <= term_b")
     )
-    scatter = F.when(F.col("term_b") == _LABEL, F.col(SCATTER)).otherwise(0.0)
+    scatter = F.when(F.col("term_b") == LABEL, F.col(SCATTER)).otherwise(0.0)
     product = F.col(WEIGHT) * F.col("a.value") * F.col("b.value") + scatter
     return pairs.groupBy(
         FOLD, "term_a", F.col("a.code").alias("code_a"), "term_b", F.col("b.code").alias("code_b")

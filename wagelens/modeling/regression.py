@@ -6,7 +6,7 @@ free-text titles need those three things.
 """
 
 import math
-from functools import partial
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,78 +15,77 @@ from wagelens import settings
 from wagelens.modeling.backfitting import Backfitting
 from wagelens.modeling.cells import FOLD, CellSummary, merge_into_cells
 from wagelens.modeling.design import Design
+from wagelens.modeling.fits import Fit
 from wagelens.modeling.linear import LinearModel
-from wagelens.modeling.normal_equations import Fit, NormalEquations, memory_needed
+from wagelens.modeling.normal_equations import NormalEquations, dense_memory_needed, memory_needed
 from wagelens.operators.checkpoints import checkpoint
-from wagelens.operators.concurrency import run_together
 
 # A code's effect is shrunk as if it had this many more rows of average pay.
 DEFAULT_PENALTY = 1.0
 
-# Estimates need far fewer digits than the comparison of two fits does.
-_PREDICTION_TOLERANCE, _ANALYSIS_TOLERANCE = 1e-2, 1e-7
-
 
 class Regression:
     """Any number of variants of one linear model, fitted from a single pass over ``rows``.
 
     Label and features must not be null. ``fold`` optionally names a column that numbers ``folds``
     parts of the rows from 0, any of which a fit can hold out. ``wide`` lists the categories that
-    have too many codes to be solved for in memory.
+    have too many codes for memory and stay tables. That changes where the work is done, but not
+    its result.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        design: Design,
-        fold: str | None = None,
-        folds: int = 1,
-        tolerance: float = _ANALYSIS_TOLERANCE,
+        self, rows: DataFrame, design: Design, fold: str | None = None, folds: int = 1
     ) -> None:
         numbered = rows.withColumn(FOLD, F.col(fold) if fold else F.lit(0))
         self.design = design
         self.cells = checkpoint(merge_into_cells(numbered, design, [FOLD]))
         self.summary = CellSummary.of(self.cells, design)
+        self.wide = self._too_wide_categories(folds)
 
-        centre = self.summary.mean_label
-        self.wide = self._too_wide_categories(folds, settings.SOLVER_BYTES.of(rows.sparkSession))
+        centre, largest = self.summary.mean_label, self.summary.largest(design)
         self._solver = (
-            Backfitting(self.cells, design, self.wide, centre, tolerance)
-            if self.wide
-            else NormalEquations(self.cells, design, folds, centre)
+            Backfitting(self.cells, design, self.wide, self.summary)
+            if len(self.wide) > 1
+            else NormalEquations(self.cells, design, folds, centre, largest, bool(self.wide))
         )
 
     def model(self, fit: Fit) -> LinearModel:
         """The model that ``fit`` describes."""
-        return self._solver.model(fit)
+        return self.models([fit])[0]
 
-    def squared_error(self, fit: Fit) -> float:
-        """That model's sum of squared errors on the held-out fold, or else on all rows."""
-        return self._solver.squared_error(fit) if self.summary.label_varies else 0.0
+    def models(self, fits: Sequence[Fit]) -> list[LinearModel]:
+        """Several models, solved together."""
+        return self._solver.models(fits)
 
-    def rmse(self, *fits: Fit) -> float | None:
-        """The root mean squared error of fits that together score every row once."""
-        if not self.summary.row_count:
-            return None
-        tasks = [partial(self.squared_error, fit) for fit in fits]
-        squared_errors = run_together(self.cells.sparkSession, *tasks)
-        return math.sqrt(sum(squared_errors) / self.summary.row_count)
+    def squared_errors(self, fits: Sequence[Fit]) -> list[float]:
+        """Each model's sum of squared errors on its held-out fold, or else on all rows."""
+        return self._solver.squared_errors(fits) if self.summary.label_varies else [0.0] * len(fits)
 
-    def _too_wide_categories(self, folds: int, memory: int) -> list[str]:
-        """The fewest categories without which the normal equations fit into ``memory``."""
+    def rmse(self, candidates: Mapping[Hashable, Sequence[Fit]]) -> dict[Hashable, float | None]:
+        """Each candidate's root mean squared error, from fits that score every row once."""
+        if not self.summary.row_count:
+            return dict.fromkeys(candidates)
+        every_fit = [fit for fits in candidates.values() for fit in fits]
+        errors = dict(zip(every_fit, self.squared_errors(every_fit), strict=True))
+        return {
+            name: math.sqrt(sum(map(errors.get, fits)) / self.summary.row_count)
+            for name, fits in candidates.items()
+        }
+
+    def _too_wide_categories(self, folds: int) -> list[str]:
+        spark, numbers = self.cells.sparkSession, len(self.design.numbers)
         names = sorted(self.design.categories, key=self.summary.code_counts.get)
         counts = [self.summary.code_counts[name] for name in names]
-        number_count, cell_count = len(self.design.numbers), self.summary.cell_count
-        while counts and memory_needed(counts, number_count, folds, cell_count) > memory:
+        fits = dense_memory_needed(counts, numbers, folds) <= settings.DENSE_SOLVER_BYTES.of(spark)
+        always_narrow, memory = max(len(counts) - 1, 0) * fits, settings.SOLVER_BYTES.of(spark)
+        while (
+            len(counts) > always_narrow
+            and memory_needed(counts, numbers, folds, self.summary.cell_count) > memory
+        ):
             counts.pop()
         return names[len(counts) :]
 
 
-def for_prediction(rows: DataFrame, design: Design) -> Regression:
-    """A regression that is as precise as estimates need."""
-    return Regression(rows, design, tolerance=_PREDICTION_TOLERANCE)
-
-
 def fit_ridge(rows: DataFrame, design: Design, penalty: float = DEFAULT_PENALTY) -> LinearModel:
     """A linear model for making estimates, its weights shrunk so that rare codes do not overfit."""
-    return for_prediction(rows, design).model(Fit(penalty))
+    return Regression(rows, design).model(Fit(penalty))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wagelens.functions.postings import SALARY, is_remote, salary_tier
 from wagelens.modeling.cells import WEIGHT
 from wagelens.modeling.design import Design
+from wagelens.modeling.fits import Fit
 from wagelens.modeling.metrics import PREDICTION, rmse
-from wagelens.modeling.normal_equations import Fit
 from wagelens.modeling.regression import Regression
 from wagelens.plans.features.inputs import FACTORS, SALARY_DESIGN, usable_rows
 from wagelens.sources.tables import small_table
@@ -52,9 +52,10 @@ def group_importance(prepared: DataFrame) -> DataFrame:
     """The fit of the least-squares model with all factors, and with each one left out in turn."""
     regression = Regression(usable_rows(prepared), SALARY_DESIGN)
     row_count = regression.summary.row_count
-    deviation = regression.rmse(Fit(without=SALARY_DESIGN.features))
-    fits = {"none": Fit(), **{name: Fit(without=(column,)) for name, column in FACTORS.items()}}
-    errors = {name: regression.rmse(fit) for name, fit in fits.items()}
+    fits = {name: [Fit(without=(column,))] for name, column in FACTORS.items()}
+    mean_only = Fit(without=SALARY_DESIGN.features)
+    errors = regression.rmse({"none": [Fit()], **fits, "all": [mean_only]})
+    deviation = errors.pop("all")
     scores = [
         (name, row_count, error, 1 - (error / deviation) ** 2 if deviation else None)
         for name, error in errors.items()

@@ -1,6 +1,7 @@
 """Training, comparing and tuning salary models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import LinearRegression
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from wagelens.functions.postings import SALARY
 from wagelens.functions.sampling import TEST, TRAIN, fold_of
 from wagelens.modeling.design import Design
+from wagelens.modeling.fits import Fit
 from wagelens.modeling.forest import ForestModel
 from wagelens.modeling.linear import LinearModel, predict_by_fold
 from wagelens.modeling.metrics import PREDICTION, evaluate
-from wagelens.modeling.normal_equations import Fit
-from wagelens.modeling.regression import DEFAULT_PENALTY, Regression, fit_ridge, for_prediction
+from wagelens.modeling.regression import DEFAULT_PENALTY, Regression, fit_ridge
 from wagelens.modeling.vectors import fit_regressor
+from wagelens.operators.checkpoints import releasing_checkpoints
+from wagelens.operators.coding import CodeBook, code_column, number_labels
 from wagelens.operators.concurrency import run_together
 from wagelens.plans.features.inputs import SALARY_DESIGN, count_rows, split_rows, usable_rows
+from wagelens.plans.ingest.lenient import prepared_table
 from wagelens.sources.reports import write_report
 from wagelens.sources.storage import child, read_text, write_text
+from wagelens.sources.tables import save_table, staged
 
 PENALTIES = (0.1, 1.0, 10.0, 100.0)
 
@@ -59,13 +64,41 @@ def train(
     spark = prepared.sparkSession
     rows = split_rows(prepared, key)
     model = fit_ridge(rows.where(F.col("split") == TRAIN), design)
-    scored = model.predict(rows)
-    scores, counts, _ = run_together(
+    scored, _ = run_together(
         spark,
-        lambda: _test_scores(scored),
-        lambda: count_rows(prepared, key).first(),
+        lambda: _report_scores(model.predict(rows), count_rows(prepared, key), output),
         lambda: save_model(spark, model, output),
     )
+    return scored
+
+
+def train_on_vectors(lines: DataFrame, output: str, shrinkage: float = 0.05) -> DataFrame:
+    """The whole modelling program on exported CSV lines, with ``pyspark.ml`` stages throughout.
+
+    Like ``train``, but the regression reads standardized feature vectors, and its penalty is
+    ``shrinkage`` on their scale. Exports may hold any number as a code, so the codes are first
+    renumbered by the training jobs. ``output`` receives ``model.md`` and the ``predictions``.
+    """
+    spark, categories = lines.sparkSession, SALARY_DESIGN.categories
+    as_text = {f"{name}_text": (F.col(name) + 0.0).cast("string") for name in categories}
+    design = replace(SALARY_DESIGN, categories=tuple(map(code_column, as_text)))
+    needed = ["row_id", "salary_source", SALARY, *SALARY_DESIGN.features]
+    with releasing_checkpoints(spark), staged(prepared_table(lines).select(*needed)) as prepared:
+        rows = split_rows(prepared, "row_id").withColumns(as_text)
+        is_training = F.col("split") == TRAIN
+        book = CodeBook.of(number_labels(rows.where(is_training), list(as_text)))
+        coded = book.encode(rows, list(as_text))
+        deviation = rows.where(is_training).agg(F.stddev_pop(SALARY)).first()[0] or 0.0
+        regressor = LinearRegression(regParam=shrinkage * deviation)
+        model = fit_regressor(coded.where(is_training), design, regressor)
+        kept = ["row_id", SALARY, *SALARY_DESIGN.features, "split", PREDICTION]
+        scored = save_table(model.transform(coded).select(*kept), output, "predictions")
+        return _report_scores(scored, count_rows(prepared, "row_id"), output)
+
+
+def _report_scores(scored: DataFrame, row_counts: DataFrame, output: str) -> DataFrame:
+    spark = scored.sparkSession
+    scores, counts = run_together(spark, lambda: _test_scores(scored), row_counts.first)
     sections = {"Rows": counts.asDict(), "Test": {"RMSE": scores.rmse, "R-squared": scores.r2}}
     write_report(spark, output, "model", "Salary model", sections)
     labelled = scored.withColumnRenamed(SALARY, "label")
@@ -92,7 +125,7 @@ def compare(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
     """
     spark = prepared.sparkSession
     rows = split_rows(prepared, key).select(key, "split", SALARY, *SALARY_DESIGN.features)
-    regression = for_prediction(rows.where(F.col("split") == TRAIN), SALARY_DESIGN)
+    regression = Regression(rows.where(F.col("split") == TRAIN), SALARY_DESIGN)
     linear = regression.model(Fit(DEFAULT_PENALTY))
     # No tree can be grown on no rows; both contestants are then the same constant.
     has_rows = regression.summary.row_count > 0
@@ -138,7 +171,7 @@ def tune(
     rows = usable_rows(prepared).withColumn("fold", fold_of(key, folds))
     regression = Regression(rows, SALARY_DESIGN, "fold", folds)
     fits = {penalty: [Fit(penalty, hold_out=n) for n in range(folds)] for penalty in penalties}
-    errors = {penalty: regression.rmse(*fits[penalty]) for penalty in penalties}
+    errors = regression.rmse(fits)
     best = min(penalties, key=lambda penalty: errors[penalty] or 0.0)
 
     save_model(spark, regression.model(Fit(best)), output)
@@ -148,7 +181,7 @@ def tune(
     }
     write_report(spark, output, "tuning", "Penalty of the salary model", sections)
 
-    scored = predict_by_fold([regression.model(fit) for fit in fits[best]], rows, "fold")
+    scored = predict_by_fold(regression.models(fits[best]), rows, "fold")
     return _with_figures(scored, penalty=best, cv_rmse=errors[best]).select(
         key, "fold", F.col(SALARY).alias("label"), "penalty", PREDICTION, "cv_rmse"
     )
