@@ -7,7 +7,7 @@ its name and each of its metro areas. No gazetteer is needed to join them up:
 * ``Town, Region, Country`` then says which code a region name stands for.
 * ``Region, Country`` and ``Greater Town Area`` mention a name that is known by now.
 
-What mentions no known name, such as a whole country, stays a region of its own. Everything after
+What mentions no known name, such as a whole country, stays a group of its own. Everything after
 the first aggregation works on distinct locations rather than on postings.
 """
 
@@ -124,15 +124,21 @@ def map_locations(postings: DataFrame) -> DataFrame:
 
 
 def rank_merged_states(locations: DataFrame) -> DataFrame:
-    """Rank the merged states of ``map_locations`` by the mean of their plausible salaries."""
+    """Rank the merged states of ``map_locations`` by the mean of their plausible salaries.
+
+    What could not be tied to a state code, such as a whole country or ``UNKNOWN``, is listed with
+    ``is_region`` false and takes no rank.
+    """
     mean = F.try_divide(F.sum("salary_total").cast("double"), F.sum("salaried_count"))
     states = locations.groupBy("merged_state").agg(
+        F.bool_or(F.col("matched_by") != "none").alias("is_region"),
         F.count_distinct("state").alias("spelling_count"),
         F.sum("job_count").alias("job_count"),
         F.sum("salaried_count").alias("salaried_count"),
         mean.alias("avg_salary"),
     )
-    return rank_descending(states, "avg_salary", "merged_state", "salary_rank")
+    compared = states.withColumn("_pay", F.when(F.col("is_region"), F.col("avg_salary")))
+    return rank_descending(compared, "_pay", "merged_state", "salary_rank").drop("_pay")
 
 
 def merge_spellings(postings: DataFrame) -> DataFrame:

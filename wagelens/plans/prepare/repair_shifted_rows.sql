@@ -1,8 +1,17 @@
 -- The prepared table with shifted rows moved back, their lost labels taken from their codes.
-WITH marked AS (
-    SELECT *, (formatted_experience_level IN ('0.0', '1.0')
-               AND state IN ('Original', 'Imputed')) IS TRUE AS was_shifted
+WITH strays AS (
+    SELECT *,
+           TRY_CAST(regexp_extract(formatted_experience_level, '^[\x00- ]*([01]\.0)[\x00- ]*$', 1)
+                    AS DOUBLE) AS stray_flag,
+           TRY_CAST(regexp_extract(salary_source, '^[\x00- ]*([-+.0-9eE]+)[\x00- ]*$', 1)
+                    AS DOUBLE) AS stray_salary,
+           CASE regexp_extract(lower(state), '^[\x00- ]*(\w+)[\x00- ]*$', 1)
+                WHEN 'original' THEN 'Original' WHEN 'imputed' THEN 'Imputed' END AS stray_source
     FROM prepared_jobs
+), marked AS (
+    SELECT *, list_sum([stray_flag IS NOT NULL, stray_salary IS NOT NULL,
+                        stray_source IS NOT NULL]::INTEGER[]) >= 2 AS was_shifted
+    FROM strays
 ), book AS (
     SELECT name, code, label
     FROM (SELECT unnest(['state', 'work_type', 'level', 'source']) AS name,
@@ -14,14 +23,14 @@ WITH marked AS (
     GROUP BY name, code, label
     QUALIFY row_number() OVER (PARTITION BY name, code ORDER BY count(*) DESC, label) = 1
 )
-SELECT * FROM marked WHERE NOT was_shifted
+SELECT * EXCLUDE (stray_flag, stray_salary, stray_source) FROM marked WHERE NOT was_shifted
 UNION ALL
 SELECT row_id, concat_ws(', ', title, formatted_work_type),
        (SELECT label FROM book WHERE name = 'work_type' AND code = formatted_experience_level_idx_num),
-       CAST(formatted_experience_level AS DOUBLE),
+       stray_flag,
        (SELECT label FROM book WHERE name = 'level' AND code = salary_source_idx_num),
-       TRY_CAST(salary_source AS DOUBLE), state,
+       stray_salary, stray_source,
        (SELECT label FROM book WHERE name = 'state' AND code = formatted_work_type_idx_num),
        state_idx_num, formatted_work_type_idx_num, formatted_experience_level_idx_num,
-       salary_source_idx_num, (SELECT min(code) FROM book WHERE name = 'source' AND label = state), true
+       salary_source_idx_num, (SELECT min(code) FROM book WHERE name = 'source' AND label = stray_source), true
 FROM marked WHERE was_shifted

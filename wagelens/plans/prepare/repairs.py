@@ -18,6 +18,7 @@ from wagelens.functions.postings import (
     plausible_salary,
     stated_amount,
 )
+from wagelens.functions.text import strip
 from wagelens.operators.checkpoints import measure
 from wagelens.operators.coding import code_column, label_code_pairs
 from wagelens.operators.frequencies import most_frequent
@@ -32,11 +33,16 @@ def unshift_rows(prepared: DataFrame) -> DataFrame:
     """The prepared table with its shifted rows put right, and marked as ``was_shifted``.
 
     A title that was split at a comma pushes all later values one column to the right, so that the
-    level holds the remote flag and the state the salary source. Text that landed in a number
-    column is lost, but its code is not, and the sound rows tell which label a code stands for.
+    level holds the remote flag, the salary source the salary, and the state the salary source.
+    Any of these may be missing or padded, so two of the three marks are enough. Text that landed
+    in a number column is lost, but its code is not, and the sound rows tell which label a code
+    stands for.
     """
-    is_shifted = F.col(LEVEL).isin(*SHIFTED_LEVELS) & F.col("state").isin(ORIGINAL, IMPUTED)
-    marked = prepared.withColumn("was_shifted", is_shifted.eqNullSafe(True))
+    stray_source = F.initcap(strip("state"))
+    stray_source = F.when(stray_source.isin(ORIGINAL, IMPUTED), stray_source)
+    stray_flag = F.when(strip(LEVEL).isin(*SHIFTED_LEVELS), parse_double(LEVEL))
+    marks = [F.isnotnull(mark) for mark in (stray_flag, parse_double(_SOURCE), stray_source)]
+    marked = prepared.withColumn("was_shifted", sum(mark.cast("int") for mark in marks) >= 2)
     sound = marked.where("NOT was_shifted")
 
     lost = ["state", WORK_TYPE, LEVEL]
@@ -46,9 +52,9 @@ def unshift_rows(prepared: DataFrame) -> DataFrame:
     codes = [code_column(name) for name in ("title", *lost, _SOURCE)]
     moved_back = {
         "title": F.concat_ws(", ", "title", WORK_TYPE),
-        "remote_allowed": parse_double(LEVEL),
+        "remote_allowed": stray_flag,
         SALARY: parse_double(_SOURCE),
-        _SOURCE: F.col("state"),
+        _SOURCE: stray_source,
         **{code: F.col(right) for code, right in pairwise(codes)},
     }
     repaired = marked.where("was_shifted").withColumns(moved_back).drop(*lost, codes[-1])
