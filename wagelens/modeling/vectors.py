@@ -1,7 +1,13 @@
 """``pyspark.ml`` feature vectors: one-hot blocks, assembled with the numbers, then standardized."""
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StandardScaler,
+    VectorAssembler,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +19,9 @@ RAW_FEATURES, FEATURES = "raw_features", "features"
 # Values that one task expands and writes: about 400 MB before compression.
 _DENSE_VALUES_PER_TASK = 50_000_000
 
+# Each slot has a name, a mean and a deviation that one process must hold.
+_MAX_SLOTS = 1_000_000
+
 
 def one_hot_column(category: str) -> str:
     """The name of the column that holds a category's one-hot vector."""
@@ -22,7 +31,17 @@ def one_hot_column(category: str) -> str:
 def block_sizes(rows: DataFrame, design: Design) -> dict[str, int]:
     """Each category's number of slots: its largest code, which is the dropped category."""
     largest = rows.agg(*[F.max(name) for name in design.categories]).first()
-    return {name: int(code or 0) for name, code in zip(design.categories, largest, strict=True)}
+    codes = zip(design.categories, largest, strict=True)
+    sizes = {name: max(int(code or 0), 0) for name, code in codes}
+    if sum(sizes.values()) > _MAX_SLOTS:
+        raise ValueError(f"Feature vectors hold at most {_MAX_SLOTS:,} codes; pool rare labels.")
+    return sizes
+
+
+def fitted_sizes(model: PipelineModel, design: Design) -> dict[str, int]:
+    """The ``block_sizes`` that a model of this module was fitted with."""
+    encoder = next(stage for stage in model.stages if isinstance(stage, OneHotEncoderModel))
+    return {name: n - 1 for name, n in zip(design.categories, encoder.categorySizes, strict=True)}
 
 
 def fit_encoder(rows: DataFrame, design: Design, sizes: dict[str, int]) -> PipelineModel:
@@ -85,7 +104,7 @@ def _row_of_largest_codes(rows: DataFrame, design: Design, sizes: dict[str, int]
 
 
 def spread_for_dense_vectors(rows: DataFrame, width: int) -> DataFrame:
-    """Repartition distinct, narrow ``rows`` for the ``width`` doubles that each is to become.
+    """Repartition keyed, narrow ``rows`` for the ``width`` doubles that each is to become.
 
     A centred vector is over a hundred times larger than the codes it is made from, so the size of
     the input is the wrong measure of the work.

@@ -1,26 +1,24 @@
 """Building, delivering and describing the feature vectors, stage by stage.
 
-A centred vector is dense: hundreds of doubles for a job that five numbers describe. Jobs with the
-same five have the same vector, so each vector is stored once, in ``feature_vectors``, and the jobs
-in ``feature_jobs`` refer to it by those five columns. ``read_features`` joins the two.
+A centred vector is dense: hundreds of doubles for a job that five numbers describe. Vectors are
+therefore made in the tasks that write them, and are never shuffled or joined.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.postings import SALARY
 from wagelens.functions.sampling import TRAIN
 from wagelens.modeling import vectors
 from wagelens.modeling.vectors import FEATURES, RAW_FEATURES
-from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.concurrency import run_together
-from wagelens.operators.joins import lookup
 from wagelens.plans.features.inputs import (
     FACTORS,
     SALARY_DESIGN,
     count_rows,
+    has_features,
     split_rows,
     usable_rows,
 )
@@ -29,7 +27,7 @@ from wagelens.sources.storage import child
 from wagelens.sources.tables import save_table, small_table
 
 _BLOCKS = {name: column for name, column in FACTORS.items() if column in SALARY_DESIGN.categories}
-_JOBS, _VECTORS, _SCALING = "feature_jobs", "feature_vectors", "feature_scaling"
+_VECTORS, _MODEL = "feature_vectors", "feature_model"
 _SCALING_SCHEMA = "position int, block string, code int, mean double, stddev double"
 
 
@@ -96,12 +94,13 @@ def scaling_statistics(prepared: DataFrame) -> DataFrame:
 
 
 def write_scaled(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
-    """Write every usable job's vector to ``output``, standardized over all usable jobs.
+    """Standardize the usable jobs over all of them, and return each with its ``features``.
 
-    Returns the jobs with a few figures of their vectors; ``read_features`` gives them in full.
+    A few figures of each vector stand beside it. ``output`` receives these rows as
+    ``feature_vectors``, and the fitted stages as ``feature_model``.
     """
     usable = usable_rows(prepared)
-    return _write_scaled(usable, usable, output, [key])
+    return _fit_and_write(usable, usable, output, [key])
 
 
 def write_training_features(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
@@ -114,47 +113,73 @@ def write_training_features(prepared: DataFrame, output: str, key: str = "row_id
     sections = {"Rows": count_rows(prepared, key)}
     jobs, _ = run_together(
         spark,
-        lambda: _write_scaled(rows, rows.where(F.col("split") == TRAIN), output, [key, "split"]),
+        lambda: _fit_and_write(rows, rows.where(F.col("split") == TRAIN), output, [key, "split"]),
         lambda: write_report(spark, output, "features", "Salary features", sections),
     )
     return jobs
 
 
-def read_features(spark: SparkSession, output: str) -> DataFrame:
-    """Every job that was written to ``output``, with its ``label`` and full ``features`` vector."""
-    jobs, stored = (spark.read.parquet(child(output, name)) for name in (_JOBS, _VECTORS))
-    return lookup(jobs, stored, SALARY_DESIGN.features)
+def fit_features(prepared: DataFrame, output: str) -> None:
+    """Fit encoding, assembling and scaling on the usable jobs; replace ``output/feature_model``."""
+    _save_model(_fit(usable_rows(prepared)), output)
 
 
-def _write_scaled(rows: DataFrame, basis: DataFrame, output: str, keys: list[str]) -> DataFrame:
-    """Standardize ``rows`` by the means and deviations of ``basis``, which are written as well."""
-    spark, factors = rows.sparkSession, SALARY_DESIGN.features
-    sizes = vectors.block_sizes(basis, SALARY_DESIGN)
-    labelled = rows.select(*keys, F.col(SALARY).alias("label"), *factors)
-    model, combinations, jobs = run_together(
-        spark,
-        lambda: vectors.fit_standardizer(basis, SALARY_DESIGN, sizes),
-        lambda: checkpoint(rows.select(*factors).distinct()),
-        lambda: save_table(labelled, output, _JOBS),
-    )
-    scaled = model.transform(vectors.spread_for_dense_vectors(combinations, _width(sizes)))
-    stored, _ = run_together(
-        spark,
-        lambda: save_table(_with_figures(scaled.select(*factors, FEATURES)), output, _VECTORS),
-        lambda: save_table(_scaling_table(spark, model, sizes), output, _SCALING),
+def load_feature_model(output: str) -> PipelineModel:
+    """The model that one of this module's jobs saved in ``output``. It adds ``features``."""
+    return PipelineModel.load(child(output, _MODEL))
+
+
+def apply_features(prepared: DataFrame, output: str, key: str = "row_id") -> DataFrame:
+    """Like ``write_scaled`` for all jobs that have every factor, with the model in ``output``.
+
+    Nothing is fitted. A code that the model has no slot for sets none.
+    """
+    return _write_vectors(prepared.where(has_features()), load_feature_model(output), output, [key])
+
+
+def _fit(basis: DataFrame) -> PipelineModel:
+    return vectors.fit_standardizer(basis, SALARY_DESIGN, vectors.block_sizes(basis, SALARY_DESIGN))
+
+
+def _save_model(model: PipelineModel, output: str) -> None:
+    model.write().overwrite().save(child(output, _MODEL))
+
+
+def _fit_and_write(rows: DataFrame, basis: DataFrame, output: str, keys: list[str]) -> DataFrame:
+    model, labelled = _fit(basis), rows.withColumnRenamed(SALARY, "label")
+    written, _ = run_together(
+        rows.sparkSession,
+        lambda: _write_vectors(labelled, model, output, [*keys, "label"]),
+        lambda: _save_model(model, output),
     )
-    return lookup(jobs, stored.drop(FEATURES), factors).drop(*factors)
+    return written
+
 
+def _write_vectors(
+    rows: DataFrame, model: PipelineModel, output: str, kept: list[str]
+) -> DataFrame:
+    sizes = vectors.fitted_sizes(model, SALARY_DESIGN)
+    narrow = rows.select(*kept, *SALARY_DESIGN.features)
+    scaled = model.transform(vectors.spread_for_dense_vectors(narrow, _width(sizes)))
+    figures = _figures(sizes)
+    described = scaled.withColumn("values", vector_to_array(FEATURES)).withColumns(figures)
+    return save_table(described.select(*kept, FEATURES, *figures), output, _VECTORS)
 
-def _with_figures(scaled: DataFrame) -> DataFrame:
-    """Add figures by which a vector can be checked without reading it."""
-    figures = {
+
+def _figures(sizes: dict[str, int]) -> dict[str, Column]:
+    """Figures of the array ``values``, by which a vector can be checked without reading it."""
+    own_slots, start = {}, 0
+    for block, column in _BLOCKS.items():
+        code = F.col(column)
+        value = F.get("values", code.cast("int") + start)
+        own_slots[f"{block}_scaled"] = F.when((code >= 0) & (code < sizes[column]), value)
+        start += sizes[column]
+    return {
         "feature_count": F.size("values"),
         "first_scaled": F.element_at("values", 1),
+        **own_slots,
         "level_scaled": F.element_at("values", -2),
         "remote_scaled": F.element_at("values", -1),
         "max_scaled": F.array_max("values"),
         "feature_norm": vectors.euclidean_norm("values"),
     }
-    spelled_out = scaled.withColumn("values", vector_to_array(FEATURES))
-    return spelled_out.withColumns(figures).drop("values")

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.functions.postings import SALARY, is_original
+from wagelens.functions.postings import SALARY, has_observed_salary, is_original
 from wagelens.functions.sampling import split_of
 from wagelens.modeling.vectors import FEATURES, RAW_FEATURES
 from wagelens.plans.features import building
+from wagelens.plans.features.inputs import usable_rows
 from wagelens.sources.storage import new_run_folder
 from wagelens.sources.tables import load_table
 
+_OWN_SLOTS = ("state_scaled", "work_type_scaled", "title_scaled")
+
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "prepared_jobs")
@@ -39,11 +42,20 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and standardize the feature vector of every observed job."""
     scaled = building.write_scaled(_prepared(spark, data_dir), new_run_folder(spark, "scaled"))
-    return scaled.drop("label", FEATURES)
+    return scaled.drop("label", FEATURES, *_OWN_SLOTS)
 
 
 def build_salary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the observed jobs, and build standardized vectors fitted on the training part only."""
     output = new_run_folder(spark, "features")
     features = building.write_training_features(_prepared(spark, data_dir), output)
-    return features.drop(FEATURES, "first_scaled", "max_scaled")
+    return features.drop(FEATURES, "first_scaled", "max_scaled", *_OWN_SLOTS)
+
+
+def apply_saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the feature model on observed jobs, then reload it for all the other jobs."""
+    prepared, output = _prepared(spark, data_dir), new_run_folder(spark, "saved-features")
+    building.fit_features(prepared, output)
+    has_basis = not usable_rows(prepared).isEmpty()
+    unseen = prepared.where(~has_observed_salary().eqNullSafe(True) & has_basis)
+    return building.apply_features(unseen, output).drop(FEATURES, "first_scaled", "max_scaled")
