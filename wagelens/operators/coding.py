@@ -18,6 +18,8 @@ from wagelens.operators.ranking import number_rows
 POOL = "Other"
 CODE_BOOK_SCHEMA = "column_name string, label string, job_count bigint, code bigint"
 
+_ENTRY = ["column_name", "label"]
+
 
 def code_column(column: str) -> str:
     """The name of the column that holds the codes of ``column``."""
@@ -40,15 +42,38 @@ def number_labels(
     Each column's labels are numbered from 0 by falling count, ties in code point order. In a
     column named in ``min_counts``, labels with fewer rows first merge into the label ``Other``.
     """
-    cells = rows.unpivot([], list(columns), "column_name", "label")
-    counts = cells.groupBy("column_name", "label").agg(F.count("*").alias("job_count"))
-    if min_counts:
-        label = F.col("label")
-        for column, min_count in min_counts.items():
-            is_rare = (F.col("column_name") == column) & (F.col("job_count") < min_count)
-            label = F.when(is_rare, POOL).otherwise(label)
-        merged = counts.groupBy("column_name", label.alias("label"))
-        counts = merged.agg(F.sum("job_count").alias("job_count"))
+    return _numbered(_pooled(_label_counts(rows, columns), min_counts))
+
+
+def extend_book(
+    book: DataFrame, rows: DataFrame, columns: Sequence[str], min_counts: Mapping[str, int]
+) -> DataFrame:
+    """``book`` with further entries, numbered on from its own, for the labels that it lacks."""
+    lacking = _label_counts(rows, columns).join(book, _ENTRY, "left_anti")
+    new = _numbered(_pooled(lacking, min_counts).join(book, _ENTRY, "left_anti"))
+    sizes = book.groupBy("column_name").agg(F.count("*").alias("_taken"))
+    moved = lookup(new, sizes, ["column_name"])
+    code = F.col("code") + F.zeroifnull("_taken")
+    return book.unionByName(moved.withColumn("code", code).drop("_taken"))
+
+
+def _label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = rows.unpivot([], list(columns), *_ENTRY)
+    return cells.groupBy(*_ENTRY).agg(F.count("*").alias("job_count"))
+
+
+def _pooled(counts: DataFrame, min_counts: Mapping[str, int] | None) -> DataFrame:
+    if not min_counts:
+        return counts
+    label = F.col("label")
+    for column, min_count in min_counts.items():
+        is_rare = (F.col("column_name") == column) & (F.col("job_count") < min_count)
+        label = F.when(is_rare, POOL).otherwise(label)
+    merged = counts.groupBy("column_name", label.alias("label"))
+    return merged.agg(F.sum("job_count").alias("job_count"))
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
     return number_rows(counts, ["column_name"], [F.desc("job_count"), "label"], "code")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.plans import workflow
-from wagelens.plans.models import diagnostics, scoring, training
+from wagelens.plans.models import diagnostics, ranges, scoring, training
 from wagelens.sources.storage import new_run_folder
 from wagelens.sources.tables import load_table, table_path
 
@@ -24,6 +24,12 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "split", "label", "prediction", "test_rmse", "test_r2")
 
 
+def csv_to_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from exported CSV lines through split and feature vectors to a trained, scored model."""
+    lines, output = load_table(spark, data_dir, "job_lines"), new_run_folder(spark, "csv-model")
+    return training.train_on_vectors(lines, output).withColumnRenamed("row_id", "line_id")
+
+
 def evaluate_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit encoder, scaler and linear regression as one model; score it on either split."""
     return training.evaluate_regressor(_prepared(spark, data_dir))
@@ -64,6 +70,11 @@ def predict_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.estimate_imputed(_prepared(spark, data_dir), new_run_folder(spark, "estimates"))
 
 
+def predict_salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each job a salary range that holds its true pay four times in five."""
+    return ranges.estimate_ranges(_prepared(spark, data_dir), new_run_folder(spark, "ranges"))
+
+
 def score_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on the prepared table, then load it to score every raw posting."""
     postings, output = load_table(spark, data_dir, "postings"), new_run_folder(spark, "score")

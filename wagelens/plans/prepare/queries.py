@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.postings import JOB_LABELS, SALARY, state_of
-from wagelens.plans.prepare import checks, merging, preparation, regions, repairs
+from wagelens.plans.prepare import (
+    checks,
+    merging,
+    preparation,
+    refreshing,
+    regions,
+    repairs,
+    titles,
+)
 from wagelens.sources.storage import new_run_folder
 from wagelens.sources.tables import load_table
 
@@ -116,3 +124,15 @@ def merge_posting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merging.merge_feed(feed, new_run_folder(spark, "merge"), _postings(spark, data_dir))
     shown = ["title", "location", SALARY, "views", "closed_time"]
     return merged.select("job_id", "action", "capture_id", *shown)
+
+
+def refresh_prepared_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the prepared table up to date from captures, keeping its fill value and its codes."""
+    output = new_run_folder(spark, "refresh")
+    refreshing.store_base(_postings(spark, data_dir), output)
+    return refreshing.refresh(load_table(spark, data_dir, "posting_feed"), output)
+
+
+def match_rare_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map rare and decorated titles to the common title in them, instead of pooling them all."""
+    return titles.standard_titles(_postings(spark, data_dir))
