@@ -10,16 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens import schemas
+from wagelens.operators.checkpoints import releasing_checkpoints
 from wagelens.plans import catalog, workflow
 from wagelens.plans.export import files
 from wagelens.plans.features import building
 from wagelens.plans.ingest import lenient, loading
-from wagelens.plans.models import scoring, training
-from wagelens.plans.prepare import merging, preparation
+from wagelens.plans.models import ranges, scoring, training
+from wagelens.plans.prepare import merging, preparation, refreshing
 from wagelens.plans.profile.report import write_profile
 from wagelens.plans.salaries import reports
 from wagelens.session import build_session
-from wagelens.sources.csv_files import read_csv, read_lines, read_records
+from wagelens.sources.csv_files import read_csv, read_lines
 from wagelens.sources.storage import matching_paths
 from wagelens.sources.tables import (
     load_table,
@@ -40,15 +41,20 @@ _JOBS = {
     "profile": (write_profile, "Write the data profile of the postings."),
     "outliers": (preparation.separate_outliers, "Set aside postings with implausible pay."),
     "prepare": (preparation.prepare, "Turn postings into the prepared table."),
+    "prepare-base": (refreshing.store_base, "Prepare postings so that they can be refreshed."),
+    "refresh": (refreshing.refresh, "Apply captures to that base, keeping its codes and fill."),
     "code-book": (preparation.write_code_book, "Store the label codes of the postings."),
     "export": (files.write_prepared, "Export the prepared table as CSV."),
     "analyse": (reports.analyse_lines, "Write the salary analysis and the files of state means."),
     "levels": (reports.report_levels_of_lines, "Report mean salary per experience level."),
     "features": (building.write_training_features, "Write standardized feature vectors."),
+    "fit-features": (building.fit_features, "Fit and save the model that builds the vectors."),
+    "apply-features": (building.apply_features, "Write vectors with the saved feature model."),
     "train": (training.train, "Train, score and save the linear salary model."),
     "compare": (training.compare, "Save the better of a linear and a tree model."),
     "tune": (training.tune, "Choose the linear model's penalty by cross-validation."),
     "estimate": (scoring.estimate_imputed, "Estimate the salaries that were imputed."),
+    "ranges": (ranges.estimate_ranges, "Give each job a range that likely holds its pay."),
     "score": (scoring.train_and_score, "Train on the prepared table and score raw postings."),
     "stream-land": (captures.land_captures, "Land each capture exactly once."),
     "stream-latest": (captures.track_latest, "Keep the latest version of every posting."),
@@ -135,8 +141,6 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
 def _read(spark: SparkSession, kind: str, path: str, is_csv: bool) -> DataFrame:
     if is_csv and kind == "lines":
         return read_lines(spark, path)
-    if is_csv and kind == "records":
-        return read_records(spark, path)
     if is_csv and kind == "prepared":
         return lenient.prepared_table(read_lines(spark, path))
     if is_csv:
@@ -148,18 +152,34 @@ def _read(spark: SparkSession, kind: str, path: str, is_csv: bool) -> DataFrame:
 
 
 def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    if job is loading.load_postings and options.csv:
+        loading.load_posting_files(spark, options.records, options.output)
+        return
     paths = {table.name: getattr(options, table.name) for table in _inputs_of(job)}
     arguments = {"output": options.output}
     if _is_stream(job):
         source = next(iter(paths))
         stream = read_stream(spark, paths.pop(source), _INPUTS[source], options.files_per_batch)
         arguments |= {source: stream, "every": options.every}
-    tables = {kind: _read(spark, kind, path, options.csv) for kind, path in paths.items() if path}
-    with ExitStack() as scratch:
-        if options.csv:
-            # Most jobs read their input several times, which CSV makes expensive.
-            tables = {kind: scratch.enter_context(staged(rows)) for kind, rows in tables.items()}
-        job(**tables, **arguments)
+    with releasing_checkpoints(spark), ExitStack() as scratch:
+        for kind, path in paths.items():
+            if not path:
+                continue
+            if options.csv and kind == "postings":
+                arguments[kind] = _load_postings(spark, path, options.output, job is write_profile)
+            elif options.csv:
+                # Most jobs read their input several times, which CSV makes expensive.
+                arguments[kind] = scratch.enter_context(staged(_read(spark, kind, path, True)))
+            else:
+                arguments[kind] = _read(spark, kind, path, False)
+        job(**arguments)
+
+
+def _load_postings(spark: SparkSession, path: str, output: str, with_repeats: bool) -> DataFrame:
+    """The sound postings of raw CSV files; the other lines go to quarantine in ``output``."""
+    loading.load_posting_files(spark, path, output)
+    read = loading.read_loaded_postings if with_repeats else loading.read_first_postings
+    return read(spark, output)
 
 
 def _run_workflow(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -64,4 +64,4 @@ def inferred_jobs(lines: DataFrame) -> DataFrame:
     salary into text, nor shifted flags the level into a number.
     """
     fixed = {LEVEL: StringType(), SALARY: DoubleType()}
-    return read_inferred(lines, schemas.PREPARED_COLUMNS.names, fixed)
+    return read_inferred(lines, fixed)

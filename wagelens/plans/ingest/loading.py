@@ -5,9 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens import schemas
-from wagelens.sources.csv_lines import checked_by_name, checked_by_position
+from wagelens.functions.csv_fields import drop_quotes
+from wagelens.operators.checkpoints import releasing_checkpoints
+from wagelens.operators.ranking import first_rows_per_group
+from wagelens.operators.repeats import reduce_repeats
+from wagelens.sources.csv_lines import (
+    checked_by_name,
+    checked_by_position,
+    file_headers,
+    with_headers,
+)
+from wagelens.sources.csv_records import read_records
 from wagelens.sources.storage import child
-from wagelens.sources.tables import read_routed, save_routed
+from wagelens.sources.tables import read_routed, save_routed, staged
 
 LOADED, QUARANTINE = "loaded", "quarantine"
 
@@ -22,14 +32,37 @@ def load_postings(records: DataFrame, output: str) -> DataFrame:
     of the rest: ``header``, ``malformed`` (broken quotes, or not 31 fields) or ``bad_value`` (no
     job id, or text that does not fit a number column). Returns the rows of both.
     """
-    checked = checked_by_position(records.withColumnsRenamed(_RECORDS_AS_LINES), schemas.POSTINGS)
+    lines = records.withColumnsRenamed(_RECORDS_AS_LINES)
+    status = F.when(F.col("line") == F.col("header"), "header").otherwise(_posting_status())
+    with releasing_checkpoints(records.sparkSession):
+        checked = with_headers(checked_by_position(lines, schemas.POSTINGS), file_headers(lines))
+        return _save_postings(checked, status, output)
+
+
+def load_posting_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Like ``load_postings``, but from CSV files. No sound record is lost to a damaged neighbour.
+
+    A line that starts no sound record is quarantined alone. Lines that only name the columns are
+    skipped, and a file need not have one.
+    """
+    names = F.lit(",".join(schemas.POSTINGS.names))
+    is_header = F.col("line").contains(schemas.POSTINGS.names[0]) & (drop_quotes("line") == names)
+    with releasing_checkpoints(spark), staged(read_records(spark, path, schemas.POSTINGS)) as found:
+        lines = found.withColumnsRenamed(_RECORDS_AS_LINES).where(~is_header)
+        checked = checked_by_position(lines, schemas.POSTINGS)
+        return _save_postings(checked, _posting_status(), output)
+
+
+def _posting_status() -> Column:
     is_whole = F.col("is_well_quoted") & (F.col("field_count") == len(schemas.POSTINGS))
-    status = (
-        F.when(F.col("line") == F.col("header"), "header")
-        .when(~is_whole, "malformed")
+    return (
+        F.when(~is_whole, "malformed")
         .when(F.col("has_bad_value") | F.isnull("job_id"), "bad_value")
         .otherwise(LOADED)
     )
+
+
+def _save_postings(checked: DataFrame, status: Column, output: str) -> DataFrame:
     original_names = {line: record for record, line in _RECORDS_AS_LINES.items()}
     outcomes = _outcomes(checked, status, schemas.POSTINGS).withColumnsRenamed(original_names)
     return _save(outcomes, output, _POSTINGS)
@@ -42,7 +75,6 @@ def load_prepared(lines: DataFrame, output: str) -> DataFrame:
     of the lines that would distort salary figures: ``empty``, ``broken_quotes``, ``short``,
     ``long`` or ``bad_number``. Returns the rows of both.
     """
-    checked = checked_by_name(lines, schemas.PREPARED_COLUMNS)
     status = (
         F.when(F.col("line") == "", "empty")
         .when(~F.col("is_well_quoted"), "broken_quotes")
@@ -51,7 +83,9 @@ def load_prepared(lines: DataFrame, output: str) -> DataFrame:
         .when(F.col("has_bad_value"), "bad_number")
         .otherwise(LOADED)
     )
-    return _save(_outcomes(checked, status, schemas.PREPARED_COLUMNS), output, _PREPARED)
+    with releasing_checkpoints(lines.sparkSession):
+        checked = checked_by_name(lines, schemas.PREPARED_COLUMNS)
+        return _save(_outcomes(checked, status, schemas.PREPARED_COLUMNS), output, _PREPARED)
 
 
 def _outcomes(checked: DataFrame, status: Column, schema: StructType) -> DataFrame:
@@ -80,6 +114,18 @@ def read_loaded_postings(spark: SparkSession, output: str) -> DataFrame:
     return read_routed(spark, child(output, _POSTINGS), LOADED, schemas.POSTINGS)
 
 
+def read_first_postings(spark: SparkSession, output: str) -> DataFrame:
+    """The same with one row per job: its first record, by file name and then position."""
+    order = ["file_name", "record_id"]
+    schema = StructType([*(schemas.POSTING_RECORDS[name] for name in order), *schemas.POSTINGS])
+
+    def firsts(repeats: DataFrame) -> DataFrame:
+        return first_rows_per_group(repeats, ["job_id"], order, 1).drop("position")
+
+    loaded = read_routed(spark, child(output, _POSTINGS), LOADED, schema)
+    return reduce_repeats(loaded, "job_id", firsts).drop(*order)
+
+
 def read_quarantined_records(spark: SparkSession, output: str) -> DataFrame:
     """The records that ``load_postings`` set aside."""
     return _read_quarantine(spark, child(output, _POSTINGS), schemas.POSTING_RECORDS)

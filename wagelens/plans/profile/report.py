@@ -13,7 +13,7 @@ from wagelens.operators.cleaning import with_timestamps
 from wagelens.operators.concurrency import run_together
 from wagelens.operators.ranking import first_rows
 from wagelens.plans.profile import sections
-from wagelens.sources.reports import write_report
+from wagelens.sources.reports import Listing, write_report
 from wagelens.sources.tables import small_table
 
 _FREE_TEXT_COLUMNS = ("location", "company_name", "title")
@@ -59,12 +59,12 @@ def write_profile(postings: DataFrame, output: str) -> DataFrame:
         "Top titles": partial(_top_values, tallies, "title"),
         "Numeric summary": columns.numbers,
         "Salary range check": reversed_ranges,
-        "Pay periods of salaried postings": periods.orderBy(F.desc("row_count"), "item"),
-        "Salary by work type": lambda: sections.salary_by_work_type(salaries).orderBy("position"),
+        "Pay periods of salaried postings": Listing(periods.orderBy(F.desc("row_count"), "item")),
+        "Salary by work type": partial(_work_types, salaries),
         "Top-paying locations": partial(sections.top_paying_locations, salaries),
         "Percentiles of views and applies": percentiles,
-        "Posts by month": months.orderBy("item"),
-        "Remote distribution": remote.orderBy(F.desc("row_count"), "item"),
+        "Posts by month": Listing(months.orderBy("item")),
+        "Remote distribution": Listing(remote.orderBy(F.desc("row_count"), "item")),
         "Skills text": skills,
         "Top skill tokens": tokens,
     }
@@ -91,6 +91,10 @@ def _tallies(postings: DataFrame) -> DataFrame:
     return checkpoint(frequencies.tally_columns(dated, columns, salaried=F.isnotnull(SALARY)))
 
 
+def _work_types(salaries: DataFrame) -> Listing:
+    return Listing(sections.salary_by_work_type(salaries).orderBy("position"))
+
+
 def _top_categories(tallies: DataFrame) -> DataFrame:
     categories = tallies.where(F.col("column_name").isin(*sections.CATEGORY_COLUMNS))
     top = frequencies.top_of_tallies(categories, sections.CATEGORY_COLUMNS)

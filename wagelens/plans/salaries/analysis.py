@@ -5,7 +5,7 @@ exports (``ingest.lenient.job_records``) and have ``title``, ``state``, ``work_t
 ``experience_level``, ``salary`` and ``is_remote``, none of them null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.numbers import money_mean, percent
@@ -43,8 +43,17 @@ def as_records(prepared: DataFrame, key: str = "row_id") -> DataFrame:
 
 def remote_share(records: DataFrame) -> DataFrame:
     """One row: ``total_jobs``, ``remote_jobs`` and ``remote_percent``."""
-    total, remote = F.count("*"), F.count_if("is_remote")
-    return records.agg(
+    return _remote_share(records, F.count("*"), F.count_if("is_remote"))
+
+
+def remote_share_of_states(states: DataFrame) -> DataFrame:
+    """The same from the result of ``by_state``."""
+    total, remote = (F.zeroifnull(F.sum(name)) for name in ("job_count", "remote_count"))
+    return _remote_share(states, total, remote)
+
+
+def _remote_share(rows: DataFrame, total: Column, remote: Column) -> DataFrame:
+    return rows.agg(
         total.alias("total_jobs"),
         remote.alias("remote_jobs"),
         percent(remote, total).alias("remote_percent"),

@@ -15,14 +15,24 @@ from wagelens.plans.export.files import write_state_means
 from wagelens.plans.ingest import lenient
 from wagelens.plans.salaries import analysis
 from wagelens.sources.csv_lines import stripped_value
-from wagelens.sources.reports import Section, write_report
-from wagelens.sources.tables import staged
+from wagelens.sources.reports import Listing, Section, write_report
+from wagelens.sources.tables import run_sql, staged
 
 JOBS_VIEW = "jobs"
 
 # A level needs more jobs than this for its mean salary to be reported.
 MIN_LEVEL_JOBS = 100
 
+_LARGE_LEVELS = f"""
+    SELECT {LEVEL} AS experience_level,
+           double(round(avg(try_cast({SALARY} AS DECIMAL(34, 10))), 2)) AS avg_salary,
+           count(*) AS job_count
+    FROM {JOBS_VIEW}
+    GROUP BY {LEVEL}
+    HAVING job_count > {MIN_LEVEL_JOBS}
+    ORDER BY avg_salary DESC, experience_level
+"""
+
 
 def first_remote_record(records: DataFrame) -> DataFrame:
     """The first remote job among records read from CSV lines, as one row per field."""
@@ -40,12 +50,12 @@ def write_state_report(
 ) -> DataFrame:
     """Write ``salary_analysis.md`` and both files of state means; return the ranked states."""
     spark = records.sparkSession
-    states = checkpoint(analysis.by_state(records))
+    states, titles = checkpoint(analysis.by_state(records)), analysis.titles_by_level(records)
     sections = {
-        "Remote jobs": analysis.remote_share(records),
+        "Remote jobs": analysis.remote_share_of_states(states),
         **(extra or {}),
         "First ten jobs and their tiers": analysis.with_tiers(records, key).orderBy(key).limit(10),
-        "Titles by experience level": analysis.titles_by_level(records).orderBy("experience_level"),
+        "Titles by experience level": Listing(titles.orderBy("experience_level")),
         "Highest-paid job": analysis.highest_paid(records, key),
         "Best-paying states": analysis.best_paying_states(states),
     }
@@ -65,11 +75,14 @@ def analyse_lines(lines: DataFrame, output: str) -> DataFrame:
     ``output`` receives the report, ``salary_by_state`` and ``states_ranked_by_salary``; a rerun
     replaces all three. Returns one row per state with its counts, pay and rank.
     """
-    # Only the sample remote record needs its source text.
-    texts = {name: F.when(F.col("is_remote"), F.col(name)) for name in ("line", "header")}
-    with staged(lenient.job_records(lines).withColumns(texts)) as records:
-        sample = {"First remote record": first_remote_record(records)}
-        return write_state_report(records, "line_id", output, sample)
+    parsed = lenient.job_records(lines)
+    with staged(parsed.drop("line", "header")) as records:
+
+        def sample() -> DataFrame:
+            first = records.where("is_remote").agg(F.min("line_id")).first()[0]
+            return first_remote_record(parsed.where(F.col("line_id") == F.lit(first)))
+
+        return write_state_report(records, "line_id", output, {"First remote record": sample})
 
 
 def by_level(jobs: DataFrame) -> DataFrame:
@@ -87,6 +100,11 @@ def large_levels(levels: DataFrame, more_than: int = MIN_LEVEL_JOBS) -> DataFram
     return levels.where(F.col("job_count") > more_than)
 
 
+def large_levels_in_sql(jobs: DataFrame) -> DataFrame:
+    """The reported levels, best-paying first, asked in SQL of ``jobs`` as the view ``jobs``."""
+    return run_sql(jobs.sparkSession, _LARGE_LEVELS, **{JOBS_VIEW: jobs})
+
+
 def write_level_report(jobs: DataFrame, output: str, more_than: int = MIN_LEVEL_JOBS) -> DataFrame:
     """Offer ``jobs`` to SQL as the view ``jobs``, and write ``experience_salaries.md`` from it.
 
@@ -102,7 +120,7 @@ def write_level_report(jobs: DataFrame, output: str, more_than: int = MIN_LEVEL_
     sections = {
         f"The view {JOBS_VIEW}": size,
         "Columns": describe_schema(jobs.schema),
-        f"Levels with more than {more_than} jobs": reported,
+        f"Levels with more than {more_than} jobs": Listing(reported),
     }
     write_report(spark, output, "experience_salaries", "Salary by experience level", sections)
     return reported

@@ -12,13 +12,14 @@ from wagelens import schemas
 from wagelens.functions.postings import SALARY
 from wagelens.modeling.design import Design
 from wagelens.modeling.metrics import PREDICTION
+from wagelens.operators.checkpoints import releasing_checkpoints
 from wagelens.operators.concurrency import run_together
 from wagelens.plans.features.inputs import FACTORS, SALARY_DESIGN
+from wagelens.plans.ingest import loading
 from wagelens.plans.models import training
 from wagelens.plans.prepare import preparation
 from wagelens.plans.profile.report import write_profile
 from wagelens.plans.salaries import analysis, reports
-from wagelens.sources.csv_files import read_csv
 from wagelens.sources.storage import child, is_file, read_text, write_text
 from wagelens.sources.tables import read_parquet, save_table
 
@@ -40,16 +41,17 @@ def run_workflow(
 
     Each stage writes to a subfolder of ``output`` that bears its name and reads only what earlier
     stages wrote. A later call skips the stages that have finished, unless the input has changed.
-    CSV input is first converted to Parquet, so that it is parsed only once.
+    CSV input is first loaded into Parquet, with a quarantine for what does not fit.
     """
 
     def load(folder: str) -> None:
-        parsed = read_csv(spark, postings_path, schemas.POSTINGS, multi_line=True)
-        save_table(parsed, folder, "postings")
+        loading.load_posting_files(spark, postings_path, folder)
 
-    def postings() -> DataFrame:
-        path = child(output, "loading/postings") if is_csv else postings_path
-        return read_parquet(spark, path, schemas.POSTINGS)
+    def postings(once: bool = False) -> DataFrame:
+        if not is_csv:
+            return read_parquet(spark, postings_path, schemas.POSTINGS)
+        read = loading.read_first_postings if once else loading.read_loaded_postings
+        return read(spark, child(output, "loading"))
 
     def prepared() -> DataFrame:
         path = child(output, f"preparation/{preparation.PREPARED_TABLE}")
@@ -58,7 +60,7 @@ def run_workflow(
     stages: dict[str, Callable[[str], object]] = {
         **({"loading": load} if is_csv else {}),
         "profile": lambda folder: write_profile(postings(), folder),
-        "preparation": lambda folder: preparation.prepare(postings(), folder),
+        "preparation": lambda folder: preparation.prepare(postings(once=True), folder),
         "salaries": lambda folder: _report_salaries(prepared(), folder),
         "training": lambda folder: _train_and_score(prepared(), folder),
     }
@@ -68,7 +70,8 @@ def run_workflow(
             _log.info("Stage %s has finished before; skipping it.", name)
             continue
         _log.info("Running stage %s.", name)
-        run(child(output, name))
+        with releasing_checkpoints(spark):
+            run(child(output, name))
         progress.record(name)
     return spark.read.parquet(child(output, f"training/{_PREDICTIONS}"))
 

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens.functions.columns import ColumnOrName, quoted
-from wagelens.functions.text import strip
-from wagelens.operators.cleaning import drop_header_copies
+from wagelens.functions.columns import ColumnOrName
 from wagelens.sources.storage import child
 
 _DIALECT = {
@@ -31,47 +29,28 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV files of one layout. Without a schema, an extra pass infers the types.
 
-    A file with another header is an error rather than a table of shifted columns. ``multi_line``
-    allows line breaks inside quoted fields, at the price of one task per file.
+    A file with another header is an error rather than a table of shifted columns, and so is a
+    record that does not fit a given ``schema``. ``multi_line`` allows line breaks inside quoted
+    fields, at the price of one task per file.
     """
     reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=multi_line)
-    return reader.csv(str(path), schema=schema, inferSchema=schema is None)
+    mode = "PERMISSIVE" if schema is None else "FAILFAST"
+    return reader.csv(str(path), schema=schema, inferSchema=schema is None, mode=mode)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files of one layout as stripped text, without repeated header rows."""
-    rows = spark.read.options(**_DIALECT, header=True, enforceSchema=False).csv(str(path))
-    stripped = [strip(quoted(name)).alias(name) for name in rows.columns]
-    return drop_header_copies(rows.select(*stripped))
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read text files as ``(line_id, file_name, line)``, the input of ``sources.csv_lines``.
 
-    Spark hands out the splits of a file in order, so the ids rise within each file.
+    Spark hands out the splits of a file in order, so the ids rise within each file. Any kind of
+    line break ends a line, unless ``line_end`` names one.
     """
-    return spark.read.text(str(path)).select(
+    return spark.read.text(str(path), lineSep=line_end).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as ``(record_id, file_name, csv_text)``; a record may span lines.
-
-    Spark's parser finds where records end, with one task per file. It is told to expect a single
-    field, and so hands back the untouched text of every record that has more. A record that was
-    cut off inside a quote swallows the start of the next one, after which the parser recovers.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="text")
-    return reader.csv(str(path), schema="only_field string, text string").select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.coalesce("text", "only_field", F.lit("")).alias("csv_text"),
-    )
-
-
 def _write(rows: DataFrame, path: str, **options: object) -> str:
     # Without a comment character of its own, the writer quotes values that begin with "#".
     writer = rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", comment="\0")

@@ -8,14 +8,8 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 
 from wagelens.functions.csv_fields import drop_quotes, split_lenient
 from wagelens.functions.numbers import parse_as, parse_double, parse_whole
-from wagelens.operators.checkpoints import Measured, measure
-from wagelens.operators.joins import lookup
-from wagelens.sources.csv_lines import (
-    file_headers,
-    is_data_line,
-    spread_for_parsing,
-    verbatim_columns,
-)
+from wagelens.operators.checkpoints import Measured
+from wagelens.sources.csv_lines import data_lines, file_headers, positions_of, verbatim_columns
 
 # Each type holds all values of those before it, so a column's type is that of its widest value.
 _TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
@@ -32,21 +26,25 @@ def _width_of(text: str) -> Column:
     )
 
 
-def _column_widths(lines: DataFrame, headers: Measured) -> DataFrame:
-    """Per file and header column: its ``non_null_count`` and the ``width`` of its widest value."""
-    body = lookup(spread_for_parsing(lines), headers, ["file_name"]).where(is_data_line())
-    values = body.select("file_name", F.posexplode(split_lenient("line")).alias("at", "field"))
+def _column_widths(
+    lines: DataFrame, headers: Measured, key: str, skipped: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``key`` and header column: its ``non_null_count`` and the ``width`` of its widest value.
+
+    ``key`` is ``file_name`` or ``layout``. The values of the ``skipped`` columns are not looked at.
+    """
+    body = data_lines(lines, headers, positions_of(skipped, drop_quotes))
     widths = (
-        values.withColumn("value", drop_quotes("field"))
-        .where(F.col("value") != "")
-        .groupBy("file_name", "at")
+        body.select(key, "_positions", F.posexplode(split_lenient("line")).alias("at", "field"))
+        .withColumn("value", drop_quotes("field"))
+        .where(~F.array_contains("_positions", F.col("at")) & (F.col("value") != ""))
+        .groupBy(key, "at")
         .agg(F.max(_width_of("value")).alias("width"), F.count("*").alias("non_null_count"))
     )
     names = F.posexplode(F.transform(split_lenient("header"), drop_quotes))
-    first_file = headers.rows.agg(F.min("file_name")).scalar()
-    columns = headers.rows.select("file_name", names.alias("at", "column_name"))
-    columns = columns.withColumn("in_first_file", F.col("file_name") == first_file)
-    return columns.join(widths, ["file_name", "at"], "left")
+    named = headers.rows.groupBy(key, "header").agg(F.min("file_name").alias("first_file"))
+    columns = named.select(key, "first_file", names.alias("at", "column_name"))
+    return columns.join(widths, [key, "at"], "left")
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     that file. A column without values is a string.
     """
     type_names = F.lit([data_type.simpleString() for data_type in _TYPES])
-    return _column_widths(lines, measure(file_headers(lines))).select(
+    return _column_widths(lines, file_headers(lines), "file_name").select(
         "file_name",
         (F.col("at") + 1).alias("position"),
         "column_name",
@@ -65,22 +63,18 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(
-    lines: DataFrame, known: Sequence[str] = (), fixed: Mapping[str, DataType] | None = None
-) -> DataFrame:
+def read_inferred(lines: DataFrame, fixed: Mapping[str, DataType] | None = None) -> DataFrame:
     """Read all files as one table whose column types are inferred from all of their values.
 
-    As with Spark's own reader, the first file's header names the columns. The ``known`` names
-    are added if any other file has them. ``fixed`` columns are always there and have the given
-    type, with null for values that do not fit it.
+    The table has every column that any header names, in the order in which the files introduce
+    them. ``fixed`` columns are always there and have the given type, with null for values that do
+    not fit it.
     """
-    headers = measure(file_headers(lines))
-    place = F.struct((~F.col("in_first_file")).alias("is_later"), "at")
+    headers = file_headers(lines)
     found = (
-        _column_widths(lines, headers)
+        _column_widths(lines, headers, "layout", skipped=list(fixed or {}))
         .groupBy("column_name")
-        .agg(F.max("width").alias("width"), F.min(place).alias("place"))
-        .where(~F.col("place.is_later") | F.col("column_name").isin(*known))
+        .agg(F.max("width").alias("width"), F.min(F.struct("first_file", "at")).alias("place"))
         .collect()
     )
     types = {
@@ -90,4 +84,4 @@ def read_inferred(
     types.update(fixed or {})
     aliases = {name: f"_column_{number}" for number, name in enumerate(types)}
     columns = [parse_as(aliases[name], data_type).alias(name) for name, data_type in types.items()]
-    return verbatim_columns(lines, aliases, headers.rows).select(*columns)
+    return verbatim_columns(lines, aliases, headers).select(*columns)

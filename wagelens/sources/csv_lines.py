@@ -20,12 +20,37 @@ from wagelens.functions.csv_fields import (
 )
 from wagelens.functions.numbers import parse_as
 from wagelens.functions.text import strip
+from wagelens.operators.checkpoints import Measured, measure
 from wagelens.operators.joins import lookup
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_name`` and its ``header``, the line with the lowest id."""
-    return lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
+def file_headers(lines: DataFrame) -> Measured:
+    """One row per file: ``file_name``, its ``header`` (the line with the lowest id) and ``layout``.
+
+    ``layout`` is a hash of the header. The first ids are found without reading any text.
+    """
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    marked = lookup(lines, firsts.select("line_id", F.lit(True).alias("is_first")), ["line_id"])
+    headers = marked.where("is_first").select("file_name", "line", F.xxhash64("line"))
+    return measure(headers.toDF("file_name", "header", "layout"))
+
+
+def with_headers(
+    lines: DataFrame, headers: Measured, facts: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add to each line its file's ``header`` and ``layout``, and short ``facts`` of the header.
+
+    If the files are too many to broadcast a header for each, the headers are looked up once per
+    layout, and only files that depart from the most common layout are listed.
+    """
+    if headers.fits_broadcast:
+        return lookup(lines, headers.part(headers.rows.withColumns(facts or {})), ["file_name"])
+    layouts = measure(headers.rows.groupBy("layout", "header").count())
+    usual = layouts.rows.agg(F.max_by("layout", "count")).first()[0]
+    exceptions = headers.rows.where(F.col("layout") != usual).drop("header")
+    placed = lookup(lines, exceptions, ["file_name"])
+    placed = placed.withColumn("layout", F.coalesce("layout", F.lit(usual)))
+    return lookup(placed, layouts.rows.drop("count").withColumns(facts or {}), ["layout"])
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
@@ -40,7 +65,7 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
 
 def drop_headers(lines: DataFrame) -> DataFrame:
     """The lines that differ from their own file's header."""
-    return lookup(lines, file_headers(lines), ["file_name"]).where(is_data_line()).drop("header")
+    return with_headers(lines, file_headers(lines)).where(is_data_line()).select(*lines.columns)
 
 
 def is_data_line() -> Column:
@@ -48,9 +73,9 @@ def is_data_line() -> Column:
     return F.col("line") != F.col("header")
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines, ready for parsing, each with its file's row of ``headers``."""
-    return lookup(spread_for_parsing(lines), headers, ["file_name"])
+def data_lines(lines: DataFrame, headers: Measured, facts: Mapping[str, Column]) -> DataFrame:
+    """``with_headers`` for the lines that are no headers, spread out for parsing."""
+    return with_headers(spread_for_parsing(lines), headers, facts).where(is_data_line())
 
 
 def stripped_value(field: Column) -> Column:
@@ -63,17 +88,11 @@ def verbatim_value(field: Column) -> Column:
     return F.nullif(drop_quotes(field), F.lit(""))
 
 
-def _layouts(
-    headers: DataFrame, names: Sequence[str], value_of: Callable[[Column], Column]
-) -> DataFrame:
-    """Add ``header_width``, and where each of ``names`` stands: from 0, or -1 if it is absent."""
-    split = headers.withColumn("_names", F.transform(split_lenient("header"), value_of))
-    places = F.array(*[F.array_position("_names", name) for name in names])
-    layout = {
-        "header_width": F.size("_names"),
-        "_positions": F.transform(places, lambda place: (place - 1).cast("int")),
-    }
-    return split.withColumns(layout).drop("_names")
+def positions_of(names: Sequence[str], value_of: Callable[[Column], Column]) -> dict[str, Column]:
+    """``header_width``, and where each of ``names`` stands: from 0, or -1 if it is absent."""
+    found, wanted = F.transform(split_lenient("header"), value_of), F.lit(list(names))
+    places = F.transform(wanted, lambda name: (F.array_position(found, name) - 1).cast("int"))
+    return {"header_width": F.size(found), "_positions": places}
 
 
 def _field(number: int) -> Column:
@@ -82,11 +101,11 @@ def _field(number: int) -> Column:
 
 def _lenient_columns(
     lines: DataFrame,
-    headers: DataFrame,
+    headers: Measured,
     columns: Mapping[str, str],
     value_of: Callable[[Column], Column],
 ) -> DataFrame:
-    body = _with_headers(lines, _layouts(headers, list(columns), value_of)).where(is_data_line())
+    body = data_lines(lines, headers, positions_of(list(columns), value_of))
     values = [value_of(_field(at)).alias(alias) for at, alias in enumerate(columns.values())]
     # A later filter would be pushed below a plain projection, with a copy of the split for every
     # mention of a field. It cannot pass a generator.
@@ -106,7 +125,7 @@ def stripped_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def verbatim_columns(
-    lines: DataFrame, names: Sequence[str] | Mapping[str, str], headers: DataFrame | None = None
+    lines: DataFrame, names: Sequence[str] | Mapping[str, str], headers: Measured | None = None
 ) -> DataFrame:
     """Like ``stripped_columns``, but blanks stay, empty fields are null and empty lines go.
 
@@ -121,11 +140,11 @@ def verbatim_columns(
 def checked_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse every line, headers included, strictly as the fields of ``schema`` in order.
 
-    Adds ``header``, the typed columns, and what it takes to tell whether they can be trusted:
+    Adds the typed columns, and what it takes to tell whether they can be trusted:
     ``is_well_quoted``, ``field_count``, and ``has_bad_value`` for text that does not fit its type.
     """
     fields = [F.get("_fields", number) for number in range(len(schema))]
-    return _check(_with_headers(lines, file_headers(lines)), schema, fields, padded=False)
+    return _check(spread_for_parsing(lines), schema, fields, padded=False)
 
 
 def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -133,8 +152,7 @@ def checked_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Columns that the header lacks are null, numbers may be padded, and ``header_width`` is added.
     """
-    layouts = _layouts(file_headers(lines), schema.names, unquote)
-    body = _with_headers(lines, layouts).where(is_data_line())
+    body = data_lines(lines, file_headers(lines), positions_of(schema.names, unquote))
     fields = [_field(number) for number in range(len(schema))]
     return _check(body, schema, fields, padded=True).drop("_positions")
 

@@ -2,18 +2,30 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from wagelens.operators.checkpoints import checkpoint, releasing_checkpoints
 from wagelens.operators.concurrency import run_together
 from wagelens.sources.csv_files import write_csv
 from wagelens.sources.storage import child, write_text
 
-# Longer tables are written by Spark as CSV beside the report, which then points to them.
-MAX_INLINE_ROWS = 1_000
+LISTED_ROWS = 200
 
-# Named facts, some rows, a table, or a function that builds a table and may run jobs to do so.
-Section = Mapping[str, object] | list[Row] | DataFrame | Callable[[], DataFrame]
+
+class Listing(NamedTuple):
+    """A section whose number of rows the data decides.
+
+    All rows are always written as CSV beside the report, which shows the first ``LISTED_ROWS``.
+    """
+
+    rows: DataFrame
+
+
+# Named facts, some rows, a table of bounded size, a listing, or a function that builds one of the
+# last two and may run jobs to do so.
+Section = Mapping[str, object] | list[Row] | DataFrame | Listing | Callable[[], DataFrame | Listing]
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r", "\t": "\\t"})
 
@@ -29,7 +41,8 @@ def write_report(
         partial(_render, section, folder, f"{name}_section_{number}")
         for number, section in enumerate(sections.values(), start=1)
     ]
-    bodies = run_together(spark, *tasks)
+    with releasing_checkpoints(spark):
+        bodies = run_together(spark, *tasks)
     parts = [f"## {heading}\n\n{body}" for heading, body in zip(sections, bodies, strict=True)]
     path = child(folder, f"{name}.md")
     write_text(spark, path, "\n\n".join([f"# {title}", *parts]) + "\n")
@@ -41,12 +54,14 @@ def _render(section: Section, folder: str, attachment: str) -> str:
         return _table(("item", "value"), section.items())
     if isinstance(section, list):
         return _table(list(section[0].asDict()), section)
-    rows = section if isinstance(section, DataFrame) else section()
-    head = rows.take(MAX_INLINE_ROWS + 1)
-    if len(head) <= MAX_INLINE_ROWS:
-        return _table(rows.columns, head)
+    if isinstance(section, DataFrame):
+        return _table(section.columns, section.collect())
+    if not isinstance(section, Listing):
+        return _render(section(), folder, attachment)
+    rows = checkpoint(section.rows)
     write_csv(rows, folder, attachment)
-    return f"More than {MAX_INLINE_ROWS:,} rows: see [{attachment}]({attachment}/)."
+    shown = _table(rows.columns, rows.take(LISTED_ROWS))
+    return f"{shown}\n\nUp to {LISTED_ROWS} rows are shown; [{attachment}]({attachment}/) has all."
 
 
 def _table(columns: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
