@@ -2,9 +2,10 @@
 
 import pytest
 
+from tests.support import assert_same_table
 from wagelens.cli import main
 from wagelens.plans.catalog import named_queries
-from wagelens.sources.csv_files import write_csv
+from wagelens.plans.ingest import loading
 from wagelens.sources.tables import load_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,13 +47,26 @@ def test_what_prepare_writes_feeds_the_later_commands(small_dir, tmp_path):
     assert counts[0] == counts[1] != []
 
 
-def test_the_workflow_starts_from_csv_with_line_breaks_in_its_fields(spark, small_dir, tmp_path):
-    postings = load_table(spark, small_dir, "postings")
-    source = write_csv(postings, str(tmp_path), "raw")
-    run("workflow", "--postings", source, "--csv", "--output", tmp_path / "out")
-    profile = (tmp_path / "out" / "profile" / "profile.md").read_text(encoding="utf-8")
-    assert f"| rows | {postings.count()} |" in profile
-    assert (tmp_path / "out" / "training" / "model.md").exists()
+def test_every_command_loads_the_same_sound_records_from_dirty_files(spark, sample_dir, tmp_path):
+    records = load_table(spark, sample_dir, "posting_records")
+    source = tmp_path / "files"
+    source.mkdir()
+    for name, file in records.toPandas().sort_values("record_id").groupby("file_name"):
+        (source / name).write_bytes("".join(file.csv_text + "\n").encode())
+    loading.load_postings(records, str(tmp_path / "table"))
+    expected = loading.read_loaded_postings(spark, str(tmp_path / "table")).toArrow()
+
+    run("load-postings", "--records", source, "--csv", "--output", tmp_path / "load")
+    run("prepare", "--postings", source, "--csv", "--output", tmp_path / "prepare")
+    run("workflow", "--postings", source, "--csv", "--output", tmp_path / "all")
+    for folder in ("load", "prepare", "all/loading"):
+        loaded = loading.read_loaded_postings(spark, str(tmp_path / folder))
+        assert_same_table(loaded.toArrow(), expected)
+    jobs = spark.read.parquet(str(tmp_path / "prepare" / "prepared")).toPandas().job_id
+    assert jobs.is_unique and jobs.notna().all()
+    profile = (tmp_path / "all" / "profile" / "profile.md").read_text(encoding="utf-8")
+    assert f"| rows | {len(expected)} |" in profile
+    assert (tmp_path / "all" / "training" / "model.md").exists()
 
 
 def test_stream_commands_catch_up_and_stop(small_dir, tmp_path):

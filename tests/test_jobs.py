@@ -7,12 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, tuples
+from tests.support import assert_same_table, frame, plan_of, tuples
 from wagelens import schemas
+from wagelens.operators.repeats import reduce_repeats
 from wagelens.plans import workflow
 from wagelens.plans.ingest import loading
 from wagelens.plans.models.queries import postings_to_salary_model
-from wagelens.plans.prepare import merging, preparation, regions, repairs
+from wagelens.plans.prepare import (
+    checks,
+    merging,
+    preparation,
+    refreshing,
+    regions,
+    repairs,
+    titles,
+)
 from wagelens.plans.profile.report import write_profile
 from wagelens.plans.salaries import reports
 from wagelens.sources.csv_files import read_export
@@ -240,6 +249,9 @@ def test_merged_states_cover_every_job_in_far_fewer_groups(spark, sample_dir):
     states = regions.rank_merged_states(regions.map_locations(postings)).toPandas()
     assert states.job_count.sum() == postings.select("job_id").distinct().count()
     assert len(states) < states.spelling_count.sum() / 3
+    assert "UNKNOWN" in set(states.merged_state[~states.is_region])
+    ranks = states.avg_salary.where(states.is_region).rank(method="min", ascending=False)
+    assert states.salary_rank.equals(ranks)
 
 
 def test_a_shifted_row_is_restored_exactly(spark):
@@ -249,3 +261,98 @@ def test_a_shifted_row_is_restored_exactly(spark):
     shifted = (2, "Cook", "Nights", None, "1.0", None, "70000.0", "Original", None, *codes)
     repaired = repairs.unshift_rows(small_table(spark, [sound, shifted], schemas.PREPARED_JOBS))
     assert sorted(repaired.collect()) == [(*sound, False), (2, *sound[1:], True)]
+
+
+def test_two_of_three_marks_give_a_shifted_row_away(spark):
+    # Made-up values of the level, salary source and state columns, and the source they stand for.
+    cases = [
+        ((None, "70000.0", "Imputed"), "Imputed"),
+        ((" 1.0", None, " Imputed\t"), "Imputed"),
+        (("0.0", "7e4", None), None),
+    ]
+    marks = ("formatted_experience_level", "salary_source", "state")
+    rows = [{"row_id": at, **dict(zip(marks, case[0]))} for at, case in enumerate(cases)]
+    doubtful = {"row_id": 9, **dict(zip(marks, ("1.0", "Original", "AAA")))}
+    repaired = repairs.unshift_rows(frame(spark, [*rows, doubtful], schemas.PREPARED_JOBS))
+    expected = [(at, True, source, None) for at, (_, source) in enumerate(cases)]
+    shown = repaired.select("row_id", "was_shifted", "salary_source", "state")
+    assert sorted(shown.collect()) == [*expected, (9, False, "Original", "AAA")]
+
+
+def test_times_in_other_units_or_out_of_order_are_named(spark):
+    now = 1.74e12
+    cases = [
+        ({"listed_time": now, "expiry": now, "original_listed_time": now}, []),
+        ({"listed_time": now / 1e3, "expiry": now - 1}, ["in_seconds", "expires"]),
+        ({"listed_time": now * 1e3, "expiry": now + 1}, ["in_microseconds"]),
+        ({"listed_time": 0.0, "expiry": -1.0}, ["unusable"]),
+        ({"listed_time": now, "closed_time": now - 1}, ["closed"]),
+        ({"listed_time": now, "original_listed_time": now + 1}, ["first_listed"]),
+        ({"expiry": now}, []),
+    ]
+    postings = [{"job_id": at, **times} for at, (times, _) in enumerate(cases)]
+    found = checks.time_contradictions(frame(spark, postings * 2, schemas.POSTINGS)).collect()
+    for at, (_, words) in enumerate(cases):
+        problems = [row.problem for row in found if row.job_id == at]
+        assert len(problems) == len(words) and all(word in str(problems) for word in words)
+    assert {row.likely_listed_time for row in found} == {now, None}
+
+
+def test_the_suggested_period_is_the_one_nearest_to_usual_pay(spark):
+    def job(job_id, amount, period, salary):
+        pay = {"med_salary": amount, "pay_period": period, "normalized_salary": salary}
+        return {"job_id": job_id, "formatted_work_type": "Full-time", **pay}
+
+    postings = [
+        job(1, 60_000.0, "YEARLY", 60_000.0),
+        job(2, 30.0, "YEARLY", 30.0),
+        job(3, 5_000.0, "YEARLY", 5_000.0),
+        job(4, 70_000.0, "HOURLY", 145_600_000.0),
+        job(5, 1.0, "YEARLY", 1.0),
+    ]
+    result = repairs.suggest_pay_periods(frame(spark, postings, schemas.POSTINGS))
+    assert sorted(result.select("job_id", "suggested_period", "suggested_salary").collect()) == [
+        (2, "HOURLY", 62_400.0),
+        (3, "MONTHLY", 60_000.0),
+        (4, "YEARLY", 70_000.0),
+        (5, None, None),
+    ]
+
+
+def test_titles_match_the_longest_and_then_the_most_common_title_in_them(spark):
+    common = ["Cook"] * 5 + ["Line Cook"] * 3 + ["LINE-COOK!"] * 2 + ["Baker"] * 9
+    expected = {
+        "Sr. line  cook (Baker)": "line cook",
+        "Cook / Baker": "baker",
+        "Cookie Line": None,
+        "--": None,
+        None: None,
+    }
+    postings = [{"job_id": at, "title": title} for at, title in enumerate([*common, *expected])]
+    result = titles.standard_titles(frame(spark, postings, schemas.POSTINGS)).collect()
+    assert {row.title: row.standard_title for row in result}.items() >= expected.items()
+    totals = {(row.standard_title, row.standard_jobs) for row in result}
+    assert totals == {("cook", 5), ("line cook", 6), ("baker", 10), (None, 3)}
+
+
+def test_refreshing_again_changes_nothing_and_no_code_ever_moves(spark, awkward_dir, tmp_path):
+    feed, output = load_table(spark, awkward_dir, "posting_feed"), str(tmp_path)
+    refreshing.store_base(load_table(spark, awkward_dir, "postings").where("job_id < 9"), output)
+    book = refreshing.stored_code_book(spark, output)
+    base_codes = set(book.read().collect())
+
+    first = refreshing.refresh(feed, output).toArrow()
+    codes = set(book.read().collect())
+    assert codes > base_codes
+    assert len({(entry.column_name, entry.code) for entry in codes}) == len(codes)
+    assert_same_table(refreshing.refresh(feed.where("capture_id < 99"), output).toArrow(), first)
+    assert set(book.read().collect()) == codes
+    quarantined = merging.quarantined_captures(spark, output).read()
+    assert quarantined.count() == feed.where("job_id IS NULL").distinct().count()
+
+
+def test_only_repeated_jobs_are_shuffled_whole(spark, small_dir):
+    postings = load_table(spark, small_dir, "postings")
+    single, repeated = plan_of(reduce_repeats(postings, "job_id")).split("HashAggregate", 1)
+    assert "isnull(_copies" in single and not re.search(r"\bExchange", single)
+    assert re.search("BroadcastHashJoin .* Inner", repeated)

@@ -9,19 +9,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import dense
-from tests.support import tuples
+from tests.support import configured, tuples
+from wagelens import settings
 from wagelens.functions.postings import SALARY
 from wagelens.functions.sampling import split_of
 from wagelens.modeling.design import Design
+from wagelens.plans.export.files import write_prepared
 from wagelens.plans.features import building
 from wagelens.plans.features.inputs import FACTORS, SALARY_DESIGN, usable_rows
 from wagelens.plans.features.queries import train_test_split
-from wagelens.plans.models import queries, scoring, training
+from wagelens.plans.models import queries, ranges, scoring, training
+from wagelens.sources.csv_files import read_lines
 from wagelens.sources.tables import load_table
+from wagelens.streaming.queries import stream_score_postings
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
+    """Realistic tables, and awkward ones under the strategies for huge inputs."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
 
 
@@ -47,8 +54,7 @@ def test_split_is_complete_and_even_in_every_part(spark, data_dir):
 
 def test_feature_vectors_are_standardized_by_the_training_rows(spark, data_dir, tmp_path):
     prepared = load_table(spark, data_dir, "prepared_jobs")
-    described = by_row(building.write_training_features(prepared, str(tmp_path)))
-    written = building.read_features(spark, str(tmp_path))
+    written = building.write_training_features(prepared, str(tmp_path))
     result = by_row(written.withColumn("features", vector_to_array("features")))
     jobs, is_training = dense.usable(data_dir), result.split == "train"
 
@@ -61,11 +67,15 @@ def test_feature_vectors_are_standardized_by_the_training_rows(spark, data_dir,
     expected = (raw - raw[is_training].mean(axis=0)) / np.where(deviation, deviation, np.inf)
 
     np.testing.assert_allclose(np.stack(result.features), expected, atol=1e-9)
-    np.testing.assert_allclose(described.feature_norm, np.linalg.norm(expected, axis=1))
-    np.testing.assert_allclose(described[["level_scaled", "remote_scaled"]], expected[:, -2:])
+    np.testing.assert_allclose(result.feature_norm, np.linalg.norm(expected, axis=1))
+    np.testing.assert_allclose(result[["level_scaled", "remote_scaled"]], expected[:, -2:])
     counts = f"| {prepared.count()} | {len(jobs)} | {is_training.sum()} | {(~is_training).sum()} |"
     assert counts in (tmp_path / "features.md").read_text()
 
+    again = building.load_feature_model(str(tmp_path)).transform(usable_rows(prepared))
+    reloaded = by_row(again.select("row_id", vector_to_array("features").alias("features")))
+    np.testing.assert_array_equal(np.stack(reloaded.features), np.stack(result.features))
+
 
 def test_training_equals_a_dense_ridge_fit_of_the_training_rows(spark, data_dir, tmp_path):
     prepared = load_table(spark, data_dir, "prepared_jobs")
@@ -214,3 +224,69 @@ def test_every_odd_posting_gets_one_estimate_that_ignores_its_pay(
     repriced = postings.withColumn(SALARY, F.lit(1.0))
     again = scoring.score_postings(repriced, str(tmp_path / "estimator"), str(tmp_path))
     assert tuples(again.select("job_id", "prediction")) == estimates
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.postings_to_salary_model,
+        queries.compare_salary_models,
+        queries.score_new_postings,
+        stream_score_postings,
+    ],
+)
+def test_predictions_do_not_depend_on_where_the_titles_are_solved(spark, small_dir, query):
+    in_memory = np.sort(query(spark, small_dir).toPandas().prediction)
+    with configured(spark, {settings.SOLVER_BYTES.key: "0"}):
+        in_spark = np.sort(query(spark, small_dir).toPandas().prediction)
+    np.testing.assert_allclose(in_spark, in_memory, rtol=1e-6)
+
+
+def test_training_from_csv_equals_a_dense_fit_of_standardized_features(spark, prepared, tmp_path):
+    lines = read_lines(spark, write_prepared(prepared, str(tmp_path)))
+    result = by_row(training.train_on_vectors(lines, str(tmp_path)))
+    is_training, factors = (result.split == "train").to_numpy(), list(SALARY_DESIGN.features)
+    stated = tuples(usable_rows(prepared).select(SALARY, *factors))
+    assert sorted(result[["label", *factors]].itertuples(index=False)) == sorted(stated)
+
+    def one_hot(name):
+        counts = result[name][is_training].astype(str).value_counts().sort_index()
+        with_slot = counts.sort_values(ascending=False, kind="stable").index[:-1]
+        return result[[name]].to_numpy() == with_slot.astype(float).to_numpy()
+
+    raw = np.column_stack([*map(one_hot, factors[:3]), result[factors[3:]]])
+    scaled = (raw - raw[is_training].mean(axis=0)) / raw[is_training].std(axis=0)
+    seen, labels = scaled[is_training], result.label[is_training]
+    normal = seen.T @ seen / len(seen) + 0.05 * np.eye(raw.shape[1])
+    expected = labels.mean() + scaled @ np.linalg.solve(normal, seen.T @ labels / len(seen))
+    np.testing.assert_allclose(result.prediction, expected, rtol=1e-6)
+
+    test = result[~is_training]
+    np.testing.assert_allclose(result.test_r2, dense.r_squared(test.label, test.prediction))
+    assert result.test_r2.min() > 0.4
+    assert f"| rows_loaded | {prepared.count()} |" in (tmp_path / "model.md").read_text()
+
+
+def test_damaged_lines_get_finite_estimates(spark, awkward_dir):
+    result = queries.csv_to_salary_model(spark, awkward_dir).toPandas()
+    assert len(result) > 100 and np.isfinite(result.prediction).all()
+
+
+def test_ranges_hold_four_in_five_and_beat_one_range_for_all(spark, prepared, tmp_path):
+    result = by_row(ranges.estimate_ranges(prepared, str(tmp_path)))
+    test = result[result.split == "test"]
+
+    def loss(low, high):
+        return (high - low + 10 * (test.label - test.label.clip(low, high)).abs()).mean()
+
+    inside = test.label.between(test.salary_low, test.salary_high).mean()
+    assert inside == pytest.approx(0.8, abs=0.05)
+    overall = result.label[result.split == "train"].quantile([0.1, 0.9])
+    assert loss(test.salary_low, test.salary_high) < 0.8 * loss(*overall)
+    assert (result.salary_low < result.salary_high).all()
+    assert f"| {len(test)} | {round(inside, 4)} |" in (tmp_path / "salary_ranges.md").read_text()
+
+    scale = F.when(split_of("row_id") == "test", -9).otherwise(1)
+    altered = prepared.withColumn(SALARY, F.col(SALARY) * scale)
+    again = by_row(ranges.estimate_ranges(altered, str(tmp_path)))
+    np.testing.assert_allclose(again.salary_high, result.salary_high)

@@ -186,15 +186,13 @@ def test_clipping_repeats_until_every_group_has_settled(spark):
 
 
 def test_cleaning_steps_chain(spark):
-    lines = [("name", "pay"), (" Ann ", "1e3"), ("name", "n/a"), (None, None)]
+    lines = [(" Ann ", "1e3"), ("name", "n/a"), (None, None)]
     cleaned = (
         small_table(spark, lines, "name string, pay string")
-        .transform(cleaning.drop_header_copies)
-        .transform(cleaning.select_or_default, {"name": None, "pay": None, "state": "-"})
         .transform(cleaning.fill_blanks, ["name"])
         .transform(cleaning.parse_numbers, ["pay"], default=0.0)
     )
-    assert tuples(cleaned) == [("Ann", 1e3, "-"), ("Unknown", 0.0, "-"), ("name", 0.0, "-")]
+    assert tuples(cleaned) == [("Ann", 1e3), ("Unknown", 0.0), ("name", 0.0)]
 
 
 def test_tasks_run_together_keep_their_order_context_and_failures(spark):

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import configured, tuples
-from wagelens import schemas
-from wagelens.operators.checkpoints import measure
-from wagelens.sources import csv_files, reports, storage
+from tests.support import configured, plan_of, tuples
+from wagelens import schemas, settings
+from wagelens.operators.checkpoints import checkpoint, measure, releasing_checkpoints
+from wagelens.operators.concurrency import run_together
+from wagelens.sources import csv_files, csv_lines, reports, storage
 from wagelens.sources.csv_inference import read_inferred
+from wagelens.sources.keyed import KeyedTable
 from wagelens.sources.tables import read_routed, save_routed, small_table, staged
-from wagelens.sources.versioned import KeyedTable, VersionedTable
+from wagelens.sources.versioned import VersionedTable
 
 MARKS = ['"', ",", "\\", "\n", "\r", " ", "#", "é"]
 TRICKY_TEXTS = ["".join(marks) for n in (1, 2, 3) for marks in itertools.product(MARKS, repeat=n)]
@@ -48,19 +51,17 @@ def test_single_file_keeps_its_order_and_quotes_only_where_needed(spark, tmp_pat
     assert read_back == [(at, *record) for at, record in enumerate(records, start=1)]
 
 
-def test_reading_csv_files_with_inferred_types_and_as_text(spark, tmp_path):
+def test_reading_csv_files_with_inferred_types(spark, tmp_path):
     file = tmp_path / "jobs.csv"
     file.write_text('title,pay\n"Fitter ""A"", nights",10.5\n Cook \nx,1,extra\n')
     typed = csv_files.read_csv(spark, file)
     assert typed.dtypes == [("title", "string"), ("pay", "double")]
     assert typed.collect() == [('Fitter "A", nights', 10.5), (" Cook ", None), ("x", 1.0)]
 
-    file.write_text("title,pay\n Cook ,7\n\ttitle,pay\n")
-    assert csv_files.read_csv_strings(spark, file).collect() == [("Cook", "7")]
 
-
-def test_a_file_with_another_header_is_refused(spark, tmp_path):
-    (tmp_path / "jobs.csv").write_text("number,text\n1,a\n")
+@pytest.mark.parametrize("content", ["number,text\n1,a\n", "text,number\na,n/a\n"])
+def test_a_file_that_does_not_fit_the_schema_is_refused(spark, tmp_path, content):
+    (tmp_path / "jobs.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         csv_files.read_csv(spark, tmp_path, StructType.fromDDL(PAIRS)).collect()
 
@@ -79,29 +80,41 @@ def test_line_ids_rise_in_file_order_across_splits(spark, tmp_path):
         assert [int(row.line) for row in lines if row.file_name.endswith(name)] == list(range(size))
 
 
-def test_records_keep_their_text_even_across_lines(spark, tmp_path):
-    long_field = '"' + 'say ""a, b""\r\n' * 20_000 + '"'
-    records = ["id,text", '1,"two\nlines"', " 2 ,back\\", "alone", f"3,{long_field},é", "#4,,"]
-    (tmp_path / "raw.csv").write_bytes("".join(f"{record}\n" for record in records).encode())
-    read = sorted(csv_files.read_records(spark, tmp_path).collect())
-    assert [row.csv_text for row in read] == records
-
-
-def test_inferred_table_takes_the_widest_type_of_all_files(spark):
-    texts = [("a", "id,pay.eur,note"), ("a", "1,2,x"), ("b", "state,pay.eur,y"), ("b", "S,2.5,j")]
+def test_inferred_table_has_every_column_with_the_widest_type_of_all_files(spark, any_size):
+    texts = [("a", "id,pay.eur,note"), ("a", "1,2,x"), ("b", "bonus,pay.eur"), ("b", "7,2.5")]
     lines = small_table(spark, [(at, *text) for at, text in enumerate(texts)], schemas.JOB_LINES)
-    table = read_inferred(lines, known=["state", "absent"])
-    assert table.schema.simpleString() == "struct<id:int,pay.eur:double,note:string,state:string>"
-    assert set(table.collect()) == {(1, 2.0, "x", None), (None, 2.5, None, "S")}
+    table = read_inferred(lines)
+    assert table.schema.simpleString() == "struct<id:int,pay.eur:double,note:string,bonus:int>"
+    assert set(table.collect()) == {(1, 2.0, "x", None), (None, 2.5, None, 7)}
 
 
-def test_a_long_report_section_is_attached_whole(spark, tmp_path):
-    size = reports.MAX_INLINE_ROWS + 1
-    sections = {"Facts": {"a|b": None, "mean": 2.50}, "Long": spark.range(size)}
-    text = Path(reports.write_report(spark, str(tmp_path), "report", "Title", sections)).read_text()
-    assert "| a\\|b | NULL |\n| mean | 2.5 |" in text
-    assert "(report_section_2/)" in text
-    assert csv_files.read_csv(spark, tmp_path / "report_section_2").count() == size
+def test_lines_of_many_files_are_neither_sorted_nor_shuffled_for_their_headers(spark, monkeypatch):
+    headers = ["a,b," + "padding" * 200, "b,a," + "padding" * 200]
+    texts = [(f"file {n}", text) for n in range(100) for text in (headers[n < 5], "1,2")]
+    lines = small_table(spark, [(at, *text) for at, text in enumerate(texts)], schemas.JOB_LINES)
+    plans, compute = [], type(lines).checkpoint
+    monkeypatch.setattr(
+        type(lines), "checkpoint", lambda rows: plans.append(plan_of(rows)) or compute(rows)
+    )
+    with configured(spark, {settings.BROADCAST_BYTES.key: "20000"}):
+        assert not csv_lines.file_headers(lines).fits_broadcast
+        assert not re.search("Sort", "".join(plans))
+        parsed = csv_lines.stripped_columns(lines, ["a"])
+    assert not re.search(r"\bExchange|Sort", plan_of(parsed))
+    assert tuples(parsed.groupBy("a").count()) == [("1", 95), ("2", 5)]
+
+
+def test_a_listing_is_attached_whole_and_replaced_by_a_rerun(spark, tmp_path):
+    for size in (reports.LISTED_ROWS + 1, 3):
+        numbers = reports.Listing(spark.range(size).orderBy(F.desc("id")))
+        sections = {"Facts": {"a|b": None, "mean": 2.50}, "Numbers": numbers}
+        path = reports.write_report(spark, str(tmp_path), "report", "Title", sections)
+        text = Path(path).read_text()
+        assert "| a\\|b | NULL |\n| mean | 2.5 |" in text
+        assert "(report_section_2/)" in text
+        shown = list(map(int, re.findall(r"^\| (\d+) \|$", text, re.MULTILINE)))
+        assert shown == list(reversed(range(size)))[: reports.LISTED_ROWS]
+        assert csv_files.read_csv(spark, tmp_path / "report_section_2").count() == size
 
 
 def test_a_routed_write_also_replaces_a_table_that_gets_no_rows(spark, tmp_path):
@@ -123,6 +136,19 @@ def test_scratch_tables_live_in_the_shared_folder_while_they_are_needed(spark):
     assert all(shared in file.parents and not file.exists() for file in files)
 
 
+def test_checkpoints_are_released_with_their_block_also_from_other_threads(spark):
+    def files():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    outside = checkpoint(spark.range(3))
+    before = files()
+    with releasing_checkpoints(spark):
+        inside = run_together(spark, lambda: checkpoint(outside), lambda: measure(outside))
+        assert len(files() - before) == len(inside)
+    assert files() <= before
+    assert outside.count() == 3
+
+
 def test_a_folder_that_was_already_there_is_never_discarded(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folders = storage.OwnedFolders(spark)
@@ -165,27 +191,53 @@ def test_a_table_prunes_only_the_versions_that_it_wrote(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 5
 
 
-def test_a_large_table_takes_upserts_as_changes_until_they_add_up(spark, tmp_path, as_if_huge):
-    def scores(start, end, score):
-        return spark.range(start, end).withColumn("score", F.lit(score))
-
+def best_scores(spark, folder):
     def best(rows):
         return rows.groupBy("id").agg(F.max("score").alias("score"))
 
-    table = KeyedTable(spark, str(tmp_path), "id bigint, score int", "id", best)
-    table.upsert(scores(0, 50_000, 5), version=1)
-    table.upsert(scores(49_998, 50_002, 7))
-    table.upsert(scores(49_997, 49_999, 1))
-    assert version_names(tmp_path) == ["1-snapshot", "2-changes", "3-changes"]
-    assert tuples(table.read().groupBy("score").count()) == [(5, 49_998), (7, 4)]
-    with pytest.raises(ValueError, match="pending changes"):
-        VersionedTable(spark, str(tmp_path)).read()
-    wanted = measure(scores(49_997, 49_999, 0))
-    assert tuples(table.rows_for(wanted)) == [(49_997, 5), (49_998, 7)]
-    assert tuples(table.rows_for(wanted, before=2)) == [(49_997, 5), (49_998, 5)]
-
-    table.upsert(scores(0, 30_000, 6))
-    table.upsert(scores(0, 1, 9))
-    assert version_names(tmp_path)[-2:] == ["4-changes", "5-snapshot"]
-    counts = tuples(table.read().groupBy("score").count())
-    assert counts == [(5, 19_998), (6, 29_999), (7, 4), (9, 1)]
+    return KeyedTable(spark, str(folder), "id bigint, score int", "id", best)
+
+
+def scores(spark, start, end, score):
+    return spark.range(start, end).withColumn("score", F.lit(score))
+
+
+def test_an_upsert_rewrites_only_its_buckets_and_leaves_one_row_per_key(spark, tmp_path):
+    table = best_scores(spark, tmp_path)
+    table.upsert(scores(spark, 0, 5000, 5).union(scores(spark, 0, 10, 1)), version=1)
+    before = set(table.paths())
+    table.upsert(scores(spark, 4999, 5001, 7))
+    assert len(before) == 8 and len(before - set(table.paths())) in (1, 2)
+    table.upsert(scores(spark, 4998, 5000, 1))
+    table.upsert(scores(spark, 0, 5000, 9), version=3)
+    with pytest.raises(ValueError, match="already at version 3"):
+        table.upsert(scores(spark, 0, 1, 9), version=2)
+
+    stored = spark.read.parquet(*table.paths())
+    assert tuples(stored.groupBy("score").count()) == [(5, 4999), (7, 2)]
+    wanted = measure(scores(spark, 4998, 5000, 0))
+    assert tuples(table.rows_for(wanted)) == [(4998, 5), (4999, 7)]
+    assert len({uri.rpartition("/")[0] for uri in table.rows_for(wanted).inputFiles()}) <= 2
+    assert len(list(tmp_path.glob("*1-snapshot/rows/bucket=*"))) < 8
+
+
+def test_a_small_batch_does_not_shuffle_the_table(spark, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    table, start = best_scores(spark, tmp_path), shuffled_bytes()
+    table.upsert(scores(spark, 0, 400_000, 5))
+    loaded = shuffled_bytes()
+    table.upsert(scores(spark, 0, 100, 7))
+    assert shuffled_bytes() - loaded < (loaded - start) / 50
+
+
+def test_a_growing_table_is_dealt_into_more_buckets(spark, tmp_path, as_if_huge):
+    table = best_scores(spark, tmp_path)
+    for end, score in [(0, 0), (100, 3), (4000, 2), (1, 9), (2, 4)]:
+        table.upsert(scores(spark, 0, end, score))
+    assert len(table.paths()) == 40
+    assert tuples(table.read().groupBy("score").count()) == [(2, 3900), (3, 98), (4, 1), (9, 1)]
+    assert version_names(tmp_path) == ["3-snapshot", "4-snapshot"]
