@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,5 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the input tables that gives the same result, where SQL can state it."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
