@@ -47,6 +47,9 @@ class AttentionLm:
         mass = np.minimum(counts, counts.sum() / shape.classes)[alphabetical] + _PSEUDO_COUNT
         classes = np.empty(end + 1, np.intp)
         classes[alphabetical] = (np.cumsum(mass) - mass / 2) / mass.sum() * shape.classes
+        # A class without members would take probability away from all texts.
+        used, classes = np.unique(classes, return_inverse=True)
+        shape = replace(shape, classes=len(used))
         rows = shape.embedded_tokens + classes
         frequent = np.argsort(-counts, kind="stable")[: shape.embedded_tokens]
         rows[frequent] = np.arange(len(frequent))
