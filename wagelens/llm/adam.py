@@ -33,7 +33,9 @@ class Adam:
 
 def embedding_gradient(rows: np.ndarray, gradients: np.ndarray, table_rows: int) -> np.ndarray:
     """The gradient of a lookup table, given that of each vector read from it at ``rows``."""
-    flat = rows.ravel().astype(np.intp)
-    columns = gradients.reshape(len(flat), -1).T.astype(np.float64, order="C")
-    sums = [np.bincount(flat, column, table_rows) for column in columns]
-    return np.stack(sums, axis=1, dtype=gradients.dtype)
+    flat = rows.ravel().astype(np.intp, copy=False)
+    columns = gradients.reshape(len(flat), -1).T
+    sums = np.zeros((len(columns), table_rows), gradients.dtype)
+    for total, column in zip(sums, columns, strict=True):
+        np.add.at(total, flat, column)
+    return np.ascontiguousarray(sums.T)

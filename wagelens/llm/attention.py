@@ -67,7 +67,7 @@ def initial_weights(shape: AttentionShape, seed: int) -> Weights:
     weights = {
         "embedding": normal((shape.embedded_tokens + shape.classes, width)) * 0.3,
         "position": normal((shape.context, width)) * 0.3,
-        "attention": normal((3, width, width)) * 0.5 / width**0.5,
+        **{name: normal((width, width)) * 0.5 / width**0.5 for name in ("query", "key", "value")},
         "hidden": normal((shape.hidden, width)) / width**0.5,
         "hidden_bias": np.zeros((shape.hidden, 1)),
         "output": normal((shape.classes, shape.hidden)) * 0.5 / shape.hidden**0.5,
@@ -87,11 +87,13 @@ class ForwardPass:
         embedded = weights["embedding"].take(inputs, axis=0)
         embedded += weights["position"]
         self._embedded = embedded.reshape(-1, width)
-        self._projected = (self._embedded @ weights["attention"]).reshape(3, *embedded.shape)
-        queries, keys, values = self._projected
+        # With one head, the key projection can be moved over to the queries: (xQ)(xK)' = (xQK')x'.
+        self._projections = np.stack([weights["query"] @ weights["key"].T, weights["value"]])
+        self._projected = (self._embedded @ self._projections).reshape(2, *embedded.shape)
+        queries, values = self._projected
 
         # The weights are left unnormalised, and their sums divide the narrower result.
-        self._attention = _exp(queries @ keys.swapaxes(1, 2))
+        self._attention = _exp(queries @ embedded.swapaxes(1, 2))
         self._attention *= np.tri(context, dtype=embedded.dtype)
         self._sums = _row_sums(self._attention.reshape(-1, context))
         self._attended = (self._attention @ values).reshape(-1, width) / self._sums
@@ -99,7 +101,7 @@ class ForwardPass:
         self._state = (self._embedded + self._attended).take(self._scored, axis=0)
         self._hidden = weights["hidden"] @ self._state.T
         self._hidden += weights["hidden_bias"]
-        np.maximum(self._hidden, 0, out=self._hidden)
+        np.maximum(self._hidden, np.zeros_like(self._hidden[0]), out=self._hidden)
         self._odds = _exp(weights["output"] @ self._hidden)
         self._totals = self._odds.sum(axis=0)
 
@@ -109,29 +111,32 @@ class ForwardPass:
 
     def gradients(self, classes: np.ndarray) -> Weights:
         """The gradients of the mean cross-entropy of the scored places."""
-        weights, (queries, keys, values) = self._weights, self._projected
+        weights, (queries, values) = self._weights, self._projected
         d_logits = self._odds * (1 / (self._totals * len(classes)))
-        d_logits[classes, np.arange(len(classes))] -= 1 / len(classes)
+        own = classes * len(classes) + np.arange(len(classes))
+        np.subtract.at(d_logits.reshape(-1), own, d_logits.dtype.type(1 / len(classes)))
         d_hidden = weights["output"].T @ d_logits
         d_hidden *= self._hidden > 0
         d_embedded = np.zeros_like(self._embedded)
-        d_embedded[self._scored] = d_hidden.T @ weights["hidden"]
+        _whole_rows(d_embedded)[self._scored] = _whole_rows(d_hidden.T @ weights["hidden"])
 
         d_mixed = d_embedded / self._sums
         d_scores = d_mixed.reshape(values.shape) @ values.swapaxes(1, 2)
         d_scores -= _row_sums(d_mixed * self._attended).reshape(*self._inputs.shape, 1)
         d_scores *= self._attention
-        d_projected = np.empty_like(self._projected)
-        np.matmul(d_scores, keys, out=d_projected[0])
-        np.matmul(d_scores.swapaxes(1, 2), queries, out=d_projected[1])
-        np.matmul(self._attention.swapaxes(1, 2), d_mixed.reshape(values.shape), out=d_projected[2])
-        d_projected = d_projected.reshape(3, *d_embedded.shape)
-        for d_part, projection in zip(d_projected, weights["attention"], strict=True):
-            d_embedded += d_part @ projection.T
+        d_queries = (d_scores @ self._embedded.reshape(values.shape)).reshape(d_embedded.shape)
+        d_values = self._attention.swapaxes(1, 2) @ d_mixed.reshape(values.shape)
+        d_values = d_values.reshape(d_embedded.shape)
+        d_embedded += (d_scores.swapaxes(1, 2) @ queries).reshape(d_embedded.shape)
+        d_embedded += d_queries @ self._projections[0].T
+        d_embedded += d_values @ self._projections[1].T
+        d_query_key = self._embedded.T @ d_queries
         return {
             "embedding": embedding_gradient(self._inputs, d_embedded, len(weights["embedding"])),
             "position": d_embedded.reshape(values.shape).sum(axis=0),
-            "attention": self._embedded.T @ d_projected,
+            "query": d_query_key @ weights["key"],
+            "key": d_query_key.T @ weights["query"],
+            "value": self._embedded.T @ d_values,
             "hidden": d_hidden @ self._state,
             "hidden_bias": _row_sums(d_hidden),
             "output": d_logits @ self._hidden.T,
@@ -142,6 +147,11 @@ def _exp(exponents: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT, out=exponents), out=exponents)
 
 
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element per row, through which rows are copied in one piece."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """Sums as a product with ones, which is several times faster than ``sum`` on short rows."""
     return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]

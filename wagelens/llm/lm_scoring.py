@@ -21,9 +21,9 @@ from wagelens.llm.attention import AttentionShape
 from wagelens.llm.attention_lm import AttentionLm
 from wagelens.llm.expressions import text_bytes
 from wagelens.llm.ragged import Ragged
-from wagelens.llm.sampling import excerpt, sample_per_label
+from wagelens.llm.sampling import excerpt, sample_texts
 from wagelens.llm.subwords import SubwordEncoder, shared_encoder
-from wagelens.llm.tasks import PerWorker, annotate, map_batches, spread
+from wagelens.llm.tasks import Annotation, PerWorker, annotate, map_batches, spread
 
 _EXCERPT_CHARS = 2000
 _WARM_UP_RATES = (0.02, 0.01, 0.004)
@@ -66,6 +66,10 @@ class LmScorer:
         The end of a text counts as a subword, so a null or empty text has one. A text's score
         does not depend on the other rows, and an empty table stays empty.
         """
+        return annotate(spread(docs), [text_bytes(text)], *self.annotation())
+
+    def annotation(self) -> Annotation:
+        """The work of ``score``, for another operator to do within its own pass over the texts."""
         model, encoder = self.model, self.encoder
 
         def compute(texts: pa.Array) -> list:
@@ -73,15 +77,14 @@ class LmScorer:
             scores, sizes = model.log10_probabilities(ids), ids.lengths + 1
             return [scores, sizes, 10 ** (-scores / sizes)]
 
-        schema = "score double, n_subwords long, perplexity double"
-        return annotate(spread(docs), [text_bytes(text)], schema, compute)
+        return Annotation("score double, n_subwords long, perplexity double", compute)
 
 
 def _warmed_up(
     texts: DataFrame, tokenizer_path: str, shape: AttentionShape, size: int
 ) -> AttentionLm:
-    sample = sample_per_label(texts.withColumn("label", F.lit("any")), size)
-    excerpts = sample.select("position", excerpt(F.col("text").cast("string"), _EXCERPT_CHARS))
+    sample = sample_texts(texts, size)
+    excerpts = sample.select("draw", excerpt(F.col("text").cast("string"), _EXCERPT_CHARS))
     encoder = SubwordEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
     drawn = [text.encode() for _, text in sorted(excerpts.collect())]
     ids = encoder.encode(Ragged.from_bytes(drawn))

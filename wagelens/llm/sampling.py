@@ -19,6 +19,12 @@ _SURPLUS = 1.5
 _ORDERS = np.array([1, 0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
+def sample_texts(texts: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` different non-empty values of the column ``text``, with their ``draw``."""
+    likely = _first_cut(texts, F.lit(texts.count()), size)
+    return likely.dropDuplicates(["draw"]).orderBy("draw").limit(size)
+
+
 def sample_per_label(examples: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` different texts of each label, from the columns ``text`` and ``label``.
 
@@ -27,15 +33,18 @@ def sample_per_label(examples: DataFrame, per_label: int) -> DataFrame:
     """
     labelled = examples.select("text", "label").where(F.isnotnull("label"))
     counted = lookup(labelled, labelled.groupBy("label").count(), ["label"])
-    drawn = counted.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-    likely = drawn.where(
-        (F.col("draw") / _DRAWS * F.col("count") < per_label * _SURPLUS) & (F.length("text") > 0)
-    )
+    likely = _first_cut(counted, F.col("count"), per_label)
     position = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     numbered = likely.dropDuplicates(["label", "draw"]).withColumn("position", position)
     return numbered.where(F.col("position") <= per_label).select("text", "label", "position")
 
 
+def _first_cut(rows: DataFrame, available: Column, wanted: int) -> DataFrame:
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    is_likely = F.col("draw") / _DRAWS * available < wanted * _SURPLUS
+    return drawn.where(is_likely & (F.length("text") > 0))
+
+
 def one_per_family(sample: DataFrame) -> DataFrame:
     """Thin out ``sample_per_label``, so that a text with many near copies does not sway a model.
 

@@ -16,12 +16,13 @@ from tokenizers import Tokenizer
 
 from wagelens.llm.ragged import Ragged, offsets_of
 from wagelens.llm.tasks import PerWorker
+from wagelens.llm.word_cache import WordCache
 
 # The tokenizer files that the named queries and the pipeline use, and the id that ends a document.
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 1
 
-_MEMO_WORDS, _MEMO_WORD_BYTES, _WORDS_PER_CALL = 600_000, 48, 1024
+_WORDS_PER_CALL = 256
 
 # The last but one byte of every white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
@@ -52,7 +53,7 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
+        self._cache = WordCache()
         added = self._tokenizer.get_added_tokens_decoder()
         self._specials = {number: token.content.encode() for number, token in added.items()}
         marks = set(string.punctuation.encode()).difference(*self._specials.values())
@@ -78,9 +79,17 @@ class SubwordEncoder:
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text, with no special tokens added."""
         bounds = self.word_bounds(texts)
-        words, numbers = Ragged(texts.values, bounds).distinct()
-        ids = Ragged.from_bytes(self._remembered(words.to_bytes()), np.int32)
-        return ids.take(numbers).merged(np.searchsorted(bounds, texts.offsets))
+        words = Ragged(texts.values, bounds)
+        entries = self._cache.find(words)
+        known, absent = self._cache.ids.take(entries), np.flatnonzero(entries == 0)
+        new_words, numbers = words.take(absent).distinct()
+        new_ids = self._encode_each([word.decode() for word in new_words.to_bytes()])
+        self._cache.add(new_words, new_ids)
+
+        fresh, lengths = new_ids.take(numbers), known.lengths
+        lengths[absent] = fresh.lengths
+        values = np.insert(known.values, known.offsets[absent].repeat(fresh.lengths), fresh.values)
+        return Ragged(values, offsets_of(lengths)[np.searchsorted(bounds, texts.offsets)])
 
     def spellings(self) -> Ragged:
         """The bytes that each id stands for. The tokenizer must be byte-level and lossless."""
@@ -98,24 +107,14 @@ class SubwordEncoder:
     def _probe_ids(self) -> np.ndarray:
         return self.encode(Ragged.from_bytes([_PROBE.encode()])).values
 
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        found = list(map(self._memo.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[start : start + _WORDS_PER_CALL]
-            fresh = self._encode_each([words[number].decode() for number in numbers])
-            for number, ids in zip(numbers, fresh, strict=True):
-                found[number] = ids
-                if len(words[number]) <= _MEMO_WORD_BYTES:
-                    self._memo[words[number]] = ids
-        return found
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return Ragged(np.array(encoding.ids, np.int32), offsets_of(lengths)).to_bytes()
+    def _encode_each(self, words: list[str]) -> Ragged:
+        ids, owners = [], []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners += [start + number for number in encoding.word_ids]
+        return Ragged(np.array(ids, np.int32), np.searchsorted(owners, np.arange(len(words) + 1)))
 
 
 def _table(members: Iterable[int]) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Generic, TypeVar
+from typing import Generic, NamedTuple, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +20,7 @@ from wagelens.llm.ragged import Ragged, blocks, offsets_of
 cloudpickle.register_pickle_by_value(wagelens)
 
 # Working arrays are some tens of times as large as the text they are made from.
-BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
 
 _SMALL_INPUT_BYTES = 64 * 1024 * 1024
 
@@ -41,6 +41,21 @@ class PerWorker(Generic[Built]):
         return slot["built"]
 
 
+class Annotation(NamedTuple):
+    """The last two arguments of ``annotate``."""
+
+    schema: str
+    compute: Callable[..., Sequence]
+
+
+def together(annotations: Sequence[Annotation]) -> Annotation:
+    """Annotations of the same inputs as one. Chained, each would take a Python process per task."""
+    return Annotation(
+        ", ".join(schema for schema, _ in annotations),
+        lambda *inputs: [column for _, compute in annotations for column in compute(*inputs)],
+    )
+
+
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small table over all cores if it has fewer partitions; leave any other alone.
 
@@ -102,6 +117,8 @@ def _bounded(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     length = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
     for block in blocks(length(columns[0]).fill_null(0).to_numpy(), BATCH_BYTES):
         yield [column[block] for column in columns]
+    # Arrow's pool would otherwise hold on to its peak while the worker serves other operators.
+    pa.default_memory_pool().release_unused()
 
 
 def _record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:

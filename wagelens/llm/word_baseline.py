@@ -5,26 +5,27 @@ tokens; the long tail is looked up by a join, so the result is exact for any voc
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wagelens.functions.columns import quoted
 from wagelens.llm.expressions import text_bytes, unpack
-from wagelens.llm.ragged import offsets_of
-from wagelens.llm.tasks import annotate, map_batches, spread
+from wagelens.llm.ragged import Ragged, offsets_of
+from wagelens.llm.tasks import Annotation, PerWorker, annotate, map_batches, spread, together
+from wagelens.llm.word_cache import LONGEST_WORD, WordCache
 from wagelens.operators.checkpoints import checkpoint
 
 # Stands for the end of a text, since no word is a line break.
 _END = "\n"
 
 _PSEUDO_COUNT = 0.5
-_HEAD_WORD_BYTES = 32
 _WORDS_PER_TALLY = 4_000_000
 
 
@@ -35,21 +36,26 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_baseline(
-    docs: DataFrame, counts: DataFrame, text: str = "text", head_words: int = 300_000
+    docs: DataFrame,
+    counts: DataFrame,
+    text: str = "text",
+    head_words: int = 300_000,
+    alongside: Sequence[Annotation] = (),
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The score is the text's log10 probability when half a count is added to every word of
     ``counts`` and to one unknown word. A null or empty text has one token, its end. At most
-    ``head_words`` words of up to 32 bytes are broadcast; that number changes no result.
+    ``head_words`` short words are broadcast; that number changes no result. The
+    columns of ``alongside`` are computed in the same pass and added too.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    head = docs.sparkSession.sparkContext.broadcast(_head(counts, head_words))
-    others = docs.select(F.struct("*").alias("row"), text_bytes(text).alias("text")).withColumn(
-        "row", F.col("row").withField("n_tokens", F.lit(0)).dropFields(f"`{text}`")
-    )
+    head = PerWorker(docs.sparkSession, partial(_Head, _frequent_words(counts, head_words)))
+    carried = F.struct(*map(quoted, docs.drop(text).columns)).alias("row")
+    texts = spread(docs.select(carried, text_bytes(text).alias("text")))
     schema = "n_tokens long, head_tokens long, head_sum double, tail array<string>"
-    split = annotate(others, [F.col("text")], schema, partial(_split_tokens, head))
+    work = together([Annotation(schema, partial(_split_tokens, head)), *alongside])
+    split = annotate(texts, [F.col("text")], *work)
     rows = checkpoint(split.drop("text").withColumn("number", F.monotonically_increasing_id()))
 
     # An unknown word adds the logarithm of the pseudo-count; known ones add what they have more.
@@ -67,12 +73,28 @@ def with_baseline(
         "train_tokens": F.lit(total).cast("long"),
         "base_score": F.col("n_tokens") * unknown + F.col("head_sum") + F.zeroifnull("tail_sum"),
     }
+    for other in alongside:
+        results |= {name: F.col(name) for name in StructType.fromDDL(other.schema).names}
     return unpack(rows.drop("tail").join(tails, "number", "left"), "row", results)
 
 
-def _head(counts: DataFrame, size: int) -> pa.Table:
+class _Head:
+    """The frequent words, and what each adds to a score more than an unknown word does."""
+
+    def __init__(self, counts: pa.Table) -> None:
+        words = Ragged.from_binary(counts["word"].combine_chunks())
+        self._entries = WordCache(len(words).bit_length() + 2)
+        self._entries.add(words, Ragged(np.empty(0, np.int32), np.zeros_like(words.offsets)))
+        self._gains = np.log10(np.append(0, counts["count"].to_numpy()) / _PSEUDO_COUNT + 1)
+
+    def gains(self, words: pa.Array) -> np.ndarray:
+        """Each word's gain, which is 0 unless the word is in the head."""
+        return self._gains[self._entries.find(Ragged.from_binary(words))]
+
+
+def _frequent_words(counts: DataFrame, size: int) -> pa.Table:
     """The short words above the lowest count that at most ``size`` of them exceed."""
-    short = counts.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
+    short = counts.where(F.octet_length("word") <= LONGEST_WORD)
     level = F.floor(4 * F.log2("count"))
     taken, lowest = 0, math.inf
     for step, words in sorted(short.groupBy(level).count().collect(), reverse=True):
@@ -101,13 +123,12 @@ def _tally(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
     yield pa.chunked_array(waiting, pa.string()).value_counts().flatten()
 
 
-def _split_tokens(head: Broadcast, texts: pa.Array) -> list:
+def _split_tokens(head: PerWorker[_Head], texts: pa.Array) -> list:
     """Per text: its tokens, how many are in the head, what those gain, and the other ones."""
     words, owners = _tokens(texts)
-    places = pc.index_in(words, head.value["word"]).fill_null(-1).to_numpy()
-    gains = np.append(np.log10(head.value["count"].to_numpy() / _PSEUDO_COUNT + 1), 0)
-    rare = np.flatnonzero(places < 0)
+    gains = head.get().gains(words)
+    rare = np.flatnonzero(gains == 0)
     rare = rare[np.argsort(owners[rare], kind="stable")]
     sizes, rare_sizes = np.bincount(owners), np.bincount(owners[rare], minlength=len(texts))
     tails = pa.LargeListArray.from_arrays(offsets_of(rare_sizes), words.take(rare))
-    return [sizes, sizes - rare_sizes, np.bincount(owners, gains[places]), tails]
+    return [sizes, sizes - rare_sizes, np.bincount(owners, gains), tails]
