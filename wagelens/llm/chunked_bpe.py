@@ -33,12 +33,16 @@ class ChunkedBpe:
         self._codec = PerWorker(spark, partial(ChunkCodec, definition))
         self._chunk_bytes = chunk_bytes
 
-    def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, key: str = "doc_id", text: str = "text", decode: bool = False
+    ) -> DataFrame:
         """Add the ``ids`` of each whole text, and how many of its bytes lie in shared chunks.
 
         The latter is ``shared_bytes``. A null or empty text has no ids, special tokens that are
         written in a text get their own id, and an empty table stays empty. ``key`` only spreads
         copies of one text over the cluster; it may be null or repeated.
+
+        ``decode`` also adds the column of that method in the same pass, to check the round trip.
         """
         routed = docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("route"))
         texts = routed.select(text_bytes(F.col("row")[text]).alias("text"), "route")
@@ -54,9 +58,10 @@ class ChunkedBpe:
             spread(alone, like=docs), allowMissingColumns=True
         )
         inputs = [text_bytes(F.col("row")[text]), F.col("known")]
-        assemble = partial(_assemble, self._codec, self._chunk_bytes)
-        encoded = annotate(supplied, inputs, "ids array<int>, shared_bytes long", assemble)
-        return unpack(encoded, "row", {name: F.col(name) for name in ("ids", "shared_bytes")})
+        assemble = partial(_assemble, self._codec, self._chunk_bytes, decode)
+        schema = "ids array<int>, shared_bytes long" + (", decoded string" if decode else "")
+        encoded = annotate(supplied, inputs, schema, assemble).drop("route", "known")
+        return unpack(encoded, "row", {name: F.col(name) for name in encoded.drop("row").columns})
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
         """Add ``decoded``, the text that ``ids`` spell, special tokens included.
@@ -107,11 +112,12 @@ def _encode_owned(
 
 
 def _assemble(
-    codec: PerWorker[ChunkCodec], chunk_bytes: int, texts: pa.Array, parcels: pa.Array
+    codec: PerWorker[ChunkCodec], chunk_bytes: int, decode: bool, texts: pa.Array, parcels: pa.Array
 ) -> list:
     chunks = Chunks.cut(Ragged.from_binary(texts), chunk_bytes)
-    digests, ids = parcels.flatten().flatten()
-    known = dict(zip(digests.to_pylist(), ids.to_pylist(), strict=True))
+    digests, encodings = parcels.flatten().flatten()
+    known = dict(zip(digests.to_pylist(), encodings.to_pylist(), strict=True))
     shared = chunks.pieces.lengths * np.fromiter(map(known.__contains__, chunks.digests), bool)
     shared_bytes = np.bincount(chunks.owners, shared, len(texts)).astype(np.int64)
-    return [codec.get().assemble(chunks, known).to_lists(), shared_bytes]
+    ids = codec.get().assemble(chunks, known)
+    return [ids.to_lists(), shared_bytes, *([codec.get().decode(ids)] if decode else [])]

@@ -44,8 +44,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the text that they decode to."""
     bpe = ChunkedBpe(spark, tokenizer_file(BYTE_BPE))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return bpe.decode(encoded.drop("text")).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
