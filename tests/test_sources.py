@@ -97,7 +97,7 @@ def test_lines_of_many_files_are_neither_sorted_nor_shuffled_for_their_headers(s
         type(lines), "checkpoint", lambda rows: plans.append(plan_of(rows)) or compute(rows)
     )
     with configured(spark, {settings.BROADCAST_BYTES.key: "20000"}):
-        assert not csv_lines.file_headers(lines).fits_broadcast
+        assert not measure(csv_lines.file_headers(lines)).fits_broadcast
         assert not re.search("Sort", "".join(plans))
         parsed = csv_lines.stripped_columns(lines, ["a"])
     assert not re.search(r"\bExchange|Sort", plan_of(parsed))
@@ -221,17 +221,14 @@ def test_an_upsert_rewrites_only_its_buckets_and_leaves_one_row_per_key(spark, t
     assert len(list(tmp_path.glob("*1-snapshot/rows/bucket=*"))) < 8
 
 
-def test_a_small_batch_does_not_shuffle_the_table(spark, tmp_path):
-    def shuffled_bytes():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    table, start = best_scores(spark, tmp_path), shuffled_bytes()
-    table.upsert(scores(spark, 0, 400_000, 5))
-    loaded = shuffled_bytes()
+def test_a_small_batch_does_not_shuffle_the_table(spark, tmp_path, monkeypatch):
+    table, plans = best_scores(spark, tmp_path), []
+    table.upsert(scores(spark, 0, 5000, 5))
+    monkeypatch.setattr(table, "_commit", lambda rows, *_: plans.append(plan_of(rows)))
     table.upsert(scores(spark, 0, 100, 7))
-    assert shuffled_bytes() - loaded < (loaded - start) / 50
+    untouched_rows = plans[0].partition("FileScan")[0]
+    assert "LeftAnti" in untouched_rows and not re.search(r"\bExchange", untouched_rows)
+    assert "SortMergeJoin" not in plans[0]
 
 
 def test_a_growing_table_is_dealt_into_more_buckets(spark, tmp_path, as_if_huge):

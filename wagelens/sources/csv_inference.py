@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 
 from wagelens.functions.csv_fields import drop_quotes, split_lenient
 from wagelens.functions.numbers import parse_as, parse_double, parse_whole
-from wagelens.operators.checkpoints import Measured
+from wagelens.operators.checkpoints import checkpoint
 from wagelens.sources.csv_lines import data_lines, file_headers, positions_of, verbatim_columns
 
 # Each type holds all values of those before it, so a column's type is that of its widest value.
@@ -27,7 +27,7 @@ def _width_of(text: str) -> Column:
 
 
 def _column_widths(
-    lines: DataFrame, headers: Measured, key: str, skipped: Sequence[str] = ()
+    lines: DataFrame, headers: DataFrame, key: str, skipped: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``key`` and header column: its ``non_null_count`` and the ``width`` of its widest value.
 
@@ -42,7 +42,7 @@ def _column_widths(
         .agg(F.max(_width_of("value")).alias("width"), F.count("*").alias("non_null_count"))
     )
     names = F.posexplode(F.transform(split_lenient("header"), drop_quotes))
-    named = headers.rows.groupBy(key, "header").agg(F.min("file_name").alias("first_file"))
+    named = headers.groupBy(key, "header").agg(F.min("file_name").alias("first_file"))
     columns = named.select(key, "first_file", names.alias("at", "column_name"))
     return columns.join(widths, [key, "at"], "left")
 
@@ -54,7 +54,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     that file. A column without values is a string.
     """
     type_names = F.lit([data_type.simpleString() for data_type in _TYPES])
-    return _column_widths(lines, file_headers(lines), "file_name").select(
+    return _column_widths(lines, checkpoint(file_headers(lines)), "file_name").select(
         "file_name",
         (F.col("at") + 1).alias("position"),
         "column_name",
@@ -70,7 +70,7 @@ def read_inferred(lines: DataFrame, fixed: Mapping[str, DataType] | None = None)
     them. ``fixed`` columns are always there and have the given type, with null for values that do
     not fit it.
     """
-    headers = file_headers(lines)
+    headers = checkpoint(file_headers(lines))
     found = (
         _column_widths(lines, headers, "layout", skipped=list(fixed or {}))
         .groupBy("column_name")

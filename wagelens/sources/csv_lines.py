@@ -20,11 +20,11 @@ from wagelens.functions.csv_fields import (
 )
 from wagelens.functions.numbers import parse_as
 from wagelens.functions.text import strip
-from wagelens.operators.checkpoints import Measured, measure
+from wagelens.operators.checkpoints import measure
 from wagelens.operators.joins import lookup
 
 
-def file_headers(lines: DataFrame) -> Measured:
+def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_name``, its ``header`` (the line with the lowest id) and ``layout``.
 
     ``layout`` is a hash of the header. The first ids are found without reading any text.
@@ -32,25 +32,27 @@ def file_headers(lines: DataFrame) -> Measured:
     firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
     marked = lookup(lines, firsts.select("line_id", F.lit(True).alias("is_first")), ["line_id"])
     headers = marked.where("is_first").select("file_name", "line", F.xxhash64("line"))
-    return measure(headers.toDF("file_name", "header", "layout"))
+    return headers.toDF("file_name", "header", "layout")
 
 
 def with_headers(
-    lines: DataFrame, headers: Measured, facts: Mapping[str, Column] | None = None
+    lines: DataFrame, headers: DataFrame, facts: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add to each line its file's ``header`` and ``layout``, and short ``facts`` of the header.
+    """Add to each line its file's ``header`` and ``layout``, and ``facts`` of the header.
 
     If the files are too many to broadcast a header for each, the headers are looked up once per
     layout, and only files that depart from the most common layout are listed.
     """
-    if headers.fits_broadcast:
-        return lookup(lines, headers.part(headers.rows.withColumns(facts or {})), ["file_name"])
-    layouts = measure(headers.rows.groupBy("layout", "header").count())
+    files = measure(headers.withColumns(facts or {}))
+    if files.fits_broadcast:
+        return lookup(lines, files, ["file_name"])
+    per_layout = files.rows.drop("file_name")
+    layouts = measure(per_layout.groupBy(*per_layout.columns).count())
     usual = layouts.rows.agg(F.max_by("layout", "count")).first()[0]
-    exceptions = headers.rows.where(F.col("layout") != usual).drop("header")
+    exceptions = files.rows.where(F.col("layout") != usual).select("file_name", "layout")
     placed = lookup(lines, exceptions, ["file_name"])
     placed = placed.withColumn("layout", F.coalesce("layout", F.lit(usual)))
-    return lookup(placed, layouts.rows.drop("count").withColumns(facts or {}), ["layout"])
+    return lookup(placed, layouts.part(layouts.rows.drop("count")), ["layout"])
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def is_data_line() -> Column:
     return F.col("line") != F.col("header")
 
 
-def data_lines(lines: DataFrame, headers: Measured, facts: Mapping[str, Column]) -> DataFrame:
+def data_lines(lines: DataFrame, headers: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
     """``with_headers`` for the lines that are no headers, spread out for parsing."""
     return with_headers(spread_for_parsing(lines), headers, facts).where(is_data_line())
 
@@ -101,7 +103,7 @@ def _field(number: int) -> Column:
 
 def _lenient_columns(
     lines: DataFrame,
-    headers: Measured,
+    headers: DataFrame,
     columns: Mapping[str, str],
     value_of: Callable[[Column], Column],
 ) -> DataFrame:
@@ -125,7 +127,7 @@ def stripped_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def verbatim_columns(
-    lines: DataFrame, names: Sequence[str] | Mapping[str, str], headers: Measured | None = None
+    lines: DataFrame, names: Sequence[str] | Mapping[str, str], headers: DataFrame | None = None
 ) -> DataFrame:
     """Like ``stripped_columns``, but blanks stay, empty fields are null and empty lines go.
 
