@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.llm.rolling_hash import HASH_WINDOW, rolling_hashes
 from wagelens.llm.tasks import annotate
 from wagelens.operators.checkpoints import checkpoint
 from wagelens.operators.joins import lookup
+from wagelens.operators.ranking import number_rows
 
 _DRAWS = 1 << 53
 
@@ -34,9 +35,10 @@ def sample_per_label(examples: DataFrame, per_label: int) -> DataFrame:
     labelled = examples.select("text", "label").where(F.isnotnull("label"))
     counted = lookup(labelled, labelled.groupBy("label").count(), ["label"])
     likely = _first_cut(counted, F.col("count"), per_label)
-    position = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    numbered = likely.dropDuplicates(["label", "draw"]).withColumn("position", position)
-    return numbered.where(F.col("position") <= per_label).select("text", "label", "position")
+    texts = checkpoint(likely.dropDuplicates(["label", "draw"]))
+    places = number_rows(texts.select("label", "draw"), ["label"], ["draw"], "position")
+    numbered = lookup(texts, places, ["label", "draw"])
+    return numbered.where(F.col("position") < per_label).select("text", "label", "position")
 
 
 def _first_cut(rows: DataFrame, available: Column, wanted: int) -> DataFrame:
@@ -56,11 +58,11 @@ def one_per_family(sample: DataFrame) -> DataFrame:
         return [[_picked_passages(text) for text in texts.to_pylist()]]
 
     cores, keys = sample.sparkSession.sparkContext.defaultParallelism, ["label", "position"]
-    marked = checkpoint(annotate(sample, [F.col("text")], "picks array<long>", pick))
+    marked = annotate(sample, [F.col("text")], "picks array<long>", pick)
     picks = marked.select(*keys, F.posexplode("picks").alias("order", "passage"))
     firsts = picks.groupBy("label", "order", "passage").agg(F.min("position").alias("position"))
     leaders = firsts.groupBy(*keys).count().where(F.col("count") == len(_ORDERS))
-    return marked.drop("picks").repartition(cores, *keys).join(leaders, keys, "left_semi")
+    return sample.repartition(cores, *keys).join(leaders, keys, "left_semi")
 
 
 def _picked_passages(text: bytes) -> list[int]:
