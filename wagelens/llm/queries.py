@@ -62,8 +62,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", "text", in_fold(1, 5).alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    scored = LmScorer.fit(training, tokenizer_file(BYTE_BPE)).score(docs)
-    return with_baseline(scored, word_counts(training)).select(
+    counts, scorer = word_counts(training), LmScorer.fit(training, tokenizer_file(BYTE_BPE))
+    return with_baseline(docs, counts, alongside=[scorer.annotation()]).select(
         "doc_id",
         "held_out",
         "n_tokens",
