@@ -14,28 +14,31 @@ class Adam:
     """Updates ``weights`` in place."""
 
     def __init__(self, weights: Weights) -> None:
-        self._weights = weights
-        self._means = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._steps = 0
+        self._weights, self._steps = weights, 0
+        # The averages of all weights lie in one vector, so that a step takes few array operations.
+        flat = np.concatenate([weight.ravel() for weight in weights.values()])
+        self._mean, self._square = np.zeros_like(flat), np.zeros_like(flat)
 
     def step(self, gradients: Weights, rate: float) -> None:
         """Move every weight against its gradient."""
         self._steps += 1
         unbiased = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        for name, weight in self._weights.items():
-            gradient = gradients[name] + _FLOOR
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            weight -= rate * unbiased * mean / (np.sqrt(square) + _EPSILON)
+        gradient = np.concatenate([gradients[name].ravel() for name in self._weights]) + _FLOOR
+        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
+        moves = rate * unbiased * self._mean / (np.sqrt(self._square) + _EPSILON)
+        for weight in self._weights.values():
+            weight -= moves[: weight.size].reshape(weight.shape)
+            moves = moves[weight.size :]
 
 
 def embedding_gradient(rows: np.ndarray, gradients: np.ndarray, table_rows: int) -> np.ndarray:
     """The gradient of a lookup table, given that of each vector read from it at ``rows``."""
-    flat = rows.ravel().astype(np.intp, copy=False)
-    columns = gradients.reshape(len(flat), -1).T
-    sums = np.zeros((len(columns), table_rows), gradients.dtype)
-    for total, column in zip(sums, columns, strict=True):
-        np.add.at(total, flat, column)
-    return np.ascontiguousarray(sums.T)
+    vectors = np.ascontiguousarray(gradients).reshape(rows.size, -1)
+    if vectors.shape[1] % 2 == 0:
+        # Read as complex numbers, neighbouring columns are added two at a time.
+        vectors = vectors.view(np.result_type(vectors.dtype, np.complex64))
+    sums = np.zeros((table_rows, vectors.shape[1]), vectors.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(rows.ravel(), axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), vectors.ravel())
+    return sums.view(gradients.dtype)

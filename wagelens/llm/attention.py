@@ -4,6 +4,7 @@ One block: token and position embeddings, masked single-head attention with a re
 a rectified hidden layer, and a softmax over classes of the next token.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,8 +13,13 @@ import numpy as np
 from wagelens.llm.adam import Weights, embedding_gradient
 from wagelens.llm.ragged import Ragged, enumerate_repeats
 
+# exp(x) is taken as 2 ** (x * _LOG2_E), which is about twice as fast.
+_LOG2_E = math.log2(math.e)
+
 # Exponents are clipped here instead of shifted by their maximum, which takes one pass less.
-_MAX_EXPONENT = 30
+_MAX_EXPONENT = 30 * _LOG2_E
+
+_WINDOWS_PER_PRODUCT = 8
 
 
 @dataclass(frozen=True)
@@ -78,80 +84,106 @@ def initial_weights(shape: AttentionShape, seed: int) -> Weights:
 class ForwardPass:
     """The network applied to a batch of windows of embedding rows.
 
-    Everything after the attention is computed only where ``scored`` is set.
+    Places before the first that any window scores serve as keys and values only. Arrays keep the
+    axes (window, place, feature), so that each product is a stack of small ones, which BLAS works
+    out without first copying its factors.
     """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, scored: np.ndarray) -> None:
-        self._weights, self._inputs, self._scored = weights, inputs, np.flatnonzero(scored)
-        context, width = weights["position"].shape
-        embedded = weights["embedding"].take(inputs, axis=0)
-        embedded += weights["position"]
-        self._embedded = embedded.reshape(-1, width)
-        # With one head, the key projection can be moved over to the queries: (xQ)(xK)' = (xQK')x'.
-        self._projections = np.stack([weights["query"] @ weights["key"].T, weights["value"]])
-        self._projected = (self._embedded @ self._projections).reshape(2, *embedded.shape)
-        queries, values = self._projected
-
+        self._weights, self._inputs = weights, inputs
+        self._asking = slice(scored.any(axis=0).argmax(), None)
+        self._scored = np.flatnonzero(scored[:, self._asking])
+        self._embedded = weights["embedding"].take(inputs, axis=0)
+        self._embedded += weights["position"]
+        self._keys = self._embedded.swapaxes(1, 2).copy()
+
+        # With one head, the key projection can be moved over to the queries, (xQ)(xK)' = (xQK')x',
+        # and the value projection can follow the mixing.
+        self._query_key = weights["query"] @ weights["key"].T
+        self._queries = self._embedded[:, self._asking] @ self._query_key
+        self._attention = _powers_of_two((self._queries * _LOG2_E) @ self._keys)
+        self._attention *= np.tri(inputs.shape[1], dtype=self._keys.dtype)[self._asking]
         # The weights are left unnormalised, and their sums divide the narrower result.
-        self._attention = _exp(queries @ embedded.swapaxes(1, 2))
-        self._attention *= np.tri(context, dtype=embedded.dtype)
-        self._sums = _row_sums(self._attention.reshape(-1, context))
-        self._attended = (self._attention @ values).reshape(-1, width) / self._sums
-
-        self._state = (self._embedded + self._attended).take(self._scored, axis=0)
-        self._hidden = weights["hidden"] @ self._state.T
-        self._hidden += weights["hidden_bias"]
+        self._sums = self._attention @ np.ones_like(weights["position"])
+        self._mixed = self._attention @ self._embedded
+        self._mixed /= self._sums
+        self._state = self._mixed @ weights["value"]
+        self._state += self._embedded[:, self._asking]
+
+        self._hidden = self._state @ weights["hidden"].T.copy()
+        self._hidden += weights["hidden_bias"].T.repeat(self._hidden.shape[1], axis=0)
         np.maximum(self._hidden, np.zeros_like(self._hidden[0]), out=self._hidden)
-        self._odds = _exp(weights["output"] @ self._hidden)
-        self._totals = self._odds.sum(axis=0)
+        self._odds = _powers_of_two(self._hidden @ (weights["output"].T.copy() * _LOG2_E))
+        self._totals = _row_sums(self._odds)[self._scored]
 
     def log10_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """How likely each scored place finds its class."""
-        return np.log10(self._odds[classes, np.arange(len(classes))] / self._totals)
+        return np.log10(self._odds.take(self._cells_of(classes)) / self._totals)
 
     def gradients(self, classes: np.ndarray) -> Weights:
-        """The gradients of the mean cross-entropy of the scored places."""
-        weights, (queries, values) = self._weights, self._projected
-        d_logits = self._odds * (1 / (self._totals * len(classes)))
-        own = classes * len(classes) + np.arange(len(classes))
-        np.subtract.at(d_logits.reshape(-1), own, d_logits.dtype.type(1 / len(classes)))
-        d_hidden = weights["output"].T @ d_logits
-        d_hidden *= self._hidden > 0
-        d_embedded = np.zeros_like(self._embedded)
-        _whole_rows(d_embedded)[self._scored] = _whole_rows(d_hidden.T @ weights["hidden"])
-
-        d_mixed = d_embedded / self._sums
-        d_scores = d_mixed.reshape(values.shape) @ values.swapaxes(1, 2)
-        d_scores -= _row_sums(d_mixed * self._attended).reshape(*self._inputs.shape, 1)
+        """The gradients of the mean cross-entropy of the scored places. This uses the pass up."""
+        d_state, of_prediction = self._back_through_prediction(classes)
+        return of_prediction | self._back_through_attention(d_state)
+
+    def _back_through_prediction(self, classes: np.ndarray) -> tuple[np.ndarray, Weights]:
+        """The logits' gradient is ``excess * shares``; the narrower hidden layer takes the factor."""
+        excess, hidden = self._odds, self._hidden
+        excess.reshape(-1)[self._cells_of(classes)] -= self._totals
+        del self._odds, self._hidden
+        shares = np.zeros((*hidden.shape[:2], 1), hidden.dtype)
+        shares.reshape(-1)[self._scored] = 1 / (self._totals * len(classes))
+        gates = (hidden > 0).astype(hidden.dtype)
+        gates *= shares
+        hidden *= gates
+        d_output = _summed_products(excess, hidden)
+        d_hidden = np.matmul(excess, self._weights["output"], out=hidden)
+        d_hidden *= gates
+        return d_hidden @ self._weights["hidden"], {
+            "hidden": _summed_products(self._state, d_hidden).T,
+            "hidden_bias": d_hidden.sum(axis=0).sum(axis=0)[:, None],
+            "output": d_output,
+        }
+
+    def _back_through_attention(self, d_state: np.ndarray) -> Weights:
+        weights, embedded = self._weights, self._embedded
+        d_value = _summed_products(self._mixed, d_state)
+        d_mixed = d_state @ weights["value"].T.copy()
+        d_mixed /= self._sums
+        d_scores = d_mixed @ self._keys
+        d_scores -= (d_mixed * self._mixed) @ np.ones_like(self._keys[0])
         d_scores *= self._attention
-        d_queries = (d_scores @ self._embedded.reshape(values.shape)).reshape(d_embedded.shape)
-        d_values = self._attention.swapaxes(1, 2) @ d_mixed.reshape(values.shape)
-        d_values = d_values.reshape(d_embedded.shape)
-        d_embedded += (d_scores.swapaxes(1, 2) @ queries).reshape(d_embedded.shape)
-        d_embedded += d_queries @ self._projections[0].T
-        d_embedded += d_values @ self._projections[1].T
-        d_query_key = self._embedded.T @ d_queries
+        d_embedded = self._attention.swapaxes(1, 2) @ d_mixed
+        d_embedded += d_scores.swapaxes(1, 2) @ self._queries
+        d_queries = d_scores @ embedded
+        d_query_key = _summed_products(embedded[:, self._asking], d_queries)
+        d_embedded[:, self._asking] += d_queries @ self._query_key.T.copy()
+        d_embedded[:, self._asking] += d_state
         return {
             "embedding": embedding_gradient(self._inputs, d_embedded, len(weights["embedding"])),
-            "position": d_embedded.reshape(values.shape).sum(axis=0),
+            "position": d_embedded.sum(axis=0),
             "query": d_query_key @ weights["key"],
             "key": d_query_key.T @ weights["query"],
-            "value": self._embedded.T @ d_values,
-            "hidden": d_hidden @ self._state,
-            "hidden_bias": _row_sums(d_hidden),
-            "output": d_logits @ self._hidden.T,
+            "value": d_value,
         }
 
+    def _cells_of(self, classes: np.ndarray) -> np.ndarray:
+        """Where each scored place has its class in the flattened odds."""
+        return self._scored * self._odds.shape[2] + classes
+
 
-def _exp(exponents: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT, out=exponents), out=exponents)
+def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
+    if max(exponents.max(), -exponents.min()) > _MAX_EXPONENT:
+        exponents.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=exponents)
+    return np.exp2(exponents, out=exponents)
 
 
-def _whole_rows(matrix: np.ndarray) -> np.ndarray:
-    """A view with one element per row, through which rows are copied in one piece."""
-    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
+def _row_sums(stack: np.ndarray) -> np.ndarray:
+    """One sum per place, as a product with ones, which beats ``sum`` on such short rows."""
+    return stack.reshape(-1, stack.shape[2]) @ np.ones(stack.shape[2], stack.dtype)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """Sums as a product with ones, which is several times faster than ``sum`` on short rows."""
-    return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of the two arrays' features, summed over all windows and places."""
+    groups = len(left) // math.gcd(len(left), _WINDOWS_PER_PRODUCT)
+    left, right = (stack.reshape(groups, -1, stack.shape[2]) for stack in (left, right))
+    return (left.swapaxes(1, 2) @ right).sum(axis=0)

@@ -84,7 +84,9 @@ class AttentionLm:
         smoothed = self.counts + _PSEUDO_COUNT
         each = np.log10(smoothed / np.bincount(self.classes, smoothed)[self.classes])[tokens.values]
         windows = Windows.over(tokens, self.shape.context, self.shape.overlap)
-        for forward, places, targets in self._passes(tokens, windows):
+        # Only a text's first window scores its opening places, so such windows share their batches.
+        grouped = windows.select(np.argsort(windows.scored[:, 0], kind="stable"))
+        for forward, places, targets in self._passes(tokens, grouped):
             each[places] += forward.log10_probabilities(self.classes[targets])
         return np.add.reduceat(each, tokens.offsets[:-1])
 

@@ -61,7 +61,8 @@ class SubwordEncoder:
         self._is_space = _table(string.whitespace.encode())
         self._in_wide_space = _table(_WIDE_SPACE_BYTES)
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self._probe_ids().tolist() != expected:
+        self._spellings = self._lossless_spellings(np.array(expected))
+        if self.encode(Ragged.from_bytes([_PROBE.encode()])).values.tolist() != expected:
             raise ValueError("This tokenizer does not encode a text word by word.")
 
     def word_bounds(self, texts: Ragged) -> np.ndarray:
@@ -83,7 +84,8 @@ class SubwordEncoder:
         entries = self._cache.find(words)
         known, absent = self._cache.ids.take(entries), np.flatnonzero(entries == 0)
         new_words, numbers = words.take(absent).distinct()
-        new_ids = self._encode_each([word.decode() for word in new_words.to_bytes()])
+        encode_new = self._encode_each if self._spellings is None else self._encode_in_runs
+        new_ids = encode_new(new_words)
         self._cache.add(new_words, new_ids)
 
         fresh, lengths = new_ids.take(numbers), known.lengths
@@ -93,6 +95,13 @@ class SubwordEncoder:
 
     def spellings(self) -> Ragged:
         """The bytes that each id stands for. The tokenizer must be byte-level and lossless."""
+        if self._spellings is None:
+            raise ValueError("This tokenizer's ids do not spell out the bytes of a text.")
+        return self._spellings
+
+    def _lossless_spellings(self, probe_ids: np.ndarray) -> Ragged | None:
+        if self._tokenizer.normalizer is not None:
+            return None
         hidden = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
         to_byte = {256 + number: byte for number, byte in enumerate(hidden)}
         spelled = [b""] * self._tokenizer.get_vocab_size()
@@ -100,15 +109,26 @@ class SubwordEncoder:
             plain = token.translate(to_byte).encode("latin-1", "replace")
             spelled[number] = self._specials.get(number, plain)
         table = Ragged.from_bytes(spelled)
-        if table.take(self._probe_ids()).values.tobytes() != _PROBE.encode():
-            raise ValueError("This tokenizer's ids do not spell out the bytes of a text.")
-        return table
-
-    def _probe_ids(self) -> np.ndarray:
-        return self.encode(Ragged.from_bytes([_PROBE.encode()])).values
-
-    def _encode_each(self, words: list[str]) -> Ragged:
-        ids, owners = [], []
+        return table if table.take(probe_ids).values.tobytes() == _PROBE.encode() else None
+
+    def _encode_in_runs(self, words: Ragged) -> Ragged:
+        """As ``_encode_each``, in half the time: words stay joined wherever a token ends anyway.
+
+        The lengths of the tokens' spellings then tell where each word's ids begin.
+        """
+        is_cut = np.ones(len(words.values) + 1, bool)
+        is_cut[self.word_bounds(words.merged(np.array([0, len(words)])))] = False
+        is_cut[words.offsets[::_WORDS_PER_CALL]] = is_cut[-1] = True
+        ids = []
+        for run in words.merged(np.flatnonzero(is_cut[words.offsets])).to_bytes():
+            (found,) = self._tokenizer.encode_batch_fast([run.decode()], add_special_tokens=False)
+            ids += found.ids
+        values = np.array(ids, np.int32)
+        starts = offsets_of(self._spellings.lengths[values])
+        return Ragged(values, np.searchsorted(starts, words.offsets))
+
+    def _encode_each(self, encoded: Ragged) -> Ragged:
+        words, ids, owners = [word.decode() for word in encoded.to_bytes()], [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
