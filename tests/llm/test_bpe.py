@@ -1,17 +1,20 @@
 """Word-wise and chunk-wise encoding against the tokenizers library on whole texts."""
 
+import json
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_only_adds, documents, prose
 from wagelens.llm.chunked_bpe import ChunkedBpe
 from wagelens.llm.chunking import ChunkCodec, Chunks
 from wagelens.llm.key_filter import KeyFilter
 from wagelens.llm.ragged import Ragged
+from wagelens.llm.rank_bpe import rank_encoding, suit_ranks
 from wagelens.llm.subwords import BYTE_BPE, WORD_BPE, SubwordEncoder, tokenizer_file
 from wagelens.llm.word_cache import WordCache
 from wagelens.sources.tables import small_table
@@ -61,6 +64,26 @@ def test_encoding_word_by_word_changes_nothing(encoders, texts):
         assert ids == [library_ids(tokenizer, text) for text in texts]
 
 
+def test_merging_by_rank_agrees_on_every_token_and_every_suited_character(encoders):
+    encoder, tokenizer = encoders[0]
+    spellings = encoder.spellings().to_bytes()
+    ranks = rank_encoding(definition(BYTE_BPE), spellings)
+    tokens = [token.decode() for token in spellings if token.isascii()]
+    glued = ["".join(triple) for triple in np.random.default_rng(1).choice(tokens, (5000, 3))]
+    characters = [chr(code).join(["a", "'s 1", ".", " ", "", "\n"]) for code in range(0x800)]
+    for text in tokens + glued + characters:
+        assert ranks.encode(text, allowed_special="all") == library_ids(tokenizer, text)
+    assert suit_ranks(ragged(["é", "x" * 300, "a漢", "a"])).tolist() == [True, False, False, True]
+
+
+def test_merges_that_are_not_in_the_order_of_the_ids_are_still_followed():
+    parts = json.loads(definition(BYTE_BPE))
+    parts["model"]["merges"].reverse()
+    reordered, text = json.dumps(parts), prose(1, 300)
+    ids = SubwordEncoder(reordered).encode(ragged([text]))
+    assert ids.values.tolist() == library_ids(Tokenizer.from_str(reordered), text)
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(texts=BATCHES, size=st.integers(1, 9))
 def test_joins_are_repaired_wherever_they_fall(codec, byte_tokenizer, texts, size):

@@ -26,10 +26,12 @@ def sequences(rows):
     return Ragged(values, offsets_of(np.array([len(row) for row in rows])))
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize(("windows", "unscored"), [(5, 0), (16, 3)])
+def test_gradients_match_finite_differences(windows, unscored):
     rng = np.random.default_rng(1)
     weights = {name: value.astype(float) for name, value in initial_weights(SHAPE, 1).items()}
-    inputs, scored = rng.integers(13, size=(5, 8)), rng.random((5, 8)) < 0.8
+    inputs, scored = rng.integers(13, size=(windows, 8)), rng.random((windows, 8)) < 0.8
+    scored[:, :unscored] = False
     classes = rng.integers(6, size=scored.sum())
 
     def loss():
@@ -39,6 +41,30 @@ def test_gradients_match_finite_differences():
     assert_gradients(weights, ForwardPass(weights, inputs, scored).gradients(classes), loss)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("steepness", [1, 1000])
+def test_the_network_equals_the_textbook_formulas_even_where_powers_overflow(steepness):
+    def softmax(exponents):
+        terms = np.exp(exponents - exponents.max(axis=-1, keepdims=True))
+        return terms / terms.sum(axis=-1, keepdims=True)
+
+    rng, weights = np.random.default_rng(4), initial_weights(SHAPE, 1)
+    weights["query"] *= steepness
+    weights["output"] *= steepness
+    inputs, classes = rng.integers(13, size=(9, 8)), rng.integers(6, size=45)
+    scored = np.tile(np.arange(8) >= 3, (9, 1))
+
+    embedded = weights["embedding"][inputs].astype(float) + weights["position"]
+    queries, keys, values = (embedded @ weights[name] for name in ("query", "key", "value"))
+    attention = softmax(np.where(np.tri(8), queries @ keys.swapaxes(1, 2), -np.inf))
+    hidden = (embedded + attention @ values) @ weights["hidden"].T + weights["hidden_bias"].T
+    chances = softmax(hidden.clip(0) @ weights["output"].T)[scored][np.arange(45), classes]
+
+    found = ForwardPass(weights, inputs, scored).log10_probabilities(classes)
+    assert np.isfinite(found).all()
+    assert found.clip(-15) == pytest.approx(np.log10(chances.clip(1e-15)), abs=2e-3)
+
+
 def test_no_place_sees_a_later_token():
     inputs = np.array([[1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 4, 9, 6, 7, 8]])
     forward = ForwardPass(initial_weights(SHAPE, 1), inputs, np.ones((2, 8), bool))

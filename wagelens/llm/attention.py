@@ -16,8 +16,8 @@ from wagelens.llm.ragged import Ragged, enumerate_repeats
 # exp(x) is taken as 2 ** (x * _LOG2_E), which is about twice as fast.
 _LOG2_E = math.log2(math.e)
 
-# Exponents are clipped here instead of shifted by their maximum, which takes one pass less.
-_MAX_EXPONENT = 30 * _LOG2_E
+# Sums between this and its inverse leave single precision room for the products that follow.
+_SAFE_SUM = 2.0**64
 
 _WINDOWS_PER_PRODUCT = 8
 
@@ -62,9 +62,9 @@ class Windows(NamedTuple):
         scored = (positions < ends) & ((columns >= overlap) | (numbers[:, None] == 0))
         return cls(texts, np.minimum(positions, ends - 1), scored)
 
-    def select(self, chosen: slice | np.ndarray) -> "Windows":
-        """Some of the windows."""
-        return Windows(*(part[chosen] for part in self))
+    def select(self, chosen: np.ndarray) -> "Windows":
+        """The windows with these numbers."""
+        return Windows(*(part.take(chosen, axis=0) for part in self))
 
 
 def initial_weights(shape: AttentionShape, seed: int) -> Weights:
@@ -91,7 +91,7 @@ class ForwardPass:
 
     def __init__(self, weights: Weights, inputs: np.ndarray, scored: np.ndarray) -> None:
         self._weights, self._inputs = weights, inputs
-        self._asking = slice(scored.any(axis=0).argmax(), None)
+        self._asking = slice(scored.argmax(axis=1).min(), None)
         self._scored = np.flatnonzero(scored[:, self._asking])
         self._embedded = weights["embedding"].take(inputs, axis=0)
         self._embedded += weights["position"]
@@ -101,10 +101,10 @@ class ForwardPass:
         # and the value projection can follow the mixing.
         self._query_key = weights["query"] @ weights["key"].T
         self._queries = self._embedded[:, self._asking] @ self._query_key
-        self._attention = _powers_of_two((self._queries * _LOG2_E) @ self._keys)
-        self._attention *= np.tri(inputs.shape[1], dtype=self._keys.dtype)[self._asking]
+        places = np.arange(inputs.shape[1])
+        causal = places <= places[self._asking, None]
         # The weights are left unnormalised, and their sums divide the narrower result.
-        self._sums = self._attention @ np.ones_like(weights["position"])
+        self._attention, self._sums = _softmax_terms(self._queries * _LOG2_E, self._keys, causal)
         self._mixed = self._attention @ self._embedded
         self._mixed /= self._sums
         self._state = self._mixed @ weights["value"]
@@ -113,12 +113,13 @@ class ForwardPass:
         self._hidden = self._state @ weights["hidden"].T.copy()
         self._hidden += weights["hidden_bias"].T.repeat(self._hidden.shape[1], axis=0)
         np.maximum(self._hidden, np.zeros_like(self._hidden[0]), out=self._hidden)
-        self._odds = _powers_of_two(self._hidden @ (weights["output"].T.copy() * _LOG2_E))
-        self._totals = _row_sums(self._odds)[self._scored]
+        self._odds, totals = _softmax_terms(self._hidden, weights["output"].T.copy() * _LOG2_E)
+        self._totals = totals.take(self._scored)
 
     def log10_probabilities(self, classes: np.ndarray) -> np.ndarray:
-        """How likely each scored place finds its class."""
-        return np.log10(self._odds.take(self._cells_of(classes)) / self._totals)
+        """How likely each scored place finds its class; never less than the smallest float."""
+        chances = self._odds.take(self._cells_of(classes)) / self._totals
+        return np.log10(chances + np.finfo(chances.dtype).tiny)
 
     def gradients(self, classes: np.ndarray) -> Weights:
         """The gradients of the mean cross-entropy of the scored places. This uses the pass up."""
@@ -126,13 +127,13 @@ class ForwardPass:
         return of_prediction | self._back_through_attention(d_state)
 
     def _back_through_prediction(self, classes: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """The logits' gradient is ``excess * shares``; the narrower hidden layer takes the factor."""
+        """The logits' gradient is ``excess * shares``, but only the narrower layer is scaled."""
         excess, hidden = self._odds, self._hidden
         excess.reshape(-1)[self._cells_of(classes)] -= self._totals
         del self._odds, self._hidden
         shares = np.zeros((*hidden.shape[:2], 1), hidden.dtype)
         shares.reshape(-1)[self._scored] = 1 / (self._totals * len(classes))
-        gates = (hidden > 0).astype(hidden.dtype)
+        gates = (hidden > 0).view(np.uint8).astype(hidden.dtype)
         gates *= shares
         hidden *= gates
         d_output = _summed_products(excess, hidden)
@@ -150,7 +151,7 @@ class ForwardPass:
         d_mixed = d_state @ weights["value"].T.copy()
         d_mixed /= self._sums
         d_scores = d_mixed @ self._keys
-        d_scores -= (d_mixed * self._mixed) @ np.ones_like(self._keys[0])
+        d_scores -= _row_sums(d_mixed * self._mixed)
         d_scores *= self._attention
         d_embedded = self._attention.swapaxes(1, 2) @ d_mixed
         d_embedded += d_scores.swapaxes(1, 2) @ self._queries
@@ -171,15 +172,31 @@ class ForwardPass:
         return self._scored * self._odds.shape[2] + classes
 
 
-def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
-    if max(exponents.max(), -exponents.min()) > _MAX_EXPONENT:
-        exponents.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=exponents)
-    return np.exp2(exponents, out=exponents)
+def _softmax_terms(
+    left: np.ndarray, right: np.ndarray, allowed: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Numerators and denominators of the base-2 softmax of ``left @ right``, where ``allowed``.
+
+    Shifting each row by its maximum costs more than the powers do, so it is left to the rare batch
+    whose sums leave the safe range.
+    """
+    terms = left @ right
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp2(terms, out=terms)
+        if allowed is not None:
+            terms *= allowed.astype(terms.dtype)
+        sums = _row_sums(terms)
+    if 1 / _SAFE_SUM < sums.min() and sums.max() < _SAFE_SUM:
+        return terms, sums
+    exponents = left @ right if allowed is None else np.where(allowed, left @ right, -np.inf)
+    terms = np.exp2(exponents - exponents.max(axis=2, keepdims=True))
+    return terms, _row_sums(terms)
 
 
 def _row_sums(stack: np.ndarray) -> np.ndarray:
     """One sum per place, as a product with ones, which beats ``sum`` on such short rows."""
-    return stack.reshape(-1, stack.shape[2]) @ np.ones(stack.shape[2], stack.dtype)
+    sums = stack.reshape(-1, stack.shape[2]) @ np.ones(stack.shape[2], stack.dtype)
+    return sums.reshape(*stack.shape[:2], 1)
 
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -74,9 +74,9 @@ class AttentionLm:
         """One pass of gradient descent over all tokens of these texts, in shuffled windows."""
         tokens = ids.ended_with(self.end_id)
         windows = Windows.over(tokens, self.shape.context, 0)
-        shuffled = windows.select(random.permutation(len(windows.texts)))
-        for forward, _, targets in self._passes(tokens, shuffled):
-            optimiser.step(forward.gradients(self.classes[targets]), rate)
+        order = random.permutation(len(windows.texts))
+        for inputs, scored, _, classes in self._batches(tokens, windows, order):
+            optimiser.step(ForwardPass(self.weights, inputs, scored).gradients(classes), rate)
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         """The log10 probability of each whole text, its end included."""
@@ -85,20 +85,19 @@ class AttentionLm:
         each = np.log10(smoothed / np.bincount(self.classes, smoothed)[self.classes])[tokens.values]
         windows = Windows.over(tokens, self.shape.context, self.shape.overlap)
         # Only a text's first window scores its opening places, so such windows share their batches.
-        grouped = windows.select(np.argsort(windows.scored[:, 0], kind="stable"))
-        for forward, places, targets in self._passes(tokens, grouped):
-            each[places] += forward.log10_probabilities(self.classes[targets])
+        order = np.argsort(windows.scored[:, 0], kind="stable")
+        for inputs, scored, places, classes in self._batches(tokens, windows, order):
+            each[places] += ForwardPass(self.weights, inputs, scored).log10_probabilities(classes)
         return np.add.reduceat(each, tokens.offsets[:-1])
 
-    def _passes(
-        self, tokens: Ragged, windows: Windows
-    ) -> Iterator[tuple[ForwardPass, np.ndarray, np.ndarray]]:
-        """For each batch of windows: the forward pass, the scored places and their tokens."""
+    def _batches(
+        self, tokens: Ragged, windows: Windows, order: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch of windows: embedding rows, which are scored, their places and classes."""
         # Shifted by one, the end of each text comes to stand before the start of the next.
-        inputs = self.rows[np.roll(tokens.values, 1)]
+        before = np.roll(tokens.values, 1)
         step = max(1, _TOKENS_AT_ONCE // self.shape.context)
-        for start in range(0, len(windows.texts), step):
-            _, positions, scored = windows.select(slice(start, start + step))
-            places = positions[scored]
-            forward = ForwardPass(self.weights, inputs[positions], scored)
-            yield forward, places, tokens.values[places]
+        for start in range(0, len(order), step):
+            _, positions, scored = windows.select(order[start : start + step])
+            inputs, places = self.rows.take(before.take(positions)), positions[scored]
+            yield inputs, scored, places, self.classes.take(tokens.values.take(places))

@@ -1,7 +1,7 @@
 """Subword ids for batches of texts, equal to those of the ``tokenizers`` library.
 
 Most of that library's time goes into words it has seen before. Texts are therefore cut at places
-that no token can span, and only words that a worker meets for the first time reach the library.
+that no token can span, and only words that a worker meets for the first time are encoded.
 """
 
 import os
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wagelens.llm.ragged import Ragged, offsets_of
+from wagelens.llm.rank_bpe import rank_encoding, suit_ranks
 from wagelens.llm.tasks import PerWorker
 from wagelens.llm.word_cache import WordCache
 
@@ -61,7 +62,9 @@ class SubwordEncoder:
         self._is_space = _table(string.whitespace.encode())
         self._in_wide_space = _table(_WIDE_SPACE_BYTES)
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._spellings = self._lossless_spellings(np.array(expected))
+        self._spellings, self._ranks = self._lossless_spellings(np.array(expected)), None
+        if self._spellings is not None:
+            self._ranks = rank_encoding(definition, self._spellings.to_bytes())
         if self.encode(Ragged.from_bytes([_PROBE.encode()])).values.tolist() != expected:
             raise ValueError("This tokenizer does not encode a text word by word.")
 
@@ -69,10 +72,10 @@ class SubwordEncoder:
         """Ascending byte positions where a token ends in any context; all text bounds included."""
         data = texts.values
         is_bound = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(self._is_space.take(data))
+        spaces = _places_of(self._is_space, data)
         last, before_last = data[spaces - 1], data[np.maximum(spaces - 2, 0)]
         is_bound[spaces] = (last > 0x20) & ~((last >= 0x80) & self._in_wide_space[before_last])
-        marks = np.flatnonzero(self._is_mark.take(data))
+        marks = _places_of(self._is_mark, data)
         is_bound[marks] = self._is_letter[data[marks - 1]]
         is_bound[texts.offsets] = True
         return np.flatnonzero(is_bound)
@@ -112,17 +115,22 @@ class SubwordEncoder:
         return table if table.take(probe_ids).values.tobytes() == _PROBE.encode() else None
 
     def _encode_in_runs(self, words: Ragged) -> Ragged:
-        """As ``_encode_each``, in half the time: words stay joined wherever a token ends anyway.
+        """As ``_encode_each``, but faster: words stay joined wherever a token ends anyway.
 
         The lengths of the tokens' spellings then tell where each word's ids begin.
         """
         is_cut = np.ones(len(words.values) + 1, bool)
         is_cut[self.word_bounds(words.merged(np.array([0, len(words)])))] = False
         is_cut[words.offsets[::_WORDS_PER_CALL]] = is_cut[-1] = True
-        ids = []
-        for run in words.merged(np.flatnonzero(is_cut[words.offsets])).to_bytes():
-            (found,) = self._tokenizer.encode_batch_fast([run.decode()], add_special_tokens=False)
-            ids += found.ids
+        by_rank = suit_ranks(words) & (self._ranks is not None)
+        is_cut[words.offsets[np.flatnonzero(np.diff(by_rank)) + 1]] = True
+        firsts, ids = np.flatnonzero(is_cut[words.offsets]), []
+        for run, fast in zip(words.merged(firsts).to_bytes(), by_rank[firsts[:-1]], strict=True):
+            text = run.decode()
+            if fast:
+                ids += self._ranks.encode(text, allowed_special="all")
+            else:
+                ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         values = np.array(ids, np.int32)
         starts = offsets_of(self._spellings.lengths[values])
         return Ragged(values, np.searchsorted(starts, words.offsets))
@@ -139,3 +147,8 @@ class SubwordEncoder:
 
 def _table(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
+
+
+def _places_of(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Where the bytes that ``table`` marks stand. Indexing it would first widen every byte."""
+    return np.flatnonzero(np.frombuffer(data.tobytes().translate(table.tobytes()), bool))
