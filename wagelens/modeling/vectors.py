apply_saved_features: take a vector's norm from its blocks

Symptom: apply_saved_features spent nearly all its CPU in the stage that writes the dense vectors.
Evidence: On 800,000 jobs that stage took 73 JVM CPU seconds; feature_norm ran an interpreted, boxing lambda over every slot of every vector.
Fix: A one-hot block's length depends only on the slot that is set, so it is worked out once per slot from the saved scaler and a row adds five terms. The vectors are unchanged; the norm can differ by rounding in its last digits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 553 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4758 -> 2245 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 925 -> 504 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,5 +1,6 @@
 """``pyspark.ml`` feature vectors: one-hot blocks, assembled with the numbers, then standardized."""
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -11,6 +12,7 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.functions.columns import ColumnOrName
 from wagelens.modeling.design import Design
 from wagelens.sources.tables import small_table
 
@@ -28,6 +30,10 @@ def one_hot_column(category: str) -> str:
     return f"{category}_one_hot"
 
 
+def _slot_column(category: str) -> str:
+    return f"{category}_slot"
+
+
 def block_sizes(rows: DataFrame, design: Design) -> dict[str, int]:
     """Each category's number of slots: its largest code, which is the dropped category."""
     largest = rows.agg(*[F.max(name) for name in design.categories]).first()
@@ -49,7 +55,7 @@ def fit_encoder(rows: DataFrame, design: Design, sizes: dict[str, int]) -> Pipel
 
     Like the largest code, codes beyond it set no slot, so later data cannot make the model fail.
     """
-    slots = {name: f"{name}_slot" for name in sizes}
+    slots = {name: _slot_column(name) for name in sizes}
     clamped = [
         f"if({name} BETWEEN 0 AND {size}, {name}, {size}) AS {slots[name]}"
         for name, size in sizes.items()
@@ -126,6 +132,35 @@ def nonzero_entries(vector: str) -> Column:
     return F.filter(entries, lambda entry: entry["value"] != 0)
 
 
-def euclidean_norm(values: str) -> Column:
+def euclidean_norm(values: ColumnOrName) -> Column:
     """The length of an array of doubles."""
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def standardized_norm(model: PipelineModel, design: Design, values: str) -> Column:
+    """The length of ``values``, the array of the ``features`` that ``model`` has just added.
+
+    A one-hot block's length depends only on which slot is set. It is worked out once per slot, so
+    a row costs one term per category and number, however wide its vector is.
+    """
+    scaler = model.stages[-1]
+    std = scaler.std.toArray()
+    scale = np.divide(1.0, std, out=np.zeros_like(std), where=std != 0)
+    shift = scaler.mean.toArray() if scaler.getWithMean() else 0.0
+    when_clear, when_set = (0.0 - shift) * scale, (1.0 - shift) * scale
+
+    blocks, start = [], 0
+    for name, size in fitted_sizes(model, design).items():
+        norms = _block_norms(when_clear[start : start + size], when_set[start : start + size])
+        blocks.append(F.get(F.lit(norms), F.col(_slot_column(name)).cast("int")))
+        start += size
+    numbers = [F.get(values, start + at) for at in range(len(design.numbers))]
+    return euclidean_norm(F.array(*blocks, *numbers))
+
+
+def _block_norms(when_clear: np.ndarray, when_set: np.ndarray) -> np.ndarray:
+    """A block's length with each of its slots set, and last with none."""
+    # Summed from both sides: taking a dominant code's square off the total would lose digits.
+    before = np.cumsum([0.0, *when_clear**2])
+    after = np.cumsum([0.0, *when_clear[::-1] ** 2])[::-1]
+    return np.sqrt(np.append(before[:-1] + when_set**2 + after[1:], before[-1]))

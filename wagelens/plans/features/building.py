@@ -161,12 +161,12 @@ def _write_vectors(
     sizes = vectors.fitted_sizes(model, SALARY_DESIGN)
     narrow = rows.select(*kept, *SALARY_DESIGN.features)
     scaled = model.transform(vectors.spread_for_dense_vectors(narrow, _width(sizes)))
-    figures = _figures(sizes)
+    figures = _figures(model, sizes)
     described = scaled.withColumn("values", vector_to_array(FEATURES)).withColumns(figures)
     return save_table(described.select(*kept, FEATURES, *figures), output, _VECTORS)
 
 
-def _figures(sizes: dict[str, int]) -> dict[str, Column]:
+def _figures(model: PipelineModel, sizes: dict[str, int]) -> dict[str, Column]:
     """Figures of the array ``values``, by which a vector can be checked without reading it."""
     own_slots, start = {}, 0
     for block, column in _BLOCKS.items():
@@ -181,5 +181,5 @@ def _figures(sizes: dict[str, int]) -> dict[str, Column]:
         "level_scaled": F.element_at("values", -2),
         "remote_scaled": F.element_at("values", -1),
         "max_scaled": F.array_max("values"),
-        "feature_norm": vectors.euclidean_norm("values"),
+        "feature_norm": vectors.standardized_norm(model, SALARY_DESIGN, "values"),
     }
