@@ -1,6 +1,8 @@
 """Vectors that a saved feature model builds for jobs it has not seen."""
 
+import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import frame, plan_of
@@ -45,3 +47,27 @@ def test_the_norm_does_not_loop_over_the_whole_vector(spark, output, monkeypatch
     monkeypatch.setattr(building, "save_table", lambda rows, *_: plan_of(rows))
     plan = building.apply_features(jobs(spark, FITTING), output)
     assert "aggregate(array(" in plan and "aggregate(values" not in plan
+
+
+def list_paths(folder):
+    schema = pq.ParquetFile(next(folder.glob("*.parquet"))).schema
+    return [column.path for column in schema if column.path.startswith("features.values")]
+
+
+def test_only_the_vectors_get_two_level_lists_and_other_tools_read_them(spark, tmp_path):
+    prepared, folder = jobs(spark, FITTING), tmp_path / "feature_vectors"
+    building.fit_features(prepared, str(tmp_path))
+    written = building.apply_features(prepared, str(tmp_path))
+    written.write.parquet(str(tmp_path / "copy"))
+    assert list_paths(folder) == ["features.values.array"]
+    assert list_paths(tmp_path / "copy") == ["features.values.list.element"]
+
+    def vectors_of(rows):
+        return [row.features.toArray().tolist() for row in rows.orderBy("row_id").collect()]
+
+    expected = vectors_of(building.load_feature_model(str(tmp_path)).transform(prepared))
+    assert vectors_of(spark.read.parquet(str(folder))) == expected
+    in_duckdb = duckdb.read_parquet(f"{folder}/*.parquet").to_arrow_table()
+    for table in (pq.read_table(folder), in_duckdb):
+        features = table.sort_by("row_id")["features"].to_pylist()
+        assert [vector["values"] for vector in features] == expected

apply_saved_features: write vectors as two-level Parquet lists

Symptom: Writing the dense feature vectors was still most of the CPU of apply_saved_features.
Evidence: On 800,000 jobs the writing stage took 45 JVM CPU seconds. Parquet's default list layout opens and closes a group around each double; other encodings and codecs made no clear difference.
Fix: The vector table uses the two-level list layout, set on a copy of the session so that no other write is affected. Spark, PyArrow and DuckDB read the same values as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 553 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4758 -> 2245 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 925 -> 504 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,7 +24,7 @@ from wagelens.plans.features.inputs import (
 )
 from wagelens.sources.reports import write_report
 from wagelens.sources.storage import child
-from wagelens.sources.tables import save_table, small_table
+from wagelens.sources.tables import save_table, small_table, with_two_level_lists
 
 _BLOCKS = {name: column for name, column in FACTORS.items() if column in SALARY_DESIGN.categories}
 _VECTORS, _MODEL = "feature_vectors", "feature_model"
@@ -163,7 +163,8 @@ def _write_vectors(
     scaled = model.transform(vectors.spread_for_dense_vectors(narrow, _width(sizes)))
     figures = _figures(model, sizes)
     described = scaled.withColumn("values", vector_to_array(FEATURES)).withColumns(figures)
-    return save_table(described.select(*kept, FEATURES, *figures), output, _VECTORS)
+    table = with_two_level_lists(described.select(*kept, FEATURES, *figures))
+    return save_table(table, output, _VECTORS)
 
 
 def _figures(model: PipelineModel, sizes: dict[str, int]) -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """Parquet tables: the declared inputs, job outputs and scratch copies."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -37,6 +38,23 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def with_two_level_lists(rows: DataFrame) -> DataFrame:
+    """``rows``, set to write their arrays in Parquet's older, two-level list layout.
+
+    The default layout opens and closes a group around every element, which is half the work of
+    writing a long array. Spark offers the choice only as a session setting, so the rows move to a
+    copy of their session and other writes keep the default.
+    """
+    spark, view = rows.sparkSession, f"wagelens_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        session = spark._jsparkSession.cloneSession()
+        session.conf().set("spark.sql.parquet.writeLegacyFormat", "true")
+        return DataFrame(session.table(view), spark)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def save_routed(rows: DataFrame, route: Column, folder: str, name: str) -> DataFrame:
     """Write each row to the table that ``route`` names, at ``folder/name/table=<route>``.
 
