category_drift: shuffle labels only for repeated jobs

Symptom: category_drift shuffled the four labels of every posting just to drop the few copies.
Evidence: On a million postings that step wrote 41 of the query's 52 MB of shuffle, with 993,518 rows out.
Fix: Repeated jobs are found from their ids alone and only their rows are de-duplicated; all others are counted where they are read. The ids are measured first. Beyond the broadcast limit nothing is broadcast and all labels are shuffled as before, on top of the pass over the ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 273 s, shuffle 0.51 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 172 -> 101 MB; at 6 GB of input CPU 719 -> 717 s, shuffle 2.98 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 273 -> 168 MB; with hot keys, at 1 GB of input CPU 245 -> 290 s, shuffle 0.49 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 170 -> 101 MB.

@@ -13,8 +13,9 @@ from wagelens.functions.postings import (
     salary_verdict,
     state_of,
 )
-from wagelens.operators.checkpoints import checkpoint
+from wagelens.operators.checkpoints import checkpoint, measure
 from wagelens.operators.cleaning import fill_blanks
+from wagelens.operators.frequencies import duplicate_keys
 from wagelens.operators.outliers import clip_until_stable
 from wagelens.plans.prepare.preparation import DEFAULT_RULES, Rules, distinct_jobs
 
@@ -82,9 +83,30 @@ def salary_bounds_by_work_type(postings: DataFrame, sigmas: float = 3.0) -> Data
     return clipped.withColumnRenamed("value_count", "job_count")
 
 
+def _labels_per_job(postings: DataFrame) -> DataFrame:
+    """``distinct_jobs`` with their labels, shuffling only the id of a job that was posted once.
+
+    If the repeated ids are too many to broadcast, all labels are shuffled, as they would be to
+    join them.
+    """
+    # Ids are tiny in a shuffle but not in a hash table, so their partitions must not be merged.
+    partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = duplicate_keys(postings, "job_id").select("job_id").repartition(partitions, "job_id")
+    repeated = measure(ids)
+    if not repeated.fits_broadcast:
+        return distinct_jobs(postings, *JOB_LABELS)
+
+    # A missing id has a hash too. A collision only sends one more job the way of the copies.
+    id_hash = F.xxhash64("job_id")
+    hashes = F.broadcast(repeated.rows.select(id_hash.alias("id_hash")))
+    single = postings.join(hashes, id_hash == F.col("id_hash"), "left_anti")
+    copies = postings.join(hashes, id_hash == F.col("id_hash"), "left_semi")
+    return single.select("job_id", *JOB_LABELS).unionByName(distinct_jobs(copies, *JOB_LABELS))
+
+
 def label_drift(postings: DataFrame, prepared: DataFrame) -> DataFrame:
     """Each label's count and share among the prepared (old) and the posted (new) jobs."""
-    new = distinct_jobs(postings.withColumn("state", state_of()), *JOB_LABELS)
+    new = _labels_per_job(postings.withColumn("state", state_of()))
     both = prepared.select(F.lit(False).alias("is_new"), *JOB_LABELS).unionByName(
         new.select(F.lit(True).alias("is_new"), *JOB_LABELS)
     )
